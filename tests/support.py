@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from waylake.definitions import with_terms
 from waylake.sources.tables import SCHEMAS
 
 MONDAY = datetime(2024, 10, 28)
@@ -39,14 +42,16 @@ def _arrow(table: str, rows: Iterable[Mapping]) -> pa.Table:
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
     """Rows of an input table (or of a DDL schema) as a DataFrame; missing columns are null."""
-    return spark.createDataFrame(_arrow(table, rows))
+    return spark.createDataFrame(_arrow(table, rows), SCHEMAS.get(table, table))
 
 
 def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Add one Parquet file of rows to an input table."""
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), path / f"{len(list(path.iterdir())):04d}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(_arrow(table, rows), path / ".draft")
+    (path / ".draft").rename(path / f"{len(list(path.iterdir())):04d}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -66,8 +71,33 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def sql_rows(data_dir: str, statement: str) -> list[tuple]:
-    return connect(data_dir).sql(statement).fetchall()
+def term_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared terms, such as ``fixes`` and ``paths``."""
+    return connect(data_dir).sql(with_terms(statement)).fetchall()
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files anywhere under a folder, with the time of their last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
+
+
+def message(message_id: int, topic: str, **fields) -> dict:
+    """A row of ``topic_messages`` whose value is the given JSON fields."""
+    place = {"message_id": message_id, "topic": topic, "shard": 0, "shard_offset": message_id}
+    return place | {"msg_key": fields.get("id"), "msg_value": json.dumps(fields).encode()}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]):
+    """Change ``spark.sql.*`` settings for a while."""
+    before = {name: spark.conf.get(f"spark.sql.{name}") for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(f"spark.sql.{name}", value)
 
 
 def _same(one, other, tolerance: float) -> bool:

@@ -8,8 +8,12 @@ compare all pairs. That makes them a second opinion for the tests, and a short r
 from importlib.resources import files
 
 
-def sql_definition(package: str, name: str) -> str:
-    """The statement ``<package>/sql/<name>.sql``, preceded by the terms that all of them share."""
+def with_terms(statement: str) -> str:
+    """A statement preceded by the terms that all definitions share, such as ``fixes``."""
     terms = files("waylake.records").joinpath("terms.sql").read_text(encoding="utf-8")
-    statement = files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
     return f"{terms}SELECT * FROM (\n{statement})"
+
+
+def sql_definition(package: str, name: str) -> str:
+    """The complete statement of ``<package>/sql/<name>.sql``."""
+    return with_terms((files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))

@@ -39,7 +39,7 @@ def parse_object(text: Column, types: Mapping[str, str]) -> Column:
         # field null, so only texts with a null field need the second look without any fields.
         complete = F.array_min(F.array(*[found[name].isNotNull() for name in types]))
         sound = complete | _ends_properly(_parse_followed_by_end(text, f"struct<{end_field}>"))
-        return F.when(_ends_properly(parsed) & sound, found)
+        return F.when(_ends_properly(parsed) & sound, found.dropFields(f"`{_END}`"))
 
     return bind(_parse_followed_by_end(text, f"struct<{fields}, {end_field}>"), only_object)
 
@@ -57,6 +57,12 @@ def unmark(value: Column) -> Column:
     return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(len(STRING_MARK) + 1)))
 
 
+def bare_number(text: Column, name: str) -> Column:
+    """A top-level field as a double, and null if it is a string of any content."""
+    marked_name = STRING_MARK + name
+    return F.from_json(mark_strings(text), f"`{marked_name}` double")[marked_name]
+
+
 def _json_type(marked: Column) -> Column:
     return (
         F.when(marked.isNull(), "null")

@@ -1,26 +1,14 @@
 """All stages in one run: exports, track, topics, landed folders, warehouse and dashboard."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from waylake.feeds import FEEDS
-from waylake.functions import geo
-from waylake.operators.ranges import stack
 from waylake.plans import events, marts, track, warehouse
 from waylake.sources.bus import ParquetBus
 from waylake.sources.catalog import Database
-from waylake.sources.tables import SCHEMAS, no_rows
 from waylake.streaming import landing
 
 
-def publishable_points(built_track: DataFrame) -> DataFrame:
-    """A built track as points to publish. Exports hold no sensor readings, so those are null."""
-    placed = built_track.where(geo.on_globe())
-    identified = placed.withColumn("point_id", F.concat_ws(":", "history_id", "point_no"))
-    readings = no_rows(built_track.sparkSession, SCHEMAS["track_points"]).drop(*identified.columns)
-    return stack([identified, readings])
-
-
 def run_all_stages(
     exports: DataFrame,
     vehicles: DataFrame,
@@ -34,7 +22,7 @@ def run_all_stages(
     anywhere can simply be started again.
     """
     spark, root = database.spark, database.location
-    points = publishable_points(track.store_track(exports, database))
+    points = track.publishable_points(track.store_track(exports, database))
 
     bus = ParquetBus(spark, f"{root}/topics")
     events.publish(points, vehicles, weather_hourly, weather_codes, bus)

@@ -23,7 +23,13 @@ from waylake.functions.ids import name_based_uuid
 from waylake.operators.salting import salted_join
 from waylake.plans.weather import with_point_weather
 from waylake.records import messages
+from waylake.records.track import unusable_points, usable_points
+from waylake.session import run_together
 from waylake.sources.bus import Bus
+from waylake.sources.tables import write_folder
+
+# The tables that events are enriched from, in the order in which the functions take them.
+LOOKUPS = ("vehicles", "weather_hourly", "weather_codes")
 
 # Event columns that a track point has under another name.
 _POINT_COLUMNS = {
@@ -149,3 +155,21 @@ def publish(
     """Publish every point's events. Ids are stable, so a retry sends only what is still missing."""
     outgoing = event_messages(points, vehicles, weather_hourly, weather_codes, feeds)
     bus.publish(outgoing, *[feed.topic for feed in feeds])
+
+
+def publish_track_points(
+    track_points: DataFrame,
+    vehicles: DataFrame,
+    weather_hourly: DataFrame,
+    weather_codes: DataFrame,
+    bus: Bus,
+    quarantine: str,
+    feeds: Sequence[Feed] = FEEDS,
+) -> None:
+    """Publish the usable rows of a raw ``track_points`` table, and quarantine the others."""
+    points = usable_points(track_points)
+    run_together(
+        points.sparkSession,
+        lambda: publish(points, vehicles, weather_hourly, weather_codes, bus, feeds),
+        lambda: write_folder(unusable_points(track_points), quarantine),
+    )

@@ -3,9 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waylake.functions import clock
+from waylake.operators.series import Series, with_row_number
 from waylake.records import history
 from waylake.sources.csv_files import read_csv
-from waylake.sources.tables import SCHEMAS, write_folder
+from waylake.sources.tables import SCHEMAS, with_columns_of, write_folder
+
+# The headers of the unused columns in an export as the timeline tool itself writes it.
+_UNUSED_HEADERS = (
+    "name",
+    "address",
+    "ExtendedData/Data/0/_name",
+    "ExtendedData/Data/0/value",
+    "ExtendedData/Data/1/_name",
+    "ExtendedData/Data/2/_name",
+    "description",
+    "altitude",
+    "LineString/altitudeMode",
+    "LineString/extrude",
+    "LineString/tesselate",
+)
+# What its other columns hold, from left to right.
+_USED_COLUMNS = {
+    "activity": "string",
+    "distance": "double",
+    "span_begin": "string",
+    "span_end": "string",
+    "longitude": "double",
+    "latitude": "double",
+    "path_coordinates": "string",
+}
+_MAX_ROWS_PER_TASK = 2**28
 
 
 def read_exports(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
@@ -33,3 +61,39 @@ def typed_history(exports: DataFrame) -> DataFrame:
 def import_exports(spark: SparkSession, path: str, output: str, line_end: str = "\n") -> DataFrame:
     """Import the CSV exports under ``path`` into ``<output>/history``."""
     return write_folder(typed_history(read_exports(spark, path, line_end)), f"{output}/history")
+
+
+def read_device_exports(
+    spark: SparkSession, path: str, first_file_id: int = 1, line_end: str = "\n"
+) -> DataFrame:
+    """Exports straight from the timeline tool, kept as ``<path>/<device id>/<any name>.csv``.
+
+    Such files carry no ids. The result has the columns of ``location_history``: files are numbered
+    from ``first_file_id`` in the order they were written, and rows in their order within the file.
+    """
+    raw = read_csv(spark, f"{path}/*/*.csv", None, line_end)
+    headers = [name for name in raw.columns if name not in _UNUSED_HEADERS]
+    if len(headers) != len(_USED_COLUMNS):
+        raise ValueError(f"Expected columns for {list(_USED_COLUMNS)}, but found {headers}.")
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("file"),
+        clock.from_instant("_metadata.file_modification_time").alias("written"),
+        # One task reads a whole file from its top, so this rises in file order.
+        (F.monotonically_increasing_id() % _MAX_ROWS_PER_TASK).alias("row"),
+        *[
+            F.col(f"`{header}`").try_cast(data_type).alias(name)
+            for header, (name, data_type) in zip(headers, _USED_COLUMNS.items())
+        ],
+    )
+    as_written = Series.in_time([], ["written", "file"], clock.MINUTE)
+    files = with_row_number(
+        rows.select("written", "file").distinct(), as_written, "file_id", first_file_id
+    )
+    folder = F.element_at(F.split("file", "/"), -2)
+    identified = rows.join(files, "file").select(
+        (F.col("file_id") * _MAX_ROWS_PER_TASK + F.col("row")).alias("history_id"),
+        "file_id",
+        F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("device_id"),
+        *_USED_COLUMNS,
+    )
+    return with_columns_of(identified, "location_history")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from waylake.feeds import FEEDS, VEHICLE
 from waylake.plans import end_to_end, events, lake, marts, track, warehouse, weather
 from waylake.plans import weather_responses as responses
-from waylake.records.track import unusable_points, usable_points, with_span
-from waylake.session import output_folder, run_together
+from waylake.records.track import usable_points
+from waylake.session import output_folder
 from waylake.sources.bus import ParquetBus
 from waylake.sources.catalog import Database
 from waylake.sources.tables import (
@@ -23,7 +23,6 @@ from waylake.sources.tables import (
     write_folder,
 )
 
-_LOOKUPS = ("vehicles", "weather_hourly", "weather_codes")
 _PUBLISHED = """
     point_id bigint, topic string, msg_key string, msg_value binary, device_id string,
     event_time string"""
@@ -51,7 +50,7 @@ def track_csv_handover(spark: SparkSession, data_dir: str, output: str | None =
     path = f"{output_folder(spark, 'handover', output)}/track_csv"
     built = track.build_track(read_table(spark, data_dir, "location_history"))
     track.export_csv(built, path)
-    return with_span(track.read_exported_csv(spark, path)).select(*built.columns)
+    return track.read_exported_csv(spark, path).select(*built.columns)
 
 
 def derive_vehicle_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +88,9 @@ def derive_weather_events(
 def event_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish five JSON events per usable track point, and quarantine the other points."""
     root = output_folder(spark, "publish", output)
-    points, *lookups = read_tables(spark, data_dir, "track_points", *_LOOKUPS)
+    tables = read_tables(spark, data_dir, "track_points", *events.LOOKUPS)
     bus = ParquetBus(spark, f"{root}/topics")
-    run_together(
-        spark,
-        lambda: events.publish(usable_points(points), *lookups, bus),
-        lambda: write_folder(unusable_points(points), f"{root}/point_quarantine"),
-    )
+    events.publish_track_points(*tables, bus, f"{root}/point_quarantine")
     published = read_folder(spark, bus.path, _PUBLISHED)
     return published.withColumn("msg_value", F.col("msg_value").cast("string"))
 
@@ -172,5 +167,5 @@ def history_to_dashboard(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Run all stages from the raw exports to the daily dashboard figures."""
-    tables = read_tables(spark, data_dir, "location_history", *_LOOKUPS)
+    tables = read_tables(spark, data_dir, "location_history", *events.LOOKUPS)
     return end_to_end.run_all_stages(*tables, open_database(spark, "journeys", output))

@@ -3,6 +3,7 @@ WITH answers AS (
         'precipitation', 'weather_code', 'wind_speed_10m', 'wind_direction_10m']] AS arrays
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM weather_responses)
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+        AND isfinite(latitude + longitude)
         AND json_type(doc, '$.utc_offset_seconds') IN ('BIGINT', 'UBIGINT')
 ), positions AS (
     SELECT *, unnest(range(json_array_length(arrays[1])::INT)) AS place FROM answers

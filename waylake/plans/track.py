@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waylake.functions import clock, paths
+from waylake.functions import clock, geo, paths
 from waylake.operators.series import Series, with_row_number
 from waylake.records import history
 from waylake.records.events import EVENT_SLICE_SECONDS, has
+from waylake.records.track import with_span
 from waylake.session import run_together
 from waylake.sources.catalog import Database
 from waylake.sources.csv_files import read_csv, write_csv
+from waylake.sources.tables import with_columns_of
 
 # An export opens with the stay that began the evening before. The track starts it at this UTC time.
 OPENING_TIME = "14:30:00"
@@ -146,5 +148,13 @@ def export_csv(track: DataFrame, path: str) -> None:
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The files of ``export_csv``; ``records.track.with_span`` reads their times."""
-    return read_csv(spark, path, _CSV_SCHEMA)
+    """The track in the files of ``export_csv``, its times read from their text and offsets."""
+    as_text = read_csv(spark, path, _CSV_SCHEMA, keep_empty_text=True)
+    return with_span(as_text).drop("span_begin", "span_end")
+
+
+def publishable_points(track: DataFrame) -> DataFrame:
+    """A built track as points to publish. Exports hold no sensor readings, so those are null."""
+    point_id = F.concat_ws(":", "history_id", "point_no")
+    placed = track.where(geo.on_globe() & has("begin_utc", "end_utc"))
+    return with_columns_of(placed.withColumn("point_id", point_id), "track_points")

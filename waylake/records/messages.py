@@ -30,8 +30,9 @@ def _stored_value(field: Field, value: Column) -> Column:
         return clock.parse_wall_clock(value)
     if field.kind is Kind.NUMBER:
         # Spark takes the strings "NaN" and "Infinity" for numbers; only the bare words are.
-        quoted = message_text().rlike(rf'"{field.json_name}"\s*:\s*"')
-        return F.when(value.isNull() | measures.finite(value).isNotNull() | ~quoted, value)
+        is_doubtful = value.isNotNull() & measures.finite(value).isNull()
+        second_look = json_text.bare_number(message_text(), field.json_name)
+        return F.when(is_doubtful, second_look).otherwise(value)
     return value
 
 

@@ -7,7 +7,8 @@ WITH history AS (
         CASE WHEN regexp_full_match(span_end, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?Z')
             THEN try_cast(rtrim(span_end, 'Z') AS TIMESTAMP) END AS end_utc,
         (epoch_us(end_utc) - epoch_us(begin_utc)) / 1e6 AS seconds,
-        coalesce(abs(latitude) <= 90 AND abs(longitude) <= 180, false) AS on_globe,
+        coalesce(abs(latitude) <= 90 AND abs(longitude) <= 180
+            AND isfinite(latitude + longitude), false) AS on_globe,
         len([t FOR t IN triples IF NOT regexp_full_match(
             t || ',', '([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?,){3}')]) = 0 AS is_triples,
         [{'lat': try_cast(split_part(t, ',', 2) AS DOUBLE),
@@ -66,6 +67,7 @@ WITH history AS (
 ), usable_points AS (
     SELECT *, floor(latitude * 10)::INT AS cell_lat, floor(longitude * 10)::INT AS cell_lon
     FROM timed_points WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+        AND isfinite(latitude + longitude)
 ), point_ids AS (
     SELECT point_id, namespace, regexp_replace(
         md5(concat_ws('|', namespace, point_id, end_utc, coalesce(device_id, ''))),
@@ -116,6 +118,7 @@ WITH history AS (
     SELECT *, [cos(radians(latitude)) * cos(radians(longitude)),
                cos(radians(latitude)) * sin(radians(longitude)), sin(radians(latitude))] AS unit
     FROM pairs WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+        AND isfinite(latitude + longitude)
 ), vehicle AS (
     -- A range alone could be answered from Parquet statistics, which leave NaN out.
     SELECT DISTINCT *, isfinite(speed) AND speed BETWEEN 0 AND 250 AS plausible

@@ -9,20 +9,31 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_STRICT = {"enforceSchema": "false", "columnPruning": "false", "mode": "FAILFAST"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str | None,
+    line_end: str = "\n",
+    keep_empty_text: bool = False,
+) -> DataFrame:
     """Read CSV files whose fields may hold commas, quotes, backslashes and line breaks.
 
     The job fails on a file whose header differs from ``schema``, or on a row that does not fit it.
-    Empty text reads as null. Each file is read by one task, so keep to many files of moderate size.
-    The line end is stated, not detected, because detection would also change those inside fields.
+    Without a schema, all columns are text and all files must have the same header. An empty field
+    is null; with ``keep_empty_text`` a quoted one is empty text, as ``write_csv`` means it.
+
+    Each file is read by one task, so keep to many files of moderate size. The line end is stated,
+    not detected, because detection would also change the line breaks inside fields.
     """
-    strict = {"enforceSchema": "false", "columnPruning": "false", "mode": "FAILFAST"}
-    reader = spark.read.schema(schema).options(**_DIALECT, **strict)
-    return reader.csv(path, multiLine=True, lineSep=line_end)
+    reader = spark.read.options(**_DIALECT, **_STRICT)
+    # Spark turns a field that equals ``nullValue`` into null; U+FFFF is no character of any text.
+    null_value = "\uffff" if keep_empty_text else ""
+    return reader.csv(path, schema, multiLine=True, lineSep=line_end, nullValue=null_value)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files in place of an earlier run's, one per task and in the order of the rows."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path, quoteAll=True, lineSep="\n")
+    rows.write.mode("overwrite").options(**_DIALECT).csv(path, lineSep="\n")

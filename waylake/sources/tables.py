@@ -82,6 +82,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).where(F.lit(False)).select(*nulls)
 
 
+def with_columns_of(rows: DataFrame, name: str) -> DataFrame:
+    """Add, as nulls, the columns of an input table that ``rows`` lack."""
+    lacking = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name not in rows.columns]
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+
+
 def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet folder in the schema's column order; no rows if nothing was written yet."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -84,8 +84,9 @@ class VersionedTable:
         before = self._manifest()
         replaced = set(before.folders if partitions is None else partitions)
         folder = files.OwnFolder(self.spark, f"{self.path}/data")
+        typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+        divided = typed.withColumn(_PARTITION, self._partition)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        divided = rows.select(*self.schema.names).withColumn(_PARTITION, self._partition)
         divided.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder.path)
         if verify:
             verify(self.spark.read.schema(self.schema).parquet(folder.path).drop(_PARTITION))
