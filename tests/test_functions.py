@@ -50,7 +50,7 @@ def test_utc_text_must_be_a_real_time_in_the_exact_format(check):
 def test_local_text_carries_the_offset_of_its_own_instant(check):
     check(
         "timestamp_ntz",
-        clock.format_local_with_offset("x"),
+        clock.format_with_offset(clock.to_local("x"), "x"),
         {
             datetime(2024, 11, 3, 5, 30): "2024-11-03 01:30:00-04:00",
             datetime(2024, 11, 3, 6, 30): "2024-11-03 01:30:00-05:00",

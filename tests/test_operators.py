@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, metres_between, physical_plan, settings
+from waylake.operators import salting
 from waylake.operators.percentiles import exact_percentiles
 from waylake.operators.proximity import near_pairs
 from waylake.operators.ranges import explode_range
-from waylake.operators.salting import hot_keys, salted_join
+from waylake.operators.salting import hot_keys, lookup_join, salted_join
 from waylake.operators.winners import top_per_key
 
 
@@ -33,7 +34,8 @@ def test_salted_join_equals_the_plain_join(facts, lookup, how):
 
 
 def test_salted_join_spreads_only_the_hot_key(spark, facts, lookup):
-    assert [row.key for row in hot_keys(facts.dropna(), ["key"]).collect()] == [-1]
+    counts = facts.dropna().groupBy("key").count()
+    assert [row.key for row in hot_keys(counts, ["key"]).collect()] == [-1]
     shuffled = {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, shuffled):
         joined = salted_join(facts, lookup, ["key"], "id")
@@ -41,6 +43,24 @@ def test_salted_join_spreads_only_the_hot_key(spark, facts, lookup):
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_salted_join_is_whole_when_more_keys_are_hot_than_are_salted(facts, lookup, monkeypatch):
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(salting, "MAX_HOT_KEYS", 7)
+    monkeypatch.setattr(salting, "MAX_SALTS", 5)
+    salted, plain = salted_join(facts, lookup, ["key"], "id"), facts.join(lookup, "key", "left")
+    assert salted.count() == plain.count()
+    assert salted.select(*plain.columns).exceptAll(plain).isEmpty()
+
+
+@pytest.mark.parametrize("limit, is_salted", [(2**20, False), (2**10, True)])
+def test_a_lookup_is_broadcast_only_while_it_is_small(facts, lookup, monkeypatch, limit, is_salted):
+    monkeypatch.setattr(salting, "MAX_BROADCAST_BYTES", limit)
+    joined, plain = lookup_join(facts, lookup, ["key"], "id"), facts.join(lookup, "key", "left")
+    assert ("_salt" in physical_plan(joined)) == is_salted
+    assert joined.count() == plain.count()
+    assert joined.select(*plain.columns).exceptAll(plain).isEmpty()
+
+
 def test_salted_join_refuses_joins_that_salting_would_break(facts, lookup):
     with pytest.raises(ValueError, match="'left' or 'inner'"):
         salted_join(facts, lookup, ["key"], "id", "full")

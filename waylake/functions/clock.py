@@ -21,6 +21,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _OFFSET = r"[+-](?:0\d|1[0-8]):[0-5]\d"
 _WALL_CLOCK_LENGTH = len("2024-10-28 09:05:11")
+_DAYS_FROM_YEAR_1_TO_1970 = 719_162
 
 
 def literal(text: str) -> Column:
@@ -70,19 +71,19 @@ def format_wall_clock(time: ColumnOrName) -> Column:
     return F.substring(column(time).cast("string"), 1, _WALL_CLOCK_LENGTH)
 
 
-def format_local_with_offset(utc: ColumnOrName) -> Column:
-    """Write an instant as ``2024-10-28 09:05:11-04:00``."""
-    offset = whole_seconds_between(utc, to_local(utc))
-    return F.format_string(
-        "%s%s%02d:%02d",
-        format_wall_clock(to_local(utc)),
+def format_with_offset(local: ColumnOrName, utc: ColumnOrName) -> Column:
+    """Write a wall clock with its offset from the instant ``utc``: ``2024-10-28 09:05:11-04:00``."""
+    offset = whole_seconds_between(utc, local)
+    hours, minutes = F.floor(F.abs(offset) / HOUR), F.floor(F.abs(offset) % HOUR / MINUTE)
+    return F.concat(
+        format_wall_clock(local),
         F.when(offset < 0, "-").otherwise("+"),
-        F.floor(F.abs(offset) / HOUR),
-        F.floor(F.abs(offset) % HOUR / MINUTE),
+        F.concat_ws(":", *[F.lpad(part.cast("string"), 2, "0") for part in (hours, minutes)]),
     )
 
 
 def to_local(utc: ColumnOrName) -> Column:
+    """The local wall clock of an instant."""
     return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), utc)
 
 
@@ -93,9 +94,9 @@ def to_utc(local: ColumnOrName) -> Column:
 
 def repeated_instant(local: ColumnOrName) -> Column:
     """The later instant of a wall clock that occurs twice, and null for any other."""
-    with_next_offset = add_seconds(to_utc(add_seconds(local, DAY)), -DAY)
-    occurs_twice = (with_next_offset > to_utc(local)) & (to_local(with_next_offset) == column(local))
-    return F.when(occurs_twice, with_next_offset)
+    by_next_offset = add_seconds(to_utc(add_seconds(local, DAY)), -DAY)
+    occurs_twice = (by_next_offset > to_utc(local)) & (to_local(by_next_offset) == column(local))
+    return F.when(occurs_twice, by_next_offset)
 
 
 def instant_received_by(local: ColumnOrName, received_utc: ColumnOrName) -> Column:
@@ -118,6 +119,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Seconds from ``start`` to ``end`` as a bigint, fraction cut off."""
     return (column(end) - column(start)).cast("long")
 
 
@@ -134,18 +136,29 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return micros_between(_epoch(), time)
 
 
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Seconds since 1970, rounded down. Counting from the year 1 makes that hold before 1970."""
+    return whole_seconds_between(literal("0001-01-01"), time) - _DAYS_FROM_YEAR_1_TO_1970 * DAY
+
+
+def latest_first(time: ColumnOrName) -> Column:
+    """A sort key that falls as the time rises, for use inside a struct."""
+    return _epoch() - column(time)
+
+
 def as_instant(utc: ColumnOrName) -> Column:
-    """A UTC wall clock as Spark's ``timestamp`` type, which watermarks require."""
-    return F.timestamp_micros(epoch_micros(utc))
+    """The second of a UTC wall clock as Spark's ``timestamp`` type, which watermarks require."""
+    return F.timestamp_seconds(epoch_seconds(utc))
 
 
 def from_instant(instant: ColumnOrName) -> Column:
+    """A value of Spark's ``timestamp`` type as UTC wall clock."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
 def slot_number(time: ColumnOrName, slot_seconds: int) -> Column:
     """Which slot of the given length, counted from 1970, holds ``time``."""
-    return F.floor(seconds_between(_epoch(), time) / slot_seconds)
+    return F.floor(epoch_seconds(time) / slot_seconds)
 
 
 def slot_start(number: ColumnOrName, slot_seconds: int) -> Column:

@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from waylake.functions.columns import bind
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
 _END = "end-of-text-7f3a9c"
 
 STRING_MARK = "~"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def _parse_followed_by_end(text: Column, element_type: str) -> Column:
-    # ``from_json`` stops at the first closing brace and ignores what follows. As the first element
-    # of an array, the text must end exactly where the closing element begins.
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{_END}"}}]'))
-    return F.from_json(wrapped, f"array<{element_type}>", _STRICT)
+def _parse_framed(text: Column, item_type: str) -> Column:
+    """Parse ``text`` as the first of two ``items``; ``_corrupt_record`` is set if anything failed.
+
+    ``from_json`` stops at the first closing brace and ignores what follows. Framed like this, the
+    text must end exactly where the closing item begins.
+    """
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":"{_END}"}}]}}'))
+    return F.from_json(framed, f"items array<{item_type}>, _corrupt_record string", _STRICT)
 
 
 def _ends_properly(parsed: Column) -> Column:
-    return (F.array_size(parsed) == 2) & (F.get(parsed, 1)[_END] == _END)
+    return (F.array_size(parsed["items"]) == 2) & (F.get(parsed["items"], 1)[_END] == _END)
 
 
 def parse_object(text: Column, types: Mapping[str, str]) -> Column:
@@ -34,14 +37,14 @@ def parse_object(text: Column, types: Mapping[str, str]) -> Column:
     fields = ", ".join(f"`{name}`: {data_type}" for name, data_type in types.items())
 
     def only_object(parsed: Column) -> Column:
-        found = F.get(parsed, 0)
-        # Spark also forgives a syntax error inside a field it is converting. That leaves the
-        # field null, so only texts with a null field need the second look without any fields.
-        complete = F.array_min(F.array(*[found[name].isNotNull() for name in types]))
-        sound = complete | _ends_properly(_parse_followed_by_end(text, f"struct<{end_field}>"))
-        return F.when(_ends_properly(parsed) & sound, found.dropFields(f"`{_END}`"))
+        # Spark reports a syntax error inside a field just as it does a wrongly typed field. The few
+        # texts with either get a second look without any fields, which only the first one fails.
+        second_look = _parse_framed(text, f"struct<{end_field}>")
+        sound = parsed["_corrupt_record"].isNull() | _ends_properly(second_look)
+        found = F.get(parsed["items"], 0).dropFields(f"`{_END}`")
+        return F.when(_ends_properly(parsed) & sound, found)
 
-    return bind(_parse_followed_by_end(text, f"struct<{fields}, {end_field}>"), only_object)
+    return bind(_parse_framed(text, f"struct<{fields}, {end_field}>"), only_object)
 
 
 def mark_strings(text: Column) -> Column:
@@ -93,8 +96,8 @@ def field_types(text: Column) -> Column:
         )
 
     entries = bind(
-        _parse_followed_by_end(mark_strings(text), "map<string, string>"),
-        lambda parsed: F.when(_ends_properly(parsed), F.map_entries(F.get(parsed, 0))),
+        _parse_framed(mark_strings(text), "map<string, string>"),
+        lambda parsed: F.when(_ends_properly(parsed), F.map_entries(F.get(parsed["items"], 0))),
     )
     return bind(F.reverse(entries), describe)
 

@@ -1,6 +1,6 @@
 """Models of single vehicle events: the speed driven, and the risk of an incident.
 
-Each stores its ``model``, its ``scores`` and a ``report`` on them under ``root``.
+Each stores its ``examples``, its ``model``, its ``scores`` and a ``report`` on them under ``root``.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,10 +21,9 @@ from waylake.learning.training import (
 )
 from waylake.records import events
 from waylake.records.events import IDENTITY, MOMENT, POSITION, has
-from waylake.session import checkpoint
 from waylake.sources.tables import write_folder
 
-_COMPASS = ["north", "north-east", "east", "south-east", "south", "south-west", "west", "north-west"]
+_COMPASS = "north north-east east south-east south south-west west north-west".split()
 # Cells per degree of a grid fine enough to tell a street from the next.
 _BLOCK_GRID = 500
 _NEAR_FREEZING_CELSIUS = 1
@@ -51,29 +50,37 @@ def predict_speeds(
         "rain": feature("precipitation"),
         "warmth": feature("temperature", missing=-100.0),
     }
-    examples = checkpoint(
-        _with_weather(readings, weather_events)
-        .withColumns(inputs)
-        .select(*IDENTITY, *POSITION, "speed", *inputs)
+    described = _with_weather(readings, weather_events).withColumns(inputs)
+    examples = write_folder(
+        described.select(*IDENTITY, *POSITION, "speed", *inputs), f"{root}/examples"
     )
+    past = is_past("event_time", cutoff)
+
     groups = {
         "street": geo.cell_columns(geo.STREET_GRID),
         "lane": [*geo.cell_columns(_BLOCK_GRID), "heading"],
         "driver": ["device_id"],
     }
     effects = GroupEffects(groups, "event_time", "event_id", f"{root}/effects")
-    past = examples.where(is_past("event_time", cutoff))
+    effects.fit(examples.where(past), "speed")
+    rows = effects.add_to(examples, was_fitted=past)
+
     forest = RandomForestRegressor(
-        labelCol="speed", numTrees=16, maxDepth=8, minInstancesPerNode=10, featureSubsetStrategy="0.6", seed=1
+        labelCol="speed",
+        numTrees=16,
+        maxDepth=8,
+        minInstancesPerNode=10,
+        featureSubsetStrategy="0.6",
+        seed=1,
     )
-    model = fit_and_reload(effects.fit(past, "speed"), "event_id", [*inputs, *groups], [forest], f"{root}/model")
+    model = fit_and_reload(rows.where(past), "event_id", [*inputs, *groups], [forest], root)
 
-    predicted = predict(model, effects.apply(examples.where(~is_past("event_time", cutoff))))
-    scores = write_folder(
-        predicted.select("event_id", "speed", F.col("prediction").alias("predicted_speed")),
-        f"{root}/scores",
+    predicted = predict(model, rows.where(~past)).select(
+        "event_id", "speed", F.col("prediction").alias("predicted_speed")
     )
-    write_folder(error_report(scores, past, "speed", "predicted_speed"), f"{root}/report")
+    scores = write_folder(predicted, f"{root}/scores")
+    report = error_report(scores, examples.where(past), "speed", "predicted_speed")
+    write_folder(report, f"{root}/report")
     return scores
 
 
@@ -113,23 +120,30 @@ def score_incident_risk(
         "rain_unknown": feature(measures.finite("precipitation").isNull()),
         "freezing": feature(F.col("temperature") < _NEAR_FREEZING_CELSIUS, missing=0.0),
     }
-    examples = checkpoint(
+    described = (
         _with_weather(fixes, weather_events)
         .join(events.incident_moments(emergency_events), MOMENT, "left")
-        .withColumns({**inputs, "had_incident": has("had_incident")})
-        .select(*IDENTITY, *POSITION, "had_incident", *inputs)
+        .withColumns({**inputs, "label": has("had_incident").cast("double")})
+    )
+    examples = write_folder(
+        described.select(*IDENTITY, *POSITION, "label", *inputs), f"{root}/examples"
     )
+    past = is_past("event_time", cutoff)
+
     # Incidents are rare, so it takes many rows before a street's own rate means anything.
     groups = {"street": geo.cell_columns(geo.STREET_GRID)}
     effects = GroupEffects(groups, "event_time", "event_id", f"{root}/effects", prior_rows=100)
-    past = examples.where(is_past("event_time", cutoff))
-    training = effects.fit(past.withColumn("label", F.col("had_incident").cast("double")), "label")
+    effects.fit(examples.where(past), "label")
+    rows = effects.add_to(examples, was_fitted=past)
+
     regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
-    model = fit_and_reload(training, "event_id", [*inputs, *groups], [regression], f"{root}/model")
+    model = fit_and_reload(rows.where(past), "event_id", [*inputs, *groups], [regression], root)
 
-    predicted = predict(model, effects.apply(examples.where(~is_past("event_time", cutoff))))
     # With no past to learn from, no incident is known either.
     risk = vector_to_array("probability")[1] if model else F.lit(0.0)
-    scores = write_folder(predicted.select("event_id", "had_incident", risk.alias("risk")), f"{root}/scores")
+    predicted = predict(model, rows.where(~past)).select(
+        "event_id", (F.col("label") == 1).alias("had_incident"), risk.alias("risk")
+    )
+    scores = write_folder(predicted, f"{root}/scores")
     write_folder(ranking_report(scores), f"{root}/report")
     return scores

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from waylake.functions import clock, measures
 from waylake.functions.columns import ColumnOrName, column
-from waylake.operators.salting import salted_join
+from waylake.operators.salting import lookup_join
 from waylake.sources.tables import read_folder, write_folder
 
 # Models learn from what happened before this time, and are scored on what came after.
 CUTOFF = "2024-10-31"
 
 _FOLDS = 5
-_ALL_FOLDS = -1
 # A group's mean is drawn towards the overall mean as if it had this many more rows at that mean.
 _PRIOR_ROWS = 10
 
@@ -51,44 +50,47 @@ class GroupEffects:
     def _key(self, name: str) -> Column:
         return F.xxhash64(*self.groups[name]).alias("_group")
 
-    def fit(self, training: DataFrame, label: str) -> DataFrame:
-        """Store the effects, and return the training rows with a column for each kind of group."""
+    def fit(self, training: DataFrame, label: str) -> None:
+        """Store each group's effects: one without each fold of days, and last the one with all."""
         memberships = [F.struct(F.lit(name).alias("kind"), self._key(name)) for name in self.groups]
-        deviation = F.col(label) - training.agg(F.avg(label)).scalar()
         rows = training.select(
-            self._fold().alias("own_fold"), deviation.alias("deviation"), F.array(*memberships).alias("of")
+            self._fold().alias("fold"),
+            (F.col(label) - training.agg(F.avg(label)).scalar()).alias("deviation"),
+            F.array(*memberships).alias("memberships"),
         )
 
         def effect_without(fold: int) -> Column:
-            used = F.when(F.col("own_fold") != fold, F.col("deviation"))
+            used = F.when(F.col("fold") != fold, F.col("deviation"))
             # Rounding keeps the order of summing from showing in the fitted model.
-            effect = F.round(F.sum(used) / (F.count(used) + self.prior_rows), 6)
-            return F.struct(F.lit(fold).alias("_fold"), effect.alias("effect"))
+            return F.round(F.sum(used) / (F.count(used) + self.prior_rows), 6)
 
-        effects = F.array(*map(effect_without, [_ALL_FOLDS, *range(_FOLDS)]))
-        by_group = rows.select("*", F.inline("of")).groupBy("kind", "_group").agg(effects.alias("folds"))
-        write_folder(by_group.select("kind", "_group", F.inline("folds")), self.path, ["kind"])
-        return self._attach(training, self._fold())
+        effects = F.array(*map(effect_without, range(_FOLDS + 1))).alias("effects")
+        by_group = rows.select("*", F.inline("memberships")).groupBy("kind", "_group").agg(effects)
+        write_folder(by_group, self.path, ["kind"])
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the stored effects to new rows; a group never seen has none."""
-        return self._attach(rows, F.lit(_ALL_FOLDS))
+    def add_to(self, rows: DataFrame, was_fitted: Column) -> DataFrame:
+        """Add a column for each kind of group; it is 0 for a group never seen.
 
-    def _attach(self, rows: DataFrame, fold: Column) -> DataFrame:
-        schema = "kind string, _group bigint, _fold int, effect double"
+        ``was_fitted`` marks the rows that ``fit`` saw.
+        """
+        schema = "kind string, _group bigint, effects array<double>"
         stored = read_folder(rows.sparkSession, self.path, schema)
+        effect = F.get("effects", F.when(was_fitted, self._fold()).otherwise(_FOLDS))
         result = rows
         for name in self.groups:
-            keys = {"_group": self._key(name), "_fold": fold}
-            effects = stored.where(F.col("kind") == name).select(*keys, F.col("effect").alias(name))
-            result = salted_join(
-                result.withColumns(keys), effects, list(keys), self.row_id, counted=rows.withColumns(keys)
+            joined = lookup_join(
+                result.select("*", self._key(name)),
+                stored.where(F.col("kind") == name).drop("kind"),
+                ["_group"],
+                spread_by=self.row_id,
+                counts=rows.groupBy(self._key(name)).count(),
             )
-        return result.drop("_group", "_fold").fillna(0.0, list(self.groups))
+            result = joined.select(*result.columns, F.coalesce(effect, F.lit(0.0)).alias(name))
+        return result
 
 
 def in_fixed_order(rows: DataFrame, row_id: str) -> DataFrame:
-    """Lay rows out by their ids alone. Learners draw by position, so equal rows give equal models."""
+    """Lay rows out by their ids alone. Learners draw by position, so this makes them repeatable."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, row_id).sortWithinPartitions(row_id)
 
@@ -98,12 +100,13 @@ def fit_and_reload(
     row_id: str,
     inputs: Sequence[str],
     stages: Sequence[Estimator | Transformer],
-    path: str,
+    root: str,
 ) -> PipelineModel | None:
-    """Fit ``stages`` on the ``inputs``, save the model and load it back; None without rows.
+    """Fit ``stages`` on the ``inputs``, save the model under ``root`` and load it back.
 
-    Scoring with the loaded model proves that the saved one is complete.
+    Scoring with the loaded model proves that the saved one is complete. Without rows there is none.
     """
+    path = f"{root}/model"
     ordered = in_fixed_order(training, row_id).persist()
     try:
         if not ordered.count():

@@ -65,7 +65,7 @@ def classify_modes(exports: DataFrame, root: str, cutoff: str = CUTOFF) -> DataF
         StringIndexer(inputCol="activity", outputCol="label", stringOrderType="alphabetAsc"),
         RandomForestClassifier(numTrees=30, maxDepth=7, minInstancesPerNode=2, seed=1),
     ]
-    model = fit_and_reload(examples.where("teaches"), "history_id", inputs, stages, f"{root}/model")
+    model = fit_and_reload(examples.where("teaches"), "history_id", list(inputs), stages, root)
 
     # The model gets the rows without their label, so it cannot look at it.
     unseen = examples.where(~F.col("teaches")).withColumnRenamed("activity", "stored")
@@ -76,12 +76,17 @@ def classify_modes(exports: DataFrame, root: str, cutoff: str = CUTOFF) -> DataF
         F.get(labels, F.col("prediction").cast("int")).alias("predicted"),
     )
     scores = write_folder(labelled, f"{root}/scores")
-    right = (F.col("predicted") == F.col("activity")).cast("int")
-    per_mode = scores.where(has("activity")).groupBy("activity")
-    write_folder(per_mode.agg(F.count("*").alias("paths"), F.avg(right).alias("accuracy")), f"{root}/report")
+    write_folder(accuracy_report(scores), f"{root}/report")
     return scores
 
 
+def accuracy_report(scores: DataFrame) -> DataFrame:
+    """Per stored mode of travel: its scored paths, and the share of them that got that label."""
+    is_right = (F.col("predicted") == F.col("activity")).cast("int")
+    per_mode = scores.where(has("activity")).groupBy("activity")
+    return per_mode.agg(F.count("*").alias("paths"), F.avg(is_right).alias("accuracy"))
+
+
 def predict_durations(exports: DataFrame, root: str, cutoff: str = CUTOFF) -> DataFrame:
     """Predict the duration of later trips from their end points, begin, mode and device.
 
@@ -104,19 +109,23 @@ def predict_durations(exports: DataFrame, root: str, cutoff: str = CUTOFF) -> Da
             *geo.cell_columns(geo.AREA_GRID, origin["latitude"], origin["longitude"]),
         )
     )
+    past = is_past("begin_utc", cutoff)
+    labelled = examples.withColumn("label", F.log(F.col("actual_seconds") / F.col("km")))
+
     groups = {"mode": ["activity"], "driver": ["device_id", "activity"], "area": geo.CELL}
     effects = GroupEffects(groups, "begin_utc", "history_id", f"{root}/effects", prior_rows=3)
-    past = examples.where(is_past("begin_utc", cutoff))
-    training = past.withColumn("label", F.log(F.col("actual_seconds") / F.col("km")))
+    effects.fit(labelled.where(past), "label")
+    rows = effects.add_to(labelled, was_fitted=past)
+
     forest = RandomForestRegressor(
         numTrees=30, maxDepth=6, minInstancesPerNode=8, featureSubsetStrategy="0.7", seed=1
     )
     inputs = ["km", "hour", "weekend", *groups]
-    model = fit_and_reload(effects.fit(training, "label"), "history_id", inputs, [forest], f"{root}/model")
+    model = fit_and_reload(rows.where(past), "history_id", inputs, [forest], root)
 
-    predicted = predict(model, effects.apply(examples.where(~is_past("begin_utc", cutoff)))).select(
-        "history_id", "actual_seconds", (F.exp("prediction") * F.col("km")).alias("predicted_seconds")
-    )
+    seconds = (F.exp("prediction") * F.col("km")).alias("predicted_seconds")
+    predicted = predict(model, rows.where(~past)).select("history_id", "actual_seconds", seconds)
     scores = write_folder(predicted, f"{root}/scores")
-    write_folder(error_report(scores, past, "actual_seconds", "predicted_seconds"), f"{root}/report")
+    report = error_report(scores, examples.where(past), "actual_seconds", "predicted_seconds")
+    write_folder(report, f"{root}/report")
     return scores

@@ -1,4 +1,4 @@
-"""An equi-join that spreads hot keys over many tasks."""
+"""Equi-joins that never send all rows of a hot key to one task."""
 
 from collections.abc import Sequence
 
@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 
 from waylake.functions.columns import ColumnOrName
 
-# A key is hot when it holds more than one part in MAX_HOT_KEYS of the rows. There can never be
-# more hot keys than that, which is what makes their list safe to broadcast.
-MAX_HOT_KEYS = 10_000
-MIN_ROWS_PER_SALT = 2_000
+ROWS_PER_SALT = 2_000
+# Only this many keys are salted, each into at most this many parts. That bounds the broadcast list
+# of hot keys, and still leaves no part or other key with over a ten-thousandth of a large table.
+MAX_HOT_KEYS = MAX_SALTS = 10_000
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+_ROW_OVERHEAD_BYTES = 64
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are too frequent for one task, and the number of ``_salts`` each needs."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    fair_share = counts.agg(F.greatest(F.sum("_rows") / MAX_HOT_KEYS, F.lit(MIN_ROWS_PER_SALT)))
-    salts = F.ceil(F.col("_rows") / fair_share.scalar())
-    return counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
+
+def hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose ``count`` is too large for one task, and the number of ``_salts`` for each."""
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    return (
+        counts.where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, salts.alias("_salts"))
+    )
 
 
 def salted_join(
@@ -27,21 +33,40 @@ def salted_join(
     keys: Sequence[str],
     spread_by: ColumnOrName,
     how: str = "left",
-    counted: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` with a ``lookup`` that grows with the data and so cannot be broadcast.
 
     The facts of a hot key are spread by the hash of ``spread_by``, which a retried task computes
-    alike, and only that key's lookup rows are repeated. Hot keys are counted in ``counted`` when
-    that is cheaper to read than the facts; it affects speed only.
+    alike, and only that key's lookup rows are repeated. Finding the hot keys takes one more pass
+    over the facts, unless the caller has cheaper ``counts`` per key; those affect speed only.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}.")
     keys = list(keys)
-    hot = F.broadcast(hot_keys(facts if counted is None else counted, keys))
+    hot = F.broadcast(hot_keys(facts.groupBy(*keys).count() if counts is None else counts, keys))
     salts = F.coalesce("_salts", F.lit(1))
     spread = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = lookup.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
     return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, and tell whether every executor can afford a copy of it."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: ColumnOrName,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Left-join a stored ``table``: by broadcast while it is small, and salted once it is not."""
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), list(keys), "left")
+    return salted_join(facts, table, keys, spread_by, "left", counts)

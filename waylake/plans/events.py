@@ -20,7 +20,7 @@ from waylake.feeds import (
 )
 from waylake.functions import clock
 from waylake.functions.ids import name_based_uuid
-from waylake.operators.salting import salted_join
+from waylake.operators.salting import lookup_join
 from waylake.plans.weather import with_point_weather
 from waylake.records import messages
 from waylake.records.track import unusable_points, usable_points
@@ -62,10 +62,13 @@ def _events(points: DataFrame, feed: Feed, *extra: str) -> DataFrame:
 
 
 def with_vehicle(
-    rows: DataFrame, vehicles: DataFrame, row_id: str, counted: DataFrame | None = None
+    rows: DataFrame, vehicles: DataFrame, row_id: str, counts: DataFrame | None = None
 ) -> DataFrame:
-    """Add the device's register entry, with the default vehicle type where it gives none."""
-    joined = salted_join(rows, vehicles, ["device_id"], spread_by=row_id, counted=counted)
+    """Add the device's register entry, with the default vehicle type where it gives none.
+
+    ``counts`` are the rows per device, for callers that can count them more cheaply elsewhere.
+    """
+    joined = lookup_join(rows, vehicles, ["device_id"], spread_by=row_id, counts=counts)
     return joined.fillna({"vehicle_type": DEFAULT_VEHICLE_TYPE})
 
 
@@ -124,7 +127,8 @@ def event_messages(
     The points are enriched once and fan out last, so the JSON is never shuffled.
     """
     with_weather = with_point_weather(points, weather_hourly, weather_codes)
-    enriched = with_vehicle(with_weather, vehicles, "point_id", counted=points)
+    per_device = points.groupBy("device_id").count()
+    enriched = with_vehicle(with_weather, vehicles, "point_id", counts=per_device)
 
     def message(feed: Feed) -> Column:
         values = _event_values(feed)

@@ -98,7 +98,9 @@ def build_track(exports: DataFrame, opening_time: str | None = OPENING_TIME) ->
     rows = accepted_rows(exports)
     if opening_time:
         rows = with_opening_time(rows, exports, opening_time)
-    order = Series.in_time(["file_id"], ["begin_utc", "history_id", "point_no"], EVENT_SLICE_SECONDS)
+    order = Series.in_time(
+        ["file_id"], ["begin_utc", "history_id", "point_no"], EVENT_SLICE_SECONDS
+    )
     return with_row_number(timed_points(rows), order, "seq", start=0).select(
         "history_id",
         "point_no",
@@ -139,8 +141,8 @@ def export_csv(track: DataFrame, path: str) -> None:
         "seq",
         "device_id",
         "activity",
-        clock.format_local_with_offset("begin_utc").alias("span_begin"),
-        clock.format_local_with_offset("end_utc").alias("span_end"),
+        clock.format_with_offset("begin_local", "begin_utc").alias("span_begin"),
+        clock.format_with_offset("end_local", "end_utc").alias("span_end"),
         "longitude",
         "latitude",
     )

@@ -10,6 +10,7 @@ from waylake.operators.ranges import explode_range
 from waylake.operators.salting import salted_join
 from waylake.operators.series import Series, with_row_number
 from waylake.records.track import weather_span
+from waylake.session import checkpoint
 from waylake.sources.catalog import Database
 from waylake.sources.tables import SCHEMAS
 
@@ -50,6 +51,7 @@ def with_weather_type(rows: DataFrame, weather_codes: DataFrame) -> DataFrame:
 
 
 def _span_weather(spans: DataFrame, weather_hourly: DataFrame) -> DataFrame:
+    """The weather of each span that has any. Spans are listed only as far as the archive goes."""
     archive = weather_hourly.withColumn("hour", clock.slot_number("hour_utc", clock.HOUR))
     extent = archive.agg(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last")))
     hours = explode_range(
@@ -78,9 +80,10 @@ def with_point_weather(
     distinct span, by an equi-join on cell and hour, and then handed to the points.
     """
     spanned = points.select("*", *weather_span())
-    weather = _span_weather(spanned.select(*_SPAN).distinct(), weather_hourly)
-    joined = salted_join(spanned, with_weather_type(weather, weather_codes), _SPAN, "point_id")
-    return joined.fillna({"hours_matched": 0}).drop(*_SPAN)
+    spans = checkpoint(spanned.groupBy(*_SPAN).count())
+    weather = _span_weather(spans, weather_hourly)
+    joined = salted_join(spanned, weather, _SPAN, "point_id", counts=spans)
+    return with_weather_type(joined, weather_codes).fillna({"hours_matched": 0}).drop(*_SPAN)
 
 
 def match_counts(weather_events: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def last_position_writer(vehicle_events: DataFrame, root: str) -> DataStreamWrit
     table = open_last_positions(vehicle_events.sparkSession, root)
 
     def newest(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, ["device_id"], -clock.epoch_micros("event_time"), "event_id")
+        return first_per_key(rows, ["device_id"], clock.latest_first("event_time"), "event_id")
 
     located = events.located(vehicle_events.where(has(*IDENTITY))).select(*table.schema.names)
     return batch_writer(located, f"{root}/checkpoint", lambda batch: table.upsert(batch.rows, newest))

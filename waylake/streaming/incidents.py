@@ -29,7 +29,8 @@ def open_incident_states(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def _combine_states(states: DataFrame) -> DataFrame:
-    latest_first = F.struct(-clock.epoch_micros("last_time"), F.col("status") == "active", "event_id")
+    is_active = F.col("status") == "active"
+    latest_first = F.struct(clock.latest_first("last_time"), is_active, "event_id")
     combined = states.groupBy("incident_id").agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from waylake.feeds import DEVICE_ID, EVENT_TIME, LOCATION_NUMBERS
 from waylake.functions import clock, geo
-from waylake.operators.salting import salted_join
+from waylake.operators.salting import lookup_join
 from waylake.plans.events import with_vehicle
 from waylake.plans.weather import with_weather_type
 from waylake.records.events import IDENTITY, MOMENT, event_date, has, one_per_moment
@@ -62,8 +62,8 @@ def enrichment_writer(
 ) -> DataStreamWriter:
     """Append every timed and located message with its hour's archived weather and vehicle type.
 
-    Joining batch by batch reads only the archive's days that a batch needs, and lets the busiest
-    cells and devices be salted.
+    Joining batch by batch takes only the archive's days that a batch needs. Those and the register
+    are broadcast while they are small; beyond that, the busiest cells and devices are salted.
     """
     decoded = with_fields(vehicle_messages, [DEVICE_ID, EVENT_TIME, LOCATION_NUMBERS])
     placed = decoded.where(has("event_time") & geo.is_position_array("location")).select(
@@ -72,14 +72,21 @@ def enrichment_writer(
         *geo.cell_columns(geo.AREA_GRID, F.get("location", 0), F.get("location", 1)),
         clock.hour_start(clock.to_utc("event_time")).alias("hour_utc"),
     )
-    archive = with_weather_type(weather_hourly, weather_codes).withColumnRenamed(
-        "temperature_2m", "temperature"
+    archive = weather_hourly.select(
+        *geo.CELL,
+        "hour_utc",
+        F.col("temperature_2m").alias("temperature"),
+        "precipitation",
+        "weather_code",
     )
+    register = vehicles.select("device_id", "vehicle_type")
 
     def apply(batch: Batch) -> None:
         needed = archive.where(batch.reaches("hour_utc"))
-        with_weather = salted_join(batch.rows, needed, [*geo.CELL, "hour_utc"], "message_id")
-        enriched = with_vehicle(with_weather, vehicles, "message_id", counted=batch.rows).select(
+        with_weather = lookup_join(batch.rows, needed, [*geo.CELL, "hour_utc"], "message_id")
+        per_device = batch.rows.groupBy("device_id").count()
+        with_type = with_vehicle(with_weather, register, "message_id", counts=per_device)
+        enriched = with_weather_type(with_type, weather_codes).select(
             "message_id", "device_id", "hour_utc", *_CONDITIONS, "vehicle_type"
         )
         append_batch(enriched, f"{root}/enriched", batch)
