@@ -42,6 +42,11 @@ def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.origin_destination_matrix(read_table(spark, data_dir, "location_history"))
 
 
+def path_motion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive speed and direction along the exported paths, which carry no sensor readings."""
+    return journeys.path_motion(read_table(spark, data_dir, "location_history"))
+
+
 def position_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put irregular positions on a common one-minute clock for route playback."""
     return movement.resample_positions(read_table(spark, data_dir, "vehicle_events"))
@@ -182,8 +187,8 @@ def similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_map_matching(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Infer and store road centre lines from all recorded positions, and snap every route to them."""
+    """Infer road centre lines from all recorded positions, and snap every route to them."""
     root = output_folder(spark, "roads", output)
-    recorded = roads.route_points(*read_tables(spark, data_dir, "location_history", "vehicle_events"))
-    points = write_folder(recorded, f"{root}/route_points")
+    tables = read_tables(spark, data_dir, "location_history", "vehicle_events")
+    points = write_folder(roads.route_points(*tables), f"{root}/route_points")
     return roads.snap(points, write_folder(roads.centre_lines(points), f"{root}/centre_lines"))

@@ -146,3 +146,29 @@ def origin_destination_matrix(exports: DataFrame) -> DataFrame:
         (F.avg("seconds") / clock.MINUTE).alias("mean_minutes"),
         F.avg("km").alias("mean_km"),
     )
+
+
+def path_motion(exports: DataFrame) -> DataFrame:
+    """The speed and direction at which each point of a path was reached from the one before.
+
+    Exports hold no sensor readings, so this is all that tells how a recorded trip moved. A path's
+    points share its duration equally. A step that stays in place has no direction.
+    """
+
+    def step(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    steps = history.drawable_paths(history.lasting(exports)).select(
+        "history_id",
+        "device_id",
+        (F.col("seconds") / F.array_size("points") / clock.HOUR).alias("hours"),
+        F.posexplode(paths.steps("points", step)).alias("step_no", "step"),
+    )
+    start, end = F.col("step.start"), F.col("step.end")
+    return steps.select(
+        "history_id",
+        (F.col("step_no") + 1).alias("point_no"),
+        "device_id",
+        (geo.distance_km(start, end) / F.col("hours")).alias("speed"),
+        F.when(start != end, geo.compass_word(geo.bearing(start, end))).alias("direction"),
+    )

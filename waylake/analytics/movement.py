@@ -1,4 +1,4 @@
-"""What the sequence of a device's fixes tells: where it was in between, stood, and how far it went."""
+"""What a device's fixes tell in sequence: where it was in between, stood, and how far it went."""
 
 from collections.abc import Iterator
 
@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from waylake.functions import clock, geo, measures
 from waylake.operators.series import BORROWED, SLICE, collapse_runs, with_overlapping_slices
 from waylake.records import events
-from waylake.records.events import IDENTITY, POSITION
+from waylake.records.events import IDENTITY, MAX_GAP_SECONDS, POSITION
 
-# Two fixes further apart than this say nothing about the time between them.
-MAX_GAP_SECONDS = 600
 STANDING_KMH = 1
 MIN_IDLE_SECONDS = 300
 
@@ -41,7 +39,8 @@ def resample_positions(vehicle_events: DataFrame) -> DataFrame:
         linked.withColumn("minute", F.explode(minutes))
         .withColumn("minute_time", clock.slot_start("minute", clock.MINUTE))
         .where(at_fix | (F.col("minute_time") > since))
-        .select("device_id", "minute_time", *map(coordinate, POSITION), (~at_fix).alias("interpolated"))
+        .withColumn("interpolated", ~at_fix)
+        .select("device_id", "minute_time", *map(coordinate, POSITION), "interpolated")
     )
 
 
@@ -84,13 +83,11 @@ def fleet_rollup(vehicle_events: DataFrame) -> DataFrame:
         "model",
         measures.plausible_speed().alias("speed"),
     )
-    steps = events.with_recent_previous(fixes, MAX_GAP_SECONDS, *POSITION).withColumn(
-        "km", geo.distance_km("previous", geo.position())
-    )
-    reachable = F.col("km") <= F.col("gap_seconds") * measures.MAX_SPEED_KMH / clock.HOUR
+    steps = events.with_recent_previous(fixes, MAX_GAP_SECONDS, *POSITION)
+    km = events.travelled_km(F.col("previous"), F.struct("event_time", *POSITION))
     by_device = steps.groupBy(*car, "device_id").agg(
         F.count("*").alias("fixes"),
-        F.sum(F.when(reachable, F.col("km")).otherwise(0.0)).alias("km"),
+        F.sum(km).alias("km"),
         F.avg("speed").alias("speed"),
         F.count("speed").alias("speeds"),
     )

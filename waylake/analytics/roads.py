@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import geo
+from waylake.functions.columns import with_computed
 from waylake.operators.ranges import stack
 from waylake.operators.salting import salted_join
 from waylake.records import events, history
@@ -26,6 +27,8 @@ MAX_ACROSS_METRES = 22
 MAX_SNAP_METRES = 60
 
 _CELL_METRES = geo.METRES_PER_DEGREE / ROAD_GRID
+# A line parallel to a border is taken to approach it this slowly, and so meets it far away.
+_PARALLEL_STEP = 1e-12
 
 
 def route_points(exports: DataFrame, vehicle_events: DataFrame) -> DataFrame:
@@ -43,7 +46,11 @@ def route_points(exports: DataFrame, vehicle_events: DataFrame) -> DataFrame:
 
 def _to_neighbours(cells: DataFrame) -> DataFrame:
     """Copy each row to the nine cells around it; ``dx`` and ``dy`` lead back to its own."""
-    steps = [F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+    steps = [
+        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+        for dx in (-1, 0, 1)
+        for dy in (-1, 0, 1)
+    ]
     return cells.select("*", F.inline(F.array(*steps))).withColumns(
         {"cell_lat": F.col("cell_lat") - F.col("dy"), "cell_lon": F.col("cell_lon") - F.col("dx")}
     )
@@ -100,8 +107,8 @@ def centre_lines(points: DataFrame) -> DataFrame:
     )
 
     def meets_borders(axis: str) -> list[Column]:
-        step = F.col(f"step_{axis}")
-        return [(border - F.col(axis)) / F.when(step != 0, step).otherwise(1e-12) for border in (0, 1)]
+        step = F.coalesce(F.nullifzero(f"step_{axis}"), F.lit(_PARALLEL_STEP))
+        return [(border - F.col(axis)) / step for border in (0, 1)]
 
     def point_at(steps: str) -> Column:
         return geo.position(
@@ -124,43 +131,57 @@ def centre_lines(points: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_on(line: Column) -> Column:
-    """The point of a piece of line that is nearest to the row's position, and how far that is."""
-    start, end = line["start"], line["end"]
-    scale = {"latitude": F.lit(1.0), "longitude": F.cos(F.radians("latitude"))}
-    along = {axis: (end[axis] - start[axis]) * scale[axis] for axis in POSITION}
-    offset = {axis: (F.col(axis) - start[axis]) * scale[axis] for axis in POSITION}
-    projected = F.try_divide(
-        sum(along[axis] * offset[axis] for axis in POSITION), sum(along[axis] ** 2 for axis in POSITION)
-    )
-    share = F.least(F.greatest(projected, F.lit(0.0)), F.lit(1.0))
-    degrees = F.hypot(*[offset[axis] - share * along[axis] for axis in POSITION])
-    foot = [start[axis] + share * (end[axis] - start[axis]) for axis in POSITION]
+def _as_ruler() -> Column:
+    """A piece of line in metres: its middle, its unit direction and half its length."""
+    middle = {axis: (F.col("start")[axis] + F.col("end")[axis]) / 2 for axis in POSITION}
+    metres_east = F.cos(F.radians(middle["latitude"])) * geo.METRES_PER_DEGREE
+    east = (F.col("end.longitude") - F.col("start.longitude")) * metres_east
+    north = (F.col("end.latitude") - F.col("start.latitude")) * geo.METRES_PER_DEGREE
     return F.struct(
-        (degrees * geo.METRES_PER_DEGREE).alias("metres"),
-        line["road_id"].alias("road_id"),
-        geo.position(*foot).alias("at"),
+        "road_id",
+        *[middle[axis].alias(axis) for axis in POSITION],
+        metres_east.alias("metres_east"),
+        F.cos(F.atan2(north, east)).alias("east"),
+        F.sin(F.atan2(north, east)).alias("north"),
+        (F.hypot(east, north) / 2).alias("half_length"),
     )
 
 
+def _along_and_across(line: Column) -> tuple[Column, Column]:
+    """Where the row's position lies from the middle of a piece of line, in metres."""
+    east = (F.col("longitude") - line["longitude"]) * line["metres_east"]
+    north = (F.col("latitude") - line["latitude"]) * geo.METRES_PER_DEGREE
+    return east * line["east"] + north * line["north"], east * line["north"] - north * line["east"]
+
+
+def _measured(line: Column) -> Column:
+    along, across = _along_and_across(line)
+    beyond_end = F.greatest(F.abs(along) - line["half_length"], F.lit(0.0))
+    return F.struct(F.hypot(beyond_end, across).alias("metres"), line.alias("line"))
+
+
 def snap(points: DataFrame, lines: DataFrame) -> DataFrame:
-    """Move every point onto its nearest centre line. One far from any keeps its place and no road."""
+    """Move every point onto its nearest centre line. One far from any stays, and has no road."""
     nearby = (
-        _to_neighbours(lines)
+        _to_neighbours(lines.select(*geo.CELL, _as_ruler().alias("line")))
         .groupBy(*geo.CELL)
-        .agg(F.collect_list(F.struct("road_id", "start", "end")).alias("lines"))
+        .agg(F.collect_list("line").alias("lines"))
     )
     placed = points.select("*", *geo.cell_columns(ROAD_GRID))
-    within_reach = F.filter(
-        F.transform("lines", _nearest_on), lambda foot: foot["metres"] <= MAX_SNAP_METRES
-    )
-    return (
-        salted_join(placed, nearby, geo.CELL, F.struct(*points.columns))
-        .withColumn("best", F.array_min(within_reach))
-        .select(
-            *points.columns,
-            "best.road_id",
-            *[F.coalesce(f"best.at.{axis}", axis).alias(f"snapped_{axis}") for axis in POSITION],
-            F.col("best.metres").alias("offset_metres"),
-        )
+    candidates = salted_join(placed, nearby, geo.CELL, F.struct(*points.columns))
+    matched = with_computed(candidates, nearest=F.array_min(F.transform("lines", _measured)))
+
+    best = F.when(F.col("nearest.metres") <= MAX_SNAP_METRES, F.col("nearest"))
+    line = best["line"]
+    unclipped, _ = _along_and_across(line)
+    along = F.least(F.greatest(unclipped, -line["half_length"]), line["half_length"])
+    foot = {
+        "latitude": line["latitude"] + along * line["north"] / geo.METRES_PER_DEGREE,
+        "longitude": line["longitude"] + along * line["east"] / line["metres_east"],
+    }
+    return matched.select(
+        *points.columns,
+        line["road_id"].alias("road_id"),
+        *[F.coalesce(foot[axis], axis).alias(f"snapped_{axis}") for axis in POSITION],
+        best["metres"].alias("offset_metres"),
     )

@@ -17,12 +17,12 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are costly to compute and about to be filtered on.
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once, however they are filtered or joined on afterwards.
 
-    After ``withColumns``, Catalyst copies an expression into every predicate that uses it, so a
-    text would be parsed once per predicate. It copies nothing out of a generator, while predicates
-    on the other columns still reach the scan.
+    After ``withColumns``, Catalyst copies an expression into every predicate that uses it. A text
+    would be parsed once per predicate, and branches of a plan would stop sharing their shuffles.
+    It copies nothing out of a generator, while predicates on other columns still reach the scan.
     """
-    parsed = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(parsed)))
+    computed = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(computed)))

@@ -16,6 +16,9 @@ STREET_GRID = 100
 
 CELL = ("cell_lat", "cell_lon")
 
+# The directions that events name, clockwise.
+COMPASS = ["North", "North-East", "East", "South-East", "South", "South-West", "West", "North-West"]
+
 _SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _PAIR = _SPACE.join([r"\A", r"\[", _NUMBER, ",", _NUMBER, r"\]", r"\z"])
@@ -70,6 +73,21 @@ def distance_km(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.nanvl(half_angle, F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
 
 
+def bearing(start: Column, end: Column) -> Column:
+    """In which direction the great circle to ``end`` leaves ``start``: degrees east of north."""
+    here, there = F.radians(start["latitude"]), F.radians(end["latitude"])
+    turn = F.radians(end["longitude"] - start["longitude"])
+    east = F.cos(there) * F.sin(turn)
+    north = F.cos(here) * F.sin(there) - F.sin(here) * F.cos(there) * F.cos(turn)
+    return F.pmod(F.degrees(F.atan2(east, north)), F.lit(360))
+
+
+def compass_word(degrees: ColumnOrName) -> Column:
+    """The nearest of the eight compass directions."""
+    sector = F.floor(column(degrees) * len(COMPASS) / 360 + 0.5) % len(COMPASS)
+    return F.get(F.lit(COMPASS), sector.cast("int"))
+
+
 def mercator_tile(zoom: int) -> list[Column]:
     """``tile_x`` and ``tile_y`` of the Web Mercator tile that holds a row's position."""
     tiles = 2**zoom

@@ -5,7 +5,7 @@ Each stores its ``examples``, its ``model``, its ``scores`` and a ``report`` on
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +23,6 @@ from waylake.records import events
 from waylake.records.events import IDENTITY, MOMENT, POSITION, has
 from waylake.sources.tables import write_folder
 
-_COMPASS = "north north-east east south-east south south-west west north-west".split()
 # Cells per degree of a grid fine enough to tell a street from the next.
 _BLOCK_GRID = 500
 _NEAR_FREEZING_CELSIUS = 1
@@ -37,46 +36,44 @@ def _with_weather(rows: DataFrame, weather_events: DataFrame) -> DataFrame:
     return rows.join(readings.drop("event_id"), MOMENT, "left")
 
 
+def _rain_mm() -> Column:
+    """The precipitation up to that of heavy rain, and 0 if it is unknown."""
+    return F.least(F.greatest(feature("precipitation"), F.lit(0.0)), F.lit(_HEAVY_RAIN_MM))
+
+
 def predict_speeds(
     vehicle_events: DataFrame, weather_events: DataFrame, root: str, cutoff: str = CUTOFF
 ) -> DataFrame:
-    """Predict the speed of later events from their place, time, heading, device and weather."""
+    """Predict the speed of later events from their place, heading, device, hour and rain.
+
+    Each of those has its own effect on speed, and a linear regression weighs the effects. That is
+    as accurate here as a forest, and needs one pass over the rows instead of one per tree level.
+    """
     usable = events.located(vehicle_events.where(has(*MOMENT) & measures.is_plausible_speed()))
-    readings = events.distinct_events(usable, *MOMENT, *POSITION, "speed", "direction")
-    inputs = {
-        "hour": feature(F.hour("event_time")),
-        "weekend": feature(clock.is_weekend("event_time")),
-        "heading": feature(F.array_position(F.lit(_COMPASS), measures.tidy_label("direction"))),
-        "rain": feature("precipitation"),
-        "warmth": feature("temperature", missing=-100.0),
-    }
-    described = _with_weather(readings, weather_events).withColumns(inputs)
-    examples = write_folder(
-        described.select(*IDENTITY, *POSITION, "speed", *inputs), f"{root}/examples"
-    )
+    heading = measures.tidy_label("direction").alias("heading")
+    readings = events.distinct_events(usable, *MOMENT, *POSITION, "speed", heading)
+    described = _with_weather(readings, weather_events).withColumn("rain", F.ceil(_rain_mm()))
+    examples = write_folder(described.select(*readings.columns, "rain"), f"{root}/examples")
     past = is_past("event_time", cutoff)
 
     groups = {
         "street": geo.cell_columns(geo.STREET_GRID),
         "lane": [*geo.cell_columns(_BLOCK_GRID), "heading"],
-        "driver": ["device_id"],
+        "device": ["device_id"],
+        "hour": [clock.is_weekend("event_time"), F.hour("event_time")],
+        "weather": ["rain"],
     }
     effects = GroupEffects(groups, "event_time", "event_id", f"{root}/effects")
     effects.fit(examples.where(past), "speed")
     rows = effects.add_to(examples, was_fitted=past)
 
-    forest = RandomForestRegressor(
-        labelCol="speed",
-        numTrees=16,
-        maxDepth=8,
-        minInstancesPerNode=10,
-        featureSubsetStrategy="0.6",
-        seed=1,
-    )
-    model = fit_and_reload(rows.where(past), "event_id", [*inputs, *groups], [forest], root)
+    regression = LinearRegression(labelCol="speed", solver="normal", regParam=0.01)
+    training = rows.where(past).select("speed", *groups)
+    model = fit_and_reload(training, list(groups), [regression], root)
 
+    speed = F.when(F.col("prediction") < 0, 0.0).otherwise(F.col("prediction"))
     predicted = predict(model, rows.where(~past)).select(
-        "event_id", "speed", F.col("prediction").alias("predicted_speed")
+        "event_id", "speed", speed.alias("predicted_speed")
     )
     scores = write_folder(predicted, f"{root}/scores")
     report = error_report(scores, examples.where(past), "speed", "predicted_speed")
@@ -111,12 +108,11 @@ def score_incident_risk(
 ) -> DataFrame:
     """The probability of an incident at each later fix, from its speed, place, time and weather."""
     fixes = events.fixes(vehicle_events, measures.plausible_speed().alias("speed"))
-    rain = feature("precipitation", missing=0.0)
     inputs = {
         "kmh": feature("speed", missing=0.0),
         "standing": feature(F.col("speed") < 1, missing=0.0),
         "night": feature(clock.is_night("event_time")),
-        "rain": F.least(F.greatest(rain, F.lit(0)), F.lit(_HEAVY_RAIN_MM)),
+        "rain": _rain_mm(),
         "rain_unknown": feature(measures.finite("precipitation").isNull()),
         "freezing": feature(F.col("temperature") < _NEAR_FREEZING_CELSIUS, missing=0.0),
     }
@@ -137,7 +133,8 @@ def score_incident_risk(
     rows = effects.add_to(examples, was_fitted=past)
 
     regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
-    model = fit_and_reload(rows.where(past), "event_id", [*inputs, *groups], [regression], root)
+    training = rows.where(past).select("label", *inputs, *groups)
+    model = fit_and_reload(training, [*inputs, *groups], [regression], root)
 
     # With no past to learn from, no incident is known either.
     risk = vector_to_array("probability")[1] if model else F.lit(0.0)

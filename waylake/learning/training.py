@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,31 +90,27 @@ class GroupEffects:
 
 
 def in_fixed_order(rows: DataFrame, row_id: str) -> DataFrame:
-    """Lay rows out by their ids alone. Learners draw by position, so this makes them repeatable."""
+    """Lay rows out by their ids alone. Forests draw by position, so this makes them repeatable."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, row_id).sortWithinPartitions(row_id)
 
 
 def fit_and_reload(
-    training: DataFrame,
-    row_id: str,
-    inputs: Sequence[str],
-    stages: Sequence[Estimator | Transformer],
-    root: str,
+    training: DataFrame, inputs: Sequence[str], stages: Sequence[Estimator], root: str
 ) -> PipelineModel | None:
     """Fit ``stages`` on the ``inputs``, save the model under ``root`` and load it back.
 
     Scoring with the loaded model proves that the saved one is complete. Without rows there is none.
     """
     path = f"{root}/model"
-    ordered = in_fixed_order(training, row_id).persist()
+    training.persist()
     try:
-        if not ordered.count():
+        if not training.count():
             return None
         assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        Pipeline(stages=[assembler, *stages]).fit(ordered).write().overwrite().save(path)
+        Pipeline(stages=[assembler, *stages]).fit(training).write().overwrite().save(path)
     finally:
-        ordered.unpersist()
+        training.unpersist()
     return PipelineModel.load(path)
 
 

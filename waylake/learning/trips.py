@@ -16,6 +16,7 @@ from waylake.learning.training import (
     error_report,
     feature,
     fit_and_reload,
+    in_fixed_order,
     is_past,
     predict,
 )
@@ -65,7 +66,8 @@ def classify_modes(exports: DataFrame, root: str, cutoff: str = CUTOFF) -> DataF
         StringIndexer(inputCol="activity", outputCol="label", stringOrderType="alphabetAsc"),
         RandomForestClassifier(numTrees=30, maxDepth=7, minInstancesPerNode=2, seed=1),
     ]
-    model = fit_and_reload(examples.where("teaches"), "history_id", list(inputs), stages, root)
+    training = in_fixed_order(examples.where("teaches"), "history_id")
+    model = fit_and_reload(training, list(inputs), stages, root)
 
     # The model gets the rows without their label, so it cannot look at it.
     unseen = examples.where(~F.col("teaches")).withColumnRenamed("activity", "stored")
@@ -112,7 +114,7 @@ def predict_durations(exports: DataFrame, root: str, cutoff: str = CUTOFF) -> Da
     past = is_past("begin_utc", cutoff)
     labelled = examples.withColumn("label", F.log(F.col("actual_seconds") / F.col("km")))
 
-    groups = {"mode": ["activity"], "driver": ["device_id", "activity"], "area": geo.CELL}
+    groups = {"mode": ["activity"], "device": ["device_id", "activity"], "area": geo.CELL}
     effects = GroupEffects(groups, "begin_utc", "history_id", f"{root}/effects", prior_rows=3)
     effects.fit(labelled.where(past), "label")
     rows = effects.add_to(labelled, was_fitted=past)
@@ -120,8 +122,8 @@ def predict_durations(exports: DataFrame, root: str, cutoff: str = CUTOFF) -> Da
     forest = RandomForestRegressor(
         numTrees=30, maxDepth=6, minInstancesPerNode=8, featureSubsetStrategy="0.7", seed=1
     )
-    inputs = ["km", "hour", "weekend", *groups]
-    model = fit_and_reload(rows.where(past), "history_id", inputs, [forest], root)
+    training = in_fixed_order(rows.where(past), "history_id")
+    model = fit_and_reload(training, ["km", "hour", "weekend", *groups], [forest], root)
 
     seconds = (F.exp("prediction") * F.col("km")).alias("predicted_seconds")
     predicted = predict(model, rows.where(~past)).select("history_id", "actual_seconds", seconds)

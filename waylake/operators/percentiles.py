@@ -21,12 +21,8 @@ def exact_percentiles(
     Rows with a null key or value are left out.
     """
     bin_number = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
-    counts = (
-        rows.dropna(subset=[*keys, value])
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_bin", bin_number)
-    )
+    per_value = rows.groupBy(*keys, value).agg(F.count(value).alias("_count"))
+    counts = with_computed(per_value, _bin=bin_number)
     positions = {name: (F.col("_total") - 1) * fraction for name, fraction in fractions.items()}
 
     def holds(position: Column) -> Column:

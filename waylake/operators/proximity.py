@@ -49,29 +49,26 @@ def near_pairs(
     west, east = column_at(longitude - sideways), column_at(longitude + sideways)
     bands = F.sequence(band_at(latitude - radius), band_at(latitude + radius))
     sent = (
-        probes.withColumn("probe", F.struct(*probes.columns))
+        with_computed(probes, probe=F.struct(*probes.columns))
         .withColumn("_band", F.explode(bands))
         .withColumn("_column", F.explode(F.sequence(west, F.least(east, west + columns - 1))))
         .withColumn("_column", F.pmod("_column", columns))
     )
-    placed = (
-        targets.withColumn("target", F.struct(*targets.columns))
-        .withColumn("_band", band_at(latitude))
-        .withColumn("_column", F.pmod(column_at(longitude), columns))
-    )
-    bucket = ["_band", "_column"]
+    place = {"_column": F.pmod(column_at(longitude), columns)}
     close = F.abs(F.col("probe.latitude") - F.col("target.latitude")) <= radius
 
     if seconds:
         slot_seconds = max(2 * (seconds[1] - seconds[0]), 1)
-        slots = [clock.slot_number(clock.add_seconds("event_time", s), slot_seconds) for s in seconds]
+        earliest, latest = (clock.add_seconds("event_time", offset) for offset in seconds)
+        slots = [clock.slot_number(time, slot_seconds) for time in (earliest, latest)]
         sent = sent.withColumn("_slot", F.explode(F.sequence(*slots)))
-        placed = placed.withColumn("_slot", clock.slot_number("event_time", slot_seconds))
-        bucket.append("_slot")
+        place["_slot"] = clock.slot_number("event_time", slot_seconds)
         close &= clock.seconds_between("probe.event_time", "target.event_time").between(*seconds)
 
-    met = salted_join(
-        placed.select(*bucket, "target"), sent.select(*bucket, "probe"), bucket, "target", "inner"
-    )
+    banded = with_computed(targets, target=F.struct(*targets.columns), _band=band_at(latitude))
+    bucket = ["_band", *place]
+    placed = with_computed(banded, **place).select(*bucket, "target")
+    met = salted_join(placed, sent.select(*bucket, "probe"), bucket, "target", "inner")
     distance = geo.distance_km("probe", "target") * 1000
-    return met.where(close & (distance <= metres)).select("probe", "target", distance.alias("metres"))
+    in_range = met.where(close & (distance <= metres))
+    return in_range.select("probe", "target", distance.alias("metres"))

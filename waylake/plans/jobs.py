@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.feeds import FEEDS, VEHICLE
-from waylake.plans import end_to_end, events, lake, marts, track, warehouse, weather
+from waylake.plans import dimensions, end_to_end, events, lake, marts, track, warehouse, weather
 from waylake.plans import weather_responses as responses
 from waylake.records.track import usable_points
 from waylake.session import output_folder
@@ -147,16 +147,28 @@ def vehicle_dimension_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Build the vehicle dimension, with a validity period for each car a device has reported."""
-    versions = warehouse.vehicle_versions(read_table(spark, data_dir, "vehicle_events"))
+    versions = dimensions.vehicle_versions(read_table(spark, data_dir, "vehicle_events"))
     return open_database(spark, "warehouse", output).save("vehicle_dimension", versions)
 
 
+def camera_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the camera dimension: each camera's place and time in service, from its sightings."""
+    cameras = dimensions.cameras(read_table(spark, data_dir, "traffic_events"))
+    return open_database(spark, "warehouse", output).save("camera_dimension", cameras)
+
+
 def journey_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the dashboard's route table: every position beside the other feeds' readings."""
     mart = marts.journey_mart(read_feeds(spark, data_dir))
     return open_database(spark, "marts", output).save("journey_mart", mart)
 
 
+def trip_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the dashboard's trip list: length, speed, weather, cameras and incidents per trip."""
+    mart = marts.trip_mart(read_feeds(spark, data_dir))
+    return open_database(spark, "marts", output).save("trip_mart", mart)
+
+
 def device_hour_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the dashboard's table of figures per device and hour."""
     mart = marts.device_hour_mart(read_feeds(spark, data_dir))

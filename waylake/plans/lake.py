@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waylake.feeds import VEHICLE, Feed
 from waylake.functions import geo, measures
-from waylake.functions.columns import with_parsed
+from waylake.functions.columns import with_computed
 from waylake.operators.ranges import stack
 from waylake.operators.series import Series, with_row_number
 from waylake.records import messages
@@ -100,7 +100,7 @@ def replay_messages(vehicle_events: DataFrame) -> DataFrame:
     """
     events = vehicle_events.where(has(*IDENTITY)).select(*VEHICLE.columns).distinct()
     order = Series.in_time(["device_id"], ["event_time", "event_id"], EVENT_SLICE_SECONDS)
-    placed = with_parsed(
+    placed = with_computed(
         with_row_number(events, order, "send_no", start=1), _at=geo.parse_position("lat_lon")
     )
     at = ("_at.latitude", "_at.longitude")

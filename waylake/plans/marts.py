@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock
-from waylake.functions.measures import finite
+from waylake.functions.measures import finite, plausible_speed
 from waylake.operators.ranges import stack
-from waylake.operators.series import Series, with_row_number
+from waylake.operators.series import Series, collapse_runs, with_row_number
 from waylake.records import events
 from waylake.records.events import EVENT_SLICE_SECONDS, IDENTITY, MOMENT, POSITION, event_date, has
 
@@ -41,11 +41,58 @@ def journey_mart(feeds: Mapping[str, DataFrame]) -> DataFrame:
     mart = with_row_number(route, daily_order, "route_seq", start=0)
     for feed, readings in _READINGS.items():
         shown = [F.col(source).alias(name) for name, source in readings.items()]
-        mart = mart.join(events.one_per_moment(feeds[feed], *shown).drop("event_id"), MOMENT, "left")
+        seen = events.one_per_moment(feeds[feed], *shown).drop("event_id")
+        mart = mart.join(seen, MOMENT, "left")
     beside = [name for readings in _READINGS.values() for name in readings]
     return mart.select(*IDENTITY, "route_seq", *POSITION, "speed", *beside)
 
 
+def trip_mart(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per trip, with its ends, length and speed and what was met on the way.
+
+    A trip is a device's run of fixes without a silence of more than ten minutes. All feeds are
+    reduced to one row per moment, so they meet without a further shuffle.
+    """
+
+    def same_trip(before: Column, fix: Column) -> Column:
+        gap = clock.seconds_between(before["event_time"], fix["event_time"])
+        return gap <= events.MAX_GAP_SECONDS
+
+    def one_if_known(name: str) -> Column:
+        return has(name).cast("long")
+
+    conditions = [finite(name).alias(name) for name in ("temperature", "precipitation")]
+    weather = events.one_per_moment(feeds["weather"], *conditions).drop("event_id")
+    sightings = feeds["traffic"].where(has(*IDENTITY, "camera_id")).select(*MOMENT).distinct()
+    moments = (
+        events.fixes(feeds["vehicle"], plausible_speed().alias("speed"))
+        .drop("event_id")
+        .join(weather, MOMENT, "left")
+        .join(sightings.withColumn("on_camera", F.lit(True)), MOMENT, "left")
+        .join(events.incident_moments(feeds["emergency"]), MOMENT, "left")
+    )
+    shown = {
+        "max_speed": (F.max, "speed"),
+        "min_temperature": (F.min, "temperature"),
+        "max_precipitation": (F.max, "precipitation"),
+        "camera_sightings": (F.sum, one_if_known("on_camera")),
+        "incident_reports": (F.sum, one_if_known("had_incident")),
+    }
+    totals = {"speed_sum": (F.sum, "speed"), "speeds": (F.sum, one_if_known("speed")), **shown}
+    trips = collapse_runs(moments, events.timeline(), same_trip, totals, events.travelled_km)
+    return trips.select(
+        "device_id",
+        F.col("first.event_time").alias("start_time"),
+        F.col("last.event_time").alias("end_time"),
+        *[F.col("first")[axis].alias(f"start_{axis}") for axis in POSITION],
+        *[F.col("last")[axis].alias(f"end_{axis}") for axis in POSITION],
+        F.col("rows").alias("fixes"),
+        F.col("steps").alias("distance_km"),
+        F.try_divide("speed_sum", "speeds").alias("avg_speed"),
+        *shown,
+    )
+
+
 def device_hour_mart(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Speed, weather, camera and incident figures per device and hour.
 

@@ -1,4 +1,4 @@
-"""Clean warehouse tables: the full load, the incremental merge and the vehicle dimension."""
+"""Clean warehouse tables: the full load and the incremental merge."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -7,18 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.feeds import FEEDS, Feed
-from waylake.functions import measures
 from waylake.operators.ranges import stack
-from waylake.operators.series import Series, collapse_runs, with_neighbours, with_row_number
 from waylake.operators.winners import first_per_key
-from waylake.records import events, messages
-from waylake.records.events import IDENTITY, MOMENT_SLICE_SECONDS, event_date, has
-from waylake.session import checkpoint, run_together
+from waylake.records import messages
+from waylake.records.events import IDENTITY, event_date, has
+from waylake.session import run_together
 from waylake.sources.catalog import Database
 from waylake.sources.tables import append_missing, read_folder
 
-_CAR = ["make", "model", "model_year", "fuel_type"]
-
 
 def _missing(required: Sequence[str]) -> Column:
     """The reason ``no_<column>`` for the first required column that is null."""
@@ -113,31 +109,3 @@ class EventTable:
         dated = rows.select(*self.feed.columns, source, event_date())
         # A replayed id may carry another time, so it is looked for on all dates.
         append_missing(dated, self.path, ["event_id"], partition_by=["event_date"])
-
-
-def vehicle_versions(vehicle_events: DataFrame) -> DataFrame:
-    """The cars each device has reported, one row per unbroken period with the same car."""
-    described = vehicle_events.where(has(*_CAR)).withColumn(
-        "fuel_type", measures.tidy_label("fuel_type")
-    )
-    reports = events.one_per_moment(described, F.struct(*_CAR).alias("car")).drop("event_id")
-    runs = collapse_runs(reports, events.timeline(), lambda before, row: before["car"] == row["car"])
-    versions = checkpoint(
-        runs.select(
-            "device_id",
-            "first.car.*",
-            F.col("first.event_time").alias("valid_from"),
-            F.col("rows").alias("events"),
-        )
-    )
-    order = Series.in_time(["device_id"], ["valid_from"], MOMENT_SLICE_SECONDS)
-    numbered = with_row_number(versions, order, "version_no", start=1)
-    return with_neighbours(numbered, order, "valid_from").select(
-        "device_id",
-        "version_no",
-        *_CAR,
-        "valid_from",
-        F.col("next.valid_from").alias("valid_to"),
-        F.col("next").isNull().alias("is_current"),
-        "events",
-    )

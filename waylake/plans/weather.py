@@ -47,7 +47,8 @@ def store_code_dimension(lists: DataFrame, database: Database) -> DataFrame:
 def with_weather_type(rows: DataFrame, weather_codes: DataFrame) -> DataFrame:
     """Add the description of ``weather_code``; it is null for a code that is not listed."""
     types = weather_codes.select("weather_code", F.col("description").alias("weather_type"))
-    return rows.join(types, "weather_code", "left")
+    # The code list is a fixed standard of a hundred entries.
+    return rows.join(F.broadcast(types), "weather_code", "left")
 
 
 def _span_weather(spans: DataFrame, weather_hourly: DataFrame) -> DataFrame:

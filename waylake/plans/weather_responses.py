@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, json_text, measures
-from waylake.functions.columns import with_parsed
+from waylake.functions.columns import with_computed
 from waylake.functions.json_text import STRING_MARK
 from waylake.operators.winners import last_per_key
 from waylake.plans.weather import MEASURES, with_weather_type
@@ -44,7 +44,7 @@ def _with_arrays(responses: DataFrame) -> DataFrame:
         "weather_code": _whole_number,
         **dict.fromkeys(MEASURES.values(), lambda text: text.try_cast("double")),
     }
-    return with_parsed(responses, _answer=answer).withColumns(
+    return with_computed(responses, _answer=answer).withColumns(
         {
             "readable": hourly.isNotNull(),
             "offset_seconds": offset.try_cast("int"),

@@ -1,4 +1,4 @@
-"""Holes in the hourly weather archive: which ones the track needs fetched, and filling them.
+"""The hourly weather archive: the holes to fetch or fill, and how well live readings match it.
 
 A cell has at most one row per hour, 8,784 in a year, however much traffic it sees. So a plain
 window over a cell is safe here.
@@ -7,10 +7,11 @@ window over a cell is safe here.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waylake.functions import clock, measures
+from waylake.functions import clock, geo, measures
 from waylake.functions.geo import CELL
 from waylake.operators.ranges import explode_range
-from waylake.records import track
+from waylake.records import events, track
+from waylake.records.events import event_date, has
 
 _INTERPOLATED = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m"]
 
@@ -58,7 +59,6 @@ def fill_gaps(weather_hourly: DataFrame) -> DataFrame:
     so the job needs one shuffle and never sorts the added rows.
     """
     in_order = Window.partitionBy(*CELL).orderBy("stored_hour")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     hour = F.col("hour")
 
     def sample(name: str) -> Column:
@@ -71,6 +71,9 @@ def fill_gaps(weather_hourly: DataFrame) -> DataFrame:
         between = before["value"] + (after["value"] - before["value"]) * progress
         return F.when(hour == before["hour"], before["value"]).otherwise(between).alias(name)
 
+    def last_known(value: Column) -> Column:
+        return F.last(value, True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
     def next_known(value: Column) -> Column:
         backwards = Window.partitionBy(*CELL).orderBy(F.desc("stored_hour"))
         return F.last(value, True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
@@ -79,8 +82,8 @@ def fill_gaps(weather_hourly: DataFrame) -> DataFrame:
         *CELL,
         "stored_hour",
         F.coalesce(F.lead("stored_hour").over(in_order) - 1, "stored_hour").alias("covers_until"),
-        F.last("weather_code", True).over(so_far).alias("weather_code"),
-        *[F.last(sample(name), True).over(so_far).alias(f"{name}_before") for name in _INTERPOLATED],
+        last_known(F.col("weather_code")).alias("weather_code"),
+        *[last_known(sample(name)).alias(f"{name}_before") for name in _INTERPOLATED],
         *[next_known(sample(name)).alias(f"{name}_after") for name in _INTERPOLATED],
     )
     return explode_range(stored, "stored_hour", "covers_until", "hour").select(
@@ -90,3 +93,39 @@ def fill_gaps(weather_hourly: DataFrame) -> DataFrame:
         "weather_code",
         (hour != F.col("stored_hour")).alias("row_added"),
     )
+
+
+def reading_agreement(weather_events: DataFrame, weather_hourly: DataFrame) -> DataFrame:
+    """Per cell and date: how far the landed temperatures lie from those archived for their hours.
+
+    A bias shows a feed that looks up the wrong place or hour, or a stale archive. The readings are
+    reduced to a mean and a variance per cell and hour first, so a busy cell joins as a single row.
+    """
+    measured = weather_events.where(has("event_time") & measures.finite("temperature").isNotNull())
+    readings = events.distinct_events(
+        events.located(measured),
+        *geo.cell_columns(geo.AREA_GRID),
+        clock.hour_start("event_time").alias("event_time"),
+        "temperature",
+    )
+    hours = (
+        readings.groupBy(*CELL, "event_time")
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg("temperature").alias("mean"),
+            F.var_pop("temperature").alias("variance"),
+        )
+        .withColumn("hour_utc", clock.to_utc("event_time"))
+    )
+    bias = F.col("mean") - measures.finite("temperature_2m")
+    compared = F.when(bias.isNotNull(), F.col("readings")).otherwise(0)
+    return (
+        hours.join(weather_hourly, [*CELL, "hour_utc"], "left")
+        .groupBy(*CELL, event_date())
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum(compared).alias("compared"),
+            measures.weighted_mean(bias, compared).alias("mean_bias"),
+            F.sqrt(measures.weighted_mean(bias**2 + F.col("variance"), compared)).alias("rms_diff"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waylake.quality import archive, exports, sensors, topics
+from waylake.quality import archive, devices, exports, sensors, topics
 from waylake.session import output_folder
 from waylake.sources.tables import read_feeds, read_table, read_tables, write_folder
 
@@ -40,6 +40,21 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.delivery_audit(read_table(spark, data_dir, "topic_messages"))
 
 
+def watermark_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the messages that each choice of watermark delay would treat as late."""
+    return topics.watermark_losses(read_table(spark, data_dir, "topic_messages"))
+
+
+def register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the devices that are unregistered, silent or in another car than the register says."""
+    return devices.register_mismatches(*read_tables(spark, data_dir, "vehicles", "vehicle_events"))
+
+
+def shared_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the device ids that several units report under at once."""
+    return devices.shared_ids(read_table(spark, data_dir, "vehicle_events"))
+
+
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count at how many of a device's moments each of the five feeds is missing."""
     return sensors.feed_completeness(read_feeds(spark, data_dir))
@@ -68,3 +83,9 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each cell's hourly weather by filling outages and null values."""
     return archive.fill_gaps(read_table(spark, data_dir, "weather_hourly"))
+
+
+def weather_reading_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the temperatures of the landed weather events with the archive's."""
+    tables = read_tables(spark, data_dir, "weather_events", "weather_hourly")
+    return archive.reading_agreement(*tables)

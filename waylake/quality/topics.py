@@ -1,13 +1,18 @@
 """What the topics really carry, and how completely and promptly it was delivered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waylake.feeds import EVENT_TIME, FEEDS
 from waylake.functions import clock, json_text
-from waylake.operators.series import with_neighbours
+from waylake.operators.series import with_neighbours, with_total_before
 from waylake.records.events import has
 from waylake.records.messages import SHARD, message_text, shard_order, with_fields
+from waylake.session import checkpoint
+
+WATERMARK_CHOICES_SECONDS = (0, 30, 120, 600, 1800, clock.HOUR, 6 * clock.HOUR, clock.DAY)
 
 
 def delivery_lag(topic_messages: DataFrame) -> DataFrame:
@@ -27,6 +32,33 @@ def delivery_lag(topic_messages: DataFrame) -> DataFrame:
     )
 
 
+def watermark_losses(
+    topic_messages: DataFrame, delays: Sequence[int] = WATERMARK_CHOICES_SECONDS
+) -> DataFrame:
+    """Per topic and watermark delay: how many timed messages a stateful stream could drop as late.
+
+    A message is late when it is more than the delay behind the latest event before it in its shard.
+    Events are compared as true instants, so the repeated autumn hour does not count as lateness.
+    """
+    timed = with_fields(topic_messages, [EVENT_TIME]).where(has("event_time"))
+    sent = clock.instant_received_by("event_time", "broker_time").alias("sent")
+    # The running maximum reads its input twice; the JSON should be parsed only once.
+    log = checkpoint(timed.select(*SHARD, "shard_offset", "message_id", sent))
+    in_order = with_total_before(log, shard_order("message_id"), "latest", (F.max, "sent"))
+
+    behind = clock.whole_seconds_between("sent", "latest")
+    losses = [
+        F.struct(F.lit(delay).alias("delay_seconds"), F.count_if(behind > delay).alias("late"))
+        for delay in delays
+    ]
+    return (
+        in_order.groupBy("topic")
+        .agg(F.count("*").alias("messages"), F.array(*losses).alias("losses"))
+        .select("topic", F.inline("losses"), "messages")
+        .withColumn("late_share", F.col("late") / F.col("messages"))
+    )
+
+
 def schema_drift(topic_messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON type seen on each topic, and whether the field is declared."""
     declared = [
@@ -34,15 +66,17 @@ def schema_drift(topic_messages: DataFrame) -> DataFrame:
         for feed in FEEDS
         for field in feed.fields
     ]
+    fields = F.inline(json_text.field_types(message_text()))
+    is_declared = F.array_contains(F.array(*declared), F.struct("topic", "field_name"))
     return (
-        topic_messages.select("topic", "broker_time", F.inline(json_text.field_types(message_text())))
+        topic_messages.select("topic", "broker_time", fields)
         .groupBy("topic", "field_name", "json_type")
         .agg(
             F.count("*").alias("messages"),
             F.min("broker_time").alias("first_seen"),
             F.max("broker_time").alias("last_seen"),
         )
-        .withColumn("declared", F.array_contains(F.array(*declared), F.struct("topic", "field_name")))
+        .withColumn("declared", is_declared)
     )
 
 

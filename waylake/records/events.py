@@ -11,14 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.feeds import NO_INCIDENT
-from waylake.functions import clock, geo
-from waylake.functions.columns import ColumnOrName, with_parsed
+from waylake.functions import clock, geo, measures
+from waylake.functions.columns import ColumnOrName, with_computed
 from waylake.operators.series import BORROWED, SLICE, Series, with_overlapping_slices
 from waylake.operators.winners import first_per_key
 
 MOMENT = ["device_id", "event_time"]
 IDENTITY = ["event_id", *MOMENT]
 POSITION = ["latitude", "longitude"]
+CAR = ["make", "model", "model_year", "fuel_type"]
+
+# Two fixes further apart than this say nothing about the time between them.
+MAX_GAP_SECONDS = 600
 
 # Devices stamp whole seconds, so with one row per moment a slice has at most 21,600 rows,
 # however many units share the device id.
@@ -49,7 +53,7 @@ def one_per_moment(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def located(events: DataFrame) -> DataFrame:
     """The events with a valid ``lat_lon``, with its ``latitude`` and ``longitude`` added."""
-    parsed = with_parsed(events, _position=geo.parse_position("lat_lon"))
+    parsed = with_computed(events, _position=geo.parse_position("lat_lon"))
     return parsed.select(*events.columns, "_position.*").where(geo.on_globe())
 
 
@@ -58,6 +62,20 @@ def fixes(vehicle_events: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return one_per_moment(located(vehicle_events), *POSITION, *columns)
 
 
+def with_reported_car(vehicle_events: DataFrame) -> DataFrame:
+    """The events that describe their car in full, with that as the struct ``car``."""
+    described = vehicle_events.where(has(*CAR))
+    tidied = described.withColumn("fuel_type", measures.tidy_label("fuel_type"))
+    return tidied.withColumn("car", F.struct(*CAR))
+
+
+def travelled_km(start: Column, end: Column) -> Column:
+    """The distance between two fixes, given as structs; 0 if no vehicle could have covered it."""
+    km = geo.distance_km(start, end)
+    seconds = clock.seconds_between(start["event_time"], end["event_time"])
+    return F.when(km <= seconds * measures.MAX_SPEED_KMH / clock.HOUR, km).otherwise(0.0)
+
+
 def timeline() -> Series:
     """Each device's moments in time order."""
     return Series.in_time(["device_id"], ["event_time"], MOMENT_SLICE_SECONDS)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, paths
-from waylake.functions.columns import ColumnOrName, with_parsed
+from waylake.functions.columns import ColumnOrName, with_computed
 from waylake.operators.winners import last_per_key
 
 # The columns of an export that no stage of the track uses.
@@ -29,7 +29,7 @@ def is_stop() -> Column:
 
 def with_span(history: DataFrame) -> DataFrame:
     """Add ``begin_utc`` and ``end_utc`` as written, each null if it is unreadable."""
-    return with_parsed(
+    return with_computed(
         history, begin_utc=clock.parse_utc("span_begin"), end_utc=clock.parse_utc("span_end")
     )
 
@@ -42,7 +42,7 @@ def lasting(history: DataFrame) -> DataFrame:
 
 def drawable_paths(history: DataFrame) -> DataFrame:
     """The well-formed paths on the globe, with their unrounded ``points`` in place of the text."""
-    parsed = with_parsed(history.where(~is_stop()), points=paths.parse_points("path_coordinates"))
+    parsed = with_computed(history.where(~is_stop()), points=paths.parse_points("path_coordinates"))
     return parsed.drop("path_coordinates").where(paths.is_drawable("points"))
 
 

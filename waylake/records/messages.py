@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waylake.feeds import Feed, Field, Kind
 from waylake.functions import clock, json_text, measures
-from waylake.functions.columns import with_parsed
+from waylake.functions.columns import with_computed
 from waylake.operators.series import Series
 
 SHARD = ["topic", "shard"]
@@ -43,7 +43,7 @@ def with_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     value is anything but one JSON object.
     """
     types = {field.json_name: field.kind.json_type for field in fields}
-    parsed = with_parsed(messages, _event=json_text.parse_object(message_text(), types))
+    parsed = with_computed(messages, _event=json_text.parse_object(message_text(), types))
     event = F.col("_event")
     values = {field.column: _stored_value(field, event[field.json_name]) for field in fields}
     return parsed.withColumns({**values, "is_object": event.isNotNull()}).drop("_event")

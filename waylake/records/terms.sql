@@ -108,7 +108,8 @@ WITH history AS (
 ), places AS (
     WITH texts AS (
         SELECT lat_lon FROM vehicle_events UNION SELECT lat_lon FROM traffic_events
-        UNION SELECT lat_lon FROM emergency_events UNION SELECT location_json FROM messages
+        UNION SELECT lat_lon FROM weather_events UNION SELECT lat_lon FROM emergency_events
+        UNION SELECT location_json FROM messages
     ), pairs AS (
         SELECT lat_lon, try_cast((doc -> 0)::VARCHAR AS DOUBLE) AS latitude,
             try_cast((doc -> 1)::VARCHAR AS DOUBLE) AS longitude

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo
-from waylake.functions.columns import ColumnOrName, with_parsed
+from waylake.functions.columns import ColumnOrName, with_computed
 from waylake.operators.winners import first_per_key
 
 
 def with_span(track_points: DataFrame) -> DataFrame:
     """Add each point's begin and end as ``*_local`` and ``*_utc``, null where unreadable."""
-    local = with_parsed(
+    local = with_computed(
         track_points,
         begin_local=clock.parse_offset_wall_clock("span_begin"),
         end_local=clock.parse_offset_wall_clock("span_end"),

@@ -198,15 +198,14 @@ def speeding_alert_writer(gps_events: DataFrame, root: str) -> DataStreamWriter:
     def apply(batch: Batch) -> None:
         devices = ledger.admit(batch).select("device_id", F.lit(True).alias("heard")).distinct()
         dates = [date for date in table.partitions() if date >= batch.dates[0]]
-        # The batch reaches back far enough to hold the start of any run that is no alert yet.
-        # Alerts that were still running then are read again from their own start.
+        stored = table.read(dates).join(devices, "device_id", "left")
         is_recent = F.col("end_time") >= clock.literal(batch.first_time)
         in_doubt = has("heard") & is_recent
-        stored = table.read(dates).join(devices, "device_id", "left")
-        oldest = stored.where(in_doubt).agg(F.to_date(F.min("start_time")).cast("string")).first()[0]
-        since = min(oldest or batch.dates[0], batch.dates[0])
 
-        recorded = ledger.on([date for date in ledger.dates() if date >= since])
+        # The batch reaches back far enough to hold the start of any run that is no alert yet.
+        # Alerts that were still running then are read again from their own start.
+        oldest = stored.where(in_doubt).agg(F.min("start_time").cast("string")).first()[0]
+        recorded = ledger.since(min(oldest or batch.first_time, batch.first_time))
         heard = salted_join(recorded, devices, ["device_id"], "event_id", "inner")
         redone = speeding_runs(heard).where(is_recent)
         table.replace(stored.where(~in_doubt).drop("heard").unionByName(redone), dates, batch.id)

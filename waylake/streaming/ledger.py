@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waylake.functions import clock
 from waylake.records.events import event_date
 from waylake.sources import files
 from waylake.sources.tables import no_rows
 from waylake.streaming.runtime import Batch, append_batch
 
+_FOLDER_COLUMNS = "event_date date, batch_id bigint"
+
 
 class Ledger:
     """The first copy of every event of ``stream``. Rows equal in ``identity`` must be copies."""
@@ -25,7 +28,7 @@ class Ledger:
         self._path = path
         self._identity = list(identity)
         self._columns = stream.columns
-        self._schema = StructType(list(stream.schema)).add("event_date", "date").add("batch_id", "long")
+        self._schema = StructType([*stream.schema, *StructType.fromDDL(_FOLDER_COLUMNS)])
 
     def admit(self, batch: Batch, rows: DataFrame | None = None) -> DataFrame:
         """Record the events of a batch (or of some of its ``rows``), and return the new ones.
@@ -44,16 +47,17 @@ class Ledger:
         earlier = stored.where((F.col("batch_id") < batch.id) & batch.reaches("event_time"))
         return earlier.select(*self._columns)
 
-    def on(self, dates: Sequence[str]) -> DataFrame:
-        """All recorded events of the given dates."""
-        return self._read([f"event_date={date}" for date in dates]).select(*self._columns)
-
-    def dates(self) -> list[str]:
-        return [name.partition("=")[2] for name in files.names_in(self._spark, self._path)]
+    def since(self, time: str) -> DataFrame:
+        """All recorded events from a time on, such as ``"2024-10-28 09:05:11"``."""
+        first_folder = f"event_date={time.partition(' ')[0]}"
+        folders = [name for name in files.names_in(self._spark, self._path) if name >= first_folder]
+        stored = self._read(folders).where(F.col("event_time") >= clock.literal(time))
+        return stored.select(*self._columns)
 
     def _read(self, folders: list[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
         present = [path for path in paths if files.exists(self._spark, path)]
         if not present:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*present)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*present)
