@@ -7,7 +7,6 @@ from collections import defaultdict
 from statistics import mean
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, settings, term_rows, write_tables
 from waylake.analytics import jobs, maps, traffic
