@@ -25,6 +25,7 @@ _STARTS = [
 _GAPS = [0, 1, 29, 30, 31, 60, 60, 60, 90, 120, 120, 299, 300, 301, 600, 601, 900, 1800, 1801]
 _TOWNS = [(36.6, -81.8), (36.6, -81.8), (0.0, 0.0), (-16.5, 180.0), (89.999, 20.0)]
 _BAD_PLACES = [None, "", "no fix", "[]", "[1.0]", "[1,2,3]", "[91,0]", '["1","2"]', "[null,null]"]
+_SPEEDS_BY_PACE = [[0.0, 0.0, 0.99, 1.0], [5.0, 30.5, 50.0], [50.01, 88.0, 250.0]]
 _ODD_NUMBERS = [None, math.nan, math.inf, -1.0]
 _MEASURES = [
     "temperature_2m",
@@ -59,12 +60,14 @@ def _landed(dice: _Dice) -> dict[str, list[dict]]:
     landed = {feed.table: [] for feed in FEEDS}
     for journey, device, _, time, place, pace in dice.journeys(30, 25):
         for feed in FEEDS:
-            speed = dice.choice([[0.0, 0.0, 0.99, 1.0], [5.0, 30.5, 50.0], [50.01, 88.0, 250.0]][pace])
+            speed = dice.choice(_SPEEDS_BY_PACE[pace])
             values = {
                 "event_id": dice.mostly(f"{dice.getrandbits(48):012x}", share=0.02),
                 "device_id": device,
                 "event_time": dice.mostly(time, share=0.02),
-                "lat_lon": dice.mostly(json.dumps(place), *_BAD_PLACES, "[85.05,180]", "[1e1,-2E0]"),
+                "lat_lon": dice.mostly(
+                    json.dumps(place), *_BAD_PLACES, "[85.05,180]", "[1e1,-2E0]"
+                ),
                 "speed": dice.mostly(speed, *_ODD_NUMBERS, 255.0),
                 "direction": dice.choice(["North", "north", "East", "", None]),
                 "make": dice.mostly(["Avorra", "avorra"][journey % 2]),
@@ -73,7 +76,9 @@ def _landed(dice: _Dice) -> dict[str, list[dict]]:
                 "fuel_type": dice.mostly("Petrol", " petrol ", "Diesel", None, share=0.2),
                 "vehicle_type": dice.choice(["taxi", "Taxi", None]),
                 "camera_id": dice.choice(["c1", "c1", "c2", "C2", None]),
-                "snapshot": dice.choice(["QUJD", "QUJD", "QQ==", "QUI=", "Q===", "QUJ", "QUJ\n", "", None]),
+                "snapshot": dice.choice(
+                    ["QUJD", "QUJD", "QQ==", "QUI=", "Q===", "QUJ", "QUJ\n", "", None]
+                ),
                 "temperature": dice.mostly(dice.uniform(-5, 20), *_ODD_NUMBERS),
                 "precipitation": dice.mostly(dice.choice([0.0, 1.5]), *_ODD_NUMBERS, share=0.2),
                 "wind_speed": 3.0,
@@ -81,9 +86,13 @@ def _landed(dice: _Dice) -> dict[str, list[dict]]:
                 "humidity": 80.0,
                 "weather_type": dice.choice(["Dry", "Dry", "dry", 'Rain, "héavy"', None]),
                 "air_quality_index": dice.choice([0.0, 100.0, 100.5, 500.0, 500.5, 42.0, math.nan]),
-                "incident_id": dice.mostly(f"i{journey}-{dice.randrange(6)}", "hot", None, share=0.3),
+                "incident_id": dice.mostly(
+                    f"i{journey}-{dice.randrange(6)}", "hot", None, share=0.3
+                ),
                 "incident_type": dice.choice(["Fire", "Fire", "Police", "None", "none", None]),
-                "status": dice.choice(["Active", "ACTIVE", "Resolved", "resolved", "Active ", None]),
+                "status": dice.choice(
+                    ["Active", "ACTIVE", "Resolved", "resolved", "Active ", None]
+                ),
                 "description": dice.choice(['Said "stop" \\ 🚧\nthen left', None]),
             }
             row = {name: values[name] for name in feed.columns}
@@ -113,12 +122,33 @@ def _corrupted(dice: _Dice, event: dict) -> bytes | None:
         {"deviceId": None, "deviceID": "x"},
         {"extra": {"id": "inner", "speed": "x"}, "flag": False, "text": "true", "digits": "7"},
     ]
-    broken = [text[:-1], text[:40], f"[{text}]", text + text, f"{text} x", f"{text},{text}", f"{text}]"]
-    others = ["", " ", "null", "7", "{}", "{'id': 'x'}", '{"location": [1 x], "id": "x"}', f" {text}\n"]
+    broken = [
+        text[:-1],
+        text[:40],
+        f"[{text}]",
+        text + text,
+        f"{text} x",
+        f"{text},{text}",
+        f"{text}]",
+    ]
+    others = [
+        "",
+        " ",
+        "null",
+        "7",
+        "{}",
+        "{'id': 'x'}",
+        '{"location": [1 x], "id": "x"}',
+        f" {text}\n",
+    ]
     texts = [json.dumps(event | change) for change in changes] + broken + others
     return dice.choice([None, b'{"id": "\xff"}', *[text.encode() for text in texts]])
 
 
+def _offset_and_lag(dice: _Dice) -> timedelta:
+    return timedelta(hours=dice.choice([4, 5]), microseconds=dice.choice([-1500, 0, 70_000_500]))
+
+
 def _messages(dice: _Dice, landed: dict[str, list[dict]]) -> list[dict]:
     sent = []
     for feed in FEEDS:
@@ -129,13 +159,15 @@ def _messages(dice: _Dice, landed: dict[str, list[dict]]) -> list[dict]:
             if feed.name == "vehicle":
                 event["id"] = dice.choice([event["id"], f"new-{dice.randrange(60)}"])
             if (event.get("location") or "").startswith("["):
-                event["location"] = [number and round(float(number), 3) for number in json.loads(event["location"])]
+                event["location"] = [
+                    number and round(float(number), 3) for number in json.loads(event["location"])
+                ]
             whole = json.dumps(event, ensure_ascii=False).encode()
             sent.append(
                 {
                     "topic": dice.mostly(feed.topic, "other_data", share=0.02),
                     "shard": dice.choice([0, 0, 0, 1]),
-                    "broker_time": time + timedelta(hours=dice.choice([4, 5]), microseconds=dice.choice([-1500, 0, 70_000_500])),
+                    "broker_time": time + _offset_and_lag(dice),
                     "msg_key": dice.mostly(event["id"], None, "other"),
                     "msg_value": _corrupted(dice, event) if dice.random() < 0.35 else whole,
                 }
@@ -153,7 +185,15 @@ def _path_text(dice: _Dice, place: tuple[float, float]) -> str | None:
     latitude = min(place[0], 89.0)
     triples = [f"{place[1] / 2:.2f}5,{latitude + step / 100:.6f},0" for step in cells + cells[-1:]]
     text = dice.choice([" ", "\n\t"]).join(triples)
-    broken = [None, " \n", text[:-2], f"?,1,0 {text}", "181,0,0 1,1,0", "1,2,0,3,4,0", f" {text}\r\n"]
+    broken = [
+        None,
+        " \n",
+        text[:-2],
+        f"?,1,0 {text}",
+        "181,0,0 1,1,0",
+        "1,2,0,3,4,0",
+        f" {text}\r\n",
+    ]
     return dice.mostly(text, *broken, share=0.15)
 
 
@@ -170,7 +210,9 @@ def _history(dice: _Dice) -> list[dict]:
         if dice.random() < 0.5:
             row.update(longitude=place[1], latitude=dice.mostly(place[0], None, 95.0, math.nan))
             row["activity"] = dice.choice(["Hospital", "hospital ", "Gym", None])
-            row.update(place_name=dice.choice(["P", "P", "p", "Q", None]), address=dice.mostly("1 Road"))
+            row.update(
+                place_name=dice.choice(["P", "P", "p", "Q", None]), address=dice.mostly("1 Road")
+            )
         else:
             row["activity"] = dice.choice(["Driving", "Driving", "Walking", None])
             row["path_coordinates"] = _path_text(dice, place)
@@ -209,10 +251,20 @@ def _track(dice: _Dice) -> list[dict]:
 
 def _archive(dice: _Dice) -> list[dict]:
     cells = sorted({(math.floor(10 * north), math.floor(10 * east) - 1) for north, east in _TOWNS})
-    hours = sorted({start.replace(minute=0) + timedelta(hours=n) for start in _STARTS for n in range(30)})
+    hours = sorted(
+        {start.replace(minute=0) + timedelta(hours=n) for start in _STARTS for n in range(30)}
+    )
     return [
-        {"cell_lat": north, "cell_lon": east, "hour_utc": hour, "weather_code": dice.choice([1, 2, 3, 99, None])}
-        | {name: dice.mostly(dice.choice([0.0, 10.0, 190.0, 350.0]), *_ODD_NUMBERS, share=0.2) for name in _MEASURES}
+        {
+            "cell_lat": north,
+            "cell_lon": east,
+            "hour_utc": hour,
+            "weather_code": dice.choice([1, 2, 3, 99, None]),
+        }
+        | {
+            name: dice.mostly(dice.choice([0.0, 10.0, 190.0, 350.0]), *_ODD_NUMBERS, share=0.2)
+            for name in _MEASURES
+        }
         for north, east in cells
         for hour in hours
         if dice.random() < 0.8 and (hour.month > 3 or north == 366)
@@ -226,9 +278,16 @@ def _responses(dice: _Dice) -> list[dict]:
         hourly = {"time": [dice.mostly(time, "2024-11-31T00:00", None, 5) for time in times]}
         hourly["weather_code"] = [dice.choice([1, 2, 99, None, "2"]) for _ in times]
         for name in _MEASURES:
-            hourly[name] = [dice.mostly(dice.randrange(40) / 2, None, "7", True, [1], share=0.2) for _ in times]
-        hourly |= dice.mostly({}, {"precipitation": [1.0] * 9}, {"time": None}, {"weather_code": 3}, share=0.2)
-        answer = {"utc_offset_seconds": dice.mostly(-14400, "-14400", 0.5, None, -18000, share=0.2), "hourly": hourly}
+            hourly[name] = [
+                dice.mostly(dice.randrange(40) / 2, None, "7", True, [1], share=0.2) for _ in times
+            ]
+        hourly |= dice.mostly(
+            {}, {"precipitation": [1.0] * 9}, {"time": None}, {"weather_code": 3}, share=0.2
+        )
+        answer = {
+            "utc_offset_seconds": dice.mostly(-14400, "-14400", 0.5, None, -18000, share=0.2),
+            "hourly": hourly,
+        }
         body = json.dumps(answer)
         latitude, longitude = dice.near(_TOWNS[0], 0.002)
         rows.append(
@@ -237,7 +296,16 @@ def _responses(dice: _Dice) -> list[dict]:
                 "fetched_at": datetime(2024, 11, dice.choice([4, 5])),
                 "latitude": dice.mostly(latitude, None, 95.0),
                 "longitude": longitude,
-                "body": dice.mostly(body, None, body[:-1], body + "}", "<html>", '{"hourly": []}', '{"hourly": {}}', share=0.2),
+                "body": dice.mostly(
+                    body,
+                    None,
+                    body[:-1],
+                    body + "}",
+                    "<html>",
+                    '{"hourly": []}',
+                    '{"hourly": {}}',
+                    share=0.2,
+                ),
             }
         )
     return rows

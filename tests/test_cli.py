@@ -4,13 +4,13 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import write_tables
+from tests.support import add_file, assert_same_rows, at, write_tables
 from waylake.cli import main
 from waylake.feeds import VEHICLE
-from waylake.plans import lake, track_table
+from waylake.plans import events, lake, track_table
 from waylake.sources.csv_files import write_csv
 from waylake.sources.tables import read_table
-from waylake.streaming import landing
+from waylake.streaming import delivery, fleet, landing
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -30,6 +30,7 @@ def test_a_report_is_written_under_the_output(spark, awkward_dir, tmp_path):
     [
         "run no_such_job --input x",
         "run snapshot_audit --input x --every 1s",
+        "run snapshot_audit --input x --source y",
         "land --source x --output y --topic bicycle=b",
     ],
 )
@@ -65,6 +66,36 @@ def test_the_stages_chain_from_a_raw_export_to_a_compacted_topic(spark, tmp_path
     ]
 
 
+def test_a_plain_track_reaches_the_warehouse_and_the_marts_through_the_lake(spark, tmp_path):
+    (tmp_path / "raw" / "van").mkdir(parents=True)
+    (tmp_path / "raw" / "van" / "track.csv").write_bytes(
+        b"Activity,TimeSpan/begin,TimeSpan/end,longitude,latitude\r\n"
+        b"Driving,2024-10-27 20:00:00-04:00,2024-10-27 20:05:00-04:00,1.05,2.05\r\n"
+    )
+    hour = {"cell_lat": 20, "cell_lon": 10, "hour_utc": at(0), "temperature_2m": 7.5}
+    root, tables = tmp_path, tmp_path / "in"
+    for name in events.LOOKUPS:
+        add_file(tables, name, [hour] if name == "weather_hourly" else [])
+    for command in (
+        f"collect-tracks --csv {root}/raw --crlf --output {tables}",
+        f"publish --input {tables} --destination {root}/bus --output {root}",
+        f"land --source {root}/bus --output {root}/lake",
+        f"run stream_dedup_events --input {tables} --source {root}/bus --output {root}/once",
+        f"run stream_last_position --input {root}/lake --output {root}/live",
+        f"run lake_catalog --input {root}/lake --output {root}",
+        f"run warehouse_load --input {root}/lake --output {root}",
+        f"run journey_mart --input {root}/lake --output {root}",
+    ):
+        main(command.split())
+
+    assert delivery.read_first_copies(spark, f"{root}/once").count() == 5
+    assert fleet.open_last_positions(spark, f"{root}/live").read().count() == 1
+    for table in ("waylake_lake.gps_events", "waylake_warehouse.gps_events"):
+        assert_same_rows(spark.table(table).select("vehicle_type"), [("private",)])
+    route = spark.table("waylake_marts.journey_mart").select("device_id", "latitude", "temperature")
+    assert_same_rows(route, [("van", 2.05, 7.5)])
+
+
 def test_history_and_weather_codes_are_imported(spark, awkward_dir, tmp_path):
     exports = read_table(spark, awkward_dir, "location_history")
     write_csv(exports, f"{tmp_path}/csv")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, metres_between
 from waylake.functions import clock, geo, json_text, measures, paths
-from waylake.functions.ids import name_based_uuid
+from waylake.functions.ids import name_based_uuid, sibling_uuid
 
 
 @pytest.fixture
@@ -20,7 +20,9 @@ def check(spark):
 
     def run(data_type, expression, cases):
         cases = list(cases.items() if isinstance(cases, dict) else cases)
-        rows = frame(spark, f"n int, x {data_type}", [{"n": n, "x": x} for n, (x, _) in enumerate(cases)])
+        rows = frame(
+            spark, f"n int, x {data_type}", [{"n": n, "x": x} for n, (x, _) in enumerate(cases)]
+        )
         assert_same_rows(rows.select("n", expression), [(n, y) for n, (_, y) in enumerate(cases)])
 
     return run
@@ -92,7 +94,9 @@ def test_boundaries_equal_exact_fractions_rounded_to_even(check):
         parts = dice.choice([1, 2, 3, 14, 2500, 10**6])
         index = dice.choice([0, 1, parts // 2, parts])
         seconds = round((begin + Fraction(length * index, parts)) / 10**6)
-        cases.append(([begin, length, index, parts], datetime(1970, 1, 1) + timedelta(seconds=seconds)))
+        cases.append(
+            ([begin, length, index, parts], datetime(1970, 1, 1) + timedelta(seconds=seconds))
+        )
     check("array<bigint>", clock.even_boundary(*[F.col("x")[n] for n in range(4)]), cases)
 
 
@@ -143,7 +147,11 @@ def test_field_types_tell_values_from_their_quoted_look_alikes(check):
 
 
 def test_array_statistics_skip_what_is_no_number(check):
-    cases = [([3.0, 1.0, None, 1.0, 3.0, math.nan], [2.0, 1.0]), ([None], [None, None]), ([], [None, None])]
+    cases = [
+        ([3.0, 1.0, None, 1.0, 3.0, math.nan], [2.0, 1.0]),
+        ([None], [None, None]),
+        ([], [None, None]),
+    ]
     check("array<double>", F.array(measures.array_mean("x"), measures.array_commonest("x")), cases)
 
 
@@ -153,3 +161,19 @@ def test_ids_are_well_formed_stable_and_distinct(spark):
     assert len(set(texts)) == 400
     assert all(str(uuid.UUID(text)) == text and uuid.UUID(text).version == 3 for text in texts)
     assert ids.collect() == ids.collect()
+
+
+def test_sibling_ids_are_well_formed_and_distinct(spark):
+    siblings = [sibling_uuid(name_based_uuid("a", "id"), number) for number in range(16)]
+    texts = [text for row in spark.range(10).select(*siblings).collect() for text in row]
+    assert {str(uuid.UUID(text)) for text in texts} == set(texts) and len(set(texts)) == 160
+
+
+def test_numbers_that_are_not_finite_are_written_bare(check):
+    x = F.col("x")
+    cases = [
+        ([1.5, None], '{"a":1.5}'),
+        ([None, math.nan], '{"b":NaN}'),
+        ([-math.inf, 2.0], '{"a":-Infinity,"b":2.0}'),
+    ]
+    check("array<double>", json_text.write_object({"a": x[0], "b": x[1]}, ["a", "b"]), cases)

@@ -44,7 +44,11 @@ def exact_ranks(weights):
 
 def dbscan(places, metres=200, min_neighbours=3):
     near = {
-        name: {other for other in places if other != name and metres_between(place, places[other]) <= metres}
+        name: {
+            other
+            for other in places
+            if other != name and metres_between(place, places[other]) <= metres
+        }
         for name, place in places.items()
     }
     core = {name for name in places if len(near[name]) >= min_neighbours}
@@ -74,7 +78,10 @@ def road_weights():
 
 
 def link_frame(spark, weights):
-    rows = [{"ends": [*source, *target], "weight": weight} for (source, target), weight in weights.items()]
+    rows = [
+        {"ends": [*source, *target], "weight": weight}
+        for (source, target), weight in weights.items()
+    ]
     ends = F.col("ends")
     return frame(spark, "ends array<int>, weight double", rows).select(
         map_graph.node_id(ends[0], ends[1]).alias("source"),
@@ -94,7 +101,9 @@ def test_least_costs_cross_many_tiles(spark, road_weights):
 def test_page_rank_converges_across_many_tiles(spark, road_weights):
     links = link_frame(spark, road_weights)
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    ranks = map_graph.page_rank(nodes, links, tile_cells=6).select(*map_graph.node_cell("node"), "score")
+    ranks = map_graph.page_rank(nodes, links, tile_cells=6).select(
+        *map_graph.node_cell("node"), "score"
+    )
     scores = {tuple(row[:2]): row.score for row in ranks.collect()}
     assert scores == pytest.approx(exact_ranks(road_weights), rel=0.002)
     assert sum(scores.values()) == pytest.approx(1)
@@ -111,7 +120,9 @@ def test_cell_ranks(spark, any_dir):
         cells = [cell for cell, _ in visits(points)]
         weights.update(zip(cells, cells[1:]))
     ranked = {tuple(row[:2]): row for row in jobs.road_cell_rank(spark, any_dir).collect()}
-    assert {cell: row.score for cell, row in ranked.items()} == pytest.approx(exact_ranks(weights), rel=0.002)
+    assert {cell: row.score for cell, row in ranked.items()} == pytest.approx(
+        exact_ranks(weights), rel=0.002
+    )
     for cell, row in ranked.items():
         assert row.out_weight == sum(n for (source, _), n in weights.items() if source == cell)
         assert row.in_weight == sum(n for (_, target), n in weights.items() if target == cell)
@@ -143,12 +154,18 @@ def test_incident_hotspots(spark, any_dir):
 def test_density_clusters_in_a_crowd_a_pile_and_a_chain(spark):
     dice = random.Random(6)
     crowd = [(36.6 + dice.gauss(0, 0.0007), -81.8 + dice.gauss(0, 0.0009)) for _ in range(900)]
-    sparse = [(36.6 + dice.uniform(-0.012, 0.012), -81.8 + dice.uniform(-0.012, 0.012)) for _ in range(140)]
+    sparse = [
+        (36.6 + dice.uniform(-0.012, 0.012), -81.8 + dice.uniform(-0.012, 0.012))
+        for _ in range(140)
+    ]
     pile = [(10.0, 10.0)] * 30 + [(10.0017, 10.0), (10.0034, 10.0)]
     chain = [(-16.5, (179.98 + step * 0.0008 + 180) % 360 - 180) for step in range(60)]
     places = {f"{dice.getrandbits(40):x}": place for place in crowd + sparse + pile + chain}
 
-    rows = [{"name": name, "latitude": north, "longitude": east} for name, (north, east) in places.items()]
+    rows = [
+        {"name": name, "latitude": north, "longitude": east}
+        for name, (north, east) in places.items()
+    ]
     points = frame(spark, "name string, latitude double, longitude double", rows)
     expected = dbscan(places)
     assert {role for _, _, role, _ in expected} == {"core", "border", "noise"}

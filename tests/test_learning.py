@@ -59,7 +59,8 @@ def test_the_forecast_beats_each_area_s_mean(spark, large_dir, tmp_path):
             SELECT floor(latitude * 10)::INT AS a, floor(longitude * 10)::INT AS b,
                 date_trunc('hour', event_time) AS hour FROM traffic JOIN places USING (lat_lon)
         ), grid AS (
-            SELECT a, b, unnest(range(DATE '2024-10-31', DATE '2024-11-04', INTERVAL 1 HOUR)) AS hour
+            SELECT a, b,
+                unnest(range(DATE '2024-10-31', DATE '2024-11-04', INTERVAL 1 HOUR)) AS hour
             FROM (SELECT DISTINCT a, b FROM seen WHERE hour >= '2024-10-21' AND hour < '2024-10-31')
         )
         SELECT grid.*, count(seen.hour) FROM grid LEFT JOIN seen USING (a, b, hour) GROUP BY ALL"""
@@ -74,10 +75,13 @@ def later_paths_changed(exports, column, value):
 def test_later_labels_do_not_reach_the_mode_classifier(spark, awkward_dir, tmp_path):
     exports = read_table(spark, awkward_dir, "location_history")
     first = trips.classify_modes(exports, f"{tmp_path}/a")
-    second = trips.classify_modes(later_paths_changed(exports, "activity", "Flying"), f"{tmp_path}/b")
+    second = trips.classify_modes(
+        later_paths_changed(exports, "activity", "Flying"), f"{tmp_path}/b"
+    )
     assert_same_rows(first.drop("activity"), second.drop("activity"))
     assert {row.predicted for row in first.collect()} <= {"Driving", "Walking"}
-    scored = f"SELECT history_id FROM paths WHERE seconds > 0 AND (activity IS NULL OR begin_utc >= '{CUTOFF}')"
+    scored = f"""SELECT history_id FROM paths
+        WHERE seconds > 0 AND (activity IS NULL OR begin_utc >= '{CUTOFF}')"""
     assert_same_rows(first.select("history_id"), term_rows(awkward_dir, scored))
 
 
@@ -85,7 +89,10 @@ def test_later_ends_do_not_reach_the_duration_model(spark, awkward_dir, tmp_path
     exports = read_table(spark, awkward_dir, "location_history")
     changed = later_paths_changed(exports, "span_end", "2025-01-01T00:00:00Z")
     first, second = (
-        {row.history_id: row.predicted_seconds for row in trips.predict_durations(table, f"{tmp_path}/{n}").collect()}
+        {
+            row.history_id: row.predicted_seconds
+            for row in trips.predict_durations(table, f"{tmp_path}/{n}").collect()
+        }
         for n, table in enumerate((exports, changed))
     )
     assert first and first.items() <= second.items() and min(first.values()) > 0
@@ -100,18 +107,26 @@ def test_later_speeds_do_not_reach_the_speed_model(spark, awkward_dir, tmp_path)
     assert_same_rows(first.drop("speed"), second.drop("speed"))
     scored = f"""SELECT event_id, speed FROM vehicle JOIN places USING (lat_lon)
         WHERE plausible AND device_id IS NOT NULL AND event_time >= '{CUTOFF}'"""
-    assert_same_rows(first.where("predicted_speed >= 0").drop("predicted_speed"), term_rows(awkward_dir, scored))
+    assert_same_rows(
+        first.where("predicted_speed >= 0").drop("predicted_speed"), term_rows(awkward_dir, scored)
+    )
 
 
 def test_later_incidents_do_not_reach_the_risk_model(spark, awkward_dir, tmp_path):
-    *inputs, reports = read_tables(spark, awkward_dir, "vehicle_events", "weather_events", "emergency_events")
+    *inputs, reports = read_tables(
+        spark, awkward_dir, "vehicle_events", "weather_events", "emergency_events"
+    )
     first = driving.score_incident_risk(*inputs, reports, f"{tmp_path}/a")
-    second = driving.score_incident_risk(*inputs, reports.where(is_past("event_time", CUTOFF)), f"{tmp_path}/b")
+    second = driving.score_incident_risk(
+        *inputs, reports.where(is_past("event_time", CUTOFF)), f"{tmp_path}/b"
+    )
     assert_same_rows(first.drop("had_incident"), second.drop("had_incident"))
     scored = f"""SELECT event_id, EXISTS (FROM emergency e WHERE incident_type <> 'None'
             AND e.device_id = fixes.device_id AND e.event_time = fixes.event_time)
         FROM fixes WHERE event_time >= '{CUTOFF}'"""
-    assert_same_rows(first.where("risk BETWEEN 0 AND 1").drop("risk"), term_rows(awkward_dir, scored))
+    assert_same_rows(
+        first.where("risk BETWEEN 0 AND 1").drop("risk"), term_rows(awkward_dir, scored)
+    )
 
 
 def test_later_traffic_does_not_reach_the_forecast(spark, awkward_dir):
@@ -121,7 +136,9 @@ def test_later_traffic_does_not_reach_the_forecast(spark, awkward_dir):
 
 
 def test_without_a_past_there_are_rows_but_no_predictions(spark, awkward_dir, tmp_path):
-    exports, *events = read_tables(spark, awkward_dir, "location_history", "vehicle_events", "weather_events")
+    exports, *events = read_tables(
+        spark, awkward_dir, "location_history", "vehicle_events", "weather_events"
+    )
     for scores in (
         trips.classify_modes(exports, f"{tmp_path}/a", cutoff="2000-01-01"),
         trips.predict_durations(exports, f"{tmp_path}/b", cutoff="2000-01-01"),
@@ -131,10 +148,14 @@ def test_without_a_past_there_are_rows_but_no_predictions(spark, awkward_dir, tm
 
 
 def test_a_past_with_a_single_outcome_predicts_that_outcome(spark, awkward_dir, tmp_path):
-    exports, *events = read_tables(spark, awkward_dir, "location_history", "vehicle_events", "weather_events")
+    exports, *events = read_tables(
+        spark, awkward_dir, "location_history", "vehicle_events", "weather_events"
+    )
     modes = trips.classify_modes(exports.withColumn("activity", F.lit("Walking")), f"{tmp_path}/a")
     assert {row.predicted for row in modes.collect()} == {"Walking"}
-    risks = driving.score_incident_risk(*events, frame(spark, "emergency_events", []), f"{tmp_path}/b")
+    risks = driving.score_incident_risk(
+        *events, frame(spark, "emergency_events", []), f"{tmp_path}/b"
+    )
     assert {row.risk for row in risks.collect()} == {0.0}
 
 

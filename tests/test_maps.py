@@ -36,7 +36,14 @@ def test_smoothing_a_device_that_reports_for_days_from_all_over_the_world(spark,
     while second < 3 * 86_400:
         second += dice.choice([1, 599, 600, 600, 600])
         place = f"[{dice.uniform(-90, 90)},{dice.uniform(-180, 180)}]"
-        rows.append({"event_id": str(second), "device_id": "hot", "event_time": at(second), "lat_lon": place})
+        rows.append(
+            {
+                "event_id": str(second),
+                "device_id": "hot",
+                "event_time": at(second),
+                "lat_lon": place,
+            }
+        )
     data_dir = write_tables(tmp_path, vehicle_events=rows)
     with settings(spark, {"execution.arrow.maxRecordsPerBatch": "7"}):
         smoothed = sorted(map(tuple, jobs.position_smoothing(spark, data_dir).collect()))
@@ -46,7 +53,8 @@ def test_smoothing_a_device_that_reports_for_days_from_all_over_the_world(spark,
 
 def off_segment(point, start, end):
     along = end - start
-    share = min(1, max(0, ((point - start) * along.conjugate()).real / abs(along) ** 2)) if along else 0
+    reach = ((point - start) * along.conjugate()).real / abs(along) ** 2 if along else 0
+    share = min(1, max(0, reach))
     return abs(point - start - share * along)
 
 
@@ -63,9 +71,11 @@ def test_simplified_routes_keep_their_shape_with_few_points(spark, any_dir):
     paths = dict(term_rows(any_dir, "SELECT history_id, points FROM paths"))
     assert routes.keys() == paths.keys()
     for history_id, points in paths.items():
-        line, kept = [complex(point["lon"], point["lat"]) for point in points], routes[history_id].kept
+        line = [complex(point["lon"], point["lat"]) for point in points]
+        kept = routes[history_id].kept
         assert routes[history_id].points == len(line)
-        assert kept == sorted({0, *kept, len(line) - 1}) and len(kept) == douglas_peucker_count(line)
+        assert kept == sorted({0, *kept, len(line) - 1})
+        assert len(kept) == douglas_peucker_count(line)
         for start, end in zip(kept, kept[1:]):
             worst = max(off_segment(point, line[start], line[end]) for point in line[start:end])
             assert worst <= maps.SIMPLIFY_DEGREES
@@ -73,7 +83,9 @@ def test_simplified_routes_keep_their_shape_with_few_points(spark, any_dir):
 
 def test_a_round_trip_is_not_simplified_away(spark):
     rows = [{"history_id": 1, "path_coordinates": "0,0,0 0.5,0,0 1,0,0 0.5,0,0 0,0,0"}]
-    assert_same_rows(maps.simplify_routes(frame(spark, "location_history", rows)), [(1, 5, [0, 2, 4])])
+    assert_same_rows(
+        maps.simplify_routes(frame(spark, "location_history", rows)), [(1, 5, [0, 2, 4])]
+    )
 
 
 def test_the_sample_is_even_repeatable_and_weighted(spark):
@@ -92,7 +104,8 @@ def test_the_sample_is_even_repeatable_and_weighted(spark):
 def test_device_counts_of_small_areas_are_exact(spark, any_dir):
     counts = """
         SELECT floor(latitude * 10)::INT, floor(longitude * 10)::INT, kind,
-            CASE WHEN kind <> 'all' THEN date_trunc(kind, event_time)::DATE END, count(DISTINCT device_id)
+            CASE WHEN kind <> 'all' THEN date_trunc(kind, event_time)::DATE END,
+            count(DISTINCT device_id)
         FROM (SELECT *, unnest(['day', 'week', 'all']) AS kind FROM vehicle_events)
             JOIN places USING (lat_lon)
         WHERE device_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
@@ -161,6 +174,7 @@ def test_snapping_brings_noisy_points_back_to_their_roads(spark, tmp_path):
     snapped = [row for row in points if row.road_id]
     assert len(snapped) > 0.9 * (len(points) - len(parked))
     before = mean(off_road(row.latitude, row.longitude) for row in snapped)
-    assert mean(off_road(row.snapped_latitude, row.snapped_longitude) for row in snapped) < before / 3
+    after = mean(off_road(row.snapped_latitude, row.snapped_longitude) for row in snapped)
+    assert after < before / 3
     lines = spark.read.parquet(f"{tmp_path}/out/centre_lines").collect()
     assert mean(off_road(*line[end]) for line in lines for end in ("start", "end")) < 3

@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, metres_between, physical_plan, settings
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    largest_task_share,
+    metres_between,
+    physical_plan,
+)
 from waylake.operators import salting
 from waylake.operators.percentiles import exact_percentiles
 from waylake.operators.proximity import near_pairs
@@ -23,7 +30,9 @@ def facts(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return spark.range(-1, 500).select(F.col("id").alias("key"), F.explode(F.lit([1, 2])).alias("n"))
+    return spark.range(-1, 500).select(
+        F.col("id").alias("key"), F.explode(F.lit([1, 2])).alias("n")
+    )
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -33,14 +42,15 @@ def test_salted_join_equals_the_plain_join(facts, lookup, how):
     assert salted.select(*plain.columns).exceptAll(plain).isEmpty()
 
 
-def test_salted_join_spreads_only_the_hot_key(spark, facts, lookup):
+def test_salted_join_spreads_only_the_hot_key(facts, lookup):
     counts = facts.dropna().groupBy("key").count()
     assert [row.key for row in hot_keys(counts, ["key"]).collect()] == [-1]
-    shuffled = {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, shuffled):
-        joined = salted_join(facts, lookup, ["key"], "id")
-        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 0.3 * sum(sizes)
+    assert largest_task_share(salted_join(facts, lookup, ["key"], "id")) < 0.3
+
+
+def test_salted_join_spreads_null_keys(facts, lookup):
+    mostly_null = facts.replace(-1, None, "key")
+    assert largest_task_share(salted_join(mostly_null, lookup, ["key"], "id")) < 0.3
 
 
 def test_salted_join_is_whole_when_more_keys_are_hot_than_are_salted(facts, lookup, monkeypatch):
@@ -77,7 +87,10 @@ def test_percentiles_are_exact(spark):
     }
     rows = [{"key": key, "x": x} for key, values in groups.items() for x in [*values, None]]
     fractions = {"least": 0.0, "median": 0.5, "p85": 0.85, "most": 1.0}
-    expected = [(key, *np.quantile(values, list(fractions.values())).tolist()) for key, values in groups.items()]
+    expected = [
+        (key, *np.quantile(values, list(fractions.values())).tolist())
+        for key, values in groups.items()
+    ]
     table = frame(spark, "key string, x double", rows)
     assert_same_rows(exact_percentiles(table, ["key"], "x", **fractions), expected)
 
@@ -96,14 +109,23 @@ def test_near_pairs_miss_nothing_anywhere_on_the_globe(spark, metres, seconds):
     centres = [(36.6, -81.8), (0, 0), (10, 180), (78, -180), (90, 0), (-90, 0)]
     places = [scatter(*centre) for centre in centres for _ in range(40)]
     places += [{"latitude": 10.0, "longitude": edge} for edge in (-180.0, 180.0)]
-    rows = [{"n": n, **place, "event_time": at(30 * dice.randrange(6))} for n, place in enumerate(places)]
+    rows = [
+        {"n": n, **place, "event_time": at(30 * dice.randrange(6))}
+        for n, place in enumerate(places)
+    ]
+
+    def apart(*pair):
+        return metres_between(*[(row["latitude"], row["longitude"]) for row in pair])
+
+    def in_time(one, other):
+        later = (other["event_time"] - one["event_time"]).total_seconds()
+        return not seconds or seconds[0] <= later <= seconds[1]
 
     expected = [
         (one["n"], other["n"], distance)
         for one in rows
         for other in rows
-        if (distance := metres_between(*[(row["latitude"], row["longitude"]) for row in (one, other)])) <= metres
-        and (not seconds or seconds[0] <= (other["event_time"] - one["event_time"]).total_seconds() <= seconds[1])
+        if (distance := apart(one, other)) <= metres and in_time(one, other)
     ]
     table = frame(spark, "n int, latitude double, longitude double, event_time timestamp_ntz", rows)
     pairs = near_pairs(table, table, metres, seconds)
@@ -112,7 +134,12 @@ def test_near_pairs_miss_nothing_anywhere_on_the_globe(spark, metres, seconds):
 
 
 def test_ranges_are_whole_across_chunks(spark):
-    ranges = [{"low": -3, "high": 25_000}, {"low": 30_000, "high": 30_000}, {"low": 2, "high": 1}, {}]
+    ranges = [
+        {"low": -3, "high": 25_000},
+        {"low": 30_000, "high": 30_000},
+        {"low": 2, "high": 1},
+        {},
+    ]
     numbers = explode_range(frame(spark, "low bigint, high bigint", ranges), "low", "high", "n")
     assert sorted(row.n for row in numbers.collect()) == [*range(-3, 25_001), 30_000]
 

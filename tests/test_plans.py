@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import physical_plan, write_tables
+from tests.support import largest_task_share, physical_plan, write_tables
 from waylake.analytics import jobs as analytics
 from waylake.cli import all_jobs
 from waylake.feeds import WEATHER
@@ -15,7 +16,9 @@ from waylake.sources.tables import read_feeds, read_table, read_tables
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 # A window over nothing but a device, an export or a shard puts all its rows in one task.
-WHOLE_SERIES = re.compile(r"Window \[.*\], \[(device_id#\d+|file_id#\d+L|topic#\d+, shard#\d+)\], \[(?!_slice)")
+WHOLE_SERIES = re.compile(
+    r"Window \[.*\], \[(device_id#\d+|file_id#\d+L|topic#\d+, shard#\d+)\], \[(?!_slice)"
+)
 # These look across slices too, but only with the first and the last row of each.
 WITH_EDGE_WINDOWS = {"position_jumps", "topic_delivery_audit"}
 
@@ -35,18 +38,30 @@ def test_job_on_empty_tables(spark, empty_dir, name):
 
 
 def test_plans_that_are_written_out_scale_too(spark, sample_dir):
-    exports, points, *lookups = read_tables(spark, sample_dir, "location_history", "track_points", *events.LOOKUPS)
+    points, *lookups = read_tables(spark, sample_dir, "track_points", *events.LOOKUPS)
     feeds = read_feeds(spark, sample_dir)
     for rows in (
-        track.build_track(exports),
         events.event_messages(usable_points(points), *lookups),
         marts.journey_mart(feeds),
+        marts.trip_mart(feeds),
         lake.replay_messages(feeds["vehicle"]),
     ):
         plan = physical_plan(rows)
         assert not UNSCALABLE.search(plan) and not WHOLE_SERIES.search(plan)
 
 
+def test_small_exports_become_a_track_in_one_shuffle(spark, sample_dir):
+    plan = physical_plan(track.build_track(read_table(spark, sample_dir, "location_history")))
+    assert not UNSCALABLE.search(plan) and plan.count("Exchange") == 1
+    assert "description" not in plan
+
+
+def test_an_export_with_most_of_the_rows_is_spread_over_the_tasks(spark, large_dir):
+    exports = read_table(spark, large_dir, "location_history")
+    merged = F.when(F.col("file_id") % 10 > 0, -1).otherwise(F.col("file_id"))
+    assert largest_task_share(track.build_track(exports.withColumn("file_id", merged))) < 0.2
+
+
 def test_decoding_needs_no_shuffle_and_filters_do_not_parse_again(spark, sample_dir):
     decoded = messages.decode(read_table(spark, sample_dir, "topic_messages"), WEATHER)
     filtered = decoded.dropna(subset=["event_id", "device_id", "event_time"])

@@ -40,7 +40,9 @@ def test_messages_hold_exactly_the_derived_events(published, awkward_dir, feed):
 
 def test_no_two_messages_or_incidents_share_an_id(published):
     sent = [json.loads(row.msg_value) for row in published.collect()]
-    ids = [uuid.UUID(event[name]) for event in sent for name in ("id", "incidentId") if name in event]
+    ids = [
+        uuid.UUID(event[name]) for event in sent for name in ("id", "incidentId") if name in event
+    ]
     assert len(set(ids)) == len(ids) == len(sent) * 6 // 5
 
 
@@ -69,9 +71,11 @@ def test_replayed_messages_decode_to_the_landed_events_in_send_order(spark, any_
         any_dir,
         """SELECT event_id, device_id, event_time::VARCHAR,
             if(latitude IS NULL, NULL, [latitude, longitude]), speed, direction, make, model,
-            model_year, fuel_type, row_number() OVER (PARTITION BY device_id ORDER BY event_time, event_id)
+            model_year, fuel_type,
+            row_number() OVER (PARTITION BY device_id ORDER BY event_time, event_id)
         FROM vehicle LEFT JOIN places USING (lat_lon)
-        WHERE device_id IS NOT NULL AND event_time IS NOT NULL ORDER BY device_id, event_time, event_id""",
+        WHERE device_id IS NOT NULL AND event_time IS NOT NULL
+        ORDER BY device_id, event_time, event_id""",
     )
     assert len(replayed) == len(landed)
     for message, (*values, send_no) in zip(replayed, landed):
@@ -81,4 +85,6 @@ def test_replayed_messages_decode_to_the_landed_events_in_send_order(spark, any_
             if value is not None and (field.column != "speed" or math.isfinite(value))
         }
         assert json.loads(message["msg_value"]) == expected
-        assert (message["event_id"], message["msg_key"], message["send_no"]) == (*values[:2], send_no)
+        assert (message["event_id"], message["msg_key"], message["send_no"]) == (
+            *values[:2], send_no
+        )

@@ -58,8 +58,8 @@ def test_neighbours(rows, series):
     assert_same_rows(linked.select("key", "previous.t", "t", "next.t"), expected)
 
 
-@pytest.mark.parametrize("max_gap", [3, 1000])
-def test_runs(rows, series, max_gap):
+@pytest.mark.parametrize("max_gap, least_rows", [(3, 1), (1000, 1), (1000, 4)])
+def test_runs(rows, series, max_gap, least_rows):
     runs = []
     for own in SERIES:
         for before, row in zip([None, *own], own):
@@ -70,6 +70,7 @@ def test_runs(rows, series, max_gap):
     expected = [
         (key, t[0], t[-1], len(t), sum(t), float(sum((b - a) ** 2 for a, b in zip(t, t[1:]))))
         for key, t in runs
+        if len(t) >= least_rows
     ]
     collapsed = collapse_runs(
         rows,
@@ -77,5 +78,8 @@ def test_runs(rows, series, max_gap):
         lambda a, b: (a["value"] == b["value"]) & (b["t"] - a["t"] <= max_gap),
         {"total": (F.sum, "t")},
         step=lambda a, b: (b["t"] - a["t"]) ** 2,
+        keep=F.col("rows") >= least_rows,
+    )
+    assert_same_rows(
+        collapsed.select("key", "first.t", "last.t", "rows", "total", "steps"), expected
     )
-    assert_same_rows(collapsed.select("key", "first.t", "last.t", "rows", "total", "steps"), expected)

@@ -58,9 +58,13 @@ def test_three_runs_with_a_crash_equal_one_pass(spark, awkward_tables, tmp_path,
     for wave in range(3):
         for name in STREAMED:
             rows = awkward_tables[name]
-            add_file(tmp_path / "in", name, rows[len(rows) * wave // 3 : len(rows) * (wave + 1) // 3])
+            add_file(
+                tmp_path / "in", name, rows[len(rows) * wave // 3 : len(rows) * (wave + 1) // 3]
+            )
         result = job(spark, data_dir, str(output))
-        assert_matches_sql(result, data_dir, sql_definition("waylake.streaming", job.__name__), 1e-7)
+        assert_matches_sql(
+            result, data_dir, sql_definition("waylake.streaming", job.__name__), 1e-7
+        )
         if wave == 1:
             lose_last_commit(output)
 
@@ -71,7 +75,12 @@ def send_gps(spark, tmp_path):
 
     def send(job, speeds, id_prefix="m"):
         rows = [
-            {"event_id": f"{id_prefix}{second}", "device_id": "d", "event_time": at(second), "speed": float(speed)}
+            {
+                "event_id": f"{id_prefix}{second}",
+                "device_id": "d",
+                "event_time": at(second),
+                "speed": float(speed),
+            }
             for second, speed in speeds.items()
         ]
         add_file(tmp_path, "gps_events", rows)
@@ -95,19 +104,30 @@ def test_late_readings_extend_split_and_withdraw_alerts(send_gps):
     two_days = dict.fromkeys(range(-180_000, 1, 300), 60)
     assert_same_rows(alerts(two_days), [(start, third, at(0), 601)])
     assert_same_rows(alerts({300: 60, 600: 60}), [(start, third, at(600), 603)])
-    assert_same_rows(alerts({-1: 50}), [(start, third, at(-300), 600), (at(0), at(600), at(600), 3)])
+    assert_same_rows(
+        alerts({-1: 50}), [(start, third, at(-300), 600), (at(0), at(600), at(600), 3)]
+    )
     assert_same_rows(alerts({300: 5}, id_prefix="a"), [(start, third, at(-300), 600)])
 
 
 def test_a_running_query_keeps_its_table_current(spark, tmp_path):
     data_dir, root = write_tables(tmp_path), f"{tmp_path}/out"
-    query = fleet.last_position_writer(stream_table(spark, data_dir, "vehicle_events"), root).start()
+    query = fleet.last_position_writer(
+        stream_table(spark, data_dir, "vehicle_events"), root
+    ).start()
     try:
         for event_id, second, shown in (("b", 10, "b"), ("old", 5, "b"), ("a", 10, "a")):
-            row = {"event_id": event_id, "device_id": "d", "event_time": at(second), "lat_lon": "[1,2]"}
+            row = {
+                "event_id": event_id,
+                "device_id": "d",
+                "event_time": at(second),
+                "lat_lon": "[1,2]",
+            }
             add_file(tmp_path, "vehicle_events", [row])
             query.processAllAvailable()
-            assert_same_rows(fleet.open_last_positions(spark, root).read().select("event_id"), [(shown,)])
+            assert_same_rows(
+                fleet.open_last_positions(spark, root).read().select("event_id"), [(shown,)]
+            )
     finally:
         query.stop()
 
@@ -115,7 +135,8 @@ def test_a_running_query_keeps_its_table_current(spark, tmp_path):
 def test_minute_counts_are_final_and_drop_only_what_is_really_late(spark, tmp_path):
     def counts(*stamps):
         rows = [
-            message(0, "gps_data", timestamp=f"2024-11-03 {local}") | {"broker_time": at(6 * 86_400 + 3600 * hour)}
+            message(0, "gps_data", timestamp=f"2024-11-03 {local}")
+            | {"broker_time": at(6 * 86_400 + 3600 * hour)}
             for local, hour in stamps
         ]
         add_file(tmp_path, "topic_messages", rows)
@@ -131,7 +152,11 @@ def test_minute_counts_are_final_and_drop_only_what_is_really_late(spark, tmp_pa
 def test_a_restart_keeps_earlier_files_and_hides_unfinished_ones(spark, tmp_path):
     bus, root = ParquetBus(spark, f"{tmp_path}/topic_messages.parquet"), f"{tmp_path}/lake"
     folder = tmp_path / "lake" / "data" / GPS.topic
-    waves = [[message(1, GPS.topic, id="a"), message(2, GPS.topic)], [message(3, GPS.topic, id="a")], []]
+    waves = [
+        [message(1, GPS.topic, id="a"), message(2, GPS.topic)],
+        [message(3, GPS.topic, id="a")],
+        [],
+    ]
     for wave in waves:
         before = data_files(folder)
         add_file(tmp_path, "topic_messages", wave)
@@ -180,7 +205,9 @@ def test_every_message_is_either_landed_or_a_dead_letter(spark, awkward_dir, tmp
     assert dead.exceptAll(sent).isEmpty()
     for feed in FEEDS:
         sound = sent.exceptAll(dead).where(F.col("topic") == feed.topic)
-        assert_same_rows(strict_landing.read_passed(spark, str(tmp_path), feed), messages.decode(sound, feed))
+        assert_same_rows(
+            strict_landing.read_passed(spark, str(tmp_path), feed), messages.decode(sound, feed)
+        )
 
 
 def test_every_timed_message_is_either_on_time_or_late(spark, awkward_dir, tmp_path):

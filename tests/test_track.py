@@ -7,15 +7,17 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, term_rows
+from tests.support import assert_same_rows, frame, physical_plan, term_rows
 from waylake.plans import history_import, jobs, track, track_table
+from waylake.records.track import usable_points
 from waylake.sources.csv_files import write_csv
 from waylake.sources.tables import read_table
 
 
 def entry(history_id, begin, end, path=None, **others):
     """A stop, or a path if one is given, on the day of the autumn clock change."""
-    place = {"longitude": -81.12345678, "latitude": 36.5} if path is None else {"path_coordinates": path}
+    stop = {"longitude": -81.12345678, "latitude": 36.5}
+    place = stop if path is None else {"path_coordinates": path}
     span = {"span_begin": f"2024-11-03T{begin}Z", "span_end": f"2024-11-03T{end}Z"}
     return {"history_id": history_id, "file_id": 1, "device_id": "d", **span, **place, **others}
 
@@ -64,7 +66,21 @@ def test_rejected_rows_say_why_and_do_not_pass_on_the_opening(spark):
     assert_same_rows(built, [(2, datetime(2024, 11, 3, 10))])
 
 
-def test_the_job_writes_ordered_csv_and_replaces_its_output(spark, awkward_dir, sample_dir, tmp_path):
+@pytest.mark.parametrize("listed", [0, 1000])
+def test_oversized_exports_get_the_same_track(spark, awkward_dir, monkeypatch, listed):
+    exports = read_table(spark, awkward_dir, "location_history")
+    whole = track.build_track(exports)
+    monkeypatch.setattr(track, "MAX_EXPORT_BYTES", 3000)
+    monkeypatch.setattr(track, "MAX_LISTED_EXPORTS", listed)
+    sliced = track.build_track(exports)
+    plan = physical_plan(sliced)
+    assert "_slice" in plan and ("row_number" in plan) == bool(listed)
+    assert_same_rows(sliced, whole, tolerance=0)
+
+
+def test_the_job_writes_ordered_csv_and_replaces_its_output(
+    spark, awkward_dir, sample_dir, tmp_path
+):
     jobs.track_build(spark, sample_dir, str(tmp_path))
     built = jobs.track_build(spark, awkward_dir, str(tmp_path))
     lines = []
@@ -81,9 +97,25 @@ def test_the_job_writes_ordered_csv_and_replaces_its_output(spark, awkward_dir,
 
 
 def test_csv_import_keeps_awkward_text(spark, tmp_path):
-    texts = ['say "hi", \\"twice\\"', "ends in \\", " two\nlines\r\nor\rthree\t", '"', "#é🚧", "null"]
+    texts = [
+        'say "hi", \\"twice\\"',
+        "ends in \\",
+        " two\nlines\r\nor\rthree\t",
+        '"',
+        "#é🚧",
+        "null",
+    ]
     rows = [
-        entry(n, "10:00:00.25", "x", text, activity=text, device_id=text, description=text, distance=1e-7)
+        entry(
+            n,
+            "10:00:00.25",
+            "x",
+            text,
+            activity=text,
+            device_id=text,
+            description=text,
+            distance=1e-7,
+        )
         for n, text in enumerate(texts)
     ]
     exports = frame(spark, "location_history", [*rows, {"history_id": 9, "file_id": 1}])
@@ -119,6 +151,21 @@ def test_raw_device_exports_get_ids_in_file_order(spark, tmp_path):
     assert track.build_track(exports).count() == 6
 
 
+def test_plain_tracks_keep_their_repeats_and_their_ids(spark, tmp_path):
+    header = "Activity,TimeSpan/begin,TimeSpan/end,longitude,latitude\n"
+    point = "Walking,2024-11-03 01:50:00-04:00,2024-11-03 01:10:00-05:00,-81.5,36.5\n"
+    (tmp_path / "van").mkdir()
+    (tmp_path / "van" / "b.csv").write_text(header + point * 2)
+    first = history_import.read_device_tracks(spark, str(tmp_path)).collect()
+    (tmp_path / "van" / "a.csv").write_text(header + ",,,,\n" + point)
+    second = history_import.read_device_tracks(spark, str(tmp_path))
+
+    assert set(first) < set(second.collect()) and second.select("point_id").distinct().count() == 4
+    spans = usable_points(second).select("device_id", "begin_utc", "end_utc")
+    twenty_minutes = ("van", datetime(2024, 11, 3, 5, 50), datetime(2024, 11, 3, 6, 10))
+    assert_same_rows(spans, [twenty_minutes] * 3)
+
+
 def test_a_corrected_export_removes_left_over_points(spark, tmp_path):
     first = entry(1, "10:00:00.5", "11:00:00", path_of(5))
     corrected = entry(2, "10:00:00.500", "10:30:00", path_of(2), file_id=2)
@@ -140,5 +187,7 @@ def test_the_track_table_does_not_depend_on_the_order_of_loads(spark, awkward_di
         FROM history WHERE device_id IS NOT NULL AND seconds IS NOT NULL
             AND (longitude IS NOT NULL OR is_triples AND len(points) > 0)
         GROUP BY ALL"""
-    stored = track_table.stored_entries(table).select("device_id", "begin_utc", "history_id", "points")
+    stored = track_table.stored_entries(table).select(
+        "device_id", "begin_utc", "history_id", "points"
+    )
     assert_same_rows(stored, term_rows(awkward_dir, winners))

@@ -15,13 +15,17 @@ from waylake.sources.tables import read_table
 from waylake.streaming import landing
 
 
-def test_loading_again_replaces_the_tables_and_keeps_the_rejects(spark, awkward_dir, sample_dir, tmp_path):
+def test_loading_again_replaces_the_tables_and_keeps_the_rejects(
+    spark, awkward_dir, sample_dir, tmp_path
+):
     jobs.warehouse_load(spark, sample_dir, str(tmp_path))
     jobs.warehouse_load(spark, awkward_dir, str(tmp_path))
     for feed in FEEDS:
         landed = read_table(spark, awkward_dir, feed.table)
         sound = landed.dropna(subset=["event_id", "device_id", "event_time"])
-        assert_same_rows(spark.table(f"waylake_warehouse.{feed.table}").select(*feed.columns), sound.distinct())
+        assert_same_rows(
+            spark.table(f"waylake_warehouse.{feed.table}").select(*feed.columns), sound.distinct()
+        )
         rejected = spark.table(f"waylake_warehouse.{feed.table}_rejected")
         assert_same_rows(rejected.drop("reason"), landed.exceptAll(sound))
         assert all(row[row.reason.removeprefix("no_")] is None for row in rejected.collect())
@@ -45,7 +49,9 @@ def test_a_merge_keeps_old_rows_and_leaves_other_dates_untouched(spark, tmp_path
         table.merge_messages(frame(spark, "topic_messages", arrived))
 
     merged = table.read().select("event_id", "speed", "source_message_id", "event_date")
-    assert_same_rows(merged, [("old", 1.0, None, date(2024, 10, 28)), ("new", 3.0, 2, date(2024, 10, 29))])
+    assert_same_rows(
+        merged, [("old", 1.0, None, date(2024, 10, 28)), ("new", 3.0, 2, date(2024, 10, 29))]
+    )
     assert data_files(tmp_path / "vehicle_events" / "event_date=2024-10-28") == before
     set_aside = spark.read.parquet(table.set_aside_path)
     assert_same_rows(set_aside.select("message_id", "reason"), [(4, "no_event_time")])
@@ -68,7 +74,8 @@ def small_files(spark, awkward_dir, tmp_path):
 def test_compaction_keeps_every_row_and_takes_each_file_once(spark, small_files, tmp_path):
     table = lake.open_compacted(spark, f"{tmp_path}/compacted", VEHICLE)
     lake.compact(small_files, VEHICLE, table)
-    frame(spark, "vehicle_events", [{}, {"event_time": at(0)}]).write.mode("append").parquet(small_files)
+    arrivals = frame(spark, "vehicle_events", [{}, {"event_time": at(0)}])
+    arrivals.write.mode("append").parquet(small_files)
     lake.compact(small_files, VEHICLE, table)
     settled = data_files(tmp_path)
     lake.compact(small_files, VEHICLE, table)
@@ -94,7 +101,9 @@ def test_compaction_keeps_every_row_and_takes_each_file_once(spark, small_files,
 def test_compaction_that_loses_rows_replaces_nothing(spark, small_files, tmp_path, monkeypatch):
     table = lake.open_compacted(spark, f"{tmp_path}/compacted", VEHICLE)
     replace = table.replace
-    monkeypatch.setattr(table, "replace", lambda rows, *args, **named: replace(rows.dropna(), *args, **named))
+    monkeypatch.setattr(
+        table, "replace", lambda rows, *args, **named: replace(rows.dropna(), *args, **named)
+    )
     with pytest.raises(RuntimeError, match="rows short"):
         lake.compact(small_files, VEHICLE, table)
     assert not table.exists()
@@ -105,7 +114,12 @@ def test_an_older_answer_never_overwrites_a_newer_one(spark, tmp_path):
         hourly = dict.fromkeys([*weather.MEASURES.values(), "weather_code"], [None])
         hourly |= {"time": ["2024-10-27T20:00"], "temperature_2m": [temperature]}
         body = json.dumps({"utc_offset_seconds": -14_400, "hourly": hourly})
-        sound = {"fetched_at": datetime(2024, 11, day), "latitude": 1.05, "longitude": -1.05, "body": body}
+        sound = {
+            "fetched_at": datetime(2024, 11, day),
+            "latitude": 1.05,
+            "longitude": -1.05,
+            "body": body,
+        }
         rows = [sound | {"request_id": request_id}, sound | {"request_id": 0, "body": "<html>"}]
         return frame(spark, "weather_responses", rows)
 
@@ -115,13 +129,20 @@ def test_an_older_answer_never_overwrites_a_newer_one(spark, tmp_path):
         weather_responses.seed_archive(archive, frame(spark, "weather_hourly", stored))
         weather_responses.upsert_responses(archive, responses, f"{tmp_path}/quarantine")
 
-    assert_same_rows(archive.read().select("temperature_2m", "precipitation", "request_id"), [(12.0, None, 1)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("reason"), [("unreadable",)])
+    assert_same_rows(
+        archive.read().select("temperature_2m", "precipitation", "request_id"), [(12.0, None, 1)]
+    )
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/quarantine").select("reason"), [("unreadable",)]
+    )
 
 
 def test_code_lists_are_stacked_in_published_order_and_must_not_overlap(spark, tmp_path):
     for list_no, codes in {1: [7, 5], 2: [0], 3: [5]}.items():
-        rows = [{"weather_code": code, "list_no": list_no, "description": f'é,"{code}"'} for code in codes]
+        rows = [
+            {"weather_code": code, "list_no": list_no, "description": f'é,"{code}"'}
+            for code in codes
+        ]
         frame(spark, "weather_codes", rows).write.parquet(f"{tmp_path}/{list_no}")
     database = Database(spark, "codes", f"{tmp_path}/db")
 
@@ -144,6 +165,9 @@ def test_all_stages_can_be_started_again_after_a_stop(spark, awkward_dir, tmp_pa
             jobs.history_to_dashboard(spark, awkward_dir, str(tmp_path))
 
     overview = jobs.history_to_dashboard(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(overview, awkward_dir, sql_definition("waylake.plans", "history_to_dashboard"))
+    assert_matches_sql(
+        overview, awkward_dir, sql_definition("waylake.plans", "history_to_dashboard")
+    )
     points = overview.agg(F.sum("points")).first()[0]
-    assert [landing.read_landed(spark, f"{tmp_path}/lake", feed).count() for feed in FEEDS] == [points] * 5
+    landed = [landing.read_landed(spark, f"{tmp_path}/lake", feed).count() for feed in FEEDS]
+    assert landed == [points] * 5

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, measures
+from waylake.functions.columns import has
 from waylake.operators.density import density_clusters
 from waylake.operators.percentiles import exact_percentiles
 from waylake.operators.proximity import near_pairs
 from waylake.operators.winners import first_per_key, top_per_key
 from waylake.records import events
-from waylake.records.events import MOMENT, POSITION, has
+from waylake.records.events import MOMENT, POSITION
 
 IMPACT_METRES = 1000
 IMPACT_SECONDS = 900

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, measures, paths
+from waylake.functions.columns import has
 from waylake.operators.percentiles import exact_percentiles
 from waylake.operators.ranges import explode_range
 from waylake.operators.series import Series, collapse_runs, with_row_number, with_total_before
 from waylake.records import history, track
-from waylake.records.events import POSITION, has
+from waylake.records.events import POSITION
 from waylake.session import checkpoint
 
 _PLACE = ["place_name", "address"]

@@ -52,21 +52,22 @@ def idle_episodes(vehicle_events: DataFrame) -> DataFrame:
         return before["standing"] & fix["standing"] & (gap <= MAX_GAP_SECONDS)
 
     standing = ((F.col("speed") >= 0) & (F.col("speed") < STANDING_KMH)).alias("standing")
-    runs = collapse_runs(
+    seconds = clock.whole_seconds_between("first.event_time", "last.event_time")
+    episodes = collapse_runs(
         events.fixes(vehicle_events, standing).drop("event_id"),
         events.timeline(),
         still_standing,
         {axis: (F.sum, axis) for axis in POSITION},
+        keep=seconds >= MIN_IDLE_SECONDS,
     )
-    episodes = runs.select(
+    return episodes.select(
         "device_id",
         F.col("first.event_time").alias("start_time"),
         F.col("last.event_time").alias("end_time"),
-        clock.whole_seconds_between("first.event_time", "last.event_time").alias("seconds"),
+        seconds.alias("seconds"),
         F.col("rows").alias("fixes"),
         *[(F.col(axis) / F.col("rows")).alias(axis) for axis in POSITION],
     )
-    return episodes.where(F.col("seconds") >= MIN_IDLE_SECONDS)
 
 
 def fleet_rollup(vehicle_events: DataFrame) -> DataFrame:

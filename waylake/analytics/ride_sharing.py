@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import geo
+from waylake.functions.columns import has
 from waylake.operators.map_graph import node_id
 from waylake.operators.salting import salted_join
 from waylake.records import history
-from waylake.records.events import has
 from waylake.session import checkpoint
 
 MIN_CELLS = 5
@@ -54,7 +54,8 @@ def _rare_cells(routes: DataFrame, threshold: Fraction) -> DataFrame:
     )
     return (
         rare_first.select("route", F.array_size("cells").alias("size"), F.posexplode("cells"))
-        .select("route", "size", F.col("col").alias("cell"), (F.col("size") - F.col("pos")).alias("left"))
+        .withColumn("left", F.col("size") - F.col("pos"))
+        .select("route", "size", F.col("col").alias("cell"), "left")
         .where(_at_least(F.col("left"), F.col("size"), threshold))
     )
 
@@ -70,8 +71,9 @@ def _similar_route_pairs(routes: DataFrame, threshold: Fraction) -> DataFrame:
         return _at_least(shared, F.col("size_a") + F.col("size_b") - shared, threshold)
 
     rare = checkpoint(_rare_cells(routes, threshold))
+    one, other = (_suffixed(rare, side, "cell") for side in ("a", "b"))
     candidates = (
-        salted_join(_suffixed(rare, "a", "cell"), _suffixed(rare, "b", "cell"), ["cell"], "route_a", "inner")
+        salted_join(one, other, ["cell"], "route_a", "inner")
         .where((F.col("route_a") < F.col("route_b")) & enough(F.least("left_a", "left_b")))
         .select("route_a", "route_b", "size_a", "size_b")
         .distinct()
@@ -110,7 +112,8 @@ def similar_trips(exports: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> D
     matched = checkpoint(matched.where(once))
     for side in ("a", "b"):
         keys = [f"route_{side}", f"device_id_{side}"]
-        matched = salted_join(_suffixed(members, side), matched, keys, f"history_id_{side}", "inner")
+        own_trips = _suffixed(members, side)
+        matched = salted_join(own_trips, matched, keys, f"history_id_{side}", "inner")
     return matched.select(
         F.least("history_id_a", "history_id_b").alias("history_a"),
         F.greatest("history_id_a", "history_id_b").alias("history_b"),

@@ -92,7 +92,7 @@ def _pooled_moments(points: DataFrame) -> DataFrame:
 
 
 def centre_lines(points: DataFrame) -> DataFrame:
-    """One straight piece of centre line, from ``start`` to ``end``, per cell that a road crosses."""
+    """A straight piece of centre line, ``start`` to ``end``, in each cell that a road crosses."""
     # Distances east are shortened so that both axes are in cell heights.
     narrowing = F.cos(F.radians(F.col("cell_lat") / ROAD_GRID))
     xx, yy, xy = F.col("xx") * narrowing**2, F.col("yy"), F.col("xy") * narrowing

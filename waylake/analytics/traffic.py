@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from waylake.feeds import DEFAULT_VEHICLE_TYPE
 from waylake.functions import clock, geo, measures
+from waylake.functions.columns import has
 from waylake.operators.percentiles import exact_percentiles
 from waylake.operators.proximity import near_pairs
 from waylake.records import events
-from waylake.records.events import event_date, has
+from waylake.records.events import event_date
 
 MAX_PASSAGE_SECONDS = 1800
 FREE_FLOW_FRACTION = 0.85

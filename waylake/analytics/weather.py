@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, measures
+from waylake.functions.columns import has
 from waylake.functions.measures import finite
 from waylake.operators.ranges import stack
 from waylake.operators.series import SLICE, with_overlapping_slices
 from waylake.records import events
-from waylake.records.events import MOMENT, MOMENT_SLICE_SECONDS, event_date, has
+from waylake.records.events import MOMENT, MOMENT_SLICE_SECONDS, event_date
 
 MAX_WEATHER_AGE_SECONDS = 1800
 MAX_EXPOSURE_GAP_SECONDS = 600
@@ -34,11 +35,8 @@ def _with_latest_weather(moments: DataFrame, weather_events: DataFrame) -> DataF
     readings_first = timeline.within_slice.orderBy("event_time", F.asc_nulls_first("asks"))
     latest = F.last("weather", True).over(readings_first.rowsBetween(Window.unboundedPreceding, 0))
     age = clock.seconds_between("weather.event_time", "event_time")
-    return (
-        both.withColumn("weather", latest)
-        .where("asks")
-        .select(*moments.columns, F.when(age <= MAX_WEATHER_AGE_SECONDS, F.col("weather")).alias("weather"))
-    )
+    fresh = F.when(age <= MAX_WEATHER_AGE_SECONDS, F.col("weather")).alias("weather")
+    return both.withColumn("weather", latest).where("asks").select(*moments.columns, fresh)
 
 
 def speed_by_weather(vehicle_events: DataFrame, weather_events: DataFrame) -> DataFrame:
@@ -59,7 +57,8 @@ def speed_by_weather(vehicle_events: DataFrame, weather_events: DataFrame) -> Da
         F.min("speed") < F.max("speed"),
         measures.weighted_mean(F.col("speed") ** 2, "events") - mean**2,
     )
-    variance = measures.weighted_mean("variance", "events") + F.greatest(between_moments, F.lit(0.0))
+    within_moments = measures.weighted_mean("variance", "events")
+    variance = within_moments + F.greatest(between_moments, F.lit(0.0))
     precipitation = F.col("weather.precipitation")
     with_precipitation = F.when(precipitation.isNotNull(), F.col("events"))
     return (
@@ -83,12 +82,13 @@ def _longest_streak(hours: Column) -> Column:
         longest = F.greatest(streaks["longest"], current)
         return F.struct(hour.alias("hour"), current.alias("current"), longest.alias("longest"))
 
-    none_yet = F.struct(*[F.lit(0).cast("long").alias(name) for name in ("hour", "current", "longest")])
+    zero = F.lit(0).cast("long")
+    none_yet = F.struct(*[zero.alias(name) for name in ("hour", "current", "longest")])
     return F.aggregate(F.sort_array(hours), none_yet, extend)["longest"]
 
 
 def daily_summary(weather_hourly: DataFrame) -> DataFrame:
-    """Weather per cell and local date, with the vector mean of the wind and the longest wet spell."""
+    """Weather per cell and local date, with the wind's vector mean and the longest wet spell."""
     bearing = F.radians(finite("wind_direction_10m"))
     east, north = F.avg(F.sin(bearing)), F.avg(F.cos(bearing))
     degrees = F.round(F.pmod(F.degrees(F.atan2(east, north)), F.lit(360)), 2) % 360

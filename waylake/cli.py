@@ -21,7 +21,7 @@ from waylake.streaming import landing
 
 _KAFKA = "kafka://"
 _BUS_HELP = f"a folder of Parquet messages, or {_KAFKA}HOST:PORT"
-_INPUT_HELP = "the folder that holds the input tables as <name>.parquet"
+_INPUT_HELP = "the folder that holds the input tables as <name>.parquet, or a landing's root"
 _EVERY_HELP = "keep running, with a batch this often (such as '30 seconds')"
 _FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
@@ -48,7 +48,7 @@ def _open_bus(spark: SparkSession, address: str) -> Bus:
 def _renamed_feed(text: str) -> Feed:
     name, _, topic = text.partition("=")
     if name not in _FEEDS_BY_NAME or not topic:
-        raise argparse.ArgumentTypeError(f"give FEED=TOPIC, with one of {', '.join(_FEEDS_BY_NAME)}")
+        raise argparse.ArgumentTypeError(f"give FEED=TOPIC, with a feed of {list(_FEEDS_BY_NAME)}")
     return replace(_FEEDS_BY_NAME[name], topic=topic)
 
 
@@ -60,9 +60,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job over a folder of input tables."""
     job = all_jobs()[args.job]
     accepted = inspect.signature(job).parameters
-    if args.every and "every" not in accepted:
-        raise SystemExit(f"{args.job} is not a streaming job, so it takes no --every.")
-    options = {name: getattr(args, name) for name in ("output", "every") if name in accepted}
+    options = {"every": args.every, "source": args.source and _open_bus(spark, args.source)}
+    options = {name: value for name, value in options.items() if value}
+    if unknown := sorted(options.keys() - accepted):
+        raise SystemExit(f"{args.job} takes no --{unknown[0]}.")
+    if "output" in accepted:
+        options["output"] = args.output
     result = job(spark, args.input, **options)
     if args.output and "output" not in accepted:
         result = write_folder(result, f"{args.output}/{args.job}")
@@ -101,6 +104,12 @@ def _collect_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     exports.write.parquet(table_path(args.output, "location_history"))
 
 
+def _collect_tracks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn one folder of plain five-column tracks per device into a track_points table."""
+    points = history_import.read_device_tracks(spark, args.csv, args.line_end)
+    points.write.parquet(table_path(args.output, "track_points"))
+
+
 def _merge_track(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a load of exports into the track table, corrections included."""
     table = track_table.open_table(spark, f"{args.output}/track_table")
@@ -134,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--input", required=True, help=_INPUT_HELP)
     run.add_argument("--every", help=_EVERY_HELP)
+    run.add_argument("--source", help=f"in place of topic_messages: {_BUS_HELP}")
 
     publish = command("publish", _publish)
     publish.add_argument("--input", required=True, help=_INPUT_HELP)
@@ -156,9 +166,10 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     collect = command("collect-exports", _collect_exports)
-    collect.add_argument("--first-file-id", type=int, default=1, help="above all earlier loads' ids")
-    for from_csv in (collect, command("import-history", _import_history)):
-        from_csv.add_argument("--csv", required=True, help="the folder of CSV exports")
+    collect.add_argument("--first-file-id", type=int, default=1, help="above all earlier file ids")
+    tracks = command("collect-tracks", _collect_tracks)
+    for from_csv in (collect, tracks, command("import-history", _import_history)):
+        from_csv.add_argument("--csv", required=True, help="the folder of CSV files")
         from_csv.add_argument(
             "--crlf",
             dest="line_end",

@@ -72,7 +72,7 @@ def format_wall_clock(time: ColumnOrName) -> Column:
 
 
 def format_with_offset(local: ColumnOrName, utc: ColumnOrName) -> Column:
-    """Write a wall clock with its offset from the instant ``utc``: ``2024-10-28 09:05:11-04:00``."""
+    """Write a wall clock with its offset from ``utc``: ``2024-10-28 09:05:11-04:00``."""
     offset = whole_seconds_between(utc, local)
     hours, minutes = F.floor(F.abs(offset) / HOUR), F.floor(F.abs(offset) % HOUR / MINUTE)
     return F.concat(

@@ -8,6 +8,7 @@ from waylake.functions.columns import ColumnOrName, column
 # Edits that turn 32 hex digits into a name-based (version 3) UUID, from right to left:
 # the position, the text to put there and how many digits it replaces.
 _UUID_EDITS = ((21, "-", 0), (17, "-a", 1), (13, "-3", 1), (9, "-", 0))
+_UUID_LENGTH = 36
 
 
 def name_based_uuid(namespace: str, *parts: ColumnOrName) -> Column:
@@ -17,3 +18,8 @@ def name_based_uuid(namespace: str, *parts: ColumnOrName) -> Column:
     for position, text, replaced in _UUID_EDITS:
         uuid = F.overlay(uuid, F.lit(text), position, replaced)
     return uuid
+
+
+def sibling_uuid(uuid: ColumnOrName, number: int) -> Column:
+    """One of the sixteen UUIDs that differ in their last digit only; it costs no further hash."""
+    return F.concat(F.substring(uuid, 1, _UUID_LENGTH - 1), F.lit(f"{number:x}"))

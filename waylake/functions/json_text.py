@@ -1,6 +1,7 @@
 """Strict reading and writing of JSON objects with Spark's own JSON functions."""
 
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ def field_types(text: Column) -> Column:
     return bind(F.reverse(entries), describe)
 
 
-def write_object(fields: Mapping[str, Column], numbers: Iterable[str] = ()) -> Column:
+def write_object(fields: Mapping[str, Column], numbers: Sequence[str] = ()) -> Column:
     """One JSON object without its null fields.
 
     Spark writes NaN and the infinities as strings. In the fields named by ``numbers`` they are
@@ -110,5 +111,8 @@ def write_object(fields: Mapping[str, Column], numbers: Iterable[str] = ()) -> C
     """
     record = F.struct(*[value.alias(name) for name, value in fields.items()])
     text = F.to_json(record, {"ignoreNullFields": "true"})
-    names = "|".join(numbers)
-    return F.regexp_replace(text, f'("(?:{names})":)"(NaN|-?Infinity)"', "$1$2") if names else text
+    if not numbers:
+        return text
+    bare = F.regexp_replace(text, f'("(?:{"|".join(numbers)})":)"(NaN|-?Infinity)"', "$1$2")
+    all_finite = F.greatest(F.lit(0.0), *[F.abs(fields[name]) for name in numbers]) < math.inf
+    return F.when(all_finite, text).otherwise(bare)

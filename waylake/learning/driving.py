@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, measures
+from waylake.functions.columns import has
 from waylake.learning.training import (
     CUTOFF,
     GroupEffects,
@@ -20,7 +21,7 @@ from waylake.learning.training import (
     predict,
 )
 from waylake.records import events
-from waylake.records.events import IDENTITY, MOMENT, POSITION, has
+from waylake.records.events import IDENTITY, MOMENT, POSITION
 from waylake.sources.tables import write_folder
 
 # Cells per degree of a grid fine enough to tell a street from the next.

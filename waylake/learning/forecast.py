@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo
+from waylake.functions.columns import has
 from waylake.learning.training import CUTOFF
 from waylake.records import events
-from waylake.records.events import has
 from waylake.session import checkpoint
 
 TRAINING_DAYS = 10
 FORECAST_DAYS = 4
-# An area's own count for an hour of the day weighs as much as the common rhythm at this many events.
+# At this many events, an area's own count for an hour weighs as much as the common rhythm.
 _PRIOR_EVENTS = 30
 
 _SEASON = ["weekend", "hour_of_day"]
@@ -70,7 +70,8 @@ def forecast_volumes(traffic_events: DataFrame, cutoff: str = CUTOFF) -> DataFra
 def _training_days_alike(cutoff: str) -> Column:
     """How many of the training days are of the row's kind, weekend or weekday."""
     end = datetime.fromisoformat(cutoff)
-    weekend_days = sum((end - timedelta(days=back + 1)).weekday() >= 5 for back in range(TRAINING_DAYS))
+    days = [end - timedelta(days=back + 1) for back in range(TRAINING_DAYS)]
+    weekend_days = sum(day.weekday() >= 5 for day in days)
     return F.when(F.col("weekend"), weekend_days).otherwise(TRAINING_DAYS - weekend_days)
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, measures
+from waylake.functions.columns import has
 from waylake.learning.training import in_fixed_order
 from waylake.operators.ranges import stack
 from waylake.records import events
-from waylake.records.events import MOMENT, event_date, has
+from waylake.records.events import MOMENT, event_date
 from waylake.session import checkpoint, run_together
 
 MOVING_KMH = 5
@@ -28,7 +29,8 @@ _HABITS = ["route", "hour", "speed"]
 
 def cluster_drivers(gps_events: DataFrame) -> DataFrame:
     """Every device with enough moving readings, its driving traits and its ``cluster_no``."""
-    moving = gps_events.where(has(*MOMENT) & F.col("speed").between(MOVING_KMH, measures.MAX_SPEED_KMH))
+    is_moving = F.col("speed").between(MOVING_KMH, measures.MAX_SPEED_KMH)
+    moving = gps_events.where(has(*MOMENT) & is_moving)
     at_night = clock.is_night("event_time").cast("int").alias("at_night")
     described = (
         events.distinct_events(moving, "device_id", "speed", at_night)
@@ -53,7 +55,10 @@ def cluster_drivers(gps_events: DataFrame) -> DataFrame:
         for trait, (mean, spread) in zip(_TRAITS, scales)
     ]
     points = drivers.withColumn("features", array_to_vector(F.array(*scaled)))
-    starts = [KMeans(k=PROFILES, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster_no") for seed in range(_STARTS)]
+    starts = [
+        KMeans(k=PROFILES, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster_no")
+        for seed in range(_STARTS)
+    ]
     models = run_together(points.sparkSession, *[partial(start.fit, points) for start in starts])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")
@@ -84,10 +89,11 @@ def anomaly_scores(vehicle_events: DataFrame, gps_events: DataFrame) -> DataFram
         observation("hour", F.floor(F.hour("event_time") / _HOURS_PER_BLOCK)),
     )
     how_fast = F.array(observation("speed", F.floor(F.col("speed") / _KMH_PER_BAND)))
+    fixes = events.fixes(vehicle_events)
     speeds = events.one_per_moment(gps_events.where(measures.is_plausible_speed()), "speed")
     observed = stack(
         rows.select("device_id", event_date(), F.inline(observations))
-        for rows, observations in ((events.fixes(vehicle_events), where_and_when), (speeds, how_fast))
+        for rows, observations in ((fixes, where_and_when), (speeds, how_fast))
     )
 
     def earlier_days(*keys: str) -> Column:

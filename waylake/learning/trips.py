@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, measures, paths
+from waylake.functions.columns import has
 from waylake.learning.training import (
     CUTOFF,
     GroupEffects,
@@ -21,7 +22,6 @@ from waylake.learning.training import (
     predict,
 )
 from waylake.records import history
-from waylake.records.events import has
 from waylake.session import checkpoint
 from waylake.sources.tables import write_folder
 

@@ -77,7 +77,7 @@ def _box() -> Column:
 
 
 def _weight_in_range(sites: DataFrame, groups: DataFrame, metres: float) -> DataFrame:
-    """Rows of a ``site``, a ``group``, and the ``weight`` of a part of the group that it reaches."""
+    """Rows of a ``site``, a ``group``, and the ``weight`` of a part of that group in range."""
     limit = _chord(metres) ** 2
     below, above = (
         [F.col(f"box.low.{axis}") - F.col(f"site.{axis}") for axis in _AXES],
@@ -125,7 +125,8 @@ def density_clusters(
         raise ValueError(f"Below {MIN_METRES} metres a street cell can hold too many groups.")
     sites = checkpoint(_sites(points, name, metres, min_neighbours))
     standpoint = F.min_by(F.struct("latitude", "longitude", _cube(metres, 0).alias("cube")), "name")
-    groups = sites.groupBy("group").agg(standpoint.alias("at"), _box()).select("group", "at.*", "box")
+    boxed = sites.groupBy("group").agg(standpoint.alias("at"), _box())
+    groups = boxed.select("group", "at.*", "box")
 
     # Only a few dozen cubes fit within a radius, which bounds the list of groups that a site meets.
     surroundings = checkpoint(

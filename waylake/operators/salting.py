@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waylake.functions.columns import ColumnOrName
+from waylake.functions.columns import ColumnOrName, has
 
 ROWS_PER_SALT = 2_000
 # Only this many keys are salted, each into at most this many parts. That bounds the broadcast list
@@ -46,7 +46,9 @@ def salted_join(
     keys = list(keys)
     hot = F.broadcast(hot_keys(facts.groupBy(*keys).count() if counts is None else counts, keys))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    # A null key matches nothing, so its facts can go anywhere.
+    parts = F.when(has(*keys), salts).otherwise(MAX_SALTS)
+    spread = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts))
     repeated = lookup.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

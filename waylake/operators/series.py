@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waylake.functions import clock
-from waylake.functions.columns import ColumnOrName, column
+from waylake.functions.columns import ColumnOrName, column, has
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
@@ -118,12 +118,15 @@ def collapse_runs(
     continues: Between,
     totals: Mapping[str, Total] | None = None,
     step: Between | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """One row per maximal run of rows in which each one ``continues`` the one before.
 
     A run has the series' keys, its ``first`` and ``last`` row as structs, its number of ``rows``,
-    the given ``totals`` and ``steps``, the sum of ``step`` between its consecutive rows.
+    the given ``totals`` and ``steps``, the sum of ``step`` between its consecutive rows. Runs that
+    fail ``keep`` are left out, most of them before they are shuffled again.
     """
+    keep = F.lit(True) if keep is None else keep
     totals = {**(totals or {}), "rows": (F.sum, F.lit(1)), "steps": (F.sum, F.lit(0.0))}
     others = [name for name in rows.columns if name not in (*series.keys, *series.order_by)]
     row = F.struct(*series.order_by, *others)
@@ -162,5 +165,6 @@ def collapse_runs(
     # slice (null) of their series, and the finished runs between them stay where they are.
     opens = F.col("_run") == 1
     closes = F.col("_run") == F.max("_run").over(Window.partitionBy(*series.keys, SLICE))
-    regrouped = pieces.withColumns({"_opens": opens, SLICE: F.when(~opens & ~closes, F.col(SLICE))})
-    return join_adjacent(regrouped, F.col("_opens")).drop(SLICE, "_run")
+    own_slice = F.when(~opens & ~closes, F.col(SLICE))
+    regrouped = pieces.withColumns({"_opens": opens, SLICE: own_slice}).where(~has(SLICE) | keep)
+    return join_adjacent(regrouped, F.col("_opens")).where(keep).drop(SLICE, "_run")

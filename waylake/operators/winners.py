@@ -12,21 +12,23 @@ def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[ColumnOrName],
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[[Column], Column],
 ) -> DataFrame:
-    rest = F.struct(*[name for name in rows.columns if name not in keys])
-    winners = rows.groupBy(*keys).agg(pick(rest, F.struct(*order_by)).alias("_winner"))
+    # Structs compare field by field, so the ordering columns lead and the others ride along.
+    placed = {*keys, *[name for name in order_by if isinstance(name, str)]}
+    row = F.struct(*order_by, *[name for name in rows.columns if name not in placed])
+    winners = rows.groupBy(*keys).agg(pick(row).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order_by: ColumnOrName) -> DataFrame:
     """Each key's smallest row. Every task sends at most one row per key into the shuffle."""
-    return _one_per_key(rows, keys, order_by, F.min_by)
+    return _one_per_key(rows, keys, order_by, F.min)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], *order_by: ColumnOrName) -> DataFrame:
     """Each key's largest row; a null orders before any value."""
-    return _one_per_key(rows, keys, order_by, F.max_by)
+    return _one_per_key(rows, keys, order_by, F.max)
 
 
 def top_per_key(

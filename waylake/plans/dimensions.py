@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import geo
+from waylake.functions.columns import has
 from waylake.operators.series import Series, collapse_runs, with_neighbours, with_row_number
 from waylake.records import events
-from waylake.records.events import CAR, MOMENT_SLICE_SECONDS, POSITION, has
+from waylake.records.events import CAR, MOMENT_SLICE_SECONDS, POSITION
 from waylake.session import checkpoint
 
 # Cells per degree of a grid whose cells are about the size of a junction.

@@ -19,7 +19,7 @@ from waylake.feeds import (
     Feed,
 )
 from waylake.functions import clock
-from waylake.functions.ids import name_based_uuid
+from waylake.functions.ids import name_based_uuid, sibling_uuid
 from waylake.operators.salting import lookup_join
 from waylake.plans.weather import with_point_weather
 from waylake.records import messages
@@ -38,17 +38,20 @@ _POINT_COLUMNS = {
     EMERGENCY.name: {"status": "incident_status", "description": "incident_description"},
 }
 
+# A point's ids are numbered in this order. Changing it would publish every event again.
+_ID_OWNERS = [*[feed.name for feed in FEEDS], "incident"]
 
-def _point_uuid(namespace: str) -> Column:
+
+def _with_uuid(points: DataFrame) -> DataFrame:
     # Point ids start again in every track, so the device and the time are part of the name.
-    return name_based_uuid(namespace, "point_id", "end_utc", "device_id")
+    return points.withColumn("_uuid", name_based_uuid("point", "point_id", "end_utc", "device_id"))
 
 
 def _event_values(feed: Feed) -> dict[str, Column]:
     """The feed's columns in terms of a point. An event is stamped with its point's end."""
     derived = {
-        "event_id": _point_uuid(feed.name),
-        "incident_id": _point_uuid("incident"),
+        "event_id": sibling_uuid("_uuid", _ID_OWNERS.index(feed.name)),
+        "incident_id": sibling_uuid("_uuid", _ID_OWNERS.index("incident")),
         "event_time": F.col("end_local"),
         "lat_lon": F.array("latitude", "longitude"),
     }
@@ -58,7 +61,7 @@ def _event_values(feed: Feed) -> dict[str, Column]:
 
 def _events(points: DataFrame, feed: Feed, *extra: str) -> DataFrame:
     values = [value.alias(name) for name, value in _event_values(feed).items()]
-    return points.select("point_id", *values, *extra)
+    return _with_uuid(points).select("point_id", *values, *extra)
 
 
 def with_vehicle(
@@ -124,7 +127,7 @@ def event_messages(
 ) -> DataFrame:
     """One message per point and feed, keyed by the event's id.
 
-    The points are enriched once and fan out last, so the JSON is never shuffled.
+    The points are enriched once and fan out last, so no JSON passes through those joins.
     """
     with_weather = with_point_weather(points, weather_hourly, weather_codes)
     per_device = points.groupBy("device_id").count()
@@ -138,7 +141,7 @@ def event_messages(
             messages.encode(feed, values).alias("msg_value"),
         )
 
-    encoded = enriched.select(
+    encoded = _with_uuid(enriched).select(
         "point_id",
         "device_id",
         clock.format_wall_clock("end_local").alias("event_time"),

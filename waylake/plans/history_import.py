@@ -1,12 +1,13 @@
-"""Import raw timeline exports from CSV into a pruned and typed history table."""
+"""Import CSV files: raw timeline exports, and tracks that were timed elsewhere."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.functions import clock
+from waylake.operators.ranges import explode_range
 from waylake.operators.series import Series, with_row_number
 from waylake.records import history
-from waylake.sources.csv_files import read_csv
+from waylake.sources.csv_files import folder_name, read_csv
 from waylake.sources.tables import SCHEMAS, with_columns_of, write_folder
 
 # The headers of the unused columns in an export as the timeline tool itself writes it.
@@ -35,6 +36,11 @@ _USED_COLUMNS = {
 }
 _MAX_ROWS_PER_TASK = 2**28
 
+# The header and the types of a plain track file.
+_PLAIN_TRACK = """
+    Activity string, `TimeSpan/begin` string, `TimeSpan/end` string, longitude double,
+    latitude double"""
+
 
 def read_exports(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """The CSV exports under ``path``, with all columns of ``location_history``."""
@@ -76,6 +82,7 @@ def read_device_exports(
     if len(headers) != len(_USED_COLUMNS):
         raise ValueError(f"Expected columns for {list(_USED_COLUMNS)}, but found {headers}.")
     rows = raw.select(
+        folder_name().alias("device_id"),
         F.col("_metadata.file_path").alias("file"),
         clock.from_instant("_metadata.file_modification_time").alias("written"),
         # One task reads a whole file from its top, so this rises in file order.
@@ -89,11 +96,24 @@ def read_device_exports(
     files = with_row_number(
         rows.select("written", "file").distinct(), as_written, "file_id", first_file_id
     )
-    folder = F.element_at(F.split("file", "/"), -2)
     identified = rows.join(files, "file").select(
         (F.col("file_id") * _MAX_ROWS_PER_TASK + F.col("row")).alias("history_id"),
         "file_id",
-        F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("device_id"),
+        "device_id",
         *_USED_COLUMNS,
     )
     return with_columns_of(identified, "location_history")
+
+
+def read_device_tracks(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """Plain tracks of activity, begin, end and position, kept as ``<path>/<device id>/*.csv``.
+
+    The result has the columns of ``track_points``, without readings. A point's id comes from its
+    content and, for a repeated row, from which repeat it is. So it keeps its id, and is published
+    only once, however the files are renamed, split or added to.
+    """
+    raw = read_csv(spark, f"{path}/*/*.csv", _PLAIN_TRACK, line_end).select(folder_name(), "*")
+    rows = raw.toDF("device_id", "activity", "span_begin", "span_end", "longitude", "latitude")
+    repeats = explode_range(rows.groupBy(*rows.columns).count(), F.lit(1), "count", "repeat")
+    point_id = F.xxhash64(*rows.columns, "repeat").alias("point_id")
+    return with_columns_of(repeats.select(point_id, *rows.columns), "track_points")

@@ -15,11 +15,11 @@ from waylake.session import output_folder
 from waylake.sources.bus import ParquetBus
 from waylake.sources.catalog import Database
 from waylake.sources.tables import (
+    find_table,
     read_feeds,
     read_folder,
     read_table,
     read_tables,
-    table_path,
     write_folder,
 )
 
@@ -114,7 +114,7 @@ def weather_archive_upsert(
 
 def lake_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register the five landed folders as tables, and record their columns and null counts."""
-    folders = {feed.table: table_path(data_dir, feed.table) for feed in FEEDS}
+    folders = {feed.table: find_table(spark, data_dir, feed.table) for feed in FEEDS}
     return lake.catalogue(open_database(spark, "lake", output), folders)
 
 

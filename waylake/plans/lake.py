@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from waylake.feeds import VEHICLE, Feed
 from waylake.functions import geo, measures
-from waylake.functions.columns import with_computed
+from waylake.functions.columns import has, with_computed
 from waylake.operators.ranges import stack
 from waylake.operators.series import Series, with_row_number
 from waylake.records import messages
-from waylake.records.events import EVENT_SLICE_SECONDS, IDENTITY, event_date, has
+from waylake.records.events import EVENT_SLICE_SECONDS, IDENTITY, event_date
 from waylake.session import run_together
 from waylake.sources.catalog import Database
 from waylake.sources.versioned import VersionedTable
@@ -104,7 +104,10 @@ def replay_messages(vehicle_events: DataFrame) -> DataFrame:
         with_row_number(events, order, "send_no", start=1), _at=geo.parse_position("lat_lon")
     )
     at = ("_at.latitude", "_at.longitude")
-    cleaned = {"lat_lon": F.when(geo.on_globe(*at), F.array(*at)), "speed": measures.finite("speed")}
+    cleaned = {
+        "lat_lon": F.when(geo.on_globe(*at), F.array(*at)),
+        "speed": measures.finite("speed"),
+    }
     return placed.orderBy("device_id", "send_no").select(
         "event_id",
         F.col("device_id").alias("msg_key"),

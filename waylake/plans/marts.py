@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock
+from waylake.functions.columns import has
 from waylake.functions.measures import finite, plausible_speed
 from waylake.operators.ranges import stack
 from waylake.operators.series import Series, collapse_runs, with_row_number
 from waylake.records import events
-from waylake.records.events import EVENT_SLICE_SECONDS, IDENTITY, MOMENT, POSITION, event_date, has
+from waylake.records.events import EVENT_SLICE_SECONDS, IDENTITY, MOMENT, POSITION, event_date
 
 # What the journey mart shows of each other feed: the mart's column, and the feed's.
 _READINGS = {

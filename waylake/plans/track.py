@@ -1,12 +1,13 @@
 """Turn timeline exports of stops and paths into an ordered track of evenly timed points."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, paths
+from waylake.functions.columns import has
 from waylake.operators.series import Series, with_row_number
 from waylake.records import history
-from waylake.records.events import EVENT_SLICE_SECONDS, has
+from waylake.records.events import EVENT_SLICE_SECONDS
 from waylake.records.track import with_span
 from waylake.session import run_together
 from waylake.sources.catalog import Database
@@ -17,6 +18,13 @@ from waylake.sources.tables import with_columns_of
 OPENING_TIME = "14:30:00"
 COORDINATE_DECIMALS = 6
 
+# An export is one device's day, a few kilobytes as a rule. One beyond this size is not left to a
+# single task. When there are too many of those to list, all exports are treated like them.
+MAX_EXPORT_BYTES = 2**19
+MAX_LISTED_EXPORTS = 1000
+_ROW_BYTES = 100
+
+_POINT_ORDER = ["begin_utc", "history_id", "point_no"]
 _CSV_SCHEMA = """
     history_id bigint, point_no int, file_id bigint, seq bigint, device_id string,
     activity string, span_begin string, span_end string, longitude double, latitude double"""
@@ -43,15 +51,6 @@ def rejected_rows(exports: DataFrame) -> DataFrame:
     return judged.where(has("reason"))
 
 
-def with_opening_time(rows: DataFrame, exports: DataFrame, opening_time: str) -> DataFrame:
-    """Move the begin of each export's first row to ``opening_time`` of the same date."""
-    first_ids = exports.groupBy("file_id").agg(F.min("history_id").alias("history_id"))
-    openers = first_ids.select("history_id", F.lit(True).alias("_opens"))
-    opened = F.when(F.col("_opens"), clock.with_time_of_day("begin_utc", opening_time))
-    marked = rows.join(openers, "history_id", "left")
-    return marked.withColumn("begin_utc", opened.otherwise(F.col("begin_utc"))).drop("_opens")
-
-
 def timed_points(rows: DataFrame) -> DataFrame:
     """One row per stop and per point of a path; the points share their path's span evenly.
 
@@ -90,18 +89,52 @@ def timed_points(rows: DataFrame) -> DataFrame:
     return points.select(*rows.columns, "point_no").drop("path_coordinates")
 
 
+def _opened_points(exports: DataFrame, opening_time: str | None) -> DataFrame:
+    """The timed points, after moving the begin of each row marked ``_opens`` to the opening."""
+    rows = accepted_rows(exports)
+    if opening_time:
+        opened = F.when(F.col("_opens"), clock.with_time_of_day("begin_utc", opening_time))
+        rows = rows.withColumn("begin_utc", opened.otherwise(F.col("begin_utc")))
+    return timed_points(rows.drop("_opens"))
+
+
+def _number_whole_exports(exports: DataFrame, opening_time: str | None) -> DataFrame:
+    """One task per export. Both windows share one shuffle, which moves paths as compact text."""
+    export = Window.partitionBy("file_id")
+    opens = F.col("history_id") == F.min("history_id").over(export)
+    points = _opened_points(exports.withColumn("_opens", opens), opening_time)
+    number = F.row_number().over(export.orderBy(*_POINT_ORDER))
+    return points.withColumn("seq", number.cast("long") - 1)
+
+
+def _number_sliced_exports(exports: DataFrame, opening_time: str | None) -> DataFrame:
+    """Many tasks per export, at the price of a second pass and a shuffle of all points."""
+    first_ids = exports.groupBy("file_id").agg(F.min("history_id").alias("history_id"))
+    openers = first_ids.select("history_id", F.lit(True).alias("_opens"))
+    points = _opened_points(exports.join(openers, "history_id", "left"), opening_time)
+    order = Series.in_time(["file_id"], _POINT_ORDER, EVENT_SLICE_SECONDS)
+    return with_row_number(points, order, "seq", start=0)
+
+
+def _numbered_points(exports: DataFrame, opening_time: str | None) -> DataFrame:
+    size = F.sum(F.zeroifnull(F.octet_length("path_coordinates")) + _ROW_BYTES).alias("bytes")
+    too_large = exports.groupBy("file_id").agg(size).where(F.col("bytes") > MAX_EXPORT_BYTES)
+    oversized = [row.file_id for row in too_large.take(MAX_LISTED_EXPORTS + 1)]
+    if not oversized:
+        return _number_whole_exports(exports, opening_time)
+    if len(oversized) > MAX_LISTED_EXPORTS:
+        return _number_sliced_exports(exports, opening_time)
+    is_oversized = F.col("file_id").isin(oversized)
+    ordinary = _number_whole_exports(exports.where(~is_oversized), opening_time)
+    return ordinary.unionByName(_number_sliced_exports(exports.where(is_oversized), opening_time))
+
+
 def build_track(exports: DataFrame, opening_time: str | None = OPENING_TIME) -> DataFrame:
     """The timed points of all exports, in UTC and local time, numbered by ``seq`` in each export.
 
     With ``opening_time=None`` every export begins when it says it does.
     """
-    rows = accepted_rows(exports)
-    if opening_time:
-        rows = with_opening_time(rows, exports, opening_time)
-    order = Series.in_time(
-        ["file_id"], ["begin_utc", "history_id", "point_no"], EVENT_SLICE_SECONDS
-    )
-    return with_row_number(timed_points(rows), order, "seq", start=0).select(
+    return _numbered_points(exports, opening_time).select(
         "history_id",
         "point_no",
         "file_id",

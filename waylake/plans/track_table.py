@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.functions import paths
+from waylake.functions.columns import has
 from waylake.operators.winners import last_per_key
 from waylake.plans.track import accepted_rows, timed_points
 from waylake.records import history
-from waylake.records.events import has
 from waylake.session import checkpoint
 from waylake.sources.versioned import VersionedTable
 

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.feeds import FEEDS, Feed
+from waylake.functions.columns import has
 from waylake.operators.ranges import stack
 from waylake.operators.winners import first_per_key
 from waylake.records import messages
-from waylake.records.events import IDENTITY, event_date, has
+from waylake.records.events import IDENTITY, event_date
 from waylake.session import run_together
 from waylake.sources.catalog import Database
 from waylake.sources.tables import append_missing, read_folder
@@ -21,6 +22,14 @@ def _missing(required: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(F.col(name).isNull(), f"no_{name}") for name in required])
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Add ``event_date`` and gather each date's rows, over as many tasks as their size calls for.
+
+    Otherwise every task would write a small file for every date.
+    """
+    return rows.select("*", event_date()).hint("rebalance", "event_date")
+
+
 def load(
     landed: Mapping[str, DataFrame], warehouse: Database, required: Sequence[str] = tuple(IDENTITY)
 ) -> None:
@@ -31,7 +40,7 @@ def load(
     """
 
     def save_clean(feed: Feed) -> None:
-        clean = landed[feed.name].where(has(*required)).distinct().select("*", event_date())
+        clean = _by_date(landed[feed.name].where(has(*required)).distinct())
         warehouse.save(feed.table, clean, partition_by=["event_date"])
 
     def save_rejected(feed: Feed) -> None:
@@ -106,6 +115,7 @@ class EventTable:
 
     def _insert(self, rows: DataFrame) -> None:
         source = F.col("message_id").alias("source_message_id")
-        dated = rows.select(*self.feed.columns, source, event_date())
         # A replayed id may carry another time, so it is looked for on all dates.
-        append_missing(dated, self.path, ["event_id"], partition_by=["event_date"])
+        new = rows.join(self.read().select("event_id"), "event_id", "left_anti")
+        dated = _by_date(new.select(*self.feed.columns, source))
+        dated.write.mode("append").partitionBy("event_date").parquet(self.path)

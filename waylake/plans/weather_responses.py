@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, json_text, measures
-from waylake.functions.columns import with_computed
+from waylake.functions.columns import has, with_computed
 from waylake.functions.json_text import STRING_MARK
 from waylake.operators.winners import last_per_key
 from waylake.plans.weather import MEASURES, with_weather_type
-from waylake.records.events import has
 from waylake.session import run_together
 from waylake.sources.tables import SCHEMAS, append_missing
 from waylake.sources.versioned import VersionedTable

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, measures
+from waylake.functions.columns import has
 from waylake.functions.geo import CELL
 from waylake.operators.ranges import explode_range
 from waylake.records import events, track
-from waylake.records.events import event_date, has
+from waylake.records.events import event_date
 
 _INTERPOLATED = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m"]
 

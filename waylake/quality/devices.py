@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, measures
+from waylake.functions.columns import has
 from waylake.records import events
-from waylake.records.events import CAR, IDENTITY, MOMENT, POSITION, has
+from waylake.records.events import CAR, IDENTITY, MOMENT, POSITION
 
 # Stray positions split a minute of any device now and then, but never this many or this share.
 MIN_SPLIT_MINUTES = 5

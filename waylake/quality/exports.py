@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, paths
-from waylake.functions.columns import bind
+from waylake.functions.columns import bind, has
 from waylake.operators.series import Series, with_total_before
 from waylake.records import history, track
-from waylake.records.events import EVENT_SLICE_SECONDS, has
+from waylake.records.events import EVENT_SLICE_SECONDS
 
 
 def _row_fault() -> Column:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, measures
+from waylake.functions.columns import has
 from waylake.operators.ranges import stack
 from waylake.operators.series import with_neighbours
 from waylake.records import events
-from waylake.records.events import IDENTITY, MOMENT, POSITION, event_date, has
+from waylake.records.events import IDENTITY, MOMENT, POSITION, event_date
 
 _BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from waylake.feeds import EVENT_TIME, FEEDS
 from waylake.functions import clock, json_text
+from waylake.functions.columns import has
 from waylake.operators.series import with_neighbours, with_total_before
-from waylake.records.events import has
 from waylake.records.messages import SHARD, message_text, shard_order, with_fields
 from waylake.session import checkpoint
 

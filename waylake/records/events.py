@@ -4,15 +4,12 @@ Rows with the same ``event_id`` are copies of each other. A *moment* is a device
 what the five feeds share. A *fix* is the vehicle event that gives a moment its position.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.feeds import NO_INCIDENT
 from waylake.functions import clock, geo, measures
-from waylake.functions.columns import ColumnOrName, with_computed
+from waylake.functions.columns import ColumnOrName, has, with_computed
 from waylake.operators.series import BORROWED, SLICE, Series, with_overlapping_slices
 from waylake.operators.winners import first_per_key
 
@@ -31,11 +28,6 @@ MOMENT_SLICE_SECONDS = 6 * clock.HOUR
 EVENT_SLICE_SECONDS = 5 * clock.MINUTE
 
 
-def has(*columns: str) -> Column:
-    """True where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(and_, [F.col(name).isNotNull() for name in columns])
-
-
 def event_date() -> Column:
     return F.to_date("event_time").alias("event_date")
 

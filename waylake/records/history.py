@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, paths
-from waylake.functions.columns import ColumnOrName, with_computed
+from waylake.functions.columns import ColumnOrName, has, with_computed
 from waylake.operators.winners import last_per_key
 
 # The columns of an export that no stage of the track uses.
@@ -48,7 +48,7 @@ def drawable_paths(history: DataFrame) -> DataFrame:
 
 def latest_versions(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Of a device's rows with the same begin, the last one exported: it corrects the others."""
-    known = rows.where(F.col("device_id").isNotNull())
+    known = rows.where(has("device_id"))
     narrow = known.select("device_id", "begin_utc", "history_id", *columns)
     return last_per_key(narrow, ["device_id", "begin_utc"], "history_id")
 
@@ -57,4 +57,4 @@ def named_stays(history: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The latest version of every sound stop, if it names a place and an address."""
     stops = lasting(history.where(geo.on_globe()))
     latest = latest_versions(stops, "place_name", "address", *columns)
-    return latest.where(F.col("place_name").isNotNull() & F.col("address").isNotNull())
+    return latest.where(has("place_name", "address"))

@@ -70,10 +70,10 @@ WITH history AS (
         AND isfinite(latitude + longitude)
 ), point_ids AS (
     SELECT point_id, namespace, regexp_replace(
-        md5(concat_ws('|', namespace, point_id, end_utc, coalesce(device_id, ''))),
-        '(.{8})(.{4}).(.{3}).(.{3})(.{12})', '\1-\2-3\3-a\4-\5') AS id
-    FROM usable_points,
-        unnest(['vehicle', 'gps', 'traffic', 'weather', 'emergency', 'incident']) names(namespace)
+        md5(concat_ws('|', 'point', point_id, end_utc, coalesce(device_id, ''))),
+        '(.{8})(.{4}).(.{3}).(.{3})(.{11}).', '\1-\2-3\3-a\4-\5') || last_digit AS id
+    FROM usable_points, (VALUES ('vehicle', 0), ('gps', 1), ('traffic', 2), ('weather', 3),
+        ('emergency', 4), ('incident', 5)) names(namespace, last_digit)
 ), journey_points AS (
     SELECT *, [cos(radians(latitude)) * cos(radians(longitude)),
                cos(radians(latitude)) * sin(radians(longitude)), sin(radians(latitude))] AS unit

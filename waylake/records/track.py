@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo
-from waylake.functions.columns import ColumnOrName, with_computed
+from waylake.functions.columns import ColumnOrName, has, with_computed
 from waylake.operators.winners import first_per_key
 
 
@@ -24,7 +24,7 @@ def with_span(track_points: DataFrame) -> DataFrame:
 
 
 def _is_timed() -> Column:
-    return F.col("begin_local").isNotNull() & F.col("end_local").isNotNull()
+    return has("begin_local", "end_local")
 
 
 def usable_points(track_points: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def unusable_points(track_points: DataFrame) -> DataFrame:
     """All other points, whole, with a ``reason``."""
     reason = F.when(~_is_timed(), "bad_time").when(~geo.on_globe(), "bad_position")
     judged = with_span(track_points).select(*track_points.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    return judged.where(has("reason"))
 
 
 def runs_forward() -> Column:
@@ -46,7 +46,7 @@ def runs_forward() -> Column:
 def journey_points(track_points: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The usable points of known devices that do not run backwards, once per interval."""
     interval = ["device_id", "begin_utc", "end_utc"]
-    sound = usable_points(track_points).where(F.col("device_id").isNotNull() & runs_forward())
+    sound = usable_points(track_points).where(has("device_id") & runs_forward())
     narrow = sound.select(*interval, "point_id", *columns)
     return first_per_key(narrow, interval, "point_id").drop("point_id")
 

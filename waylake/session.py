@@ -23,6 +23,7 @@ def build_session(
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=settings or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()

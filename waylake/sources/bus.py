@@ -89,4 +89,6 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    return messages.select(
+        "topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
+    )

@@ -35,7 +35,7 @@ class Database:
         return self.table(name).select(*rows.columns)
 
     def attach(self, name: str, path: str) -> DataFrame:
-        """Register existing files under a name, with the schema they have now. Nothing is copied."""
+        """Register files under a name, with the schema they have now. Nothing is copied."""
         catalog, table = self.spark.catalog, f"{self.name}.{name}"
         if catalog.tableExists(table):
             # Dropping an external table only forgets the entry; any other kind would lose data.

@@ -1,6 +1,7 @@
 """CSV files as timeline tools write them: UTF-8, a header, and quotes doubled inside quotes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DIALECT = {
     "header": "true",
@@ -34,6 +35,12 @@ def read_csv(
     return reader.csv(path, schema, multiLine=True, lineSep=line_end, nullValue=null_value)
 
 
+def folder_name() -> Column:
+    """The name of the folder that holds the file a row was read from."""
+    encoded = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files in place of an earlier run's, one per task and in the order of the rows."""
     rows.write.mode("overwrite").options(**_DIALECT).csv(path, lineSep="\n")

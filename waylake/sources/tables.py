@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waylake.feeds import FEEDS
+from waylake.feeds import FEEDS, Feed
 from waylake.sources import files
 
 SCHEMAS = {
@@ -43,9 +43,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def landed_path(lake_root: str, feed: Feed) -> str:
+    return f"{lake_root.rstrip('/')}/data/{feed.topic}"
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies: in ``<name>.parquet``, a file or a folder of files.
+
+    The root of a landing serves as a data folder as well, with each feed under ``data/<topic>``.
+    """
+    path = table_path(data_dir, name)
+    landed = [landed_path(data_dir, feed) for feed in FEEDS if feed.table == name]
+    return next((place for place in (path, *landed) if files.exists(spark, place)), path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables, stored as ``<name>.parquet``: a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of the input tables, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(find_table(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -72,7 +86,7 @@ def stream_parquet(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+    return stream_parquet(spark, find_table(spark, data_dir, name), SCHEMAS[name])
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -84,7 +98,8 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def with_columns_of(rows: DataFrame, name: str) -> DataFrame:
     """Add, as nulls, the columns of an input table that ``rows`` lack."""
-    lacking = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name not in rows.columns]
+    declared = StructType.fromDDL(SCHEMAS[name])
+    lacking = [field for field in declared if field.name not in rows.columns]
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
 
 

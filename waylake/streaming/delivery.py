@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from waylake.feeds import DEVICE_ID, EVENT_ID, EVENT_TIME
 from waylake.functions import clock
+from waylake.functions.columns import has
 from waylake.operators.series import with_total_before
-from waylake.records.events import IDENTITY, has
+from waylake.records.events import IDENTITY
 from waylake.records.messages import SHARD, shard_order, with_fields
 from waylake.sources.tables import SCHEMAS, read_folder
 from waylake.sources.versioned import VersionedTable

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waylake.functions import clock, geo, measures
+from waylake.functions.columns import has
 from waylake.operators.salting import salted_join
 from waylake.operators.series import collapse_runs
 from waylake.operators.winners import first_per_key
 from waylake.records import events
-from waylake.records.events import IDENTITY, has
+from waylake.records.events import IDENTITY
 from waylake.sources.versioned import VersionedTable
 from waylake.streaming.ledger import Ledger
 from waylake.streaming.runtime import Batch, batch_writer
@@ -40,8 +41,11 @@ def last_position_writer(vehicle_events: DataFrame, root: str) -> DataStreamWrit
     def newest(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, ["device_id"], clock.latest_first("event_time"), "event_id")
 
+    def apply(batch: Batch) -> None:
+        table.upsert(batch.rows, newest)
+
     located = events.located(vehicle_events.where(has(*IDENTITY))).select(*table.schema.names)
-    return batch_writer(located, f"{root}/checkpoint", lambda batch: table.upsert(batch.rows, newest))
+    return batch_writer(located, f"{root}/checkpoint", apply)
 
 
 def open_area_speeds(spark: SparkSession, root: str) -> VersionedTable:
@@ -173,8 +177,9 @@ def speeding_runs(readings: DataFrame) -> DataFrame:
         events.timeline(),
         still_speeding,
         {"max_speed": (F.max, "speed"), "opening": (earliest_few, F.array("event_time"))},
+        keep=F.col("rows") >= ALERT_READINGS,
     )
-    return runs.where(F.col("rows") >= ALERT_READINGS).select(
+    return runs.select(
         "device_id",
         F.col("first.event_time").alias("start_time"),
         F.get("opening", ALERT_READINGS - 1).alias("alert_time"),

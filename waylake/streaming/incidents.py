@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waylake.functions import clock
+from waylake.functions.columns import has
 from waylake.operators.proximity import near_pairs
 from waylake.records import events
-from waylake.records.events import IDENTITY, POSITION, has
+from waylake.records.events import IDENTITY, POSITION
 from waylake.session import run_together
 from waylake.sources.tables import read_folder
 from waylake.sources.versioned import VersionedTable
@@ -90,8 +91,9 @@ def warning_writer(
 
     A pair is written by the batch that brings the later of its two events, and so exactly once.
     """
-    active = events.incident_reports(emergency_events).where(F.lower("status") == "active")
-    reports = events.located(active.where(has(*IDENTITY))).select(*IDENTITY, *POSITION, "incident_id")
+    is_active = F.lower("status") == "active"
+    active = events.incident_reports(emergency_events).where(has(*IDENTITY) & is_active)
+    reports = events.located(active).select(*IDENTITY, *POSITION, "incident_id")
     vehicles = events.located(vehicle_events.where(has(*IDENTITY))).select(*IDENTITY, *POSITION)
     seen_reports = Ledger(reports, f"{root}/reports")
     seen_vehicles = Ledger(vehicles, f"{root}/vehicles")

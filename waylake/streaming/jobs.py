@@ -2,7 +2,8 @@
 
 Each follows its tables in ``data_dir`` as streams until it has caught up, and returns what it has
 stored so far. Run again with the same ``output``, it resumes from its checkpoint and takes only the
-files that are new. With ``every`` (such as ``"30 seconds"``) it keeps running instead.
+files that are new. With ``every`` (such as ``"30 seconds"``) it keeps running instead. A job that
+follows messages takes them from ``source``, such as Kafka, or else from ``topic_messages``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,14 @@ from waylake.functions import clock
 from waylake.operators.ranges import stack
 from waylake.records.events import IDENTITY
 from waylake.session import output_folder
-from waylake.sources.bus import ParquetBus
+from waylake.sources.bus import Bus, ParquetBus
 from waylake.sources.tables import read_tables, stream_table, table_path
 from waylake.streaming import delivery, fleet, incidents, landing, strict_landing, weather
 from waylake.streaming.runtime import run
 
 
-def _bus(spark: SparkSession, data_dir: str) -> ParquetBus:
-    return ParquetBus(spark, table_path(data_dir, "topic_messages"))
+def _bus(spark: SparkSession, data_dir: str, source: Bus | None = None) -> Bus:
+    return source or ParquetBus(spark, table_path(data_dir, "topic_messages"))
 
 
 def _land_feed(
@@ -67,11 +68,15 @@ def land_emergency_stream(
 
 
 def land_all_topics(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: Bus | None = None,
 ) -> DataFrame:
     """Land all five topics side by side; the failure of one fails the job."""
     root = output_folder(spark, "lake", output)
-    landing.land(_bus(spark, data_dir), root, FEEDS, every)
+    landing.land(_bus(spark, data_dir, source), root, FEEDS, every)
     return stack(
         landing.read_landed(spark, root, feed).select(F.lit(feed.topic).alias("topic"), *IDENTITY)
         for feed in FEEDS
@@ -79,29 +84,41 @@ def land_all_topics(
 
 
 def topic_quarantine(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: Bus | None = None,
 ) -> DataFrame:
     """Land only valid messages, and list the dead letters with their first fault."""
     root = output_folder(spark, "strict", output)
-    run(strict_landing.strict_writer(_bus(spark, data_dir).subscribe(), root), every=every)
+    run(strict_landing.strict_writer(_bus(spark, data_dir, source).subscribe(), root), every=every)
     return strict_landing.read_dead_letters(spark, root).select("message_id", "topic", "reason")
 
 
 def stream_dedup_events(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: Bus | None = None,
 ) -> DataFrame:
     """Land each event once, although the broker redelivers and senders repeat."""
     root = output_folder(spark, "first-copies", output)
-    run(delivery.first_copy_writer(_bus(spark, data_dir).subscribe(), root), every=every)
+    run(delivery.first_copy_writer(_bus(spark, data_dir, source).subscribe(), root), every=every)
     return delivery.read_first_copies(spark, root)
 
 
 def stream_late_arrivals(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: Bus | None = None,
 ) -> DataFrame:
     """Divert messages that fall behind their shard's two-minute watermark, and list them."""
     root = output_folder(spark, "lateness", output)
-    run(delivery.lateness_writer(_bus(spark, data_dir).subscribe(), root), every=every)
+    run(delivery.lateness_writer(_bus(spark, data_dir, source).subscribe(), root), every=every)
     seconds_late = clock.whole_seconds_between("event_time", "watermark_time")
     return delivery.read_arrivals(spark, root, delivery.LATE).select(
         "message_id", "topic", "event_time", "watermark_time", seconds_late.alias("seconds_late")
@@ -109,11 +126,15 @@ def stream_late_arrivals(
 
 
 def stream_watermarked_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: Bus | None = None,
 ) -> DataFrame:
     """Append final event counts per topic and minute as the two-minute watermark passes."""
     root = output_folder(spark, "minute-counts", output)
-    run(delivery.minute_count_writer(_bus(spark, data_dir).subscribe(), root), every=every)
+    run(delivery.minute_count_writer(_bus(spark, data_dir, source).subscribe(), root), every=every)
     return delivery.read_minute_counts(spark, root)
 
 
@@ -165,12 +186,16 @@ def stream_vehicle_weather_join(
 
 
 def stream_weather_enrichment(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: Bus | None = None,
 ) -> DataFrame:
     """Add archived weather and the vehicle type to live vehicle messages."""
     root = output_folder(spark, "enriched", output)
     lookups = read_tables(spark, data_dir, "weather_hourly", "weather_codes", "vehicles")
-    vehicle_messages = _bus(spark, data_dir).subscribe(VEHICLE.topic)
+    vehicle_messages = _bus(spark, data_dir, source).subscribe(VEHICLE.topic)
     run(weather.enrichment_writer(vehicle_messages, *lookups, root), every=every)
     return weather.read_enriched(spark, root)
 

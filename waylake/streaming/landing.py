@@ -11,7 +11,7 @@ from waylake.functions import clock
 from waylake.operators.ranges import stack
 from waylake.records import messages
 from waylake.sources.bus import Bus
-from waylake.sources.tables import read_folder
+from waylake.sources.tables import landed_path, read_folder
 from waylake.streaming import runtime
 
 WATERMARK_SECONDS = 2 * clock.MINUTE
@@ -32,7 +32,7 @@ def landing_writer(topic_messages: DataFrame, feed: Feed, root: str) -> DataStre
         .drop("_instant")
     )
     return runtime.parquet_appender(
-        watermarked, f"{root}/data/{feed.topic}", f"{root}/checkpoints/{feed.topic}"
+        watermarked, landed_path(root, feed), f"{root}/checkpoints/{feed.topic}"
     )
 
 
@@ -44,7 +44,7 @@ def land(bus: Bus, root: str, feeds: Sequence[Feed] = FEEDS, every: str | None =
 
 def read_landed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """The rows of all completed batches of a feed."""
-    return read_folder(spark, f"{root}/data/{feed.topic}", feed.schema)
+    return read_folder(spark, landed_path(root, feed), feed.schema)
 
 
 def record_run(spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS) -> None:

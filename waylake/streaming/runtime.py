@@ -39,7 +39,9 @@ def parquet_appender(rows: DataFrame, path: str, checkpoint: str) -> DataStreamW
 
 def interleave(**sides: DataFrame) -> DataFrame:
     """Several streams as one, with a single checkpoint; ``Batch.side`` takes them apart again."""
-    return stack(side.select("event_time", F.struct("*").alias(name)) for name, side in sides.items())
+    return stack(
+        side.select("event_time", F.struct("*").alias(name)) for name, side in sides.items()
+    )
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,8 @@ def batch_writer(
     An event affects results up to ``reach_seconds`` (a day at most) before and after its time.
     After a failure Spark repeats the last batch under the same id, which ``apply`` must survive.
     """
-    reached = F.array(*[clock.add_seconds("event_time", side * reach_seconds) for side in (-1, 0, 1)])
+    offsets = (-reach_seconds, 0, reach_seconds) if reach_seconds else (0,)
+    reached = F.array(*[clock.add_seconds("event_time", offset) for offset in offsets])
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         rows.persist()
@@ -87,7 +90,9 @@ def batch_writer(
     return events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 
-def append_batch(rows: DataFrame, path: str, batch: Batch, partition_by: Sequence[str] = ()) -> None:
+def append_batch(
+    rows: DataFrame, path: str, batch: Batch, partition_by: Sequence[str] = ()
+) -> None:
     """Add a batch's rows to a folder under its ``batch_id``, so that a repeat replaces itself."""
     writer = rows.withColumn("batch_id", F.lit(batch.id)).write.mode("overwrite")
     writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from waylake.feeds import EVENT_TIME, FEEDS, LOCATION, LOCATION_NUMBERS, Feed, Field, Kind
 from waylake.functions import geo
-from waylake.records.events import has
+from waylake.functions.columns import has
 from waylake.records.messages import with_fields
 from waylake.sources.tables import SCHEMAS, read_folder
 from waylake.streaming.runtime import parquet_appender

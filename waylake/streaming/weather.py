@@ -6,10 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from waylake.feeds import DEVICE_ID, EVENT_TIME, LOCATION_NUMBERS
 from waylake.functions import clock, geo
+from waylake.functions.columns import has
 from waylake.operators.salting import lookup_join
 from waylake.plans.events import with_vehicle
 from waylake.plans.weather import with_weather_type
-from waylake.records.events import IDENTITY, MOMENT, event_date, has, one_per_moment
+from waylake.records.events import IDENTITY, MOMENT, event_date, one_per_moment
 from waylake.records.messages import with_fields
 from waylake.sources.tables import read_folder
 from waylake.sources.versioned import VersionedTable
