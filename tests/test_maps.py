@@ -9,7 +9,7 @@ from statistics import mean
 import pytest
 
 from tests.support import assert_same_rows, at, frame, settings, term_rows, write_tables
-from waylake.analytics import jobs, maps, traffic
+from waylake.analytics import jobs, maps, roads, traffic
 from waylake.functions.geo import METRES_PER_DEGREE
 
 
@@ -178,3 +178,26 @@ def test_snapping_brings_noisy_points_back_to_their_roads(spark, tmp_path):
     assert after < before / 3
     lines = spark.read.parquet(f"{tmp_path}/out/centre_lines").collect()
     assert mean(off_road(*line[end]) for line in lines for end in ("start", "end")) < 3
+
+
+def test_a_junction_and_a_parallel_street_each_keep_their_own_line(spark):
+    dice = random.Random(10)
+    steps = range(-600, 600)
+    streets = [(step, 0) for step in steps] * 3 + [(step, 70) for step in steps[::2]]
+    streets += [(20, step) for step in steps]
+    rows = [
+        {
+            "latitude": (north + dice.gauss(0, 7)) / METRES_PER_DEGREE,
+            "longitude": (east + dice.gauss(0, 7)) / METRES_PER_DEGREE,
+        }
+        for east, north in streets
+    ]
+    points = frame(spark, "latitude double, longitude double", rows)
+    snapped = roads.snap(points, roads.centre_lines(points)).collect()
+
+    def off_street(row):
+        north, east = (row[f"snapped_{axis}"] * METRES_PER_DEGREE for axis in points.columns)
+        return min(abs(north), abs(north - 70), abs(east - 20))
+
+    assert len(snapped) == len(rows) and all(row.road_id for row in snapped)
+    assert mean(map(off_street, snapped)) < 1.5

@@ -1,14 +1,14 @@
 """Road centre lines inferred from recorded positions, and positions snapped onto them.
 
-Positions scatter along a road much more than across it. Each small map cell pools the positions of
-its own and its eight neighbouring cells; where they form a narrow band, the band's main axis,
-clipped to the cell, is a piece of centre line. Only sums cross the shuffle, and a position meets
-nine pieces at most, so a busy junction costs no more than its rows.
+Positions are first reduced to *spots* of about nine metres. Each small map cell then looks for
+roads among its own and its eight neighbours' spots, and keeps the pieces inside it. However busy
+a junction is, a cell sees 900 spots at most, and a position meets 36 pieces of line.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waylake.analytics.centre_lines import MIN_STRETCHES, PIECES, road_pieces
 from waylake.functions import geo
 from waylake.functions.columns import with_computed
 from waylake.operators.ranges import stack
@@ -18,17 +18,10 @@ from waylake.records.events import POSITION
 
 # Cells per degree: a cell is 93 m high.
 ROAD_GRID = 1200
-# Positions count once per tenth of a cell, so that a parked car does not outweigh the road.
-SPOTS_PER_CELL = 10
-MIN_SPOTS = 5
-# A band is a road if its spread (standard deviation) along it and across it are within these.
-MIN_ALONG_METRES = 35
-MAX_ACROSS_METRES = 22
+SPOTS_PER_CELL_SIDE = 10
 MAX_SNAP_METRES = 60
 
 _CELL_METRES = geo.METRES_PER_DEGREE / ROAD_GRID
-# A line parallel to a border is taken to approach it this slowly, and so meets it far away.
-_PARALLEL_STEP = 1e-12
 
 
 def route_points(exports: DataFrame, vehicle_events: DataFrame) -> DataFrame:
@@ -45,89 +38,57 @@ def route_points(exports: DataFrame, vehicle_events: DataFrame) -> DataFrame:
 
 
 def _to_neighbours(cells: DataFrame) -> DataFrame:
-    """Copy each row to the nine cells around it; ``dx`` and ``dy`` lead back to its own."""
-    steps = [
-        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-        for dx in (-1, 0, 1)
-        for dy in (-1, 0, 1)
-    ]
-    return cells.select("*", F.inline(F.array(*steps))).withColumns(
-        {"cell_lat": F.col("cell_lat") - F.col("dy"), "cell_lon": F.col("cell_lon") - F.col("dx")}
+    """Copy each row to its own cell and the eight around it."""
+    for axis in geo.CELL:
+        cells = cells.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    return cells
+
+
+def _spots_around(points: DataFrame) -> DataFrame:
+    """Per cell, the ``spots`` of the nine cells around it."""
+    # The root keeps a car that is parked for hours from outweighing the road beside it.
+    spots = points.groupBy(*geo.cell_columns(ROAD_GRID * SPOTS_PER_CELL_SIDE)).agg(
+        *[F.avg(axis).alias(axis) for axis in POSITION],
+        F.rint(F.sqrt(F.count("*"))).alias("weight"),
     )
-
-
-def _pooled_moments(points: DataFrame) -> DataFrame:
-    """Per cell, the mean and covariance of the spots around it, in cell widths from its corner."""
-    spots = points.groupBy(*geo.cell_columns(ROAD_GRID * SPOTS_PER_CELL)).agg(
-        *[F.avg(axis).alias(axis) for axis in POSITION]
-    )
-    x, y = (F.pmod(F.col(axis) * ROAD_GRID, F.lit(1)) for axis in ("longitude", "latitude"))
-    cells = spots.groupBy(*geo.cell_columns(ROAD_GRID)).agg(
-        F.count("*").alias("spots"),
-        F.avg(x).alias("x"),
-        F.avg(y).alias("y"),
-        F.var_pop(x).alias("xx"),
-        F.var_pop(y).alias("yy"),
-        F.covar_pop(x, y).alias("xy"),
-    )
-
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col("spots")) / F.sum("spots")
-
-    x, y = F.col("x") + F.col("dx"), F.col("y") + F.col("dy")
-    products = {"xx": (x, x), "yy": (y, y), "xy": (x, y)}
-    return (
-        _to_neighbours(cells)
-        .groupBy(*geo.CELL)
-        .agg(
-            F.sum("spots").alias("spots"),
-            mean(x).alias("x"),
-            mean(y).alias("y"),
-            *[
-                (mean(F.col(name) + one * other) - mean(one) * mean(other)).alias(name)
-                for name, (one, other) in products.items()
-            ],
-        )
+    own = spots.groupBy(*geo.cell_columns(ROAD_GRID)).agg(
+        F.collect_list(F.struct(*POSITION, "weight")).alias("spots")
     )
+    pooled = F.flatten(F.collect_list("spots")).alias("spots")
+    return _to_neighbours(own).groupBy(*geo.CELL).agg(pooled)
 
 
 def centre_lines(points: DataFrame) -> DataFrame:
-    """A straight piece of centre line, ``start`` to ``end``, in each cell that a road crosses."""
-    # Distances east are shortened so that both axes are in cell heights.
-    narrowing = F.cos(F.radians(F.col("cell_lat") / ROAD_GRID))
-    xx, yy, xy = F.col("xx") * narrowing**2, F.col("yy"), F.col("xy") * narrowing
-    middle, stretch = (xx + yy) / 2, F.hypot((xx - yy) / 2, xy)
-    angle = F.atan2(2 * xy, xx - yy) / 2
-    bands = (
-        _pooled_moments(points)
-        .where(F.col("spots") >= MIN_SPOTS)
-        .where(middle + stretch >= (MIN_ALONG_METRES / _CELL_METRES) ** 2)
-        .where(middle - stretch <= (MAX_ACROSS_METRES / _CELL_METRES) ** 2)
-        .withColumns({"step_x": F.cos(angle) / narrowing, "step_y": F.sin(angle)})
-    )
-
-    def meets_borders(axis: str) -> list[Column]:
-        step = F.coalesce(F.nullifzero(f"step_{axis}"), F.lit(_PARALLEL_STEP))
-        return [(border - F.col(axis)) / step for border in (0, 1)]
+    """A straight piece of centre line, ``start`` to ``end``, for each road that crosses a cell."""
+    latitude, longitude = ((F.col(axis) + 0.5) / ROAD_GRID for axis in geo.CELL)
+    metres_east = F.col("metres_east")
+
+    def in_metres(spot: Column) -> Column:
+        return F.struct(
+            ((spot["longitude"] - longitude) * metres_east).alias("east"),
+            ((spot["latitude"] - latitude) * geo.METRES_PER_DEGREE).alias("north"),
+            spot["weight"].alias("weight"),
+        )
 
-    def point_at(steps: str) -> Column:
+    def in_degrees(end: str) -> Column:
+        north, east = (F.col("piece")[f"{end}_{axis}"] for axis in ("north", "east"))
         return geo.position(
-            (F.col("cell_lat") + F.col("y") + F.col(steps) * F.col("step_y")) / ROAD_GRID,
-            (F.col("cell_lon") + F.col("x") + F.col(steps) * F.col("step_x")) / ROAD_GRID,
+            latitude + north / geo.METRES_PER_DEGREE, longitude + east / metres_east
         )
 
-    clipped = bands.withColumns(
-        {
-            "enters": F.greatest(*[F.least(*meets_borders(axis)) for axis in "xy"]),
-            "leaves": F.least(*[F.greatest(*meets_borders(axis)) for axis in "xy"]),
-        }
+    pieces = F.arrow_udf(road_pieces, PIECES)(
+        F.transform("spots", in_metres), metres_east / ROAD_GRID / 2, F.lit(_CELL_METRES / 2)
     )
-    return clipped.where(F.col("enters") < F.col("leaves")).select(
-        F.concat_ws(":", *geo.CELL).alias("road_id"),
-        *geo.CELL,
-        point_at("enters").alias("start"),
-        point_at("leaves").alias("end"),
-        "spots",
+    return (
+        _spots_around(points)
+        .where(F.array_size("spots") >= MIN_STRETCHES)
+        .withColumn("metres_east", F.cos(F.radians(latitude)) * geo.METRES_PER_DEGREE)
+        .select(*geo.CELL, "metres_east", F.posexplode(pieces).alias("number", "piece"))
+        .select(
+            F.concat_ws(":", *geo.CELL, "number").alias("road_id"),
+            *geo.CELL,
+            *[in_degrees(end).alias(end) for end in ("start", "end")],
+        )
     )
 
 
@@ -169,10 +130,11 @@ def snap(points: DataFrame, lines: DataFrame) -> DataFrame:
     )
     placed = points.select("*", *geo.cell_columns(ROAD_GRID))
     candidates = salted_join(placed, nearby, geo.CELL, F.struct(*points.columns))
-    matched = with_computed(candidates, nearest=F.array_min(F.transform("lines", _measured)))
+    measured = F.transform("lines", _measured)
+    nearest = F.array_min(F.filter(measured, lambda piece: piece["metres"] <= MAX_SNAP_METRES))
+    matched = with_computed(candidates, nearest=nearest)
 
-    best = F.when(F.col("nearest.metres") <= MAX_SNAP_METRES, F.col("nearest"))
-    line = best["line"]
+    line = F.col("nearest.line")
     unclipped, _ = _along_and_across(line)
     along = F.least(F.greatest(unclipped, -line["half_length"]), line["half_length"])
     foot = {
@@ -183,5 +145,5 @@ def snap(points: DataFrame, lines: DataFrame) -> DataFrame:
         *points.columns,
         line["road_id"].alias("road_id"),
         *[F.coalesce(foot[axis], axis).alias(f"snapped_{axis}") for axis in POSITION],
-        best["metres"].alias("offset_metres"),
+        F.col("nearest.metres").alias("offset_metres"),
     )
