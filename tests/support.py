@@ -3,7 +3,8 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -21,6 +22,8 @@ from waylake.sources.tables import SCHEMAS
 
 MONDAY = datetime(2024, 10, 28)
 
+_JOBS_AT_ONCE = 6
+
 _SQL_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -102,6 +105,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.set(f"spark.sql.{name}", value)
 
 
+def side_by_side(request, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run ``check`` for the ``name`` of every selected test that uses the requesting fixture.
+
+    A job on small tables mostly waits, so several run at once. Each test takes its own outcome.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def _same(one, other, tolerance: float) -> bool:
     if isinstance(one, float) and isinstance(other, float | int):
         both_nan = math.isnan(one) and math.isnan(other)

@@ -4,7 +4,7 @@ from importlib.resources import files
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 from waylake.cli import all_jobs
 from waylake.definitions import sql_definition
 
@@ -17,8 +17,18 @@ DEFINED = {
 TOLERANCES = {"track_build": 1.01e-6}
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(request, spark):
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(name):
+        result = all_jobs()[name](spark, data_dir)
+        statement = sql_definition(DEFINED[name], name)
+        assert_matches_sql(result, data_dir, statement, TOLERANCES.get(name, 1e-7))
+
+    return side_by_side(request, compare)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, any_dir, name):
-    result = all_jobs()[name](spark, any_dir)
-    statement = sql_definition(DEFINED[name], name)
-    assert_matches_sql(result, any_dir, statement, TOLERANCES.get(name, 1e-7))
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import largest_task_share, physical_plan, write_tables
+from tests.support import largest_task_share, physical_plan, side_by_side, write_tables
 from waylake.analytics import jobs as analytics
 from waylake.cli import all_jobs
 from waylake.feeds import WEATHER
@@ -24,17 +24,22 @@ WITH_EDGE_WINDOWS = {"position_jumps", "topic_delivery_audit"}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty_runs(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+
+    def run(name):
+        result = all_jobs()[name](spark, empty_dir)
+        plan = physical_plan(result)
+        assert not UNSCALABLE.search(plan)
+        assert bool(WHOLE_SERIES.search(plan)) == (name in WITH_EDGE_WINDOWS)
+        assert result.count() == 0 or name == "lake_catalog"
+
+    return side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_job_on_empty_tables(spark, empty_dir, name):
-    result = all_jobs()[name](spark, empty_dir)
-    plan = physical_plan(result)
-    assert not UNSCALABLE.search(plan)
-    assert bool(WHOLE_SERIES.search(plan)) == (name in WITH_EDGE_WINDOWS)
-    assert result.count() == 0 or name == "lake_catalog"
+def test_job_on_empty_tables(empty_runs, name):
+    empty_runs[name].result()
 
 
 def test_plans_that_are_written_out_scale_too(spark, sample_dir):

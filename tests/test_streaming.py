@@ -15,6 +15,7 @@ from tests.support import (
     data_files,
     frame,
     message,
+    side_by_side,
     write_tables,
 )
 from waylake.definitions import sql_definition
@@ -35,38 +36,46 @@ def lose_last_commit(output: Path) -> None:
             path.unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward_tables, tmp_path_factory):
+    static = {table: rows for table, rows in awkward_tables.items() if table not in STREAMED}
+    scratch = tmp_path_factory.mktemp("interrupted")
+
+    def run(name):
+        tables, output = scratch / name / "in", scratch / name / "out"
+        data_dir = write_tables(tables, **static)
+        for wave in range(3):
+            for table in STREAMED:
+                rows = awkward_tables[table]
+                add_file(tables, table, rows[len(rows) * wave // 3 : len(rows) * (wave + 1) // 3])
+            result = getattr(jobs, name)(spark, data_dir, str(output))
+            assert_matches_sql(result, data_dir, sql_definition("waylake.streaming", name), 1e-7)
+            if wave == 1:
+                lose_last_commit(output)
+
+    return side_by_side(request, run)
+
+
 @pytest.mark.parametrize(
-    "job",
+    "name",
     [
-        jobs.land_all_topics,
-        jobs.topic_quarantine,
-        jobs.stream_dedup_events,
-        jobs.stream_late_arrivals,
-        jobs.stream_last_position,
-        jobs.stream_area_speed_windows,
-        jobs.stream_trip_sessions,
-        jobs.stream_speeding_alerts,
-        jobs.stream_vehicle_weather_join,
-        jobs.stream_weather_enrichment,
-        jobs.stream_incident_upsert,
-        jobs.stream_incident_warnings,
+        "land_all_topics",
+        "topic_quarantine",
+        "stream_dedup_events",
+        "stream_late_arrivals",
+        "stream_last_position",
+        "stream_area_speed_windows",
+        "stream_trip_sessions",
+        "stream_speeding_alerts",
+        "stream_vehicle_weather_join",
+        "stream_weather_enrichment",
+        "stream_incident_upsert",
+        "stream_incident_warnings",
+        "stream_mart_refresh",
     ],
 )
-def test_three_runs_with_a_crash_equal_one_pass(spark, awkward_tables, tmp_path, job):
-    static = {name: rows for name, rows in awkward_tables.items() if name not in STREAMED}
-    data_dir, output = write_tables(tmp_path / "in", **static), tmp_path / "out"
-    for wave in range(3):
-        for name in STREAMED:
-            rows = awkward_tables[name]
-            add_file(
-                tmp_path / "in", name, rows[len(rows) * wave // 3 : len(rows) * (wave + 1) // 3]
-            )
-        result = job(spark, data_dir, str(output))
-        assert_matches_sql(
-            result, data_dir, sql_definition("waylake.streaming", job.__name__), 1e-7
-        )
-        if wave == 1:
-            lose_last_commit(output)
+def test_three_runs_with_a_crash_equal_one_pass(interrupted_runs, name):
+    interrupted_runs[name].result()
 
 
 @pytest.fixture

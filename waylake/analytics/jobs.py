@@ -52,6 +52,12 @@ def position_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.resample_positions(read_table(spark, data_dir, "vehicle_events"))
 
 
+def gps_event_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the GPS readings, which carry no location, on the map by their device's positions."""
+    tables = read_tables(spark, data_dir, "gps_events", "vehicle_events")
+    return movement.locate_gps_readings(*tables)
+
+
 def position_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth noisy positions along each device's route with a recursive filter."""
     return movement.smooth_positions(read_table(spark, data_dir, "vehicle_events"))

@@ -3,13 +3,15 @@
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, measures
+from waylake.functions.columns import has
+from waylake.operators.ranges import stack
 from waylake.operators.series import BORROWED, SLICE, collapse_runs, with_overlapping_slices
 from waylake.records import events
-from waylake.records.events import IDENTITY, MAX_GAP_SECONDS, POSITION
+from waylake.records.events import IDENTITY, MAX_GAP_SECONDS, MOMENT, MOMENT_SLICE_SECONDS, POSITION
 
 STANDING_KMH = 1
 MIN_IDLE_SECONDS = 300
@@ -44,6 +46,48 @@ def resample_positions(vehicle_events: DataFrame) -> DataFrame:
     )
 
 
+def locate_gps_readings(gps_events: DataFrame, vehicle_events: DataFrame) -> DataFrame:
+    """Each moment's GPS reading, which has no location, at the position its device's fixes give.
+
+    That is the fix of the same moment, or else linear in time between the two fixes around it if
+    those are at most ten minutes apart. Otherwise the position and ``interpolated`` are null.
+    """
+    timeline = events.timeline()
+    # A fix is lent to every slice within the allowed gap, before it as well as after.
+    fixes = events.fixes(vehicle_events).select(
+        *MOMENT,
+        F.struct("event_time", *POSITION).alias("fix"),
+        clock.add_seconds("event_time", -MAX_GAP_SECONDS).alias("useful_from"),
+    )
+    lent = with_overlapping_slices(fixes, "useful_from", MOMENT_SLICE_SECONDS, 2 * MAX_GAP_SECONDS)
+    readings = events.one_per_moment(gps_events, "speed").withColumn(SLICE, timeline.slice_by)
+
+    def nearest_fix(order: Column) -> Column:
+        fixes_first = timeline.within_slice.orderBy(order, ~has("fix"))
+        return F.last("fix", True).over(fixes_first.rowsBetween(Window.unboundedPreceding, 0))
+
+    before, after, gap = F.col("before"), F.col("after"), F.col("gap")
+    progress = F.try_divide(clock.seconds_between("before.event_time", "event_time"), gap)
+
+    def coordinate(axis: str) -> Column:
+        between = before[axis] + (after[axis] - before[axis]) * F.zeroifnull(progress)
+        return F.when(gap <= MAX_GAP_SECONDS, between).alias(axis)
+
+    return (
+        stack([readings, lent])
+        .withColumn("before", nearest_fix(F.asc("event_time")))
+        .withColumn("after", nearest_fix(F.desc("event_time")))
+        .where(has("event_id"))
+        .withColumn("gap", clock.seconds_between("before.event_time", "after.event_time"))
+        .select(
+            *IDENTITY,
+            "speed",
+            *map(coordinate, POSITION),
+            F.when(gap <= MAX_GAP_SECONDS, gap > 0).alias("interpolated"),
+        )
+    )
+
+
 def idle_episodes(vehicle_events: DataFrame) -> DataFrame:
     """Where and for how long devices stood still while reporting, for five minutes or more."""
 

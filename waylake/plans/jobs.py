@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.feeds import FEEDS, VEHICLE
-from waylake.plans import dimensions, end_to_end, events, lake, marts, track, warehouse, weather
+from waylake.plans import (
+    dimensions,
+    end_to_end,
+    events,
+    lake,
+    marts,
+    repairs,
+    snapshots,
+    track,
+    warehouse,
+    weather,
+)
 from waylake.plans import weather_responses as responses
 from waylake.records.track import usable_points
 from waylake.session import output_folder
@@ -112,6 +123,24 @@ def weather_archive_upsert(
     return archive.read().select(*hourly.columns, "request_id")
 
 
+def weather_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the landed weather events that lack measures which the archive has by now."""
+    tables = read_tables(spark, data_dir, "weather_events", "weather_hourly")
+    return repairs.backfilled_weather(*tables)
+
+
+def dead_letter_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Mend the refused messages whose fault leaves no doubt, ready to be published again."""
+    repaired = repairs.repaired_messages(read_table(spark, data_dir, "topic_messages"))
+    return write_folder(repaired, f"{output_folder(spark, 'repair', output)}/repaired_messages")
+
+
+def snapshot_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store each camera picture once, and the sightings with only the id of their picture."""
+    traffic_events = read_table(spark, data_dir, "traffic_events")
+    return snapshots.store(traffic_events, output_folder(spark, "snapshots", output))
+
+
 def lake_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register the five landed folders as tables, and record their columns and null counts."""
     folders = {feed.table: find_table(spark, data_dir, feed.table) for feed in FEEDS}

@@ -1,12 +1 @@
-WITH cells AS (
-    SELECT camera_id, floor(latitude * 1000) AS cell_lat, floor(longitude * 1000) AS cell_lon,
-        avg(latitude) AS mean_latitude, avg(longitude) AS mean_longitude, count(*) AS seen,
-        min(event_time) AS first_time, max(event_time) AS last_time
-    FROM traffic JOIN places USING (lat_lon)
-    WHERE camera_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
-)
-SELECT camera_id, mean_latitude AS latitude, mean_longitude AS longitude,
-    (sum(seen) OVER camera)::BIGINT AS sightings,
-    min(first_time) OVER camera AS first_seen, max(last_time) OVER camera AS last_seen
-FROM cells WINDOW camera AS (PARTITION BY camera_id)
-QUALIFY row_number() OVER (PARTITION BY camera_id ORDER BY seen DESC, cell_lat, cell_lon) = 1
+SELECT camera_id, latitude, longitude, sightings, first_seen, last_seen FROM cameras

@@ -1,17 +1 @@
-WITH stacked AS (
-    SELECT 'vehicle' AS feed, * FROM vehicle
-    UNION ALL BY NAME SELECT 'traffic' AS feed, * FROM traffic
-    UNION ALL BY NAME SELECT * FROM weather
-    UNION ALL BY NAME SELECT * FROM emergency
-)
-SELECT device_id, date_trunc('hour', event_time) AS hour_start,
-    count(*) FILTER (feed = 'vehicle') AS points,
-    min(speed) FILTER (isfinite(speed)) AS min_speed,
-    avg(speed) FILTER (isfinite(speed)) AS avg_speed,
-    max(speed) FILTER (isfinite(speed)) AS max_speed,
-    avg(temperature) FILTER (isfinite(temperature)) AS avg_temperature,
-    avg(precipitation) FILTER (isfinite(precipitation)) AS avg_precipitation,
-    avg(air_quality_index) FILTER (isfinite(air_quality_index)) AS avg_air_quality,
-    count(*) FILTER (feed = 'traffic') AS camera_events,
-    count(DISTINCT incident_id) FILTER (incident_type <> 'None') AS incidents
-FROM stacked WHERE device_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+SELECT * FROM device_hours

@@ -1,4 +1,4 @@
-"""Whether a device id means what the warehouse takes it to: one unit, in the registered car."""
+"""Whether a device is what the warehouse takes it for: one punctual unit in the registered car."""
 
 from functools import reduce
 from operator import or_
@@ -6,10 +6,12 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waylake.feeds import DEVICE_ID, EVENT_TIME
 from waylake.functions import clock, geo, measures
 from waylake.functions.columns import has
 from waylake.records import events
 from waylake.records.events import CAR, IDENTITY, MOMENT, POSITION
+from waylake.records.messages import WATERMARK_SECONDS, with_fields
 
 # Stray positions split a minute of any device now and then, but never this many or this share.
 MIN_SPLIT_MINUTES = 5
@@ -62,3 +64,28 @@ def shared_ids(vehicle_events: DataFrame) -> DataFrame:
     )
     enough = F.greatest(F.col("minutes") * MIN_SPLIT_SHARE, F.lit(MIN_SPLIT_MINUTES))
     return devices.withColumn("is_shared", F.col("split_minutes") >= enough)
+
+
+def punctuality(topic_messages: DataFrame) -> DataFrame:
+    """Per device: how many whole seconds after their stamp its messages reach the broker.
+
+    A message is ``ahead`` or ``behind`` when that lag is beyond the watermark delay, and so is the
+    device if most of its messages are. A clock that runs ahead drags the watermark along, and makes
+    the other devices' messages look late.
+    """
+    timed = with_fields(topic_messages, [DEVICE_ID, EVENT_TIME]).where(has(*MOMENT))
+    sent = clock.instant_received_by("event_time", "broker_time")
+    lag, half = F.col("lag"), F.col("messages") / 2
+    finding = F.when(F.col("ahead") > half, "ahead").when(F.col("behind") > half, "behind")
+    return (
+        timed.withColumn("lag", clock.whole_seconds_between(sent, "broker_time"))
+        .groupBy("device_id")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(lag < -WATERMARK_SECONDS).alias("ahead"),
+            F.count_if(lag > WATERMARK_SECONDS).alias("behind"),
+            F.min(lag).alias("min_lag"),
+            F.max(lag).alias("max_lag"),
+        )
+        .withColumn("finding", finding)
+    )

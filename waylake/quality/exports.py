@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waylake.functions import clock, geo, paths
-from waylake.functions.columns import bind, has
+from waylake.functions import clock, geo, measures, paths
+from waylake.functions.columns import bind, has, with_computed
 from waylake.operators.series import Series, with_total_before
 from waylake.records import history, track
 from waylake.records.events import EVENT_SLICE_SECONDS
 
+# A reported distance is doubted when it is off by more than this factor and this many metres.
+DISTANCE_FACTOR = 2
+DISTANCE_SLACK_METRES = 500
+
 
 def _row_fault() -> Column:
     drawable = bind(paths.parse_points("path_coordinates"), paths.is_drawable)
@@ -37,6 +41,57 @@ def with_first_fault(exports: DataFrame) -> DataFrame:
     return marked.select(*exports.columns, reason.alias("reason"))
 
 
+def doubtful_distances(exports: DataFrame) -> DataFrame:
+    """The paths whose reported distance is ``missing``, ``too_short`` or ``too_long``.
+
+    They are measured along their points. Those cut corners, so only gross differences count.
+    """
+    reported, measured = F.col("distance"), F.col("measured_metres")
+
+    def far_above(one: Column, other: Column) -> Column:
+        return one > F.greatest(other * DISTANCE_FACTOR, other + DISTANCE_SLACK_METRES)
+
+    finding = (
+        F.when(measures.finite(reported).isNull(), "missing")
+        .when(far_above(measured, reported), "too_short")
+        .when(far_above(reported, measured), "too_long")
+    )
+    metres = paths.length_km("points") * 1000
+    judged = with_computed(history.drawable_paths(exports), measured_metres=metres).select(
+        "history_id", "device_id", "distance", "measured_metres", finding.alias("finding")
+    )
+    return judged.where(has("finding"))
+
+
+def revisions(exports: DataFrame) -> DataFrame:
+    """The entries that a later export file corrected, and which of their parts it changed.
+
+    An entry is a device's stop or path with one begin. Its first version is compared with its last.
+    """
+    parts = {
+        "end": F.col("end_utc"),
+        "activity": F.col("activity"),
+        "place": F.struct("place_name", "address", "latitude", "longitude"),
+        # A path is long, so only the digest of its whole text is shuffled.
+        "path": F.sha2("path_coordinates", 256),
+    }
+    version = F.struct("file_id", "history_id", *[parts[name].alias(name) for name in parts])
+    changes = [~F.col("first")[name].eqNullSafe(F.col("last")[name]) for name in parts]
+    return (
+        history.with_span(exports)
+        .where(has("device_id", "begin_utc"))
+        .groupBy("device_id", "begin_utc")
+        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
+        .where((F.col("first.file_id") < F.col("last.file_id")) & F.greatest(*changes))
+        .select(
+            "device_id",
+            "begin_utc",
+            *[F.col(end)["history_id"].alias(f"{end}_history_id") for end in ("first", "last")],
+            *[changed.alias(f"{name}_changed") for name, changed in zip(parts, changes)],
+        )
+    )
+
+
 def continuity_breaks(track_points: DataFrame) -> DataFrame:
     """The points that do not begin exactly where their device's earlier points have got to."""
     points = track.with_span(track_points).where(has("device_id") & track.runs_forward())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waylake.plans import dimensions
 from waylake.quality import archive, devices, exports, sensors, topics
 from waylake.session import output_folder
 from waylake.sources.tables import read_feeds, read_table, read_tables, write_folder
@@ -20,6 +21,16 @@ def history_validation(spark: SparkSession, data_dir: str, output: str | None =
     return stored.where(F.col("verdict") == "quarantine").select("history_id", "file_id", "reason")
 
 
+def reported_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the paths whose reported distance is missing or far from their measured length."""
+    return exports.doubtful_distances(read_table(spark, data_dir, "location_history"))
+
+
+def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which stops and paths were corrected by a later export, and in what."""
+    return exports.revisions(read_table(spark, data_dir, "location_history"))
+
+
 def track_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the gaps and overlaps in every device's track."""
     return exports.continuity_breaks(read_table(spark, data_dir, "track_points"))
@@ -55,6 +66,11 @@ def shared_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.shared_ids(read_table(spark, data_dir, "vehicle_events"))
 
 
+def device_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the devices whose clocks run ahead, or whose messages usually arrive late."""
+    return devices.punctuality(read_table(spark, data_dir, "topic_messages"))
+
+
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count at how many of a device's moments each of the five feeds is missing."""
     return sensors.feed_completeness(read_feeds(spark, data_dir))
@@ -70,6 +86,12 @@ def speed_sensor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.speed_agreement(*read_tables(spark, data_dir, "vehicle_events", "gps_events"))
 
 
+def camera_detection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many of the vehicles that pass each camera it reports, to find blind ones."""
+    vehicles, sightings = read_tables(spark, data_dir, "vehicle_events", "traffic_events")
+    return sensors.detection_rates(dimensions.cameras(sightings), vehicles, sightings)
+
+
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check camera snapshots for missing, corrupt and frozen pictures."""
     return sensors.snapshot_audit(read_table(spark, data_dir, "traffic_events"))

@@ -5,14 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waylake.functions import clock, geo, measures
+from waylake.functions import clock, geo, measures, pictures
 from waylake.functions.columns import has
+from waylake.operators.proximity import near_pairs
 from waylake.operators.ranges import stack
 from waylake.operators.series import with_neighbours
 from waylake.records import events
 from waylake.records.events import IDENTITY, MOMENT, POSITION, event_date
 
-_BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
+# A vehicle this close to a camera should be seen by it.
+CAMERA_RANGE_METRES = 50
 
 
 def feed_completeness(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,19 +76,37 @@ def speed_agreement(vehicle_events: DataFrame, gps_events: DataFrame) -> DataFra
     )
 
 
+def detection_rates(
+    cameras: DataFrame, vehicle_events: DataFrame, traffic_events: DataFrame
+) -> DataFrame:
+    """Per camera and date: the fixes within its range, and how many of them it reported.
+
+    Counting sightings alone cannot tell a blind camera from a quiet street; this can.
+    """
+    placed = cameras.select("camera_id", *POSITION)
+    fixes = events.fixes(vehicle_events).drop("event_id")
+    passes = near_pairs(placed, fixes, CAMERA_RANGE_METRES).select("probe.camera_id", "target.*")
+    sighting = ["camera_id", *MOMENT]
+    sightings = traffic_events.where(has("event_id")).select(*sighting).distinct()
+    return (
+        passes.join(sightings.withColumn("seen", F.lit(True)), sighting, "left")
+        .groupBy("camera_id", event_date())
+        .agg(F.count("*").alias("passes"), F.count("seen").alias("detected"))
+        .withColumn("detection_rate", F.col("detected") / F.col("passes"))
+    )
+
+
 def snapshot_audit(traffic_events: DataFrame) -> DataFrame:
     """Per camera and date: missing, corrupt and repeated snapshots, and the size of the sound ones.
 
     A snapshot is large, so only its size and the SHA-256 of its whole text are shuffled.
     """
-    snapshot, length = F.col("snapshot"), F.octet_length("snapshot")
-    missing = F.coalesce(length, F.lit(0)) == 0
-    padding = F.when(snapshot.endswith("=="), 2).when(snapshot.endswith("="), 1).otherwise(0)
+    missing = F.zeroifnull(F.octet_length("snapshot")) == 0
     picture = F.when(
-        ~missing & (length % 4 == 0) & snapshot.rlike(_BASE64),
+        pictures.is_sound("snapshot"),
         F.struct(
-            F.sha2(snapshot, 256).alias("digest"),
-            (F.floor(length / 4) * 3 - padding).alias("bytes"),
+            F.sha2("snapshot", 256).alias("digest"),
+            pictures.decoded_bytes("snapshot").alias("bytes"),
         ),
     )
     sightings = traffic_events.where(has("camera_id", "event_time")).withColumn("picture", picture)

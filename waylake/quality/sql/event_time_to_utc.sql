@@ -1,11 +1,3 @@
-WITH timed AS (
-    SELECT *, [event_time + to_hours(h) FOR h IN [4, 5]
-        IF timezone('America/New_York', timezone('UTC', event_time + to_hours(h))) = event_time] AS instants
-    FROM messages WHERE event_time IS NOT NULL
-)
-SELECT message_id, topic, event_time,
-    CASE WHEN instants[2] <= broker_time THEN instants[2]
-        ELSE coalesce(instants[1], event_time + INTERVAL 5 HOUR) END AS event_utc,
-    len(instants) = 2 AS ambiguous,
+SELECT message_id, topic, event_time, event_utc, later_utc IS NOT NULL AS ambiguous,
     floor((epoch_us(broker_time) - epoch_us(event_utc)) / 1000)::BIGINT AS lag_ms
-FROM timed
+FROM timed_messages

@@ -1,18 +1,9 @@
-WITH readings AS (
-    -- A wall clock is four or five hours behind UTC; one that is skipped in spring counts as five.
-    SELECT *, [instant FOR instant IN [event_time + INTERVAL 4 HOUR, event_time + INTERVAL 5 HOUR]
-        IF timezone('America/New_York', timezone('UTC', instant)) = event_time] AS instants
-    FROM messages WHERE event_time IS NOT NULL
-), log AS (
-    SELECT *, CASE WHEN instants[2] <= broker_time THEN instants[2]
-        ELSE coalesce(instants[1], event_time + INTERVAL 5 HOUR) END AS sent
-    FROM readings
-), lags AS (
+WITH lags AS (
     SELECT topic,
-        epoch(max(sent) OVER (PARTITION BY topic, shard ORDER BY shard_offset, message_id) - sent)
-            AS behind,
+        epoch(max(event_utc) OVER (PARTITION BY topic, shard ORDER BY shard_offset, message_id)
+            - event_utc) AS behind,
         unnest([0, 30, 120, 600, 1800, 3600, 21600, 86400]) AS delay_seconds
-    FROM log
+    FROM timed_messages
 )
 SELECT topic, delay_seconds, count(*) FILTER (behind > delay_seconds) AS late,
     count(*) AS messages, late / count(*) AS late_share

@@ -1,10 +1,8 @@
 WITH readings AS (
-    -- A wall clock is four hours behind UTC if it can be, and otherwise five.
     SELECT *, floor(latitude * 10)::INT AS cell_lat, floor(longitude * 10)::INT AS cell_lon,
-        date_trunc('hour', event_time) + INTERVAL 4 HOUR AS in_summer,
-        if(hour(timezone('America/New_York', timezone('UTC', in_summer))) = hour(event_time),
-           in_summer, in_summer + INTERVAL 1 HOUR) AS hour_utc
-    FROM weather JOIN places USING (lat_lon) WHERE event_time IS NOT NULL AND isfinite(temperature)
+        date_trunc('hour', earlier_utc) AS hour_utc
+    FROM weather JOIN places USING (lat_lon) JOIN instants USING (event_time)
+    WHERE isfinite(temperature)
 ), differences AS (
     SELECT cell_lat, cell_lon, event_time::DATE AS event_date,
         if(isfinite(temperature_2m), temperature - temperature_2m, NULL) AS difference

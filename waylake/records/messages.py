@@ -13,6 +13,9 @@ from waylake.operators.series import Series
 SHARD = ["topic", "shard"]
 OFFSETS_PER_SLICE = 100_000
 
+# How far an event may be behind the latest one before a stream calls it late.
+WATERMARK_SECONDS = 2 * clock.MINUTE
+
 
 def shard_order(tie_break: str) -> Series:
     """The messages of each shard in offset order."""

@@ -24,6 +24,11 @@ WITH history AS (
          sin(radians(lat))] AS unit
     FROM (SELECT history_id, generate_subscripts(points, 1) - 1 AS point_no,
                  unnest(points, recursive := true) FROM paths)
+), path_lengths AS (
+    SELECT history_id, sum(12742 * asin(least(1, list_distance(unit, before) / 2))) AS km
+    FROM (SELECT *, lag(unit, 1, unit) OVER (PARTITION BY history_id ORDER BY point_no) AS before
+          FROM path_points)
+    GROUP BY history_id
 ), named_stays AS (
     SELECT * FROM history WHERE device_id IS NOT NULL AND on_globe AND seconds > 0
     QUALIFY history_id = max(history_id) OVER (PARTITION BY device_id, begin_utc)
@@ -120,6 +125,19 @@ WITH history AS (
                cos(radians(latitude)) * sin(radians(longitude)), sin(radians(latitude))] AS unit
     FROM pairs WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
         AND isfinite(latitude + longitude)
+), instants AS (
+    -- A wall clock is four or five hours behind UTC, or both in the repeated autumn hour. One that
+    -- is skipped in spring counts as five.
+    SELECT event_time, coalesce(possible[1], event_time + INTERVAL 5 HOUR) AS earlier_utc,
+        possible[2] AS later_utc
+    FROM (
+        SELECT event_time, [utc FOR utc IN [event_time + INTERVAL 4 HOUR, event_time + INTERVAL 5 HOUR]
+            IF timezone('America/New_York', timezone('UTC', utc)) = event_time] AS possible
+        FROM (SELECT event_time FROM weather_events UNION SELECT event_time FROM messages)
+    )
+), timed_messages AS (
+    SELECT *, if(later_utc <= broker_time, later_utc, earlier_utc) AS event_utc
+    FROM messages JOIN instants USING (event_time)
 ), vehicle AS (
     -- A range alone could be answered from Parquet statistics, which leave NaN out.
     SELECT DISTINCT *, isfinite(speed) AND speed BETWEEN 0 AND 250 AS plausible
@@ -140,6 +158,37 @@ WITH history AS (
     SELECT * FROM vehicle JOIN places USING (lat_lon)
     WHERE device_id IS NOT NULL AND event_time IS NOT NULL
     QUALIFY event_id = min(event_id) OVER (PARTITION BY device_id, event_time)
+), device_hours AS (
+    WITH stacked AS (
+        SELECT 'vehicle' AS feed, * FROM vehicle
+        UNION ALL BY NAME SELECT 'traffic' AS feed, * FROM traffic
+        UNION ALL BY NAME SELECT * FROM weather
+        UNION ALL BY NAME SELECT * FROM emergency
+    )
+    SELECT device_id, date_trunc('hour', event_time) AS hour_start,
+        count(*) FILTER (feed = 'vehicle') AS points,
+        min(speed) FILTER (isfinite(speed)) AS min_speed,
+        avg(speed) FILTER (isfinite(speed)) AS avg_speed,
+        max(speed) FILTER (isfinite(speed)) AS max_speed,
+        avg(temperature) FILTER (isfinite(temperature)) AS avg_temperature,
+        avg(precipitation) FILTER (isfinite(precipitation)) AS avg_precipitation,
+        avg(air_quality_index) FILTER (isfinite(air_quality_index)) AS avg_air_quality,
+        count(*) FILTER (feed = 'traffic') AS camera_events,
+        count(DISTINCT incident_id) FILTER (incident_type <> 'None') AS incidents
+    FROM stacked WHERE device_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+), cameras AS (
+    WITH cells AS (
+        SELECT camera_id, floor(latitude * 1000) AS cell_lat, floor(longitude * 1000) AS cell_lon,
+            avg(latitude) AS mean_latitude, avg(longitude) AS mean_longitude, count(*) AS seen,
+            min(event_time) AS first_time, max(event_time) AS last_time
+        FROM traffic JOIN places USING (lat_lon)
+        WHERE camera_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+    )
+    SELECT camera_id, mean_latitude AS latitude, mean_longitude AS longitude,
+        (sum(seen) OVER camera)::BIGINT AS sightings,
+        min(first_time) OVER camera AS first_seen, max(last_time) OVER camera AS last_seen
+    FROM cells WINDOW camera AS (PARTITION BY camera_id)
+    QUALIFY row_number() OVER (PARTITION BY camera_id ORDER BY seen DESC, cell_lat, cell_lon) = 1
 ), reports AS (
     SELECT * FROM emergency
     WHERE incident_id IS NOT NULL AND event_time IS NOT NULL AND incident_type <> 'None'

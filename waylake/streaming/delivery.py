@@ -9,10 +9,9 @@ from waylake.functions import clock
 from waylake.functions.columns import has
 from waylake.operators.series import with_total_before
 from waylake.records.events import IDENTITY
-from waylake.records.messages import SHARD, shard_order, with_fields
+from waylake.records.messages import SHARD, WATERMARK_SECONDS, shard_order, with_fields
 from waylake.sources.tables import SCHEMAS, read_folder
 from waylake.sources.versioned import VersionedTable
-from waylake.streaming.landing import WATERMARK_SECONDS
 from waylake.streaming.ledger import Ledger
 from waylake.streaming.runtime import Batch, append_batch, batch_writer, parquet_appender
 

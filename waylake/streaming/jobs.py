@@ -15,8 +15,8 @@ from waylake.operators.ranges import stack
 from waylake.records.events import IDENTITY
 from waylake.session import output_folder
 from waylake.sources.bus import Bus, ParquetBus
-from waylake.sources.tables import read_tables, stream_table, table_path
-from waylake.streaming import delivery, fleet, incidents, landing, strict_landing, weather
+from waylake.sources.tables import read_feeds, read_tables, stream_table, table_path
+from waylake.streaming import delivery, fleet, incidents, landing, marts, strict_landing, weather
 from waylake.streaming.runtime import run
 
 
@@ -218,3 +218,14 @@ def stream_incident_warnings(
     streams = [stream_table(spark, data_dir, feed.table) for feed in (VEHICLE, EMERGENCY)]
     run(incidents.warning_writer(*streams, root), every=every)
     return incidents.read_warnings(spark, root)
+
+
+def stream_mart_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep the figures per device and hour current, by building only the hours that change."""
+    root = output_folder(spark, "device-hours", output)
+    feeds = (VEHICLE, TRAFFIC, WEATHER, EMERGENCY)
+    streams = [stream_table(spark, data_dir, feed.table) for feed in feeds]
+    run(marts.device_hour_writer(streams, lambda: read_feeds(spark, data_dir), root), every=every)
+    return marts.open_device_hours(spark, root).read()

@@ -14,8 +14,6 @@ from waylake.sources.bus import Bus
 from waylake.sources.tables import landed_path, read_folder
 from waylake.streaming import runtime
 
-WATERMARK_SECONDS = 2 * clock.MINUTE
-
 _RUN_LOG = "topic string, run_no int, rows_total bigint, distinct_ids bigint, null_id_rows bigint"
 
 
@@ -28,7 +26,7 @@ def landing_writer(topic_messages: DataFrame, feed: Feed, root: str) -> DataStre
     watermarked = (
         messages.decode(topic_messages, feed)
         .withColumn("_instant", clock.as_instant(clock.to_utc("event_time")))
-        .withWatermark("_instant", f"{WATERMARK_SECONDS} seconds")
+        .withWatermark("_instant", f"{messages.WATERMARK_SECONDS} seconds")
         .drop("_instant")
     )
     return runtime.parquet_appender(
