@@ -6,6 +6,9 @@ from tests import awkward
 from tests.support import write_tables
 from waylake.session import build_session
 
+# On tables this small, optimised machine code costs more to compile than it saves.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             # A zone with clock changes shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -7,7 +7,7 @@ import pytest
 from tests.support import add_file, assert_same_rows, at, write_tables
 from waylake.cli import main
 from waylake.feeds import VEHICLE
-from waylake.plans import events, lake, track_table
+from waylake.plans import events, lake, track, track_table
 from waylake.sources.csv_files import write_csv
 from waylake.sources.tables import read_table
 from waylake.streaming import delivery, fleet, landing
@@ -25,6 +25,16 @@ def test_a_report_is_written_under_the_output(spark, awkward_dir, tmp_path):
     assert "max_repeats" in spark.read.parquet(f"{tmp_path}/snapshot_audit").columns
 
 
+def test_job_options_reach_the_job(spark, awkward_dir, tmp_path):
+    places = ["--input", awkward_dir, "--output", str(tmp_path)]
+    main(["run", "traffic_volume_forecast", "--cutoff", "2024-10-28", *places])
+    hours = [row.hour_start for row in spark.read.parquet(f"{tmp_path}/forecast").collect()]
+    assert min(hours) == at(0)
+    main(["run", "track_build", "--opening-time", "", *places])
+    as_written = track.build_track(read_table(spark, awkward_dir, "location_history"), None)
+    assert_same_rows(spark.table("waylake_tracks.track"), as_written)
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -119,6 +119,26 @@ def test_late_readings_extend_split_and_withdraw_alerts(send_gps):
     assert_same_rows(alerts({300: 5}, id_prefix="a"), [(start, third, at(-300), 600)])
 
 
+def test_late_weather_corrects_a_pair_without_rewriting_it(spark, tmp_path):
+    data_dir, moment = write_tables(tmp_path), {"device_id": "d", "event_time": at(0)}
+    add_file(tmp_path, "vehicle_events", [moment | {"event_id": "v"}])
+    for sent, shown in ((None, None), ("m", "m"), ("a", "a"), ("z", "a")):
+        before = data_files(tmp_path / "out" / "pairs")
+        add_file(tmp_path, "weather_events", [moment | {"event_id": sent, "weather_type": sent}])
+        pairs = jobs.stream_vehicle_weather_join(spark, data_dir, f"{tmp_path}/out")
+        assert_same_rows(pairs.select("event_id", "weather_type"), [("v", shown)])
+        assert before.items() <= data_files(tmp_path / "out" / "pairs").items()
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    for number in range(3):
+        add_file(tmp_path, "topic_messages", [message(number, GPS.topic)])
+    bus = ParquetBus(spark, f"{tmp_path}/topic_messages.parquet", bytes_per_batch=1)
+    landing.land(bus, f"{tmp_path}/lake", [GPS])
+    assert len(list(tmp_path.glob("lake/checkpoints/*/commits/[0-9]"))) == 3
+    assert landing.read_landed(spark, f"{tmp_path}/lake", GPS).count() == 3
+
+
 def test_a_running_query_keeps_its_table_current(spark, tmp_path):
     data_dir, root = write_tables(tmp_path), f"{tmp_path}/out"
     query = fleet.last_position_writer(

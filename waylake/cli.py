@@ -24,6 +24,13 @@ _BUS_HELP = f"a folder of Parquet messages, or {_KAFKA}HOST:PORT"
 _INPUT_HELP = "the folder that holds the input tables as <name>.parquet, or a landing's root"
 _EVERY_HELP = "keep running, with a batch this often (such as '30 seconds')"
 _FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+# The parameters that only some jobs have, and their help.
+_JOB_OPTIONS = {
+    "every": f"streams: {_EVERY_HELP}",
+    "source": f"streams of messages: {_BUS_HELP}",
+    "cutoff": "models: the date on which training ends and scoring begins",
+    "opening_time": "track_build: the UTC time HH:mm:ss at which exports open, or '' for none",
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -39,6 +46,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
 def _open_bus(spark: SparkSession, address: str) -> Bus:
     if address.startswith(_KAFKA):
         return KafkaBus(spark, address.removeprefix(_KAFKA))
@@ -60,10 +71,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job over a folder of input tables."""
     job = all_jobs()[args.job]
     accepted = inspect.signature(job).parameters
-    options = {"every": args.every, "source": args.source and _open_bus(spark, args.source)}
-    options = {name: value for name, value in options.items() if value}
+    options = {name: vars(args)[name] for name in _JOB_OPTIONS if vars(args)[name] is not None}
     if unknown := sorted(options.keys() - accepted):
-        raise SystemExit(f"{args.job} takes no --{unknown[0]}.")
+        raise SystemExit(f"{args.job} takes no {_flag(unknown[0])}.")
+    if "source" in options:
+        options["source"] = _open_bus(spark, args.source)
     if "output" in accepted:
         options["output"] = args.output
     result = job(spark, args.input, **options)
@@ -142,8 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, needs_output=False)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--input", required=True, help=_INPUT_HELP)
-    run.add_argument("--every", help=_EVERY_HELP)
-    run.add_argument("--source", help=f"in place of topic_messages: {_BUS_HELP}")
+    for name, text in _JOB_OPTIONS.items():
+        run.add_argument(_flag(name), help=text)
 
     publish = command("publish", _publish)
     publish.add_argument("--input", required=True, help=_INPUT_HELP)

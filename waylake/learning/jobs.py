@@ -1,46 +1,54 @@
-"""Entry points of the models. Each stores what it learned, and a report, under ``output``."""
+"""Entry points of the models. Each stores what it learned, and a report, under ``output``.
+
+Those that predict learn from what happened before ``cutoff``, a date, and score what came after.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waylake.learning import driving, forecast, habits, trips
+from waylake.learning.training import CUTOFF
 from waylake.session import output_folder
 from waylake.sources.tables import read_table, read_tables, write_folder
 
 
 def travel_mode_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Learn the mode of travel from a path's movement, and label new and unlabelled paths."""
     exports = read_table(spark, data_dir, "location_history")
-    return trips.classify_modes(exports, output_folder(spark, "modes", output))
+    return trips.classify_modes(exports, output_folder(spark, "modes", output), cutoff)
 
 
 def trip_duration_prediction(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Predict how long a trip will take from what is known when it starts."""
     exports = read_table(spark, data_dir, "location_history")
-    return trips.predict_durations(exports, output_folder(spark, "durations", output))
+    return trips.predict_durations(exports, output_folder(spark, "durations", output), cutoff)
 
 
-def speed_prediction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def speed_prediction(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
     """Predict driving speed from place, time, device and weather."""
     tables = read_tables(spark, data_dir, "vehicle_events", "weather_events")
-    return driving.predict_speeds(*tables, output_folder(spark, "speeds", output))
+    return driving.predict_speeds(*tables, output_folder(spark, "speeds", output), cutoff)
 
 
-def incident_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incident_risk_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
     """Score the risk of an incident at each point of a route."""
     tables = read_tables(spark, data_dir, "vehicle_events", "weather_events", "emergency_events")
-    return driving.score_incident_risk(*tables, output_folder(spark, "risk", output))
+    return driving.score_incident_risk(*tables, output_folder(spark, "risk", output), cutoff)
 
 
 def traffic_volume_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Forecast hourly camera traffic in every area four days ahead."""
     root = output_folder(spark, "forecast", output)
-    volumes = forecast.forecast_volumes(read_table(spark, data_dir, "traffic_events"))
+    volumes = forecast.forecast_volumes(read_table(spark, data_dir, "traffic_events"), cutoff)
     stored = write_folder(volumes, f"{root}/forecast")
     write_folder(forecast.error_report(stored), f"{root}/report")
     return stored.drop("baseline")

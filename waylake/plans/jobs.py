@@ -48,10 +48,16 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_points(read_table(spark, data_dir, "track_points"))
 
 
-def track_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def track_build(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    opening_time: str | None = track.OPENING_TIME,
+) -> DataFrame:
     """Turn the timeline exports into a track of evenly timed points, as a table and as CSV."""
     database = open_database(spark, "tracks", output)
-    built = track.store_track(read_table(spark, data_dir, "location_history"), database)
+    exports = read_table(spark, data_dir, "location_history")
+    built = track.store_track(exports, database, opening_time)
     track.export_csv(built, f"{database.location}/track_csv")
     return built
 

@@ -54,22 +54,31 @@ def compact(landed_folder: str, feed: Feed, table: VersionedTable) -> None:
     files are never touched, so the landing can keep running and retention can clear them later.
     """
     landed = table.spark.read.schema(feed.schema).parquet(landed_folder)
-    named = landed.withColumn("landed_file", F.col("_metadata.file_name"))
-    arrived = named.join(table.read().select("landed_file").distinct(), "landed_file", "left_anti")
+    held = table.read().select("landed_file").distinct()
+    written = F.unix_micros("_metadata.file_modification_time")
+
+    def not_held(rows: DataFrame) -> DataFrame:
+        named = rows.withColumn("landed_file", F.col("_metadata.file_name"))
+        return named.join(held, "landed_file", "left_anti")
+
+    # This reads no column of the landed files, and lets all later passes skip the older files.
+    oldest_new = not_held(landed.withColumn("written", written)).agg(F.min("written")).first()[0]
+    if oldest_new is None:
+        return
+    arrived = not_held(landed.where(written >= oldest_new))
     dates = table.partitions_of(arrived)
     rows = table.read(dates).unionByName(arrived)
 
-    def check_counts(written: DataFrame) -> None:
+    def check_counts(compacted: DataFrame) -> None:
         balance = stack(
             part.select(event_date(), F.lit(sign).alias("rows"))
-            for part, sign in ((rows, 1), (written, -1))
+            for part, sign in ((rows, 1), (compacted, -1))
         )
         lost = balance.groupBy("event_date").agg(F.sum("rows").alias("rows"))
         if wrong := lost.where(F.col("rows") != 0).first():
             raise RuntimeError(f"Compaction is {wrong.rows} rows short on {wrong.event_date}.")
 
-    if dates:
-        table.replace(rows, dates, verify=check_counts)
+    table.replace(rows, dates, verify=check_counts)
 
 
 def compaction_report(table: VersionedTable) -> DataFrame:

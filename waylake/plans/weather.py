@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, measures
+from waylake.functions.columns import ColumnOrName
 from waylake.operators.ranges import explode_range
-from waylake.operators.salting import salted_join
+from waylake.operators.salting import lookup_join, salted_join
 from waylake.operators.series import Series, with_row_number
 from waylake.records.track import weather_span
 from waylake.session import checkpoint
@@ -44,11 +45,10 @@ def store_code_dimension(lists: DataFrame, database: Database) -> DataFrame:
     return database.save("weather_codes", numbered.select("weather_code", "description", "row_no"))
 
 
-def with_weather_type(rows: DataFrame, weather_codes: DataFrame) -> DataFrame:
+def with_weather_type(rows: DataFrame, weather_codes: DataFrame, row_id: ColumnOrName) -> DataFrame:
     """Add the description of ``weather_code``; it is null for a code that is not listed."""
     types = weather_codes.select("weather_code", F.col("description").alias("weather_type"))
-    # The code list is a fixed standard of a hundred entries.
-    return rows.join(F.broadcast(types), "weather_code", "left")
+    return lookup_join(rows, types, ["weather_code"], spread_by=row_id)
 
 
 def _span_weather(spans: DataFrame, weather_hourly: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ def with_point_weather(
     spans = checkpoint(spanned.groupBy(*_SPAN).count())
     weather = _span_weather(spans, weather_hourly)
     joined = salted_join(spanned, weather, _SPAN, "point_id", counts=spans)
-    return with_weather_type(joined, weather_codes).fillna({"hours_matched": 0}).drop(*_SPAN)
+    described = with_weather_type(joined, weather_codes, "point_id")
+    return described.fillna({"hours_matched": 0}).drop(*_SPAN)
 
 
 def match_counts(weather_events: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def summarise(responses: DataFrame, weather_codes: DataFrame) -> DataFrame:
         *[measures.array_mean(source).alias(name) for name, source in MEASURES.items()],
         measures.array_commonest("weather_code").alias("weather_code"),
     )
-    return with_weather_type(summary, weather_codes).select(*summary.columns, "weather_type")
+    described = with_weather_type(summary, weather_codes, "request_id")
+    return described.select(*summary.columns, "weather_type")
 
 
 def _fault() -> Column:

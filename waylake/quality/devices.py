@@ -16,6 +16,8 @@ from waylake.records.messages import WATERMARK_SECONDS, with_fields
 # Stray positions split a minute of any device now and then, but never this many or this share.
 MIN_SPLIT_MINUTES = 5
 MIN_SPLIT_SHARE = 0.05
+# This many mistimed messages, such as old events sent again, say nothing about a device yet.
+STRAY_MESSAGES = 5
 
 
 def register_mismatches(vehicles: DataFrame, vehicle_events: DataFrame) -> DataFrame:
@@ -75,8 +77,8 @@ def punctuality(topic_messages: DataFrame) -> DataFrame:
     """
     timed = with_fields(topic_messages, [DEVICE_ID, EVENT_TIME]).where(has(*MOMENT))
     sent = clock.instant_received_by("event_time", "broker_time")
-    lag, half = F.col("lag"), F.col("messages") / 2
-    finding = F.when(F.col("ahead") > half, "ahead").when(F.col("behind") > half, "behind")
+    lag, limit = F.col("lag"), F.greatest(F.col("messages") / 2, F.lit(STRAY_MESSAGES))
+    finding = F.when(F.col("ahead") > limit, "ahead").when(F.col("behind") > limit, "behind")
     return (
         timed.withColumn("lag", clock.whole_seconds_between(sent, "broker_time"))
         .groupBy("device_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waylake.functions import clock
-from waylake.sources.tables import SCHEMAS, append_missing, stream_parquet
+from waylake.sources.tables import BYTES_PER_BATCH, SCHEMAS, append_missing, stream_parquet
 
 _IDENTITY = ["topic", "msg_key"]
 _MAX_SHARDS = 2**16
@@ -31,14 +31,14 @@ class ParquetBus:
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
+    bytes_per_batch: int | None = BYTES_PER_BATCH
 
     def subscribe(self, *topics: str) -> DataFrame:
         # A column taken from folder names comes last. Declaring it so lets a stream start before
         # the first topic folder exists.
         fields = StructType.fromDDL(SCHEMAS["topic_messages"])
         schema = StructType(sorted(fields, key=lambda column: column.name == "topic"))
-        messages = stream_parquet(self.spark, self.path, schema, self.files_per_batch)
+        messages = stream_parquet(self.spark, self.path, schema, self.bytes_per_batch)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
     def publish(self, messages: DataFrame, *topics: str) -> None:
@@ -58,6 +58,7 @@ class KafkaBus:
     spark: SparkSession
     bootstrap_servers: str
     options: dict[str, str] = field(default_factory=dict)
+    messages_per_batch: int = 200_000_000
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
@@ -67,7 +68,8 @@ class KafkaBus:
         return {"startingOffsets": "earliest", **chosen, **self._connection()}
 
     def subscribe(self, *topics: str) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", **self.read_options(*topics)))
+        reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_batch)
+        return from_kafka(reader.load(format="kafka", **self.read_options(*topics)))
 
     def publish(self, messages: DataFrame, *topics: str) -> None:
         sent = from_kafka(self.spark.read.load(format="kafka", **self.read_options(*topics)))

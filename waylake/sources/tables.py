@@ -38,6 +38,9 @@ SCHEMAS = {
     **{feed.table: feed.schema for feed in FEEDS},
 }
 
+# A stream works a backlog off in batches of this size, so that a failure repeats only that much.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -72,7 +75,7 @@ def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, bytes_per_batch: int | None
 ) -> DataFrame:
     """Follow a Parquet folder (or read a single file) as a stream, oldest files first."""
     if files.is_file(spark, path):
@@ -80,13 +83,13 @@ def stream_parquet(
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, find_table(spark, data_dir, name), SCHEMAS[name])
+    return stream_parquet(spark, find_table(spark, data_dir, name), SCHEMAS[name], BYTES_PER_BATCH)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

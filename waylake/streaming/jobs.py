@@ -118,7 +118,9 @@ def stream_late_arrivals(
 ) -> DataFrame:
     """Divert messages that fall behind their shard's two-minute watermark, and list them."""
     root = output_folder(spark, "lateness", output)
-    run(delivery.lateness_writer(_bus(spark, data_dir, source).subscribe(), root), every=every)
+    # The files of a dump need not be in offset order, so a batch takes all that have arrived.
+    bus = source or ParquetBus(spark, table_path(data_dir, "topic_messages"), bytes_per_batch=None)
+    run(delivery.lateness_writer(bus.subscribe(), root), every=every)
     seconds_late = clock.whole_seconds_between("event_time", "watermark_time")
     return delivery.read_arrivals(spark, root, delivery.LATE).select(
         "message_id", "topic", "event_time", "watermark_time", seconds_late.alias("seconds_late")
@@ -182,7 +184,7 @@ def stream_vehicle_weather_join(
     root = output_folder(spark, "pairs", output)
     streams = [stream_table(spark, data_dir, feed.table) for feed in (VEHICLE, WEATHER)]
     run(weather.pairing_writer(*streams, root), every=every)
-    return weather.open_pairs(spark, root).read()
+    return weather.read_pairs(spark, root)
 
 
 def stream_weather_enrichment(

@@ -21,26 +21,36 @@ _FOLDER_COLUMNS = "event_date date, batch_id bigint"
 
 
 class Ledger:
-    """The first copy of every event of ``stream``. Rows equal in ``identity`` must be copies."""
+    """The first copy of every event, with the columns of ``like``.
 
-    def __init__(self, stream: DataFrame, path: str, identity: Sequence[str] = ("event_id",)):
-        self._spark = stream.sparkSession
+    Rows that are equal in ``identity`` must be copies of each other.
+    """
+
+    def __init__(self, like: DataFrame, path: str, identity: Sequence[str] = ("event_id",)):
+        self._spark = like.sparkSession
         self._path = path
         self._identity = list(identity)
-        self._columns = stream.columns
-        self._schema = StructType([*stream.schema, *StructType.fromDDL(_FOLDER_COLUMNS)])
+        self._columns = like.columns
+        self._schema = StructType([*like.schema, *StructType.fromDDL(_FOLDER_COLUMNS)])
 
     def admit(self, batch: Batch, rows: DataFrame | None = None) -> DataFrame:
         """Record the events of a batch (or of some of its ``rows``), and return the new ones.
 
         A repeated batch gets the same answer as the first time.
         """
-        offered = (batch.rows if rows is None else rows).select(*self._columns).distinct()
-        new = offered.join(self.before(batch).select(*self._identity), self._identity, "left_anti")
-        append_batch(new.select(*self._columns, event_date()), self._path, batch, ["event_date"])
+        self.record(batch, self.unseen(batch, batch.rows if rows is None else rows))
         folders = [f"event_date={date}/batch_id={batch.id}" for date in batch.dates]
         return self._read(folders).select(*self._columns)
 
+    def unseen(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        """Those of a batch's ``rows`` that no earlier batch has recorded, once each."""
+        seen = self.before(batch).select(*self._identity)
+        return rows.distinct().join(seen, self._identity, "left_anti")
+
+    def record(self, batch: Batch, unseen: DataFrame) -> None:
+        """Store a batch's unseen events, in place of what an earlier try of that batch stored."""
+        append_batch(unseen.select(*self._columns, event_date()), self._path, batch, ["event_date"])
+
     def before(self, batch: Batch) -> DataFrame:
         """The events of earlier batches that lie within this one's reach."""
         stored = self._read([f"event_date={date}" for date in batch.dates])

@@ -10,21 +10,24 @@ from waylake.functions.columns import has
 from waylake.operators.salting import lookup_join
 from waylake.plans.events import with_vehicle
 from waylake.plans.weather import with_weather_type
-from waylake.records.events import IDENTITY, MOMENT, event_date, one_per_moment
+from waylake.records.events import IDENTITY, MOMENT, one_per_moment
 from waylake.records.messages import with_fields
-from waylake.sources.tables import read_folder
-from waylake.sources.versioned import VersionedTable
+from waylake.session import run_together
+from waylake.sources.tables import no_rows, read_folder
 from waylake.streaming.ledger import Ledger
 from waylake.streaming.runtime import Batch, append_batch, batch_writer, interleave
 
 _CONDITIONS = ["temperature", "precipitation", "weather_type"]
+_VEHICLE = [*IDENTITY, "lat_lon", "speed"]
+_READING_SCHEMA = """
+    weather_event_id string, temperature double, precipitation double, weather_type string"""
+_PAIR_SCHEMA = f"""
+    event_id string, device_id string, event_time timestamp_ntz, lat_lon string, speed double,
+    {_READING_SCHEMA}"""
 
 
-def open_pairs(spark: SparkSession, root: str) -> VersionedTable:
-    schema = """
-        event_id string, device_id string, event_time timestamp_ntz, lat_lon string, speed double,
-        weather_event_id string, temperature double, precipitation double, weather_type string"""
-    return VersionedTable(spark, f"{root}/vehicle_weather", schema, event_date())
+def _best_readings(weather: DataFrame) -> DataFrame:
+    return one_per_moment(weather, *_CONDITIONS).withColumnRenamed("event_id", "weather_event_id")
 
 
 def pairing_writer(
@@ -33,27 +36,43 @@ def pairing_writer(
     """Keep every vehicle event beside the weather event of its moment, whichever comes first.
 
     An outer join of two streams would hold a vehicle event back until its watermark passed, and
-    could not correct it afterwards. Here it shows at once, and gets its weather when that arrives.
+    could not correct it afterwards. Here it is appended at once, with the weather known so far.
+    Weather that comes after it is appended as a correction, so a batch never rewrites older rows.
     """
-    table = open_pairs(vehicle_events.sparkSession, root)
-    vehicles = vehicle_events.where(has(*IDENTITY)).select(*IDENTITY, "lat_lon", "speed")
+    vehicles = vehicle_events.where(has(*IDENTITY)).select(*_VEHICLE)
     weather = weather_events.where(has(*IDENTITY)).select(*IDENTITY, *_CONDITIONS)
-    ledger = Ledger(weather, f"{root}/weather")
+    readings = Ledger(weather, f"{root}/weather")
+    pairs = Ledger(no_rows(vehicles.sparkSession, _PAIR_SCHEMA), f"{root}/pairs")
 
     def apply(batch: Batch) -> None:
-        readings = ledger.before(batch).unionByName(ledger.admit(batch, batch.side("weather")))
-        conditions = one_per_moment(readings, *_CONDITIONS)
-        stored, within = table.read(batch.dates), batch.reaches("event_time")
-        route = stored.where(within).select(*vehicles.columns).unionByName(batch.side("vehicles"))
-        paired = route.distinct().join(
-            conditions.withColumnRenamed("event_id", "weather_event_id"), MOMENT, "left"
+        new_readings = readings.admit(batch, batch.side("weather"))
+        known = _best_readings(readings.before(batch).unionByName(new_readings))
+        new_vehicles = pairs.unseen(batch, batch.side("vehicles"))
+        earlier = pairs.before(batch).select(*IDENTITY)
+        corrections = earlier.join(_best_readings(new_readings), MOMENT).drop(*MOMENT)
+        run_together(
+            batch.rows.sparkSession,
+            lambda: pairs.record(batch, new_vehicles.join(known, MOMENT, "left")),
+            lambda: append_batch(corrections, f"{root}/corrections", batch),
         )
-        table.replace(stored.where(~within).unionByName(paired), batch.dates, batch.id)
 
     both = interleave(vehicles=vehicles, weather=weather)
     return batch_writer(both, f"{root}/checkpoint", apply)
 
 
+def read_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every vehicle event with its weather: of its own and its corrections, the smallest id."""
+    offered = read_folder(spark, f"{root}/corrections", f"event_id string, {_READING_SCHEMA}")
+    reading = F.when(has("weather_event_id"), F.struct("weather_event_id", *_CONDITIONS))
+    corrections = offered.groupBy("event_id").agg(F.min(reading).alias("correction"))
+    return (
+        read_folder(spark, f"{root}/pairs", _PAIR_SCHEMA)
+        .join(corrections, "event_id", "left")
+        .withColumn("best", F.least(reading, "correction"))
+        .select(*_VEHICLE, "best.*")
+    )
+
+
 def enrichment_writer(
     vehicle_messages: DataFrame,
     weather_hourly: DataFrame,
@@ -73,21 +92,20 @@ def enrichment_writer(
         *geo.cell_columns(geo.AREA_GRID, F.get("location", 0), F.get("location", 1)),
         clock.hour_start(clock.to_utc("event_time")).alias("hour_utc"),
     )
-    archive = weather_hourly.select(
-        *geo.CELL,
-        "hour_utc",
-        F.col("temperature_2m").alias("temperature"),
-        "precipitation",
-        "weather_code",
+    cell_hour = [*geo.CELL, "hour_utc"]
+    archive = (
+        with_weather_type(weather_hourly, weather_codes, F.struct(*cell_hour))
+        .withColumnRenamed("temperature_2m", "temperature")
+        .select(*cell_hour, *_CONDITIONS)
     )
     register = vehicles.select("device_id", "vehicle_type")
 
     def apply(batch: Batch) -> None:
         needed = archive.where(batch.reaches("hour_utc"))
-        with_weather = lookup_join(batch.rows, needed, [*geo.CELL, "hour_utc"], "message_id")
+        with_weather = lookup_join(batch.rows, needed, cell_hour, "message_id")
         per_device = batch.rows.groupBy("device_id").count()
         with_type = with_vehicle(with_weather, register, "message_id", counts=per_device)
-        enriched = with_weather_type(with_type, weather_codes).select(
+        enriched = with_type.select(
             "message_id", "device_id", "hour_utc", *_CONDITIONS, "vehicle_type"
         )
         append_batch(enriched, f"{root}/enriched", batch)
