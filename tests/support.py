@@ -22,6 +22,12 @@ from waylake.sources.tables import SCHEMAS
 
 MONDAY = datetime(2024, 10, 28)
 
+# Settings under which small tables are shuffled the way large ones are.
+AS_ON_A_CLUSTER = {
+    "autoBroadcastJoinThreshold": "-1",
+    "adaptive.coalescePartitions.enabled": "false",
+}
+
 _JOBS_AT_ONCE = 6
 
 _SQL_TYPES = {
@@ -171,7 +177,6 @@ def physical_plan(rows: DataFrame) -> str:
 
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task makes, when all is shuffled as on a cluster."""
-    shuffled = {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false"}
-    with settings(rows.sparkSession, shuffled):
+    with settings(rows.sparkSession, AS_ON_A_CLUSTER):
         tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
     return max(Counter(tasks).values()) / len(tasks)

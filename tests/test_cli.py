@@ -1,11 +1,12 @@
 """The command line, from raw exports to compacted events."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from tests.support import add_file, assert_same_rows, at, write_tables
-from waylake.cli import main
+from waylake.cli import all_jobs, main
 from waylake.feeds import VEHICLE
 from waylake.plans import events, lake, track, track_table
 from waylake.sources.csv_files import write_csv
@@ -20,6 +21,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "open_database" not in listed
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_report_is_written_under_the_output(spark, awkward_dir, tmp_path):
     main(["run", "snapshot_audit", "--input", awkward_dir, "--output", str(tmp_path)])
     assert "max_repeats" in spark.read.parquet(f"{tmp_path}/snapshot_audit").columns

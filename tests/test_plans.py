@@ -10,6 +10,7 @@ from waylake.analytics import jobs as analytics
 from waylake.cli import all_jobs
 from waylake.feeds import WEATHER
 from waylake.plans import events, lake, marts, track
+from waylake.quality.exports import continuity_breaks
 from waylake.records import messages
 from waylake.records.track import usable_points
 from waylake.sources.tables import read_feeds, read_table, read_tables
@@ -67,6 +68,17 @@ def test_an_export_with_most_of_the_rows_is_spread_over_the_tasks(spark, large_d
     assert largest_task_share(track.build_track(exports.withColumn("file_id", merged))) < 0.2
 
 
+def test_a_point_repeated_under_many_ids_is_spread_over_the_tasks(spark):
+    repeats = spark.range(30_000).selectExpr(
+        "id AS point_id",
+        "'d' AS device_id",
+        "'2024-10-28 09:00:00-04:00' AS span_begin",
+        "'2024-10-28 09:05:00-04:00' AS span_end",
+    )
+    overlaps = continuity_breaks(repeats)
+    assert largest_task_share(overlaps) < 0.25 and overlaps.count() == 29_999
+
+
 def test_decoding_needs_no_shuffle_and_filters_do_not_parse_again(spark, sample_dir):
     decoded = messages.decode(read_table(spark, sample_dir, "topic_messages"), WEATHER)
     filtered = decoded.dropna(subset=["event_id", "device_id", "event_time"])

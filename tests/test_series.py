@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 from waylake.operators.series import (
     Series,
     collapse_runs,
@@ -29,9 +29,11 @@ def rows(spark):
     return frame(spark, "key string, t int, value int", ROWS).repartition(5)
 
 
-@pytest.fixture(params=[1, 17, 10_000])
+@pytest.fixture(params=[1, 17, 10_000, None])
 def series(request, spark):
-    return Series(["key"], ["t"], F.floor(F.col("t") / request.param))
+    """Slices of a given length, or of sampled ranges."""
+    with settings(spark, {"adaptive.coalescePartitions.enabled": str(bool(request.param))}):
+        yield Series(["key"], ["t"], request.param and F.floor(F.col("t") / request.param))
 
 
 def test_row_numbers(rows, series):

@@ -1,17 +1,27 @@
 """What the storing jobs leave behind, and what running them again does."""
 
 import json
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, at, data_files, frame, message
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    data_files,
+    frame,
+    message,
+    settings,
+)
 from waylake.definitions import sql_definition
 from waylake.feeds import FEEDS, VEHICLE
 from waylake.plans import jobs, lake, warehouse, weather, weather_responses
 from waylake.sources.catalog import Database
-from waylake.sources.tables import read_table
+from waylake.sources.tables import read_table, with_columns_of
 from waylake.streaming import landing
 
 
@@ -57,6 +67,19 @@ def test_a_merge_keeps_old_rows_and_leaves_other_dates_untouched(spark, tmp_path
     assert_same_rows(set_aside.select("message_id", "reason"), [(4, "no_event_time")])
 
 
+def test_a_small_date_gets_one_file_and_a_large_one_many(spark, tmp_path):
+    landed = spark.range(60_000).selectExpr(
+        "md5(string(id)) AS event_id",
+        "'d' AS device_id",
+        "timestampadd(DAY, int(id < 100), TIMESTAMP_NTZ '2024-10-28') AS event_time",
+    )
+    table = warehouse.EventTable(spark, VEHICLE, str(tmp_path))
+    with settings(spark, {"adaptive.advisoryPartitionSizeInBytes": "500k", **AS_ON_A_CLUSTER}):
+        table.merge_landed(with_columns_of(landed, VEHICLE.table))
+    files = Counter(path.parent.name for path in data_files(tmp_path))
+    assert files["event_date=2024-10-28"] > 3 and files["event_date=2024-10-29"] == 1
+
+
 def test_the_catalog_points_at_the_landed_files(spark, sample_dir, awkward_dir, tmp_path):
     for data_dir in (sample_dir, awkward_dir):
         jobs.lake_catalog(spark, data_dir, str(tmp_path))

@@ -83,15 +83,20 @@ def camera_travel_times(traffic_events: DataFrame) -> DataFrame:
 def encounters(vehicle_events: DataFrame) -> DataFrame:
     """The pairs of devices that were at the same spot at the same time, such as convoys."""
     fixes = events.fixes(vehicle_events).drop("event_id")
-    near = near_pairs(fixes, fixes, CONTACT_METRES, seconds=(-CONTACT_SECONDS, CONTACT_SECONDS))
-    device_a, device_b = F.col("probe.device_id"), F.col("target.device_id")
+    # Each fix looks only ahead in time, so two fixes meet twice only when they are simultaneous.
+    near = near_pairs(fixes, fixes, CONTACT_METRES, seconds=(0, CONTACT_SECONDS))
+    earlier, later = F.col("probe"), F.col("target")
+    in_id_order = earlier["device_id"] < later["device_id"]
+    once = in_id_order | (earlier["event_time"] < later["event_time"])
+    fix_a = F.when(in_id_order, earlier).otherwise(later)
+    fix_b = F.when(in_id_order, later).otherwise(earlier)
     return (
-        near.where(device_a < device_b)
-        .groupBy(device_a.alias("device_a"), device_b.alias("device_b"))
+        near.where(once & (earlier["device_id"] != later["device_id"]))
+        .groupBy(fix_a["device_id"].alias("device_a"), fix_b["device_id"].alias("device_b"))
         .agg(
             F.count("*").alias("contacts"),
-            F.min("probe.event_time").alias("first_time"),
-            F.max("probe.event_time").alias("last_time"),
+            F.min(fix_a["event_time"]).alias("first_time"),
+            F.max(fix_a["event_time"]).alias("last_time"),
             F.min("metres").alias("min_metres"),
         )
     )

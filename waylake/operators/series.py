@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from waylake.functions import clock
 from waylake.functions.columns import ColumnOrName, column, has
+from waylake.session import checkpoint
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
 
+# The step that ``monotonically_increasing_id`` takes from one partition to the next.
+_IDS_PER_PARTITION = 2**33
+
 # An aggregate function that can be applied to its own results (sum, min, max), and its input.
 Total = tuple[Callable[[str], Column], ColumnOrName]
 # A function of two consecutive rows, each given as a struct.
@@ -28,18 +32,34 @@ Between = Callable[[Column, Column], Column]
 class Series:
     """Which rows belong together, in what order, and where they may be cut.
 
-    ``slice_by`` must never be null and never fall along ``order_by``. The order should be total.
+    The order should be total. ``slice_by`` must never be null and never fall along it. Without
+    one, Spark samples the rows and cuts them into even ranges. That costs another shuffle, but also
+    divides any number of rows that differ in nothing but their id.
     """
 
     keys: Sequence[str]
     order_by: Sequence[str]
-    slice_by: Column
+    slice_by: Column | None = None
 
     @classmethod
     def in_time(cls, keys: Sequence[str], order_by: Sequence[str], slice_seconds: int) -> "Series":
         """A series whose first ordering column is a time, cut in slices of equal duration."""
         return cls(keys, order_by, clock.slot_number(order_by[0], slice_seconds))
 
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``SLICE``."""
+        if self.slice_by is not None:
+            return rows.withColumn(SLICE, self.slice_by)
+        order = [*self.keys, *self.order_by]
+        ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Each slice is 1/64 longer than the one before, so a range of any size has a few hundred at
+        # most: enough to hash evenly over the next tasks, and few enough to pass totals along.
+        place_in_range = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+        part = F.floor(F.log1p(place_in_range / 1000) * 64)
+        number = F.spark_partition_id().cast("long") * _IDS_PER_PARTITION + part
+        # Every evaluation would sample other borders, so the ranges are fixed by storing them.
+        return checkpoint(ranged.withColumn(SLICE, number))
+
     @property
     def within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order_by)
@@ -52,7 +72,7 @@ def with_total_before(rows: DataFrame, series: Series, name: str, total: Total)
     """
     combine, value = total
     earlier = (Window.unboundedPreceding, -1)
-    sliced = rows.withColumns({SLICE: series.slice_by, name: column(value), BORROWED: F.lit(False)})
+    sliced = series.cut(rows).withColumns({name: column(value), BORROWED: F.lit(False)})
 
     earlier_slices = Window.partitionBy(*series.keys).orderBy(SLICE).rowsBetween(*earlier)
     carried = (
@@ -81,7 +101,7 @@ def with_neighbours(rows: DataFrame, series: Series, *columns: str) -> DataFrame
     Only the first and last row of each slice look beyond it.
     """
     this = F.struct(*columns)
-    near = rows.withColumn(SLICE, series.slice_by).withColumns(
+    near = series.cut(rows).withColumns(
         {
             "previous": F.lag(this).over(series.within_slice),
             "next": F.lead(this).over(series.within_slice),
@@ -152,9 +172,9 @@ def collapse_runs(
             )
         )
 
-    single_rows = rows.select(
+    single_rows = series.cut(rows).select(
         *series.keys,
-        series.slice_by.alias(SLICE),
+        SLICE,
         row.alias("first"),
         row.alias("last"),
         *[column(value).alias(name) for name, (_, value) in totals.items()],

@@ -7,7 +7,6 @@ from waylake.functions import clock, geo, paths
 from waylake.functions.columns import has
 from waylake.operators.series import Series, with_row_number
 from waylake.records import history
-from waylake.records.events import EVENT_SLICE_SECONDS
 from waylake.records.track import with_span
 from waylake.session import run_together
 from waylake.sources.catalog import Database
@@ -108,12 +107,11 @@ def _number_whole_exports(exports: DataFrame, opening_time: str | None) -> DataF
 
 
 def _number_sliced_exports(exports: DataFrame, opening_time: str | None) -> DataFrame:
-    """Many tasks per export, at the price of a second pass and a shuffle of all points."""
+    """Many tasks per export, at the price of shuffling its points twice."""
     first_ids = exports.groupBy("file_id").agg(F.min("history_id").alias("history_id"))
     openers = first_ids.select("history_id", F.lit(True).alias("_opens"))
     points = _opened_points(exports.join(openers, "history_id", "left"), opening_time)
-    order = Series.in_time(["file_id"], _POINT_ORDER, EVENT_SLICE_SECONDS)
-    return with_row_number(points, order, "seq", start=0)
+    return with_row_number(points, Series(["file_id"], _POINT_ORDER), "seq", start=0)
 
 
 def _numbered_points(exports: DataFrame, opening_time: str | None) -> DataFrame:

@@ -7,7 +7,6 @@ from waylake.functions import clock, geo, measures, paths
 from waylake.functions.columns import bind, has, with_computed
 from waylake.operators.series import Series, with_total_before
 from waylake.records import history, track
-from waylake.records.events import EVENT_SLICE_SECONDS
 
 # A reported distance is doubted when it is off by more than this factor and this many metres.
 DISTANCE_FACTOR = 2
@@ -94,8 +93,9 @@ def revisions(exports: DataFrame) -> DataFrame:
 
 def continuity_breaks(track_points: DataFrame) -> DataFrame:
     """The points that do not begin exactly where their device's earlier points have got to."""
-    points = track.with_span(track_points).where(has("device_id") & track.runs_forward())
-    order = Series.in_time(["device_id"], ["begin_utc", "end_utc", "point_id"], EVENT_SLICE_SECONDS)
+    order = Series(["device_id"], ["begin_utc", "end_utc", "point_id"])
+    sound = track.with_span(track_points).where(has("device_id") & track.runs_forward())
+    points = sound.select(*order.keys, *order.order_by)
     covered = with_total_before(points, order, "covered_until", (F.max, "end_utc"))
     lead = clock.whole_seconds_between("covered_until", "begin_utc")
     return covered.where(F.col("begin_utc") != F.col("covered_until")).select(
