@@ -16,7 +16,7 @@ from tests.support import (
 )
 from waylake.operators import salting
 from waylake.operators.percentiles import exact_percentiles
-from waylake.operators.proximity import near_pairs
+from waylake.operators.proximity import near_pairs, nearest_pairs
 from waylake.operators.ranges import explode_range
 from waylake.operators.salting import hot_keys, lookup_join, salted_join
 from waylake.operators.winners import top_per_key
@@ -133,6 +133,33 @@ def test_near_pairs_miss_nothing_anywhere_on_the_globe(spark, metres, seconds):
     assert_same_rows(pairs.select("probe.n", "target.n", "metres"), expected, tolerance=1e-6)
 
 
+def test_the_nearest_are_exact_in_a_crowd_at_its_edge_and_far_from_it(spark):
+    dice = random.Random(11)
+
+    def scatter(count, degrees):
+        return [(dice.gauss(0, degrees), dice.gauss(0, degrees)) for _ in range(count)]
+
+    def table(name, places):
+        rows = [
+            {name: n, "latitude": north, "longitude": east, "event_time": at(90 * (n % 5 == 0))}
+            for n, (north, east) in enumerate(places)
+        ]
+        schema = f"{name} int, latitude double, longitude double, event_time timestamp_ntz"
+        return frame(spark, schema, rows)
+
+    targets = scatter(4000, 0.0005) + scatter(60, 0.03) + [(0.001, 0.001)] * 9
+    probes = scatter(30, 0.002) + scatter(30, 0.04) + [(0.001, 0.001)]
+    expected = []
+    for p, probe in enumerate(probes):
+        in_time = [t for t in range(len(targets)) if (t % 5 == 0) == (p % 5 == 0)]
+        best = sorted((metres_between(probe, targets[t]), t) for t in in_time)[:3]
+        expected += [(p, t, n) for n, (metres, t) in enumerate(best, start=1) if metres <= 2000]
+
+    pairs = nearest_pairs(table("p", probes), table("t", targets), 2000, (-60, 60), 3, ("p", "t"))
+    assert "LeftAnti" in physical_plan(pairs)
+    assert_same_rows(pairs.select("probe.p", "target.t", "nearness"), expected)
+
+
 def test_ranges_are_whole_across_chunks(spark):
     ranges = [
         {"low": -3, "high": 25_000},

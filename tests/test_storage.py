@@ -1,5 +1,6 @@
 """Stored tables, the catalog, CSV files, the bus and the shared folder."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +13,8 @@ from tests.support import assert_same_rows, data_files, frame
 from waylake import session
 from waylake.sources import bus, files, versioned
 from waylake.sources.catalog import Database
-from waylake.sources.tables import append_missing, read_folder
+from waylake.sources.csv_files import write_csv
+from waylake.sources.tables import append_missing, read_folder, write_folder
 
 SCHEMA = "day int, n int"
 
@@ -75,6 +77,21 @@ def test_a_text_file_is_never_replaced(spark, tmp_path):
     assert files.names_in(spark, str(tmp_path)) == ["note"]
 
 
+def test_output_never_replaces_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report" / "draft.txt").write_text("mine")
+    database, rows = Database(spark, "careful", str(tmp_path)), days(spark, (1, 10))
+    for write in (
+        lambda: write_folder(rows, f"{tmp_path}/report"),
+        lambda: write_folder(rows, f"{tmp_path}/report/draft.txt"),
+        lambda: write_csv(rows, f"{tmp_path}/report"),
+        lambda: database.save("report", rows),
+    ):
+        with pytest.raises(FileExistsError, match="draft.txt"):
+            write()
+    assert (tmp_path / "report" / "draft.txt").read_text() == "mine"
+
+
 def test_appending_adds_only_missing_keys(spark, tmp_path):
     path = f"{tmp_path}/days"
     append_missing(days(spark, (1, 10)), path, ["day"])
@@ -89,6 +106,14 @@ def test_saving_a_table_again_replaces_all_its_partitions(spark, tmp_path):
     assert_same_rows(spark.sql("SELECT day, n FROM saved.days"), [(3, 30)])
 
 
+def test_relative_paths_start_in_the_working_folder(spark, tmp_path):
+    relative = os.path.relpath(tmp_path)
+    database = Database(spark, "nearby", relative)
+    database.save("days", days(spark, (1, 10)))
+    assert data_files(tmp_path / "days")
+    assert_same_rows(database.attach("again", f"{relative}/days"), [(1, 10)])
+
+
 def test_attaching_finds_partitions_and_later_changes(spark, tmp_path):
     database, path = Database(spark, "attached", f"{tmp_path}/db"), f"{tmp_path}/days"
     for day in (1, 2):
@@ -96,11 +121,13 @@ def test_attaching_finds_partitions_and_later_changes(spark, tmp_path):
         assert database.attach("days", path).count() == day
 
 
-def test_attaching_never_drops_a_managed_table(spark, tmp_path):
+def test_a_managed_table_is_never_dropped(spark, tmp_path):
     database = Database(spark, "guarded", f"{tmp_path}/db")
     days(spark, (1, 10)).write.saveAsTable("guarded.days")
     with pytest.raises(ValueError, match="not an external table"):
         database.attach("days", str(tmp_path))
+    with pytest.raises(ValueError, match="not an external table"):
+        database.save("days", days(spark))
     assert database.table("days").count() == 1
 
 

@@ -7,8 +7,8 @@ from waylake.functions import clock, measures
 from waylake.functions.columns import has
 from waylake.operators.density import density_clusters
 from waylake.operators.percentiles import exact_percentiles
-from waylake.operators.proximity import near_pairs
-from waylake.operators.winners import first_per_key, top_per_key
+from waylake.operators.proximity import near_pairs, nearest_pairs
+from waylake.operators.winners import first_per_key
 from waylake.records import events
 from waylake.records.events import MOMENT, POSITION
 
@@ -101,20 +101,22 @@ def nearest_snapshots(emergency_events: DataFrame, traffic_events: DataFrame) ->
     snapshots = events.distinct_events(
         events.located(with_picture), "camera_id", "event_time", *POSITION
     )
-    around = (-EVIDENCE_SECONDS, EVIDENCE_SECONDS)
-    candidates = near_pairs(
-        events.incidents(emergency_events), snapshots, EVIDENCE_METRES, seconds=around
-    ).select(
+    nearest = nearest_pairs(
+        events.incidents(emergency_events),
+        snapshots,
+        EVIDENCE_METRES,
+        seconds=(-EVIDENCE_SECONDS, EVIDENCE_SECONDS),
+        count=SNAPSHOTS_PER_INCIDENT,
+        ids=("incident_id", "event_id"),
+    )
+    return nearest.select(
         "probe.incident_id",
+        "nearness",
         "target.event_id",
         "target.camera_id",
         "metres",
         clock.whole_seconds_between("probe.event_time", "target.event_time").alias("seconds_after"),
     )
-    nearest = top_per_key(
-        candidates, ["incident_id"], ["metres", "event_id"], SNAPSHOTS_PER_INCIDENT, "nearness"
-    )
-    return nearest.select("incident_id", "nearness", *candidates.columns[1:])
 
 
 def hotspots(emergency_events: DataFrame) -> DataFrame:

@@ -46,12 +46,12 @@ def parse_position(text: ColumnOrName) -> Column:
     return F.when(column(text).rlike(_PAIR), pair)
 
 
-def cell_index(degrees: ColumnOrName, grid: int) -> Column:
+def cell_index(degrees: ColumnOrName, grid: float) -> Column:
     return F.floor(column(degrees) * grid).cast("int")
 
 
 def cell_columns(
-    grid: int, latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude"
+    grid: float, latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude"
 ) -> list[Column]:
     """``cell_lat`` and ``cell_lon`` of a position, on a grid of so many cells per degree."""
     return [

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from waylake.functions import clock, measures
 from waylake.functions.columns import ColumnOrName, column
 from waylake.operators.salting import lookup_join
+from waylake.sources import files
 from waylake.sources.tables import read_folder, write_folder
 
 # Models learn from what happened before this time, and are scored on what came after.
@@ -19,6 +20,8 @@ CUTOFF = "2024-10-31"
 _FOLDS = 5
 # A group's mean is drawn towards the overall mean as if it had this many more rows at that mean.
 _PRIOR_ROWS = 10
+# Fitting passes over the rows dozens of times, so tasks with next to no rows add up.
+_MIN_ROWS_PER_TASK = 5_000
 
 
 def is_past(time: str, cutoff: str) -> Column:
@@ -91,7 +94,8 @@ class GroupEffects:
 
 def in_fixed_order(rows: DataFrame, row_id: str) -> DataFrame:
     """Lay rows out by their ids alone. Forests draw by position, so this makes them repeatable."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(rows.count() // _MIN_ROWS_PER_TASK + 1, most)
     return rows.repartition(partitions, row_id).sortWithinPartitions(row_id)
 
 
@@ -103,6 +107,7 @@ def fit_and_reload(
     Scoring with the loaded model proves that the saved one is complete. Without rows there is none.
     """
     path = f"{root}/model"
+    files.check_replaceable(training.sparkSession, path)
     training.persist()
     try:
         if not training.count():

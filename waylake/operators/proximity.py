@@ -2,18 +2,26 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo
 from waylake.functions.columns import with_computed
+from waylake.operators.ranges import stack
 from waylake.operators.salting import salted_join
+from waylake.operators.winners import top_per_key
+from waylake.session import checkpoint
 
 # Buckets three times as wide as the search radius: a probe reaches into fewer than three of them
 # on average, and few targets in them are out of range.
 _BUCKET_RADII = 3
 _ROUNDING_MARGIN = 1.000001
 
+# A search for the nearest targets starts at a radius within which no more than about this many lie,
+# though not below a metre, and widens by this factor.
+MAX_CROWD = 500
+_WIDENING = 8
+
 
 def near_pairs(
     probes: DataFrame,
@@ -73,3 +81,45 @@ def near_pairs(
     distance = geo.distance_km("probe", "target") * 1000
     in_range = met.where(close & (distance <= metres))
     return in_range.select("probe", "target", distance.alias("metres"))
+
+
+def _search_radii(targets: DataFrame, metres: float, seconds: tuple[int, int]) -> list[float]:
+    """Rising radii up to ``metres``; that is the only one unless the targets crowd somewhere."""
+    slot = clock.slot_number("event_time", seconds[1] - seconds[0] + 1)
+    radii = [metres]
+    while radii[0] >= _WIDENING:
+        crowds = targets.groupBy(*geo.cell_columns(geo.METRES_PER_DEGREE / radii[0]), slot).count()
+        if crowds.where(F.col("count") > MAX_CROWD).isEmpty():
+            break
+        radii.insert(0, radii[0] / _WIDENING)
+    return radii
+
+
+def nearest_pairs(
+    probes: DataFrame,
+    targets: DataFrame,
+    metres: float,
+    seconds: tuple[int, int],
+    count: int,
+    ids: tuple[str, str],
+) -> DataFrame:
+    """Of ``near_pairs``, each probe's ``count`` nearest, numbered from 1 as ``nearness``.
+
+    ``ids`` names the unique column of the probes and that of the targets, which breaks ties. In a
+    crowd, a probe finds enough targets close by and never meets the rest. Only the probes that
+    come up short search again further out, so the result is exact.
+    """
+    probe_id, target_id = ids
+    targets = checkpoint(targets)
+
+    def best_within(seeking: DataFrame, radius: float) -> DataFrame:
+        pairs = near_pairs(seeking, targets, radius, seconds).select("*", f"probe.{probe_id}")
+        return top_per_key(pairs, [probe_id], ["metres", f"target.{target_id}"], count, "nearness")
+
+    found = []
+    for radius in _search_radii(targets, metres, seconds)[:-1]:
+        has_enough = F.max("nearness").over(Window.partitionBy(probe_id)) == count
+        best = best_within(probes, radius).withColumn("_done", has_enough)
+        found.append(checkpoint(best.where("_done").drop("_done")))
+        probes = probes.join(found[-1], probe_id, "left_anti")
+    return stack([*found, best_within(probes, metres)]).drop(probe_id)

@@ -77,7 +77,7 @@ def read_device_exports(
     Such files carry no ids. The result has the columns of ``location_history``: files are numbered
     from ``first_file_id`` in the order they were written, and rows in their order within the file.
     """
-    raw = read_csv(spark, f"{path}/*/*.csv", None, line_end)
+    raw = read_csv(spark, path, None, line_end)
     headers = [name for name in raw.columns if name not in _UNUSED_HEADERS]
     if len(headers) != len(_USED_COLUMNS):
         raise ValueError(f"Expected columns for {list(_USED_COLUMNS)}, but found {headers}.")
@@ -112,7 +112,7 @@ def read_device_tracks(spark: SparkSession, path: str, line_end: str = "\n") ->
     content and, for a repeated row, from which repeat it is. So it keeps its id, and is published
     only once, however the files are renamed, split or added to.
     """
-    raw = read_csv(spark, f"{path}/*/*.csv", _PLAIN_TRACK, line_end).select(folder_name(), "*")
+    raw = read_csv(spark, path, _PLAIN_TRACK, line_end).select(folder_name(), "*")
     rows = raw.toDF("device_id", "activity", "span_begin", "span_end", "longitude", "latitude")
     repeats = explode_range(rows.groupBy(*rows.columns).count(), F.lit(1), "count", "repeat")
     point_id = F.xxhash64(*rows.columns, "repeat").alias("point_id")

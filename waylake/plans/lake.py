@@ -12,7 +12,7 @@ from waylake.functions.columns import has, with_computed
 from waylake.operators.ranges import stack
 from waylake.operators.series import Series, with_row_number
 from waylake.records import messages
-from waylake.records.events import EVENT_SLICE_SECONDS, IDENTITY, event_date
+from waylake.records.events import IDENTITY, event_date
 from waylake.session import run_together
 from waylake.sources.catalog import Database
 from waylake.sources.versioned import VersionedTable
@@ -108,7 +108,7 @@ def replay_messages(vehicle_events: DataFrame) -> DataFrame:
     An invalid location and a speed that is not finite are left out of the message.
     """
     events = vehicle_events.where(has(*IDENTITY)).select(*VEHICLE.columns).distinct()
-    order = Series.in_time(["device_id"], ["event_time", "event_id"], EVENT_SLICE_SECONDS)
+    order = Series(["device_id"], ["event_time", "event_id"])
     placed = with_computed(
         with_row_number(events, order, "send_no", start=1), _at=geo.parse_position("lat_lon")
     )

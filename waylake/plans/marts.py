@@ -11,7 +11,7 @@ from waylake.functions.measures import finite, plausible_speed
 from waylake.operators.ranges import stack
 from waylake.operators.series import Series, collapse_runs, with_row_number
 from waylake.records import events
-from waylake.records.events import EVENT_SLICE_SECONDS, IDENTITY, MOMENT, POSITION, event_date
+from waylake.records.events import IDENTITY, MOMENT, POSITION, event_date
 
 # What the journey mart shows of each other feed: the mart's column, and the feed's.
 _READINGS = {
@@ -36,9 +36,7 @@ def journey_mart(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """
     located = events.located(feeds["vehicle"].where(has(*IDENTITY)))
     route = events.distinct_events(located, *MOMENT, *POSITION, "speed").select("*", event_date())
-    daily_order = Series.in_time(
-        ["device_id", "event_date"], ["event_time", "event_id"], EVENT_SLICE_SECONDS
-    )
+    daily_order = Series(["device_id", "event_date"], ["event_time", "event_id"])
     mart = with_row_number(route, daily_order, "route_seq", start=0)
     for feed, readings in _READINGS.items():
         shown = [F.col(source).alias(name) for name, source in readings.items()]

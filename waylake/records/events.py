@@ -24,8 +24,6 @@ MAX_GAP_SECONDS = 600
 # Devices stamp whole seconds, so with one row per moment a slice has at most 21,600 rows,
 # however many units share the device id.
 MOMENT_SLICE_SECONDS = 6 * clock.HOUR
-# Series that keep all events of a moment grow with the fleet, and are cut much finer.
-EVENT_SLICE_SECONDS = 5 * clock.MINUTE
 
 
 def event_date() -> Column:

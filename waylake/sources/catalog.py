@@ -13,10 +13,11 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
-        self.location = location
+        # The catalog would take a relative path to start in its own warehouse folder.
+        self.location = files.absolute(spark, location)
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            {"name": name, "location": location},
+            {"name": name, "location": self.location},
         )
 
     def table(self, name: str) -> DataFrame:
@@ -24,12 +25,15 @@ class Database:
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table in place of an earlier run's, and return it as stored."""
+        table, path = f"{self.name}.{name}", f"{self.location}/{name}"
+        files.check_replaceable(self.spark, path)
+        self._forget(table)
         rows.write.saveAsTable(
-            f"{self.name}.{name}",
+            table,
             format="parquet",
             mode="overwrite",
             partitionBy=list(partition_by) or None,
-            path=f"{self.location}/{name}",
+            path=path,
             partitionOverwriteMode="static",
         )
         return self.table(name).select(*rows.columns)
@@ -37,12 +41,16 @@ class Database:
     def attach(self, name: str, path: str) -> DataFrame:
         """Register files under a name, with the schema they have now. Nothing is copied."""
         catalog, table = self.spark.catalog, f"{self.name}.{name}"
-        if catalog.tableExists(table):
-            # Dropping an external table only forgets the entry; any other kind would lose data.
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table.")
-            self.spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
-        catalog.createTable(table, path=path, source="parquet")
+        self._forget(table)
+        catalog.createTable(table, path=files.absolute(self.spark, path), source="parquet")
         if any("=" in entry for entry in files.names_in(self.spark, path)[:1]):
             catalog.recoverPartitions(table)
         return self.table(name)
+
+    def _forget(self, table: str) -> None:
+        if not self.spark.catalog.tableExists(table):
+            return
+        # Dropping an external table only removes the entry; any other kind would lose its data.
+        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table.")
+        self.spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})

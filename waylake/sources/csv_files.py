@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waylake.sources import files
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -20,7 +22,7 @@ def read_csv(
     line_end: str = "\n",
     keep_empty_text: bool = False,
 ) -> DataFrame:
-    """Read CSV files whose fields may hold commas, quotes, backslashes and line breaks.
+    """Read all files under ``path``. Fields may hold commas, quotes, backslashes and line breaks.
 
     The job fails on a file whose header differs from ``schema``, or on a row that does not fit it.
     Without a schema, all columns are text and all files must have the same header. An empty field
@@ -29,7 +31,7 @@ def read_csv(
     Each file is read by one task, so keep to many files of moderate size. The line end is stated,
     not detected, because detection would also change the line breaks inside fields.
     """
-    reader = spark.read.options(**_DIALECT, **_STRICT)
+    reader = spark.read.options(**_DIALECT, **_STRICT, recursiveFileLookup=True)
     # Spark turns a field that equals ``nullValue`` into null; U+FFFF is no character of any text.
     null_value = "\uffff" if keep_empty_text else ""
     return reader.csv(path, schema, multiLine=True, lineSep=line_end, nullValue=null_value)
@@ -43,4 +45,5 @@ def folder_name() -> Column:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files in place of an earlier run's, one per task and in the order of the rows."""
+    files.check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_DIALECT).csv(path, lineSep="\n")

@@ -1,15 +1,24 @@
 """Small file operations on any file system that Spark can write to."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark puts in a folder: data files, partitions, and the two parts of a saved model.
+_SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|metadata|stages")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -29,6 +38,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a job's output take the place of anything but earlier output of Spark."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    if foreign := [name for name in names_in(spark, path) if not _SPARK_OUTPUT.fullmatch(name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, which no job wrote.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -116,6 +116,7 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's Parquet output in place of an earlier run's, and return it as stored."""
+    files.check_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return read_folder(rows.sparkSession, path, rows.schema)

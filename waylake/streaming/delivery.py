@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from waylake.feeds import DEVICE_ID, EVENT_ID, EVENT_TIME
 from waylake.functions import clock
 from waylake.functions.columns import has
+from waylake.operators.salting import lookup_join
 from waylake.operators.series import with_total_before
 from waylake.records.events import IDENTITY
 from waylake.records.messages import SHARD, WATERMARK_SECONDS, shard_order, with_fields
@@ -51,7 +52,7 @@ def lateness_writer(topic_messages: DataFrame, root: str) -> DataStreamWriter:
             batch.rows, shard_order("event_time"), "_latest_in_batch", (F.max, "event_time")
         )
         watermark = clock.add_seconds(F.greatest("latest", "_latest_in_batch"), -WATERMARK_SECONDS)
-        judged = in_order.join(progress.read(), SHARD, "left").select(
+        judged = lookup_join(in_order, progress.read(), SHARD, "shard_offset").select(
             *batch.rows.columns,
             watermark.alias("watermark_time"),
             F.when(F.col("event_time") < watermark, LATE).otherwise(ON_TIME).alias("arrival"),
