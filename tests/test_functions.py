@@ -86,6 +86,13 @@ def test_hours_are_cut_at_face_value(check):
     check("timestamp_ntz", clock.hour_start("x"), expected)
 
 
+def test_a_new_time_of_day_must_be_a_real_one(check):
+    moved = {datetime(2024, 10, 28, 1, 2, 3, 400): datetime(2024, 10, 28, 9, 30, 0, 400)}
+    check("timestamp_ntz", clock.with_time_of_day("x", "9:30:00"), moved)
+    with pytest.raises(ValueError):
+        clock.with_time_of_day("x", "2")
+
+
 def test_boundaries_equal_exact_fractions_rounded_to_even(check):
     dice, cases = random.Random(1), []
     for _ in range(600):

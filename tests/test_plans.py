@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import largest_task_share, physical_plan, side_by_side, write_tables
+from tests.support import at, frame, largest_task_share, physical_plan, side_by_side, write_tables
 from waylake.analytics import jobs as analytics
 from waylake.cli import all_jobs
-from waylake.feeds import WEATHER
+from waylake.feeds import FEEDS, WEATHER
 from waylake.plans import events, lake, marts, track
 from waylake.quality.exports import continuity_breaks
 from waylake.records import messages
@@ -79,6 +79,23 @@ def test_a_point_repeated_under_many_ids_is_spread_over_the_tasks(spark):
     assert largest_task_share(overlaps) < 0.25 and overlaps.count() == 29_999
 
 
+def test_the_events_of_a_stuck_clock_are_spread_over_the_tasks(spark):
+    stuck = spark.range(120_000).selectExpr(
+        "string(id) AS event_id",
+        "'d' AS device_id",
+        f"TIMESTAMP_NTZ '{at(0)}' AS event_time",
+        "'[1,2]' AS lat_lon",
+        "1D AS speed",
+    )
+    reading = {"event_id": "g", "device_id": "d", "event_time": at(0), "speed": 7.0}
+    feeds = {feed.name: frame(spark, feed.table, []) for feed in FEEDS}
+    feeds |= {"vehicle": stuck, "gps": frame(spark, "gps_events", [reading] * 2)}
+    mart = marts.journey_mart(feeds)
+    assert largest_task_share(mart) < 0.3
+    totals = mart.agg(F.count("*"), F.count_distinct("route_seq"), F.count("gps_speed"))
+    assert tuple(totals.first()) == (120_000,) * 3
+
+
 def test_decoding_needs_no_shuffle_and_filters_do_not_parse_again(spark, sample_dir):
     decoded = messages.decode(read_table(spark, sample_dir, "topic_messages"), WEATHER)
     filtered = decoded.dropna(subset=["event_id", "device_id", "event_time"])

@@ -5,6 +5,8 @@ Instants are kept as UTC wall clock and event times as local wall clock. Built-i
 zone, which shifts them around clock changes; nothing here does.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -180,7 +182,8 @@ def is_night(time: ColumnOrName) -> Column:
 
 def with_time_of_day(time: ColumnOrName, time_of_day: str) -> Column:
     """Replace the ``HH:mm:ss`` of a time, keeping its date and its fraction of a second."""
-    text = F.overlay(column(time).cast("string"), F.lit(time_of_day), len("2024-10-28 ") + 1)
+    checked = datetime.strptime(time_of_day, "%H:%M:%S").time().isoformat()
+    text = F.overlay(column(time).cast("string"), F.lit(checked), len("2024-10-28 ") + 1)
     return text.cast("timestamp_ntz")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions.columns import ColumnOrName, has
+from waylake.session import checkpoint
 
 ROWS_PER_SALT = 2_000
 # Only this many keys are salted, each into at most this many parts. That bounds the broadcast list
@@ -27,6 +28,12 @@ def hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def hot_key_counts(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Stored ``counts`` for several salted joins, or none if plain joins will do."""
+    hot = facts.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
+    return None if hot.isEmpty() else checkpoint(hot)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

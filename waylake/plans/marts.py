@@ -9,6 +9,7 @@ from waylake.functions import clock
 from waylake.functions.columns import has
 from waylake.functions.measures import finite, plausible_speed
 from waylake.operators.ranges import stack
+from waylake.operators.salting import hot_key_counts, salted_join
 from waylake.operators.series import Series, collapse_runs, with_row_number
 from waylake.records import events
 from waylake.records.events import IDENTITY, MOMENT, POSITION, event_date
@@ -34,14 +35,20 @@ def journey_mart(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
     Each other feed is reduced to one row per moment first, so it can neither add nor remove rows.
     """
-    located = events.located(feeds["vehicle"].where(has(*IDENTITY)))
+    identified = feeds["vehicle"].where(has(*IDENTITY))
+    located = events.located(identified)
     route = events.distinct_events(located, *MOMENT, *POSITION, "speed").select("*", event_date())
     daily_order = Series(["device_id", "event_date"], ["event_time", "event_id"])
     mart = with_row_number(route, daily_order, "route_seq", start=0)
+    # A stuck clock piles events onto one moment. Without one, the joins share a single shuffle.
+    piles = hot_key_counts(identified, MOMENT)
     for feed, readings in _READINGS.items():
         shown = [F.col(source).alias(name) for name, source in readings.items()]
         seen = events.one_per_moment(feeds[feed], *shown).drop("event_id")
-        mart = mart.join(seen, MOMENT, "left")
+        if piles is None:
+            mart = mart.join(seen, MOMENT, "left")
+        else:
+            mart = salted_join(mart, seen, MOMENT, "event_id", counts=piles)
     beside = [name for readings in _READINGS.values() for name in readings]
     return mart.select(*IDENTITY, "route_seq", *POSITION, "speed", *beside)
 
