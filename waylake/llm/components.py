@@ -1,0 +1,65 @@
+"""Connected components, of a table of links and of the links inside one task."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waylake.llm.frames import scratch_tables
+from waylake.session import checkpoint
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest id, ``root``, that each ``node`` reaches over a table of two id columns.
+
+    Roots get no row themselves. In every step a node takes its smallest neighbour as its parent,
+    hands its other links over to that parent, and skips to its grandparent. Chains thus shrink by
+    a constant factor per step. A node's links are never gathered: parents come from partial
+    minima, and the joins are between stored tables, which adaptive execution splits where skewed.
+    """
+    with scratch_tables(links.sparkSession) as store:
+        edges = store(_downward(links))
+        while True:
+            ends = F.min("other").alias("root"), F.max("other").alias("last")
+            parents = store(edges.groupBy("node").agg(*ends))
+            if _are_stars(parents):
+                return checkpoint(parents.drop("last"))
+            edges = store(_downward(_handed_over(edges, parents)).distinct())
+
+
+def with_root(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
+    """Replace the ids in column ``name`` by their ``roots``."""
+    found = roots.select(F.col("node").alias(name), F.col("root").alias("_root"))
+    return rows.join(found, name, "left").withColumn(name, F.coalesce("_root", name)).drop("_root")
+
+
+def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest node that each of the nodes 0 to ``n_nodes - 1`` reaches over the links."""
+    roots = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        left, right = roots[left], roots[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return roots
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
+    return ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+
+
+def _handed_over(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    own = parents.select("node", F.col("root").alias("parent"))
+    others = parents.select(F.col("node").alias("other"), F.col("root").alias("above"))
+    start = F.when(F.col("other") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+    joined = edges.join(own, "node").join(others, "other", "left")
+    return joined.select(start, F.coalesce("above", "other"))
+
+
+def _are_stars(parents: DataFrame) -> bool:
+    """Whether every node has just one smaller neighbour, and that one has none."""
+    forks = parents.where(F.col("root") != F.col("last"))
+    chains = parents.join(parents.select(F.col("node").alias("root")), "root", "left_semi")
+    return forks.unionByName(chains).count() == 0
