@@ -109,9 +109,9 @@ def _levels(named: DataFrame) -> DataFrame:
 
 def _passages(texts: DataFrame) -> DataFrame:
     """In place of ``text``, the hash and length of each sentence and line, within a conversation."""
-    parts = F.array_union(F.split("text", _END_OF_SENTENCE), F.split("text", "\n"))
-    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", "")
-    passages = with_computed(texts.withColumn("text", F.explode(parts)), plain=plain)
+    parts = F.concat(F.split("text", _END_OF_SENTENCE), F.split("text", "\n"))
+    plain = F.transform(parts, lambda part: F.regexp_replace(F.lower(part), r"[^\p{L}\p{N}]+", ""))
+    passages = texts.withColumn("plain", F.explode(F.array_distinct(plain)))
     return passages.where(F.col("plain") != "").select(
         *(name for name in texts.columns if name != "text"),
         F.col("id.conv_id").alias("conv_id"),
