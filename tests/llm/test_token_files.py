@@ -15,7 +15,7 @@ from waylake.llm.jobs import BYTE_TOKENIZER
 from waylake.llm.token_files import read_token_files, write_token_files
 from waylake.llm.token_ids import WordCachingTokenizer, read_tokenizer_file
 
-FRAGMENTS = [*" \n\t\r.,'’é\xa0\x85\x1c\u2003\u3000語😀7s", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'’éíàŠ×\xa0\x85\x1c\u2003\u3000語😀7s", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

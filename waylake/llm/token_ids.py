@@ -1,6 +1,7 @@
 """Token ids from the tokenizers library, which is asked about each different word only once."""
 
 import os
+import re
 import string
 
 import numpy as np
@@ -15,6 +16,12 @@ from waylake.llm import arrays
 _MAX_CACHED_WORDS = 600_000
 _MAX_CACHED_IDS = 8_000_000
 
+# Perhaps a space, and then letters from A to U+017F, in UTF-8.
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7]|[\xc4\xc5].)++")
+# A byte-level vocabulary writes the bytes that are invisible in Latin-1 as U+0100 and onward.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [0x100 + _INVISIBLE.index(n) if n in _INVISIBLE else n for n in range(0x100)]
+
 
 def read_tokenizer_file(spark: SparkSession, name: str) -> bytes:
     """A vocabulary file, by a path that Spark can read or by its name in ``TOKENIZER_DIR``."""
@@ -44,6 +51,7 @@ class WordCachingTokenizer:
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = "|".join(rf"\Q{token.content}\E" for token in added)
         self._may_cut = _splits_by_usual_pattern(self._tokenizer)
+        self._model = self._tokenizer.model
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,13 +81,19 @@ class WordCachingTokenizer:
             self._forget()
         known, n_known = self._known, len(self._known)
         numbers = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        new = [words[n].decode() for n in np.flatnonzero(numbers >= n_known).tolist()]
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32()))
+        new = [self._ids_of(words[n]) for n in np.flatnonzero(numbers >= n_known).tolist()]
+        ids = pa.array(new, pa.list_(pa.uint32()))
         self._offsets = np.append(self._offsets, len(self._ids) + ids.offsets.to_numpy()[1:])
         self._ids = np.append(self._ids, ids.values.to_numpy())
         return numbers
 
+    def _ids_of(self, word: bytes) -> list[int]:
+        if self._may_cut and _LATIN_WORD.fullmatch(word):
+            # The pattern would leave it whole, and asking the model directly takes half the time.
+            spelled = word.decode("latin-1").translate(_BYTE_SYMBOLS)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
 
 def _splits_by_usual_pattern(tokenizer: Tokenizer) -> bool:
     step = tokenizer.pre_tokenizer
