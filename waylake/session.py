@@ -1,14 +1,18 @@
 """The Spark session, its shared scratch space and concurrent job submission."""
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from waylake.sources.files import OwnFolder
+
 T = TypeVar("T")
 
 
@@ -56,6 +60,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores the steps of a loop in the shared folder, until the loop is over.
+
+    A checkpoint inherits its plan's size estimate, which every join of a loop multiplies anew.
+    A written table has its true size.
+    """
+    folder, numbers = OwnFolder(spark, f"{shared_folder(spark)}/waylake"), itertools.count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder.path}/{next(numbers)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        folder.remove()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that none waits for another's last tasks."""
     with ThreadPoolExecutor(len(actions)) as pool:
