@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, prose, smallest_reachable, with_words_changed
 from waylake.llm import buckets
-from waylake.llm.components import connected_components
 from waylake.llm.divide_skip import divide_skip
 from waylake.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 
@@ -93,10 +92,3 @@ def test_an_empty_table_has_no_groups(spark):
 def test_a_similarity_of_zero_is_refused(spark):
     with pytest.raises(ValueError):
         groups(spark, [], percent=0)
-
-
-def test_components_of_a_shuffled_path_and_a_star_around_its_largest_node(spark):
-    path = random.Random(9).sample(range(300), 300)
-    links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600)), (7, 7), (2000, 2000)]
-    found = by_id(connected_components(spark.createDataFrame(links, "a long, b long")), "root")
-    assert found == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(501, 600), 999], 500)

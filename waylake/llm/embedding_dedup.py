@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.llm import arrays
-from waylake.llm.components import connected_components, local_roots, with_root
 from waylake.llm.frames import one_row_per_id, shuffle_partitions
+from waylake.operators.components import connected_components, with_root
 from waylake.operators.salting import salted_join
 from waylake.session import checkpoint
 
@@ -291,5 +291,18 @@ def _join_blocks(left: _Block, right: _Block, threshold: float, reach: float) ->
     ours, theirs = numbers[i], numbers[j + len(left.ids)]
     n_links = np.bincount(ours, right.counts[j], len(ids))
     n_links = (n_links + np.bincount(theirs, left.counts[i], len(ids))).astype(np.int64)
-    roots = ids[local_roots(len(ids), ours, theirs)]
+    roots = ids[_local_roots(len(ids), ours, theirs)]
     return pa.record_batch({"node": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
+
+
+def _local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest node that each of the nodes 0 to ``n_nodes - 1`` reaches over the links."""
+    roots = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        left, right = roots[left], roots[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return roots

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waylake.llm.components import connected_components, with_root
 from waylake.llm.divide_skip import ShingleSet, block_roots
 from waylake.llm.frames import distinct_texts, one_row_per_id, settle, without_ids
 from waylake.llm.shingles import index_shingles
+from waylake.operators.components import connected_components, with_root
 from waylake.operators.salting import salted_join
 from waylake.session import checkpoint
 
