@@ -15,7 +15,8 @@ def groups(spark, rows, **settings):
 
 def brute_force(vectors, labels, threshold):
     norms = np.linalg.norm(vectors, axis=1)
-    linked = (vectors @ vectors.T / np.outer(norms, norms) >= threshold) & (labels == labels[:, None])
+    cosines = vectors @ vectors.T / np.outer(norms, norms)
+    linked = (cosines >= threshold) & (labels == labels[:, None])
     roots = smallest_reachable(range(len(labels)), np.argwhere(np.triu(linked, 1)).tolist())
     return {n: (linked[n].sum() - 1, root, root == n) for n, root in roots.items()}
 

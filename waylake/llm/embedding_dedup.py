@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.llm import arrays
-from waylake.llm.frames import one_row_per_id, shuffle_partitions
+from waylake.llm.frames import one_row_per_id
 from waylake.operators.components import connected_components, with_root
 from waylake.operators.salting import salted_join
 from waylake.session import checkpoint
@@ -27,6 +27,7 @@ from waylake.session import checkpoint
 _MAX_FITTED = 512
 # An interval of the sequence divides into 2**5 shorter ones in each of Spark's steps.
 _BITS_PER_LEVEL = 5
+_BLOCKS_PER_TILE_SIDE = 4
 _LEAF_VECTORS = 256
 # Added to the squared radius, so that rounding can never skip a pair at the very threshold.
 _MARGIN = 1e-9
@@ -61,14 +62,8 @@ def near_duplicate_vectors(
     reach = 2 - 2 * threshold + _MARGIN
     axes = _principal_axes(classes, n_axes)
     blocks = checkpoint(_grid_ordered_blocks(classes, axes, math.sqrt(reach), block_size))
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(batch["left"], batch["right"]):
-                yield _join_blocks(_Block(left), _Block(right), threshold, reach)
-
-    pairs = _with_contents(near_block_pairs(blocks, axes.shape[1], reach), blocks)
-    found = checkpoint(pairs.mapInArrow(join, "node long, root long, n_links long"))
+    pairs = checkpoint(near_block_pairs(blocks, axes.shape[1], reach))
+    found = checkpoint(_join_pairs(pairs, blocks, threshold, reach))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = classes.join(degrees, "node", "left").select(
         "fingerprint",
@@ -233,15 +228,24 @@ def _block_row(rows: pa.RecordBatch, number: int) -> pa.RecordBatch:
     )
 
 
-def _with_contents(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Fetch both blocks of each pair. A block goes once to each task that has pairs with it."""
-    n_tasks = shuffle_partitions(blocks.sparkSession)
-    contents = blocks.select("part", "number", "block")
-    for side in ("left", "right"):
-        wanted = pairs.withColumns({key: F.col(side)[key] for key in ("part", "number")})
-        pairs = wanted.repartition(n_tasks, "part", "number").join(contents, ["part", "number"])
-        pairs = pairs.withColumn(side, F.col("block")).select("left", "right")
-    return pairs
+def _join_pairs(pairs: DataFrame, blocks: DataFrame, threshold: float, reach: float) -> DataFrame:
+    """Join the vectors of all pairs. Neighbouring pairs form a tile, which gets each block once."""
+
+    def join_tile(own_pairs: pa.Table, own_blocks: pa.Table) -> pa.Table:
+        at = dict(zip(own_blocks["at"].to_pylist(), map(_Block, own_blocks["block"])))
+        places = zip(own_pairs["left"].to_pylist(), own_pairs["right"].to_pylist())
+        found = [_join_blocks(at[left], at[right], threshold, reach) for left, right in places]
+        return pa.Table.from_batches(found)
+
+    tile, sides = ["space", "row", "column"], [F.col("left"), F.col("right")]
+    tiled = pairs.withColumns(
+        {name: F.floor(side.at / _BLOCKS_PER_TILE_SIDE) for name, side in zip(tile[1:], sides)}
+    )
+    needed = tiled.select(*tile, F.inline(F.array(*sides))).drop("low", "high").distinct()
+    contents = needed.join(blocks.select("part", "number", "block"), ["part", "number"])
+    places = tiled.select(*tile, "left.at", "right.at").toDF(*tile, "left", "right")
+    both = places.groupBy(*tile).cogroup(contents.groupBy(*tile))
+    return both.applyInArrow(join_tile, "node long, root long, n_links long")
 
 
 class _Block:
@@ -281,7 +285,6 @@ def _join_intervals(
 
 def _join_blocks(left: _Block, right: _Block, threshold: float, reach: float) -> pa.RecordBatch:
     """One row per linked vector, not per link: its links here, and the first id that it reaches."""
-    right = left if left.ids[0] == right.ids[0] else right
     whole = (left, range(len(left.ids)), right, range(len(right.ids)))
     found = [np.zeros((2, 0), np.int64), *_join_intervals(*whole, threshold, reach)]
     i, j = np.concatenate(found, axis=1)
