@@ -1,6 +1,6 @@
 """Incidents: how long they last, when and where they cluster, and what happens around them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, measures
@@ -8,9 +8,11 @@ from waylake.functions.columns import has
 from waylake.operators.density import density_clusters
 from waylake.operators.percentiles import exact_percentiles
 from waylake.operators.proximity import near_pairs, nearest_pairs
+from waylake.operators.salting import salted_join
 from waylake.operators.winners import first_per_key
 from waylake.records import events
 from waylake.records.events import MOMENT, POSITION
+from waylake.session import checkpoint
 
 IMPACT_METRES = 1000
 IMPACT_SECONDS = 900
@@ -68,29 +70,42 @@ def rate_by_weather(weather_events: DataFrame, emergency_events: DataFrame) -> D
 
 
 def traffic_impact(emergency_events: DataFrame, vehicle_events: DataFrame) -> DataFrame:
-    """Per incident: the speed of nearby traffic in the quarter hour before and after it."""
-    incidents = events.incidents(emergency_events)
+    """Per incident: the speed of nearby traffic in the quarter hour before and after it.
+
+    Incidents of one place and time are one *scene*, and a device's readings of one place and time
+    are added up, before the two are paired.
+    """
+    scene = ["event_time", *POSITION]
+    incidents = checkpoint(events.incidents(emergency_events))
     timed = vehicle_events.where(has("event_time") & measures.is_plausible_speed())
-    readings = events.distinct_events(events.located(timed), *MOMENT, *POSITION, "speed")
+    readings = checkpoint(
+        events.distinct_events(events.located(timed), "device_id", *scene, "speed")
+        .groupBy("device_id", *scene)
+        .agg(F.count("*").alias("readings"), F.sum("speed").alias("speed_sum"))
+    )
 
     offset = clock.seconds_between("probe.event_time", "target.event_time")
-    after, speed = F.col("target.event_time") >= F.col("probe.event_time"), F.col("target.speed")
+    after = offset >= 0
+
+    def figures(period: str, holds: Column) -> list[Column]:
+        count, total = (F.sum(F.when(holds, F.col("target")[n])) for n in ("readings", "speed_sum"))
+        return [count.alias(f"readings_{period}"), (total / count).alias(f"speed_{period}")]
+
     around = (-IMPACT_SECONDS, IMPACT_SECONDS)
     measured = (
-        near_pairs(incidents, readings.drop("event_id"), IMPACT_METRES, seconds=around)
+        near_pairs(incidents.select(*scene).distinct(), readings, IMPACT_METRES, seconds=around)
         .where(offset < IMPACT_SECONDS)
-        .groupBy(F.col("probe.incident_id").alias("incident_id"))
+        .groupBy(*[F.col("probe")[name].alias(name) for name in scene])
         .agg(
-            F.count_if(~after).alias("readings_before"),
-            F.avg(F.when(~after, speed)).alias("speed_before"),
-            F.count_if(after).alias("readings_after"),
-            F.avg(F.when(after, speed)).alias("speed_after"),
+            *figures("before", ~after),
+            *figures("after", after),
             F.count_distinct(F.when(after, F.col("target.device_id"))).alias("devices_after"),
         )
     )
+    shown = [F.col("event_time").alias("incident_time"), *measured.drop(*scene).columns]
     return (
-        incidents.select("incident_id", F.col("event_time").alias("incident_time"))
-        .join(measured, "incident_id", "left")
+        salted_join(incidents, measured, scene, "incident_id")
+        .select("incident_id", *shown)
         .fillna(0, ["readings_before", "readings_after", "devices_after"])
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from waylake.functions import geo
 from waylake.functions.columns import has
 from waylake.operators.map_graph import node_id
-from waylake.operators.salting import salted_join
+from waylake.operators.salting import pair_join, salted_join
 from waylake.records import history
 from waylake.session import checkpoint
 
@@ -72,17 +72,20 @@ def _similar_route_pairs(routes: DataFrame, threshold: Fraction) -> DataFrame:
 
     rare = checkpoint(_rare_cells(routes, threshold))
     one, other = (_suffixed(rare, side, "cell") for side in ("a", "b"))
-    candidates = (
-        salted_join(one, other, ["cell"], "route_a", "inner")
+    candidates = checkpoint(
+        pair_join(one, other, ["cell"])
         .where((F.col("route_a") < F.col("route_b")) & enough(F.least("left_a", "left_b")))
         .select("route_a", "route_b", "size_a", "size_b")
         .distinct()
     )
+    with_cells = candidates
+    for side, partner in (("a", "route_b"), ("b", "route_a")):
+        key = [f"route_{side}"]
+        counts = candidates.groupBy(key).count()
+        with_cells = salted_join(with_cells, _suffixed(routes, side), key, partner, "inner", counts)
     shared = F.col("shared_cells")
     similar = (
-        candidates.join(_suffixed(routes, "a"), "route_a")
-        .join(_suffixed(routes, "b"), "route_b")
-        .withColumn("shared_cells", F.array_size(F.array_intersect("cells_a", "cells_b")))
+        with_cells.withColumn("shared_cells", F.array_size(F.array_intersect("cells_a", "cells_b")))
         .where(enough(shared))
         .withColumn("similarity", shared / (F.col("size_a") + F.col("size_b") - shared))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waylake.functions import clock, geo
 from waylake.functions.columns import with_computed
 from waylake.operators.ranges import stack
-from waylake.operators.salting import salted_join
+from waylake.operators.salting import pair_join
 from waylake.operators.winners import top_per_key
 from waylake.session import checkpoint
 
@@ -37,7 +37,7 @@ def near_pairs(
     The globe is cut into bands of latitude and each band into as many columns as fit, so buckets
     keep their size up to the poles and wrap at the date line. A target lies in one bucket and a
     probe is sent to all it can reach, so each pair is met once. Pass the smaller side as the
-    probes. Crowded buckets are salted.
+    probes. A bucket that is crowded on either side is shared among many tasks.
     """
     radius = metres / geo.METRES_PER_DEGREE * _ROUNDING_MARGIN
     height = radius * _BUCKET_RADII
@@ -77,7 +77,7 @@ def near_pairs(
     banded = with_computed(targets, target=F.struct(*targets.columns), _band=band_at(latitude))
     bucket = ["_band", *place]
     placed = with_computed(banded, **place).select(*bucket, "target")
-    met = salted_join(placed, sent.select(*bucket, "probe"), bucket, "target", "inner")
+    met = pair_join(placed, sent.select(*bucket, "probe"), bucket)
     distance = geo.distance_km("probe", "target") * 1000
     in_range = met.where(close & (distance <= metres))
     return in_range.select("probe", "target", distance.alias("metres"))

@@ -26,6 +26,23 @@ def explode_range(rows: DataFrame, first: ColumnOrName, last: ColumnOrName, name
     )
 
 
+def explode_range_spread(
+    rows: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str
+) -> DataFrame:
+    """Like ``explode_range``, but the chunks of a very long range are shuffled over all tasks.
+
+    Other rows are not shuffled, though the input is read twice.
+    """
+    first, last, start = column(first), column(last), F.col("_start")
+    is_long = last - first >= _CHUNK
+    starts = F.explode(F.sequence(first, last, F.lit(_CHUNK)))
+    chunks = rows.where(is_long).withColumn("_start", starts)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(n_tasks, "_start")
+    long = explode_range(spread, start, F.least(start + (_CHUNK - 1), last), name).drop("_start")
+    return explode_range(rows.where(~is_long), first, last, name).unionByName(long)
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.functions.columns import ColumnOrName, has
 from waylake.session import checkpoint
 
 ROWS_PER_SALT = 2_000
+ROWS_PER_SQUARE_SIDE = 500
 # Only this many keys are salted, each into at most this many parts. That bounds the broadcast list
 # of hot keys, and still leaves no part or other key with over a ten-thousandth of a large table.
 MAX_HOT_KEYS = MAX_SALTS = 10_000
@@ -79,3 +80,34 @@ def lookup_join(
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), "left")
     return salted_join(facts, table, keys, spread_by, "left", counts)
+
+
+def having_keys(facts: DataFrame, wanted: DataFrame, spread_by: ColumnOrName) -> DataFrame:
+    """The ``facts`` that match a row of the distinct keys ``wanted``."""
+    marked = wanted.withColumn("_wanted", F.lit(True))
+    return lookup_join(facts, marked, wanted.columns, spread_by).where("_wanted").drop("_wanted")
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two sides that may both have many rows of one key.
+
+    The work of a key is the product of its two sides. So both are cut into parts, and each part is
+    repeated for those of the other side: a task gets a bounded square of the key's pairs.
+    """
+    keys, sides = list(keys), {"_left": left, "_right": right}
+    tagged = [rows.select(*keys, F.lit(name).alias("_side")) for name, rows in sides.items()]
+
+    def n_parts(name: str) -> Column:
+        parts = F.ceil(F.count_if(F.col("_side") == name) / ROWS_PER_SQUARE_SIDE)
+        return F.least(parts, F.lit(MAX_SALTS)).alias(name)
+
+    squares = F.col("_left") * F.col("_right")
+    counted = tagged[0].union(tagged[1]).groupBy(*keys).agg(*map(n_parts, sides))
+    hot = F.broadcast(counted.where(squares > 1).orderBy(squares.desc(), *keys).limit(MAX_HOT_KEYS))
+
+    def spread(own: str, other: str) -> DataFrame:
+        rows = sides[own].join(hot, keys, "left").fillna(1, [own, other])
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    return spread("_left", "_right").join(spread("_right", "_left"), [*keys, *sides]).drop(*sides)

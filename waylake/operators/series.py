@@ -32,14 +32,16 @@ Between = Callable[[Column, Column], Column]
 class Series:
     """Which rows belong together, in what order, and where they may be cut.
 
-    The order should be total. ``slice_by`` must never be null and never fall along it. Without
-    one, Spark samples the rows and cuts them into even ranges. That costs another shuffle, but also
-    divides any number of rows that differ in nothing but their id.
+    The order should be total. ``slice_by`` must never be null and never fall along it. Without one,
+    Spark samples the rows and cuts them into even ranges. That costs another shuffle, but also
+    divides any number of rows that differ in nothing but their id. With ``in_order``, running
+    totals come out sorted by keys and order, so that they need no sort of their own.
     """
 
     keys: Sequence[str]
     order_by: Sequence[str]
     slice_by: Column | None = None
+    in_order: bool = False
 
     @classmethod
     def in_time(cls, keys: Sequence[str], order_by: Sequence[str], slice_seconds: int) -> "Series":
@@ -81,9 +83,11 @@ def with_total_before(rows: DataFrame, series: Series, name: str, total: Total)
         .withColumns({name: combine(name).over(earlier_slices), BORROWED: F.lit(True)})
     )
     carried_first = series.within_slice.orderBy(F.desc(BORROWED), *series.order_by)
+    both = sliced.unionByName(carried, allowMissingColumns=True)
+    if series.in_order:
+        both = both.repartitionByRange(*series.keys, SLICE)
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, combine(name).over(carried_first.rowsBetween(*earlier)))
+        both.withColumn(name, combine(name).over(carried_first.rowsBetween(*earlier)))
         .where(~F.col(BORROWED))
         .drop(SLICE, BORROWED)
     )

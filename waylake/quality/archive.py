@@ -22,32 +22,50 @@ def _hour_number() -> Column:
 
 
 def coverage_gaps(track_points: DataFrame, weather_hourly: DataFrame) -> DataFrame:
-    """The runs of hours that the track needs in a cell and the archive lacks: one request each."""
+    """The runs of hours that the track needs in a cell and the archive lacks: one request each.
+
+    Only the hours at which a need or an archived row starts or stops are visited. So a point costs
+    two rows, even if a wrong clock stretches it over centuries.
+    """
+
+    def change(hour: Column, kind: str) -> Column:
+        return F.struct(hour.alias("hour"), F.lit(kind).alias("kind"))
+
+    def so_far(value: Column) -> Column:
+        return F.sum(value).over(in_order)
+
     points = track.usable_points(track_points).where(track.runs_forward())
-    spans = points.groupBy(*track.weather_span()).agg(F.count("*").alias("points"))
-    needed = (
-        explode_range(spans, "first_hour", "last_hour", "hour")
+    needs = F.array(change(F.col("first_hour"), "begin"), change(F.col("last_hour") + 1, "end"))
+    stored = F.array(change(_hour_number(), "have"), change(_hour_number() + 1, "had"))
+    kinds = ["begin", "end", "have", "had"]
+    changes = (
+        points.select(*track.weather_span())
+        .select(*CELL, F.inline(needs))
+        .unionByName(weather_hourly.select(*CELL, F.inline(stored)))
         .groupBy(*CELL, "hour")
-        .agg(
-            F.sum("points").alias("needing"),
-            F.sum(F.when(F.col("hour") == F.col("first_hour"), F.col("points"))).alias("beginning"),
-        )
-        .fillna({"beginning": 0})
+        .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
     )
-    archived = weather_hourly.select(*CELL, _hour_number().alias("hour"))
-    missing = needed.join(archived, [*CELL, "hour"], "left_anti")
 
-    run = F.col("hour") - F.row_number().over(Window.partitionBy(*CELL).orderBy("hour"))
+    in_order = Window.partitionBy(*CELL).orderBy("hour")
+    is_missing = (F.col("needing") > 0) & (F.col("archived") == 0)
+    stretches = changes.withColumns(
+        {
+            "needing": so_far(F.col("begin") - F.col("end")),
+            "archived": so_far(F.col("have") - F.col("had")),
+            "until": F.lead("hour").over(in_order),
+        }
+    )
     # A point's hours are consecutive: it either begins in a run or is under way at the run's start.
-    under_way = F.min_by(F.col("needing") - F.col("beginning"), "hour")
+    under_way = F.min_by(F.col("needing") - F.col("begin"), "hour")
     return (
-        missing.withColumn("run", run)
+        stretches.withColumn("run", so_far((~is_missing).cast("int")))
+        .where(is_missing)
         .groupBy(*CELL, "run")
         .agg(
             clock.slot_start(F.min("hour"), clock.HOUR).alias("first_hour"),
-            clock.slot_start(F.max("hour"), clock.HOUR).alias("last_hour"),
-            F.count("*").alias("hours"),
-            (F.sum("beginning") + under_way).alias("points"),
+            clock.slot_start(F.max("until") - 1, clock.HOUR).alias("last_hour"),
+            (F.max("until") - F.min("hour")).alias("hours"),
+            (F.sum("begin") + under_way).alias("points"),
         )
         .drop("run")
     )

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from waylake.feeds import DEVICE_ID, EVENT_TIME, LOCATION_NUMBERS
 from waylake.functions import clock, geo
 from waylake.functions.columns import has
-from waylake.operators.salting import lookup_join
+from waylake.operators.salting import lookup_join, salted_join
 from waylake.plans.events import with_vehicle
 from waylake.plans.weather import with_weather_type
 from waylake.records.events import IDENTITY, MOMENT, one_per_moment
@@ -26,8 +26,12 @@ _PAIR_SCHEMA = f"""
     {_READING_SCHEMA}"""
 
 
-def _best_readings(weather: DataFrame) -> DataFrame:
-    return one_per_moment(weather, *_CONDITIONS).withColumnRenamed("event_id", "weather_event_id")
+def with_reading(
+    vehicles: DataFrame, weather: DataFrame, how: str, counts: DataFrame | None = None
+) -> DataFrame:
+    """Join each moment's first weather event. The pile that a stuck clock makes is salted."""
+    first = one_per_moment(weather, *_CONDITIONS).withColumnRenamed("event_id", "weather_event_id")
+    return salted_join(vehicles, first, MOMENT, "event_id", how, counts)
 
 
 def pairing_writer(
@@ -46,13 +50,15 @@ def pairing_writer(
 
     def apply(batch: Batch) -> None:
         new_readings = readings.admit(batch, batch.side("weather"))
-        known = _best_readings(readings.before(batch).unionByName(new_readings))
-        new_vehicles = pairs.unseen(batch, batch.side("vehicles"))
+        known = readings.before(batch).unionByName(new_readings)
+        arrived = batch.side("vehicles")
+        per_moment = arrived.groupBy(*MOMENT).count()
+        new_pairs = with_reading(pairs.unseen(batch, arrived), known, "left", per_moment)
         earlier = pairs.before(batch).select(*IDENTITY)
-        corrections = earlier.join(_best_readings(new_readings), MOMENT).drop(*MOMENT)
+        corrections = with_reading(earlier, new_readings, "inner").drop(*MOMENT)
         run_together(
             batch.rows.sparkSession,
-            lambda: pairs.record(batch, new_vehicles.join(known, MOMENT, "left")),
+            lambda: pairs.record(batch, new_pairs),
             lambda: append_batch(corrections, f"{root}/corrections", batch),
         )
 
