@@ -20,21 +20,30 @@ from waylake.learning.training import (
     is_past,
     predict,
 )
+from waylake.operators.salting import salted_join
 from waylake.records import events
-from waylake.records.events import IDENTITY, MOMENT, POSITION
+from waylake.records.events import CAR, IDENTITY, MOMENT, POSITION
 from waylake.sources.tables import write_folder
 
 # Cells per degree of a grid fine enough to tell a street from the next.
 _BLOCK_GRID = 500
 _NEAR_FREEZING_CELSIUS = 1
 _HEAVY_RAIN_MM = 5
+# The other weather measures, and the steps in which their effect on speed is learned.
+_BAND_WIDTHS = {
+    "temperature": 5,
+    "humidity": 20,
+    "wind_speed": 10,
+    "wind_direction": 90,
+    "air_quality_index": 100,
+}
 # Risks are compared to this many decimals when their ranking is judged.
 _RISK_DECIMALS = 4
 
 
-def _with_weather(rows: DataFrame, weather_events: DataFrame) -> DataFrame:
-    readings = events.one_per_moment(weather_events, "temperature", "precipitation")
-    return rows.join(readings.drop("event_id"), MOMENT, "left")
+def _conditions(weather_events: DataFrame) -> DataFrame:
+    """Each moment's weather measures."""
+    return events.one_per_moment(weather_events, "precipitation", *_BAND_WIDTHS).drop("event_id")
 
 
 def _rain_mm() -> Column:
@@ -45,16 +54,22 @@ def _rain_mm() -> Column:
 def predict_speeds(
     vehicle_events: DataFrame, weather_events: DataFrame, root: str, cutoff: str = CUTOFF
 ) -> DataFrame:
-    """Predict the speed of later events from their place, heading, device, hour and rain.
+    """Predict the speed of later events from their place, heading, device, car, hour and weather.
 
     Each of those has its own effect on speed, and a linear regression weighs the effects. That is
     as accurate here as a forest, and needs one pass over the rows instead of one per tree level.
     """
     usable = events.located(vehicle_events.where(has(*MOMENT) & measures.is_plausible_speed()))
     heading = measures.tidy_label("direction").alias("heading")
-    readings = events.distinct_events(usable, *MOMENT, *POSITION, "speed", heading)
-    described = _with_weather(readings, weather_events).withColumn("rain", F.ceil(_rain_mm()))
-    examples = write_folder(described.select(*readings.columns, "rain"), f"{root}/examples")
+    readings = events.distinct_events(usable, *MOMENT, *POSITION, "speed", heading, *CAR)
+    # A stuck clock piles any number of events onto one moment.
+    piles = vehicle_events.groupBy(*MOMENT).count()
+    described = salted_join(readings, _conditions(weather_events), MOMENT, "event_id", counts=piles)
+    bands = {
+        name: F.rint(measures.finite(name) / width) for name, width in _BAND_WIDTHS.items()
+    }
+    tidied = {"precipitation": F.ceil(_rain_mm()), "fuel_type": measures.tidy_label("fuel_type")}
+    examples = write_folder(described.withColumns(bands | tidied), f"{root}/examples")
     past = is_past("event_time", cutoff)
 
     groups = {
@@ -62,7 +77,10 @@ def predict_speeds(
         "lane": [*geo.cell_columns(_BLOCK_GRID), "heading"],
         "device": ["device_id"],
         "hour": [clock.is_weekend("event_time"), F.hour("event_time")],
-        "weather": ["rain"],
+        "car": CAR,
+        "rain": ["precipitation"],
+        "warmth": ["temperature", "humidity"],
+        "air": ["wind_speed", "wind_direction", "air_quality_index"],
     }
     effects = GroupEffects(groups, "event_time", "event_id", f"{root}/effects")
     effects.fit(examples.where(past), "speed")
@@ -118,7 +136,7 @@ def score_incident_risk(
         "freezing": feature(F.col("temperature") < _NEAR_FREEZING_CELSIUS, missing=0.0),
     }
     described = (
-        _with_weather(fixes, weather_events)
+        fixes.join(_conditions(weather_events), MOMENT, "left")
         .join(events.incident_moments(emergency_events), MOMENT, "left")
         .withColumns({**inputs, "label": has("had_incident").cast("double")})
     )

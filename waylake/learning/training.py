@@ -1,5 +1,6 @@
 """What the models share: the split in time, group effects, storing, and reporting errors."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ _FOLDS = 5
 _PRIOR_ROWS = 10
 # Fitting passes over the rows dozens of times, so tasks with next to no rows add up.
 _MIN_ROWS_PER_TASK = 5_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 def is_past(time: str, cutoff: str) -> Column:
@@ -93,9 +95,12 @@ class GroupEffects:
 
 
 def in_fixed_order(rows: DataFrame, row_id: str) -> DataFrame:
-    """Lay rows out by their ids alone. Forests draw by position, so this makes them repeatable."""
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(rows.count() // _MIN_ROWS_PER_TASK + 1, most)
+    """Lay rows out by their ids and their number alone, whatever the session's settings.
+
+    Forests and k-means draw by position, so this makes them repeatable.
+    """
+    count = rows.count()
+    partitions = max(math.isqrt(count // _MIN_ROWS_PER_TASK), count // _MAX_ROWS_PER_TASK) + 1
     return rows.repartition(partitions, row_id).sortWithinPartitions(row_id)
 
 
