@@ -1,8 +1,12 @@
 """Find the straight roads among the spots around a map cell.
 
 The spots vote for the narrow bands they lie in (a Hough transform). The strongest band is fitted
-exactly and its spots are taken out, and the vote is repeated. So a junction or a parallel street
-gives further lines, where a single fit would blur them into none.
+exactly and its spots are taken out, and the vote is repeated until too few spots are left. So a
+junction or a parallel street gives further lines, where a single fit would blur them into none.
+
+A band is a road if enough stretches of it have spots of their own, however busy its neighbours are.
+The scatter beside a road is told by lying on its flank: such a band holds more spots that the road
+has taken than spots of its own.
 
 All cells of an Arrow batch are worked on at once. A place is a complex number: metres east and
 north of the middle of its cell. A line is a place it goes ``through`` and a unit ``heading``.
@@ -17,13 +21,14 @@ from pyspark import cloudpickle
 # Executors get this module with the task, and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_ROADS = 4
 # A road has spots on this many stretches of its length, which a parked car's scatter has not.
 MIN_STRETCHES = 4
 STRETCH_METRES = 30
-# A band with less than this share of the strongest one's weight is only that one's scatter.
-MIN_SHARE = 0.06
 HALF_WIDTH_METRES = 25
+# Cells overlap by this much, lest each leave a street on their border to the other.
+_OVERLAP_METRES = 2
+# Lines whose headings differ by a smaller angle than this run alongside each other.
+_ALONGSIDE = np.cos(np.radians(30))
 
 _COORDINATES = ["start_east", "start_north", "end_east", "end_north"]
 PIECES = "array<struct<" + ", ".join(f"{name}: double" for name in _COORDINATES) + ">>"
@@ -32,6 +37,7 @@ _HEADINGS = np.exp(1j * np.radians(np.arange(0, 180, 7.5)))
 # A band is three lanes wide, and the lanes reach beyond the corners of the neighbouring cells.
 _LANE_METRES = 10
 _LANES = 44
+_FITS = 3
 
 
 def _strongest_bands(cell, place, weight, cells: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,42 +77,54 @@ def _inside_cell(through, heading, corner) -> tuple[np.ndarray, np.ndarray]:
     return enters, leaves
 
 
+def _supported_stretches(cell, along, balance, cells: int) -> np.ndarray:
+    """On how many stretches of each cell's line the ``balance`` of the spots is above zero."""
+    stretch = (along // STRETCH_METRES).astype(int) % _LANES
+    totals = np.bincount(cell * _LANES + stretch, balance, cells * _LANES)
+    return (totals.reshape(cells, _LANES) > 0).sum(axis=1)
+
+
 def road_pieces(spots: pa.Array, half_width: pa.Array, half_height: pa.Array) -> pa.Array:
     """Per list of ``east``, ``north`` and ``weight``: the ``PIECES`` of road inside the cell."""
-    cells, listed = len(spots), spots.flatten()
-    cell = np.repeat(np.arange(cells), spots.value_lengths().to_numpy())
+    rows, listed = np.arange(len(spots)), spots.flatten()
+    cell = np.repeat(rows, spots.value_lengths().to_numpy())
     place = listed.field("east").to_numpy() + 1j * listed.field("north").to_numpy()
     weight = listed.field("weight").to_numpy()
-    corner = half_width.to_numpy() + 1j * half_height.to_numpy()
-
-    ends = np.zeros((2, cells, MAX_ROADS), complex)
-    is_road = np.zeros((cells, MAX_ROADS), bool)
-    strongest = np.zeros(cells)
-    for road in range(MAX_ROADS):
-        through, heading = _strongest_bands(cell, place, weight, cells)
-        in_band = abs(((place - through[cell]) / heading[cell]).imag) <= HALF_WIDTH_METRES
-        through, heading = _main_axes(cell, place, weight * in_band, cells)
+    corner = half_width.to_numpy() + 1j * half_height.to_numpy() + (1 + 1j) * _OVERLAP_METRES
+    # The heading of the line that took a spot, or zero while it is free.
+    taken = np.zeros(len(place), complex)
+
+    owners, ends = [rows[:0]], [np.zeros((2, 0), complex)]
+    while (is_open := np.bincount(cell[taken == 0], minlength=len(rows)) >= MIN_STRETCHES).any():
+        cell, place, weight, taken = (part[is_open[cell]] for part in (cell, place, weight, taken))
+        rows, cell, free = rows[is_open], np.cumsum(is_open)[cell] - 1, taken == 0
+        cells = len(rows)
+
+        through, heading = _strongest_bands(cell[free], place[free], weight[free], cells)
+        # Cross streets draw a fit towards the middle of its band, so the band follows the fit.
+        for _ in range(_FITS):
+            in_band = abs(((place - through[cell]) / heading[cell]).imag) <= HALF_WIDTH_METRES
+            through, heading = _main_axes(cell, place, weight * (in_band & free), cells)
         seen_from_line = (place - through[cell]) / heading[cell]
-        on_road = abs(seen_from_line.imag) <= HALF_WIDTH_METRES
-        owner, along = cell[on_road], seen_from_line.real[on_road]
-
-        support = np.bincount(owner, weight[on_road], cells)
-        strongest = np.maximum(strongest, support)
-        stretches = np.zeros((cells, _LANES), bool)
-        stretches[owner, (along // STRETCH_METRES).astype(int)] = True
+        in_band, along = abs(seen_from_line.imag) <= HALF_WIDTH_METRES, seen_from_line.real
+        own = in_band & free
+        rival = in_band & (abs((taken / heading[cell]).real) > _ALONGSIDE)
+        n_stretches = _supported_stretches(cell, along, weight * own - weight * rival, cells)
         first, last = np.zeros((2, cells))
-        np.minimum.at(first, owner, along)
-        np.maximum.at(last, owner, along)
+        np.minimum.at(first, cell[own], along[own])
+        np.maximum.at(last, cell[own], along[own])
 
         # A side street goes on beyond its last spot, into the road that took its junction's spots.
-        enters, leaves = _inside_cell(through, heading, corner)
+        enters, leaves = _inside_cell(through, heading, corner[rows])
         start = np.maximum(enters, first - HALF_WIDTH_METRES)
         end = np.minimum(leaves, last + HALF_WIDTH_METRES)
-        is_sound = (stretches.sum(axis=1) >= MIN_STRETCHES) & (support >= MIN_SHARE * strongest)
-        is_road[:, road] = is_sound & (start < end)
-        ends[:, :, road] = through + heading * [start, end]
-        cell, place, weight = cell[~on_road], place[~on_road], weight[~on_road]
-
-    coordinates = [part(end[is_road]) for end in ends for part in (np.real, np.imag)]
-    offsets = np.concatenate([[0], is_road.sum(axis=1).cumsum()]).astype("int32")
+        is_road = (n_stretches >= MIN_STRETCHES) & (start < end)
+        owners.append(rows[is_road])
+        ends.append((through + heading * [start, end])[:, is_road])
+        taken[own] = heading[cell[own]]
+
+    owners, ends = np.concatenate(owners), np.concatenate(ends, axis=1)
+    order = np.argsort(owners, kind="stable")
+    coordinates = [part(end[order]) for end in ends for part in (np.real, np.imag)]
+    offsets = np.searchsorted(owners[order], np.arange(len(spots) + 1)).astype("int32")
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(coordinates, _COORDINATES))

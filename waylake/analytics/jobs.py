@@ -10,6 +10,7 @@ from waylake.analytics import (
     network,
     ride_sharing,
     roads,
+    smoothing,
     traffic,
     weather,
 )
@@ -60,7 +61,7 @@ def gps_event_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth noisy positions along each device's route with a recursive filter."""
-    return movement.smooth_positions(read_table(spark, data_dir, "vehicle_events"))
+    return smoothing.smooth_positions(read_table(spark, data_dir, "vehicle_events"))
 
 
 def idle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,4 +198,11 @@ def road_map_matching(spark: SparkSession, data_dir: str, output: str | None = N
     root = output_folder(spark, "roads", output)
     tables = read_tables(spark, data_dir, "location_history", "vehicle_events")
     points = write_folder(roads.route_points(*tables), f"{root}/route_points")
-    return roads.snap(points, write_folder(roads.centre_lines(points), f"{root}/centre_lines"))
+    lines = write_folder(roads.join_pieces(roads.centre_lines(points)), f"{root}/centre_lines")
+    return roads.snap_routes(points, lines)
+
+
+def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log when each vehicle comes within 100 metres of a named place, and when it leaves."""
+    tables = read_tables(spark, data_dir, "location_history", "vehicle_events")
+    return journeys.fence_visits(*tables)

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from waylake.functions import clock, geo, measures, paths
 from waylake.functions.columns import has
 from waylake.operators.percentiles import exact_percentiles
-from waylake.operators.ranges import explode_range
+from waylake.operators.ranges import explode_range_spread
 from waylake.operators.series import Series, collapse_runs, with_row_number, with_total_before
 from waylake.records import history, track
 from waylake.records.events import POSITION
+from waylake.records.visits import visits
 from waylake.session import checkpoint
 
+FENCE_METRES = 100
+
 _PLACE = ["place_name", "address"]
 
 
@@ -52,7 +55,7 @@ def time_budget(track_points: DataFrame) -> DataFrame:
 
     day = F.col("day")
     points = track.journey_points(track_points, measures.tidy_label("activity").alias("activity"))
-    pieces = explode_range(points, local_day("begin_utc"), local_day("end_utc"), "day")
+    pieces = explode_range_spread(points, local_day("begin_utc"), local_day("end_utc"), "day")
     seconds = clock.whole_seconds_between(
         F.greatest("begin_utc", midnight(day)), F.least("end_utc", midnight(day + 1))
     )
@@ -173,3 +176,13 @@ def path_motion(exports: DataFrame) -> DataFrame:
         (geo.distance_km(start, end) / F.col("hours")).alias("speed"),
         F.when(start != end, geo.compass_word(geo.bearing(start, end))).alias("direction"),
     )
+
+
+def fence_visits(exports: DataFrame, vehicle_events: DataFrame) -> DataFrame:
+    """When each vehicle entered and left the fence around each named place.
+
+    A place's centre is the median of its exported coordinates, which no stray row can move.
+    """
+    named = exports.where(has(*_PLACE) & geo.on_globe())
+    north, east = (exact_percentiles(named, _PLACE, axis, **{axis: 0.5}) for axis in POSITION)
+    return visits(north.join(east, _PLACE), _PLACE, vehicle_events, FENCE_METRES)

@@ -1,28 +1,19 @@
 """What a device's fixes tell in sequence: where it was in between, stood, and how far it went."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, measures
 from waylake.functions.columns import has
 from waylake.operators.ranges import stack
-from waylake.operators.series import BORROWED, SLICE, collapse_runs, with_overlapping_slices
+from waylake.operators.salting import salted_join
+from waylake.operators.series import SLICE, collapse_runs, with_overlapping_slices
 from waylake.records import events
 from waylake.records.events import IDENTITY, MAX_GAP_SECONDS, MOMENT, MOMENT_SLICE_SECONDS, POSITION
 
 STANDING_KMH = 1
 MIN_IDLE_SECONDS = 300
 
-# The smoothing filter, in square metres: the variance of a fix, and its growth per second.
-FIX_VARIANCE = 400.0
-DRIFT_VARIANCE = 25.0
-# A step of dt ≤ 600 seconds keeps at most 1/(1 + dt/16) of the estimate before it. After three
-# hours, less than 1e-26 of any starting point is left: far below the precision of a double.
-_WARM_UP_SECONDS = 3 * clock.HOUR
-
 
 def resample_positions(vehicle_events: DataFrame) -> DataFrame:
     """Each device's position at whole minutes: a fix's own, or interpolated across a short gap."""
@@ -47,10 +38,11 @@ def resample_positions(vehicle_events: DataFrame) -> DataFrame:
 
 
 def locate_gps_readings(gps_events: DataFrame, vehicle_events: DataFrame) -> DataFrame:
-    """Each moment's GPS reading, which has no location, at the position its device's fixes give.
+    """Each GPS event, which has no location, at the position its device's fixes give.
 
-    That is the fix of the same moment, or else linear in time between the two fixes around it if
-    those are at most ten minutes apart. Otherwise the position and ``interpolated`` are null.
+    That is the fix of the same moment, or else linear in time between the two fixes around it, if
+    those are at most ten minutes apart and a vehicle could get from one to the other. Otherwise the
+    position and ``interpolated`` are null.
     """
     timeline = events.timeline()
     # A fix is lent to every slice within the allowed gap, before it as well as after.
@@ -60,7 +52,8 @@ def locate_gps_readings(gps_events: DataFrame, vehicle_events: DataFrame) -> Dat
         clock.add_seconds("event_time", -MAX_GAP_SECONDS).alias("useful_from"),
     )
     lent = with_overlapping_slices(fixes, "useful_from", MOMENT_SLICE_SECONDS, 2 * MAX_GAP_SECONDS)
-    readings = events.one_per_moment(gps_events, "speed").withColumn(SLICE, timeline.slice_by)
+    identified = gps_events.where(has(*IDENTITY))
+    moments = identified.groupBy(*MOMENT).count()
 
     def nearest_fix(order: Column) -> Column:
         fixes_first = timeline.within_slice.orderBy(order, ~has("fix"))
@@ -68,24 +61,24 @@ def locate_gps_readings(gps_events: DataFrame, vehicle_events: DataFrame) -> Dat
 
     before, after, gap = F.col("before"), F.col("after"), F.col("gap")
     progress = F.try_divide(clock.seconds_between("before.event_time", "event_time"), gap)
+    is_known = (gap <= MAX_GAP_SECONDS) & events.is_reachable(before, after)
 
     def coordinate(axis: str) -> Column:
         between = before[axis] + (after[axis] - before[axis]) * F.zeroifnull(progress)
-        return F.when(gap <= MAX_GAP_SECONDS, between).alias(axis)
+        return between.alias(axis)
 
-    return (
-        stack([readings, lent])
+    places = (
+        stack([moments.withColumn(SLICE, timeline.slice_by), lent])
         .withColumn("before", nearest_fix(F.asc("event_time")))
         .withColumn("after", nearest_fix(F.desc("event_time")))
-        .where(has("event_id"))
+        .where(has("count"))
         .withColumn("gap", clock.seconds_between("before.event_time", "after.event_time"))
-        .select(
-            *IDENTITY,
-            "speed",
-            *map(coordinate, POSITION),
-            F.when(gap <= MAX_GAP_SECONDS, gap > 0).alias("interpolated"),
-        )
+        .where(is_known)
+        .select(*MOMENT, *map(coordinate, POSITION), (gap > 0).alias("interpolated"))
     )
+    readings = events.distinct_events(identified, *MOMENT, "speed")
+    placed = salted_join(readings, places, MOMENT, "event_id", counts=moments)
+    return placed.select(*IDENTITY, "speed", *POSITION, "interpolated")
 
 
 def idle_episodes(vehicle_events: DataFrame) -> DataFrame:
@@ -147,39 +140,3 @@ def fleet_rollup(vehicle_events: DataFrame) -> DataFrame:
         )
         .select("depth", *car, "fixes", "devices", "distance_km", "avg_speed")
     )
-
-
-def smooth_positions(vehicle_events: DataFrame) -> DataFrame:
-    """Every fix as a recursive (Kalman) filter estimates it from the device's fixes so far.
-
-    The filter forgets quickly. So each day of a device is filtered by itself after a warm-up on
-    the hours before, and a device that never stops reporting is still spread over many tasks.
-    """
-
-    def run_filter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        latitude = longitude = variance = 0.0
-        for fixes in batches:
-            estimates = []
-            for gap, seen_latitude, seen_longitude in fixes[["gap", *POSITION]].to_numpy().tolist():
-                if gap <= MAX_GAP_SECONDS:
-                    spread = variance + DRIFT_VARIANCE * gap
-                    gain = spread / (spread + FIX_VARIANCE)
-                    latitude += gain * (seen_latitude - latitude)
-                    longitude += gain * (seen_longitude - longitude)
-                    variance = (1 - gain) * spread
-                else:
-                    latitude, longitude, variance = seen_latitude, seen_longitude, FIX_VARIANCE
-                estimates.append((latitude, longitude, variance))
-            smooth = pd.DataFrame(estimates, columns=outputs, index=fixes.index)
-            yield fixes[IDENTITY].join(smooth)[~fixes[BORROWED]]
-
-    outputs = ["smooth_latitude", "smooth_longitude", "error_variance"]
-    fixes = events.fixes(vehicle_events)
-    before = F.lag("event_time").over(events.timeline().within_slice)
-    in_order = (
-        with_overlapping_slices(fixes, "event_time", clock.DAY, _WARM_UP_SECONDS)
-        .withColumn("gap", clock.seconds_between(before, "event_time"))
-        .sortWithinPartitions("device_id", SLICE, "event_time")
-    )
-    schema = fixes.select(*IDENTITY, *[F.lit(0.0).alias(name) for name in outputs]).schema
-    return in_order.mapInPandas(run_filter, schema)

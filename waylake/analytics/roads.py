@@ -1,25 +1,37 @@
-"""Road centre lines inferred from recorded positions, and positions snapped onto them.
+"""Road centre lines inferred from recorded positions, and routes snapped onto them.
 
 Positions are first reduced to *spots* of about nine metres. Each small map cell then looks for
 roads among its own and its eight neighbours' spots, and keeps the pieces inside it. However busy
-a junction is, a cell sees 900 spots at most, and a position meets 36 pieces of line.
+a junction is, a cell sees 900 spots at most. Pieces that continue each other are one road.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.analytics.centre_lines import MIN_STRETCHES, PIECES, road_pieces
-from waylake.functions import geo
+from waylake.functions import clock, geo
 from waylake.functions.columns import with_computed
+from waylake.operators.components import connected_components, with_root
+from waylake.operators.proximity import near_pairs
 from waylake.operators.ranges import stack
 from waylake.operators.salting import salted_join
+from waylake.operators.series import Series, with_neighbours
 from waylake.records import events, history
 from waylake.records.events import POSITION
+from waylake.session import checkpoint
 
 # Cells per degree: a cell is 93 m high.
 ROAD_GRID = 1200
 SPOTS_PER_CELL_SIDE = 10
 MAX_SNAP_METRES = 60
+# The points before and after on a route help to choose a road if they are this close.
+NEIGHBOUR_METRES = 200
+# A piece goes on in one that starts this close to its end, and bends by no more than this.
+JOINT_METRES = 30
+JOINT_DEGREES = 30
 
 _CELL_METRES = geo.METRES_PER_DEGREE / ROAD_GRID
 
@@ -59,7 +71,10 @@ def _spots_around(points: DataFrame) -> DataFrame:
 
 
 def centre_lines(points: DataFrame) -> DataFrame:
-    """A straight piece of centre line, ``start`` to ``end``, for each road that crosses a cell."""
+    """A straight piece of centre line, ``start`` to ``end``, for each road that crosses a cell.
+
+    Each is a road by itself until ``join_pieces`` has been applied.
+    """
     latitude, longitude = ((F.col(axis) + 0.5) / ROAD_GRID for axis in geo.CELL)
     metres_east = F.col("metres_east")
 
@@ -79,19 +94,44 @@ def centre_lines(points: DataFrame) -> DataFrame:
     pieces = F.arrow_udf(road_pieces, PIECES)(
         F.transform("spots", in_metres), metres_east / ROAD_GRID / 2, F.lit(_CELL_METRES / 2)
     )
+    cell_number = F.col("cell_lat").cast("long") * (2 * 360 * ROAD_GRID) + F.col("cell_lon")
+    piece_id = cell_number * (9 * SPOTS_PER_CELL_SIDE**2) + F.col("number")
     return (
         _spots_around(points)
         .where(F.array_size("spots") >= MIN_STRETCHES)
         .withColumn("metres_east", F.cos(F.radians(latitude)) * geo.METRES_PER_DEGREE)
         .select(*geo.CELL, "metres_east", F.posexplode(pieces).alias("number", "piece"))
         .select(
-            F.concat_ws(":", *geo.CELL, "number").alias("road_id"),
+            piece_id.alias("piece_id"),
+            piece_id.cast("string").alias("road_id"),
             *geo.CELL,
             *[in_degrees(end).alias(end) for end in ("start", "end")],
         )
     )
 
 
+def join_pieces(lines: DataFrame) -> DataFrame:
+    """Give one ``road_id`` to all pieces that go on in each other, straight across junctions."""
+    lines = checkpoint(lines)
+    start, end = F.col("start"), F.col("end")
+    tips = [
+        tip.withField(
+            "outward", geo.bearing(other, tip)
+        ) for tip, other in ((start, end), (end, start))
+    ]
+    tips = lines.select("piece_id", F.inline(F.array(*tips)))
+    opposition = -F.cos(F.radians(F.col("probe.outward") - F.col("target.outward")))
+    links = (
+        near_pairs(tips, tips, JOINT_METRES)
+        .where(F.col("probe.piece_id") < F.col("target.piece_id"))
+        .where(opposition >= math.cos(math.radians(JOINT_DEGREES)))
+        .select("probe.piece_id", "target.piece_id")
+    )
+    own = lines.withColumn("road_id", F.col("piece_id"))
+    named = with_root(own, connected_components(links), "road_id")
+    return named.withColumn("road_id", F.col("road_id").cast("string")).select(*lines.columns)
+
+
 def _as_ruler() -> Column:
     """A piece of line in metres: its middle, its unit direction and half its length."""
     middle = {axis: (F.col("start")[axis] + F.col("end")[axis]) / 2 for axis in POSITION}
@@ -108,34 +148,67 @@ def _as_ruler() -> Column:
     )
 
 
-def _along_and_across(line: Column) -> tuple[Column, Column]:
-    """Where the row's position lies from the middle of a piece of line, in metres."""
-    east = (F.col("longitude") - line["longitude"]) * line["metres_east"]
-    north = (F.col("latitude") - line["latitude"]) * geo.METRES_PER_DEGREE
+def _along_and_across(point: Column, line: Column) -> tuple[Column, Column]:
+    """Where a position lies from the middle of a piece of line, in metres."""
+    east = (point["longitude"] - line["longitude"]) * line["metres_east"]
+    north = (point["latitude"] - line["latitude"]) * geo.METRES_PER_DEGREE
     return east * line["east"] + north * line["north"], east * line["north"] - north * line["east"]
 
 
-def _measured(line: Column) -> Column:
-    along, across = _along_and_across(line)
-    beyond_end = F.greatest(F.abs(along) - line["half_length"], F.lit(0.0))
-    return F.struct(F.hypot(beyond_end, across).alias("metres"), line.alias("line"))
+def _measured(line: Column, neighbours: Sequence[str]) -> Column:
+    """A line with the row's distance to it, after their ``misfit``.
+
+    That also counts how far each neighbour is off the line's course, up to where it would be on
+    another road anyway. So it favours a road that runs the way the route does.
+    """
+    along, across = _along_and_across(geo.position(), line)
+    metres = F.hypot(F.greatest(F.abs(along) - line["half_length"], F.lit(0.0)), across)
+    misfit = metres**2
+    for name in neighbours:
+        off_course = F.abs(_along_and_across(F.col(name), line)[1])
+        misfit += F.least(off_course, F.lit(float(MAX_SNAP_METRES))) ** 2
+    return F.struct(misfit.alias("misfit"), metres.alias("metres"), line.alias("line"))
+
+
+def snap_routes(points: DataFrame, lines: DataFrame) -> DataFrame:
+    """Move each of the ``route_points`` onto the road that best fits it and its two neighbours."""
+
+    def if_close(name: str) -> Column:
+        return F.when(geo.distance_km(name, geo.position()) * 1000 <= NEIGHBOUR_METRES, F.col(name))
+
+    step = F.coalesce("point_no", clock.epoch_micros("event_time") / clock.MICROS_PER_SECOND)
+    slices = F.floor(F.col("step") / events.MOMENT_SLICE_SECONDS)
+    along_route = Series(["history_id", "device_id"], ["step"], slices)
+    linked = with_neighbours(points.withColumn("step", step), along_route, *POSITION)
+    neighbours = ["previous", "next"]
+    routes = linked.withColumns({name: if_close(name) for name in neighbours})
+    counts = points.groupBy(*geo.cell_columns(ROAD_GRID)).count()
+    return snap(routes, lines, neighbours, counts).drop("step", *neighbours)
+
 
+def snap(
+    points: DataFrame,
+    lines: DataFrame,
+    neighbours: Sequence[str] = (),
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Move every point onto a centre line. One far from any stays, and has no road.
 
-def snap(points: DataFrame, lines: DataFrame) -> DataFrame:
-    """Move every point onto its nearest centre line. One far from any stays, and has no road."""
+    The nearest line wins, unless the positions in the columns ``neighbours`` speak for another.
+    """
     nearby = (
         _to_neighbours(lines.select(*geo.CELL, _as_ruler().alias("line")))
         .groupBy(*geo.CELL)
         .agg(F.collect_list("line").alias("lines"))
     )
     placed = points.select("*", *geo.cell_columns(ROAD_GRID))
-    candidates = salted_join(placed, nearby, geo.CELL, F.struct(*points.columns))
-    measured = F.transform("lines", _measured)
+    candidates = salted_join(placed, nearby, geo.CELL, F.struct(*points.columns), counts=counts)
+    measured = F.transform("lines", lambda line: _measured(line, neighbours))
     nearest = F.array_min(F.filter(measured, lambda piece: piece["metres"] <= MAX_SNAP_METRES))
     matched = with_computed(candidates, nearest=nearest)
 
     line = F.col("nearest.line")
-    unclipped, _ = _along_and_across(line)
+    unclipped, _ = _along_and_across(geo.position(), line)
     along = F.least(F.greatest(unclipped, -line["half_length"]), line["half_length"])
     foot = {
         "latitude": line["latitude"] + along * line["north"] / geo.METRES_PER_DEGREE,

@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waylake.feeds import DEVICE_ID, EVENT_TIME
-from waylake.functions import clock, geo, measures
+from waylake.functions import clock, measures
 from waylake.functions.columns import has
+from waylake.operators.series import BORROWED, with_overlapping_slices
 from waylake.records import events
 from waylake.records.events import CAR, IDENTITY, MOMENT, POSITION
 from waylake.records.messages import WATERMARK_SECONDS, with_fields
 
-# Stray positions split a minute of any device now and then, but never this many or this share.
-MIN_SPLIT_MINUTES = 5
-MIN_SPLIT_SHARE = 0.05
+# Several stray fixes in a row look like a switch or two, but not like this many in one day.
+MIN_SWITCHES_PER_DAY = 6
+# The four fixes around a switch lie within this time, and a leap exceeds any speed by this much.
+SWITCH_SECONDS = 30 * clock.MINUTE
+LEAP_SLACK_KM = 1
 # This many mistimed messages, such as old events sent again, say nothing about a device yet.
 STRAY_MESSAGES = 5
 
@@ -49,23 +52,41 @@ def register_mismatches(vehicles: DataFrame, vehicle_events: DataFrame) -> DataF
 
 
 def shared_ids(vehicle_events: DataFrame) -> DataFrame:
-    """Per device: how often it was in two places at once, and whether its id ``is_shared``.
+    """Per device: how often its fixes switch between units, and whether its id ``is_shared``.
 
     Units that keep the factory's id all report under it, which spoils every figure per device. A
-    minute is *split* when its outermost positions, north to south or east to west, lie further
-    apart than any vehicle gets in a minute. Only those four positions per minute are shuffled.
+    *leap* is a step between fixes that no vehicle could make. A stray fix causes just two in a row,
+    out and back. A *switch* is a leap that this cannot explain: the steps before and after it are
+    both possible, or are both leaps too. Fixes at (0, 0), a known fault, are ignored. The verdict
+    goes by the worst day, so neither quiet days nor a longer history change it.
     """
-    outermost = [F.struct(*axes) for axes in (POSITION, POSITION[::-1])]
-    span_km = F.greatest(*[geo.distance_km(F.min(place), F.max(place)) for place in outermost])
-    devices = (
-        events.located(vehicle_events.where(has(*MOMENT)))
-        .groupBy("device_id", clock.slot_number("event_time", clock.MINUTE))
-        .agg((span_km > measures.MAX_SPEED_KMH * clock.MINUTE / clock.HOUR).alias("is_split"))
+    fixes = events.fixes(vehicle_events).where((F.col("latitude") != 0) | (F.col("longitude") != 0))
+    sliced = with_overlapping_slices(
+        fixes, "event_time", events.MOMENT_SLICE_SECONDS, SWITCH_SECONDS
+    )
+    fix, in_time = F.struct("event_time", *POSITION), events.timeline().within_slice
+    earlier = [F.lag(fix, steps).over(in_time) for steps in (3, 2, 1)]
+    last_four = sliced.withColumn("four", F.array(*earlier, fix))
+    four = F.col("four")
+    before, middle, after = (
+        ~events.is_reachable(four[n], four[n + 1], LEAP_SLACK_KM) for n in range(3)
+    )
+    is_recent = clock.seconds_between(four[0]["event_time"], "event_time") <= SWITCH_SECONDS
+    return (
+        last_four.where(~F.col(BORROWED))
+        .groupBy("device_id", events.event_date())
+        .agg(
+            F.count("*").alias("fixes"),
+            F.count_if(is_recent & middle & (before == after)).alias("switches"),
+        )
         .groupBy("device_id")
-        .agg(F.count("*").alias("minutes"), F.count_if("is_split").alias("split_minutes"))
+        .agg(
+            F.sum("fixes").alias("fixes"),
+            F.sum("switches").alias("switches"),
+            F.max("switches").alias("most_in_a_day"),
+        )
+        .withColumn("is_shared", F.col("most_in_a_day") >= MIN_SWITCHES_PER_DAY)
     )
-    enough = F.greatest(F.col("minutes") * MIN_SPLIT_SHARE, F.lit(MIN_SPLIT_MINUTES))
-    return devices.withColumn("is_shared", F.col("split_minutes") >= enough)
 
 
 def punctuality(topic_messages: DataFrame) -> DataFrame:

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, measures, paths
 from waylake.functions.columns import bind, has, with_computed
-from waylake.operators.series import Series, with_total_before
+from waylake.operators.series import Series, with_neighbours, with_total_before
+from waylake.operators.winners import last_per_key
 from waylake.records import history, track
 
 # A reported distance is doubted when it is off by more than this factor and this many metres.
 DISTANCE_FACTOR = 2
 DISTANCE_SLACK_METRES = 500
 
+_FILES_PER_SLICE = 100_000
+
 
 def _row_fault() -> Column:
     drawable = bind(paths.parse_points("path_coordinates"), paths.is_drawable)
@@ -63,29 +66,32 @@ def doubtful_distances(exports: DataFrame) -> DataFrame:
 
 
 def revisions(exports: DataFrame) -> DataFrame:
-    """The entries that a later export file corrected, and which of their parts it changed.
+    """Each change that a later export file made to an entry, with the parts that it changed.
 
-    An entry is a device's stop or path with one begin. Its first version is compared with its last.
+    An entry is a device's stop or path with one begin, and a file's last row of it is a version.
+    Every version is compared with the one before, so a change that was undone again shows twice.
     """
     parts = {
         "end": F.col("end_utc"),
         "activity": F.col("activity"),
+        "distance": F.col("distance"),
         "place": F.struct("place_name", "address", "latitude", "longitude"),
         # A path is long, so only the digest of its whole text is shuffled.
         "path": F.sha2("path_coordinates", 256),
     }
-    version = F.struct("file_id", "history_id", *[parts[name].alias(name) for name in parts])
-    changes = [~F.col("first")[name].eqNullSafe(F.col("last")[name]) for name in parts]
+    entry = ["device_id", "begin_utc"]
+    rows = history.with_span(exports).where(has(*entry)).withColumns(parts)
+    rows = rows.select(*entry, "file_id", "history_id", *parts)
+    versions = last_per_key(rows, [*entry, "file_id"], "history_id")
+    as_exported = Series(entry, ["file_id"], F.floor(F.col("file_id") / _FILES_PER_SLICE))
+    changes = [~F.col("previous")[name].eqNullSafe(F.col(name)) for name in parts]
     return (
-        history.with_span(exports)
-        .where(has("device_id", "begin_utc"))
-        .groupBy("device_id", "begin_utc")
-        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
-        .where((F.col("first.file_id") < F.col("last.file_id")) & F.greatest(*changes))
+        with_neighbours(versions, as_exported, "history_id", *parts)
+        .where(has("previous") & F.greatest(*changes))
         .select(
-            "device_id",
-            "begin_utc",
-            *[F.col(end)["history_id"].alias(f"{end}_history_id") for end in ("first", "last")],
+            *entry,
+            F.col("previous.history_id").alias("replaced_history_id"),
+            "history_id",
             *[changed.alias(f"{name}_changed") for name, changed in zip(parts, changes)],
         )
     )

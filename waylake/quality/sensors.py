@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo, measures, pictures
 from waylake.functions.columns import has
-from waylake.operators.proximity import near_pairs
 from waylake.operators.ranges import stack
-from waylake.operators.series import with_neighbours
+from waylake.operators.series import Series, with_neighbours, with_total_before
 from waylake.records import events
 from waylake.records.events import IDENTITY, MOMENT, POSITION, event_date
+from waylake.records.visits import visits
+from waylake.session import checkpoint
 
 # A vehicle this close to a camera should be seen by it.
 CAMERA_RANGE_METRES = 50
@@ -79,19 +80,28 @@ def speed_agreement(vehicle_events: DataFrame, gps_events: DataFrame) -> DataFra
 def detection_rates(
     cameras: DataFrame, vehicle_events: DataFrame, traffic_events: DataFrame
 ) -> DataFrame:
-    """Per camera and date: the fixes within its range, and how many of them it reported.
+    """Per camera and date: the vehicles that passed it, and how many of them it reported.
 
-    Counting sightings alone cannot tell a blind camera from a quiet street; this can.
+    Counting sightings alone cannot tell a blind camera from a quiet street; this can. A pass is a
+    device's run of fixes in range, however long it waits there, and has the date of its first fix.
+    It is detected if the camera saw the device at any time from that fix to the last.
     """
-    placed = cameras.select("camera_id", *POSITION)
-    fixes = events.fixes(vehicle_events).drop("event_id")
-    passes = near_pairs(placed, fixes, CAMERA_RANGE_METRES).select("probe.camera_id", "target.*")
-    sighting = ["camera_id", *MOMENT]
-    sightings = traffic_events.where(has("event_id")).select(*sighting).distinct()
+    pair = ["camera_id", "device_id"]
+    passes = visits(cameras, ["camera_id"], vehicle_events, CAMERA_RANGE_METRES)
+    ends = passes.select(*pair, F.col("last_time").alias("event_time"), "enter_time")
+    sightings = traffic_events.where(has(*IDENTITY, "camera_id")).select(*pair, "event_time")
+    # At the same second a sighting, which has no time of entry, comes before the end of a pass.
+    in_time = Series.in_time(pair, ["event_time", "enter_time"], events.MOMENT_SLICE_SECONDS)
+    seen_at = F.when(~has("enter_time"), F.col("event_time"))
+    both = checkpoint(stack([ends, sightings.distinct()]))
     return (
-        passes.join(sightings.withColumn("seen", F.lit(True)), sighting, "left")
-        .groupBy("camera_id", event_date())
-        .agg(F.count("*").alias("passes"), F.count("seen").alias("detected"))
+        with_total_before(both, in_time, "last_seen", (F.max, seen_at))
+        .where(has("enter_time"))
+        .groupBy("camera_id", F.to_date("enter_time").alias("event_date"))
+        .agg(
+            F.count("*").alias("passes"),
+            F.count_if(F.col("last_seen") >= F.col("enter_time")).alias("detected"),
+        )
         .withColumn("detection_rate", F.col("detected") / F.col("passes"))
     )
 

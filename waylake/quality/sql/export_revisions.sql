@@ -1,13 +1,14 @@
 WITH versions AS (
-    SELECT *, row_number() OVER entry AS version_no, lead(history_id) OVER entry AS successor
-    FROM history WINDOW entry AS (PARTITION BY device_id, begin_utc ORDER BY file_id, history_id)
+    FROM history WHERE device_id IS NOT NULL AND begin_utc IS NOT NULL
+    QUALIFY history_id = max(history_id) OVER (PARTITION BY device_id, begin_utc, file_id)
 )
-SELECT device_id, begin_utc, a.history_id AS first_history_id, b.history_id AS last_history_id,
+SELECT b.device_id, b.begin_utc, a.history_id AS replaced_history_id, b.history_id,
     a.end_utc IS DISTINCT FROM b.end_utc AS end_changed,
     a.activity IS DISTINCT FROM b.activity AS activity_changed,
+    a.distance IS DISTINCT FROM b.distance AS distance_changed,
     (a.place_name, a.address, a.latitude, a.longitude)
         IS DISTINCT FROM (b.place_name, b.address, b.latitude, b.longitude) AS place_changed,
     a.path_coordinates IS DISTINCT FROM b.path_coordinates AS path_changed
-FROM versions a JOIN versions b USING (device_id, begin_utc)
-WHERE a.version_no = 1 AND b.successor IS NULL AND a.file_id < b.file_id
-    AND (end_changed OR activity_changed OR place_changed OR path_changed)
+FROM versions b ASOF JOIN versions a
+    ON a.device_id = b.device_id AND a.begin_utc = b.begin_utc AND b.file_id > a.file_id
+WHERE end_changed OR activity_changed OR distance_changed OR place_changed OR path_changed

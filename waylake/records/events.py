@@ -59,11 +59,15 @@ def with_reported_car(vehicle_events: DataFrame) -> DataFrame:
     return tidied.withColumn("car", F.struct(*CAR))
 
 
+def is_reachable(start: Column, end: Column, slack_km: float = 0) -> Column:
+    """Whether a vehicle could get from one fix to a later one, both given as structs."""
+    seconds = clock.seconds_between(start["event_time"], end["event_time"])
+    return geo.distance_km(start, end) <= seconds * measures.MAX_SPEED_KMH / clock.HOUR + slack_km
+
+
 def travelled_km(start: Column, end: Column) -> Column:
     """The distance between two fixes, given as structs; 0 if no vehicle could have covered it."""
-    km = geo.distance_km(start, end)
-    seconds = clock.seconds_between(start["event_time"], end["event_time"])
-    return F.when(km <= seconds * measures.MAX_SPEED_KMH / clock.HOUR, km).otherwise(0.0)
+    return F.when(is_reachable(start, end), geo.distance_km(start, end)).otherwise(0.0)
 
 
 def timeline() -> Series:
