@@ -8,14 +8,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from waylake.analytics import jobs as analytics_jobs
-from waylake.feeds import FEEDS, Feed
+from waylake.feeds import DEVICE_STATUS, FEEDS, Feed
 from waylake.learning import jobs as learning_jobs
-from waylake.plans import events, history_import, lake, track, track_table, weather
+from waylake.plans import erasure, events, history_import, lake, track, track_table, weather
 from waylake.plans import jobs as plan_jobs
 from waylake.quality import jobs as quality_jobs
 from waylake.session import build_session
 from waylake.sources.bus import Bus, KafkaBus, ParquetBus
 from waylake.sources.tables import read_table, read_tables, table_path, write_folder
+from waylake.sources.versioned import unused_folders
 from waylake.streaming import jobs as streaming_jobs
 from waylake.streaming import landing
 
@@ -50,9 +51,9 @@ def _flag(parameter: str) -> str:
     return f"--{parameter.replace('_', '-')}"
 
 
-def _open_bus(spark: SparkSession, address: str) -> Bus:
+def _open_bus(spark: SparkSession, address: str, kafka_journal: str | None = None) -> Bus:
     if address.startswith(_KAFKA):
-        return KafkaBus(spark, address.removeprefix(_KAFKA))
+        return KafkaBus(spark, address.removeprefix(_KAFKA), journal=kafka_journal)
     return ParquetBus(spark, address)
 
 
@@ -87,7 +88,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish five JSON events per track point."""
     lookups = read_tables(spark, args.input, *events.LOOKUPS)
-    bus = _open_bus(spark, args.destination)
+    bus = _open_bus(spark, args.destination, f"{args.output}/journal")
     if args.track_csv:
         points = track.publishable_points(track.read_exported_csv(spark, args.track_csv))
         events.publish(points, *lookups, bus, _feeds(args))
@@ -99,12 +100,35 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the five topics as Parquet folders, resuming from the checkpoints."""
-    landing.land(_open_bus(spark, args.source), args.output, _feeds(args), args.every)
+    feeds = [feed.widened(*args.added_fields) for feed in _feeds(args)]
+    landing.land(_open_bus(spark, args.source), args.output, feeds, args.every)
     if args.record:
-        landing.record_run(spark, args.output, _feeds(args))
+        landing.record_run(spark, args.output, feeds)
         landing.read_run_log(spark, args.output).orderBy("run_no", ascending=False).show()
 
 
+def _land_topic(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land one feed's topic and register its table, leaving the other topics alone."""
+    feed = next(feed for feed in _feeds(args) if feed.name == args.feed)
+    bus = _open_bus(spark, args.source)
+    database = plan_jobs.open_database(spark, "lake", args.output)
+    landing.land_as_table(bus, database, feed.widened(*args.added_fields), args.every)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase more devices from the tables that device_erasure stored."""
+    tables = erasure.open_tables(spark, args.output)
+    erasure.erase(tables, spark.read.parquet(args.devices)).where("erased").show()
+    for folder in erasure.files_to_destroy(tables):
+        print(f"Delete to complete the erasure: {folder}")
+
+
+def _list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that a live or merged table has replaced, for a retention job to delete."""
+    for folder in unused_folders(spark, args.table):
+        print(folder)
+
+
 def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import CSV exports that carry their ids into a typed history table."""
     history_import.import_exports(spark, args.csv, args.output, args.line_end)
@@ -162,12 +186,22 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--destination", required=True, help=_BUS_HELP)
     publish.add_argument("--track-csv", help="publish this exported track, not track_points")
 
-    land = command("land", _land)
-    land.add_argument("--source", required=True, help=_BUS_HELP)
-    land.add_argument("--every", help=_EVERY_HELP)
+    land, land_topic = command("land", _land), command("land-topic", _land_topic)
+    land_topic.add_argument("feed", choices=_FEEDS_BY_NAME)
+    for landing_command in (land, land_topic):
+        landing_command.add_argument("--source", required=True, help=_BUS_HELP)
+        landing_command.add_argument("--every", help=_EVERY_HELP)
+        landing_command.add_argument(
+            "--device-status",
+            dest="added_fields",
+            action="store_const",
+            const=DEVICE_STATUS,
+            default=(),
+            help="also land firmware, roaming and battery",
+        )
     land.add_argument("--record", action="store_true", help="count and log the landed rows")
 
-    for with_topics in (publish, land):
+    for with_topics in (publish, land, land_topic):
         with_topics.add_argument(
             "--topic",
             action="append",
@@ -198,6 +232,12 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact)
     compact.add_argument("feed", choices=_FEEDS_BY_NAME)
     compact.add_argument("--landed", required=True, help="the feed's landed folder")
+
+    erase = command("erase", _erase)
+    erase.add_argument("--devices", required=True, help="Parquet with a column device_id")
+    unused = commands.add_parser("list-unused", help=_list_unused.__doc__)
+    unused.set_defaults(action=_list_unused)
+    unused.add_argument("table", help="the table's folder")
     return parser
 
 

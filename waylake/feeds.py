@@ -1,6 +1,6 @@
 """The five event feeds: their topics, their JSON fields and the columns they land in."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 
@@ -10,6 +10,8 @@ class Kind(Enum):
     TEXT = ("string", "string")
     NUMBER = ("double", "double")
     INTEGER = ("int", "int")
+    FLAG = ("boolean", "boolean")
+    OBJECT = ("struct", "struct")
     WALL_CLOCK = ("string", "timestamp_ntz")
     NUMBERS = ("array<double>", "array<double>")
 
@@ -20,11 +22,25 @@ class Kind(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a message: its exact JSON name and the column that holds it."""
+    """One field of a message: its exact JSON name and the column that holds it.
+
+    An object lands as a struct of its ``members``.
+    """
 
     json_name: str
     column: str
     kind: Kind = Kind.TEXT
+    members: tuple["Field", ...] = ()
+
+    @property
+    def json_type(self) -> str:
+        inner = ", ".join(f"`{member.json_name}`: {member.json_type}" for member in self.members)
+        return f"struct<{inner}>" if self.kind is Kind.OBJECT else self.kind.json_type
+
+    @property
+    def column_type(self) -> str:
+        inner = ", ".join(f"{member.column}: {member.column_type}" for member in self.members)
+        return f"struct<{inner}>" if self.kind is Kind.OBJECT else self.kind.column_type
 
 
 @dataclass(frozen=True)
@@ -45,7 +61,11 @@ class Feed:
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{field.column} {field.kind.column_type}" for field in self.fields)
+        return ", ".join(f"{field.column} {field.column_type}" for field in self.fields)
+
+    def widened(self, *added: Field) -> "Feed":
+        """The feed with further fields. Files landed without them read as null there."""
+        return replace(self, fields=(*self.fields, *added))
 
 
 EVENT_ID = Field("id", "event_id")
@@ -125,6 +145,15 @@ EMERGENCY = Feed(
 )
 
 FEEDS = (VEHICLE, GPS, TRAFFIC, WEATHER, EMERGENCY)
+LOCATED_FEEDS = tuple(feed for feed in FEEDS if LOCATION in feed.fields)
+
+_BATTERY = (Field("level", "level", Kind.NUMBER), Field("id", "id"))
+# What newer units report about themselves, on any topic.
+DEVICE_STATUS = (
+    Field("firmware", "firmware"),
+    Field("roaming", "roaming", Kind.FLAG),
+    Field("battery", "battery", Kind.OBJECT, _BATTERY),
+)
 
 # What a GPS event says when the register has no vehicle type, and what an emergency event says
 # when nothing happened.

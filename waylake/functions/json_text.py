@@ -1,7 +1,10 @@
 """Strict reading and writing of JSON objects with Spark's own JSON functions."""
 
 import math
+import secrets
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +12,12 @@ from pyspark.sql import functions as F
 from waylake.functions.columns import bind
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
-_END = "end-of-text-7f3a9c"
+# Drawn anew in every run, so that no sender can put it into a message.
+_END = f"end-{secrets.token_hex(6)}"
 
 STRING_MARK = "~"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TOKEN = "struct<text: string, depth: int, name: string>"
 
 
 def _parse_framed(text: Column, item_type: str) -> Column:
@@ -61,10 +66,11 @@ def unmark(value: Column) -> Column:
     return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(len(STRING_MARK) + 1)))
 
 
-def bare_number(text: Column, name: str) -> Column:
-    """A top-level field as a double, and null if it is a string of any content."""
-    marked_name = STRING_MARK + name
-    return F.from_json(mark_strings(text), f"`{marked_name}` double")[marked_name]
+def bare_number(text: Column, *path: str) -> Column:
+    """The field at a path of names as a double, and null if it is a string of any content."""
+    names = [STRING_MARK + name for name in path]
+    schema = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", reversed(names), "double")
+    return reduce(getitem, names, F.from_json(mark_strings(text), schema))
 
 
 def _json_type(marked: Column) -> Column:
@@ -103,6 +109,30 @@ def field_types(text: Column) -> Column:
     return bind(F.reverse(entries), describe)
 
 
+def with_declared_names(text: Column, names: Column) -> Column:
+    """Give top-level fields the case they have in ``names``, unless that name is taken already."""
+
+    def with_depth(seen: Column, token: Column) -> Column:
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        depth = F.element_at(seen, -1)["depth"] + step
+        name = F.when(depth == 1, F.regexp_extract(token, r'\A"(\w+)"\s*:\z', 1))
+        return F.array_append(seen, F.struct(token, depth, name).cast(_TOKEN))
+
+    def mended(tokens: Column) -> Column:
+        free = F.array_except(names, tokens["name"])
+
+        def mend(token: Column) -> Column:
+            sent, spelled = token["name"], token["text"]
+            declared = F.get(F.filter(free, lambda name: F.lower(name) == F.lower(sent)), 0)
+            return F.coalesce(F.replace(spelled, sent, declared), spelled)
+
+        return F.array_join(F.transform(tokens, mend), "")
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'(?s){_STRING}(?:\s*+:)?|[^"{{}}\[\]]++|.'), 0)
+    start = F.array(F.struct(F.lit(""), F.lit(0), F.lit(None)).cast(_TOKEN))
+    return F.aggregate(tokens, start.cast(f"array<{_TOKEN}>"), with_depth, mended)
+
+
 def write_object(fields: Mapping[str, Column], numbers: Sequence[str] = ()) -> Column:
     """One JSON object without its null fields.
 

@@ -4,6 +4,7 @@ The functions take *points*: usable track points with their spans, as ``records.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from waylake.records import messages
 from waylake.records.track import unusable_points, usable_points
 from waylake.session import run_together
 from waylake.sources.bus import Bus
+from waylake.sources.journal import Attempt
 from waylake.sources.tables import write_folder
 
 # The tables that events are enriched from, in the order in which the functions take them.
@@ -42,9 +44,13 @@ _POINT_COLUMNS = {
 _ID_OWNERS = [*[feed.name for feed in FEEDS], "incident"]
 
 
-def _with_uuid(points: DataFrame) -> DataFrame:
+def _point_uuid() -> Column:
     # Point ids start again in every track, so the device and the time are part of the name.
-    return points.withColumn("_uuid", name_based_uuid("point", "point_id", "end_utc", "device_id"))
+    return name_based_uuid("point", "point_id", "end_utc", "device_id")
+
+
+def _with_uuid(points: DataFrame) -> DataFrame:
+    return points.withColumn("_uuid", _point_uuid())
 
 
 def _event_values(feed: Feed) -> dict[str, Column]:
@@ -159,9 +165,20 @@ def publish(
     bus: Bus,
     feeds: Sequence[Feed] = FEEDS,
 ) -> None:
-    """Publish every point's events. Ids are stable, so a retry sends only what is still missing."""
-    outgoing = event_messages(points, vehicles, weather_hourly, weather_codes, feeds)
-    bus.publish(outgoing, *[feed.topic for feed in feeds])
+    """Publish every point's events. Ids are stable, so a retry sends only what is still missing.
+
+    Points that the bus's journal has as sent are left out before they are enriched or encoded.
+    """
+    topics, lookups = [feed.topic for feed in feeds], (vehicles, weather_hourly, weather_codes)
+    if bus.journal is None:
+        bus.publish(event_messages(points, *lookups, feeds), *topics)
+        return
+    attempt = Attempt(bus.journal, points, _point_uuid(), F.to_date("end_utc"), topics)
+    if attempt.pending is not None:
+        prepare = partial(event_messages, attempt.pending, *lookups, feeds)
+        outgoing, _ = run_together(points.sparkSession, prepare, attempt.begin)
+        bus.publish(outgoing, *topics, may_repeat=attempt.may_repeat)
+        attempt.finish()
 
 
 def publish_track_points(

@@ -1,11 +1,12 @@
 """Import CSV files: raw timeline exports, and tracks that were timed elsewhere."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waylake.functions import clock
 from waylake.operators.ranges import explode_range
 from waylake.operators.series import Series, with_row_number
+from waylake.plans.plain_track import PLAIN_COLUMNS, PLAIN_TRACK
 from waylake.records import history
 from waylake.sources.csv_files import folder_name, read_csv
 from waylake.sources.tables import SCHEMAS, with_columns_of, write_folder
@@ -34,12 +35,7 @@ _USED_COLUMNS = {
     "latitude": "double",
     "path_coordinates": "string",
 }
-_MAX_ROWS_PER_TASK = 2**28
-
-# The header and the types of a plain track file.
-_PLAIN_TRACK = """
-    Activity string, `TimeSpan/begin` string, `TimeSpan/end` string, longitude double,
-    latitude double"""
+_MAX_ROWS_PER_FILE = 2**28
 
 
 def read_exports(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
@@ -86,7 +82,7 @@ def read_device_exports(
         F.col("_metadata.file_path").alias("file"),
         clock.from_instant("_metadata.file_modification_time").alias("written"),
         # One task reads a whole file from its top, so this rises in file order.
-        (F.monotonically_increasing_id() % _MAX_ROWS_PER_TASK).alias("row"),
+        F.monotonically_increasing_id().alias("row"),
         *[
             F.col(f"`{header}`").try_cast(data_type).alias(name)
             for header, (name, data_type) in zip(headers, _USED_COLUMNS.items())
@@ -96,8 +92,10 @@ def read_device_exports(
     files = with_row_number(
         rows.select("written", "file").distinct(), as_written, "file_id", first_file_id
     )
-    identified = rows.join(files, "file").select(
-        (F.col("file_id") * _MAX_ROWS_PER_TASK + F.col("row")).alias("history_id"),
+    in_file = F.row_number().over(Window.partitionBy("file").orderBy("row")) - 1
+    numbered = rows.withColumn("row", in_file)
+    identified = numbered.join(files, "file").select(
+        (F.col("file_id") * _MAX_ROWS_PER_FILE + F.col("row")).alias("history_id"),
         "file_id",
         "device_id",
         *_USED_COLUMNS,
@@ -112,8 +110,8 @@ def read_device_tracks(spark: SparkSession, path: str, line_end: str = "\n") ->
     content and, for a repeated row, from which repeat it is. So it keeps its id, and is published
     only once, however the files are renamed, split or added to.
     """
-    raw = read_csv(spark, path, _PLAIN_TRACK, line_end).select(folder_name(), "*")
-    rows = raw.toDF("device_id", "activity", "span_begin", "span_end", "longitude", "latitude")
+    raw = read_csv(spark, path, PLAIN_TRACK, line_end).select(folder_name(), "*")
+    rows = raw.toDF("device_id", *PLAIN_COLUMNS)
     repeats = explode_range(rows.groupBy(*rows.columns).count(), F.lit(1), "count", "repeat")
     point_id = F.xxhash64(*rows.columns, "repeat").alias("point_id")
     return with_columns_of(repeats.select(point_id, *rows.columns), "track_points")

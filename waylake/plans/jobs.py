@@ -4,25 +4,30 @@ Each reads its tables from ``data_dir``. One that stores something does so under
 a new folder of the shared checkpoint folder, and returns what it stored.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waylake.feeds import FEEDS, VEHICLE
+from waylake.feeds import FEEDS, LOCATED_FEEDS, VEHICLE
 from waylake.plans import (
     dimensions,
     end_to_end,
+    erasure,
     events,
     lake,
     marts,
+    plain_track,
     repairs,
     snapshots,
+    star,
     track,
     warehouse,
     weather,
 )
 from waylake.plans import weather_responses as responses
 from waylake.records.track import usable_points
-from waylake.session import output_folder
+from waylake.session import output_folder, run_together
 from waylake.sources.bus import ParquetBus
 from waylake.sources.catalog import Database
 from waylake.sources.tables import (
@@ -70,6 +75,19 @@ def track_csv_handover(spark: SparkSession, data_dir: str, output: str | None =
     return track.read_exported_csv(spark, path).select(*built.columns)
 
 
+def track_plain_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    opening_time: str | None = track.OPENING_TIME,
+) -> DataFrame:
+    """Turn each timeline export into a plain five-column track file, and show what those hold."""
+    path = f"{output_folder(spark, 'plain-tracks', output)}/plain_tracks"
+    built = track.build_track(read_table(spark, data_dir, "location_history"), opening_time)
+    plain_track.write_plain_tracks(built, path)
+    return plain_track.read_plain_tracks(spark, path)
+
+
 def derive_vehicle_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle event of every usable track point, with the registered car."""
     return events.vehicle_events(_points(spark, data_dir), read_table(spark, data_dir, "vehicles"))
@@ -162,8 +180,7 @@ def lake_replay(spark: SparkSession, data_dir: str, output: str | None = None) -
 def warehouse_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the five landed feeds into clean warehouse tables, and account for every row."""
     landed, database = read_feeds(spark, data_dir), open_database(spark, "warehouse", output)
-    warehouse.load(landed, database)
-    return warehouse.load_report(landed, database)
+    return warehouse.load_report(warehouse.load(landed, database), database)
 
 
 def warehouse_incremental_merge(
@@ -178,6 +195,26 @@ def warehouse_incremental_merge(
     )
 
 
+def warehouse_star_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the star model of vehicle readings, and show each fact beside its three members."""
+    database = open_database(spark, "star", output)
+    star.load(read_table(spark, data_dir, "vehicle_events"), database)
+    return star.facts_with_members(database)
+
+
+def device_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the tables that name devices, erase the unregistered ones, and account for all rows."""
+    tables = erasure.open_tables(spark, output_folder(spark, "erasure", output))
+
+    def store(name: str) -> None:
+        if not tables[name].exists():
+            tables[name].replace(read_table(spark, data_dir, name))
+
+    run_together(spark, *[partial(store, name) for name in tables])
+    vehicles = read_table(spark, data_dir, "vehicles")
+    return erasure.erase(tables, erasure.unregistered(tables, vehicles))
+
+
 def vehicle_dimension_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -200,13 +237,13 @@ def journey_mart(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def trip_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the dashboard's trip list: length, speed, weather, cameras and incidents per trip."""
-    mart = marts.trip_mart(read_feeds(spark, data_dir))
+    mart = marts.trip_mart(read_feeds(spark, data_dir, LOCATED_FEEDS))
     return open_database(spark, "marts", output).save("trip_mart", mart)
 
 
 def device_hour_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the dashboard's table of figures per device and hour."""
-    mart = marts.device_hour_mart(read_feeds(spark, data_dir))
+    mart = marts.device_hour_mart(read_feeds(spark, data_dir, LOCATED_FEEDS))
     return open_database(spark, "marts", output).save("device_hour_mart", mart)
 
 

@@ -108,7 +108,7 @@ def replay_messages(vehicle_events: DataFrame) -> DataFrame:
     An invalid location and a speed that is not finite are left out of the message.
     """
     events = vehicle_events.where(has(*IDENTITY)).select(*VEHICLE.columns).distinct()
-    order = Series(["device_id"], ["event_time", "event_id"])
+    order = Series(["device_id"], ["event_time", "event_id"], in_order=True)
     placed = with_computed(
         with_row_number(events, order, "send_no", start=1), _at=geo.parse_position("lat_lon")
     )
@@ -117,7 +117,7 @@ def replay_messages(vehicle_events: DataFrame) -> DataFrame:
         "lat_lon": F.when(geo.on_globe(*at), F.array(*at)),
         "speed": measures.finite("speed"),
     }
-    return placed.orderBy("device_id", "send_no").select(
+    return placed.select(
         "event_id",
         F.col("device_id").alias("msg_key"),
         "send_no",

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waylake.functions import clock
@@ -13,6 +13,13 @@ from waylake.operators.salting import hot_key_counts, salted_join
 from waylake.operators.series import Series, collapse_runs, with_row_number
 from waylake.records import events
 from waylake.records.events import IDENTITY, MOMENT, POSITION, event_date
+from waylake.session import checkpoint
+
+# A device with more events than this on some day is not left to one task per day. When there are
+# too many of those to list, all devices are treated like them.
+MAX_EVENTS_PER_DAY = 50_000
+MAX_LISTED_DEVICES = 1000
+_DAY = ["device_id", "event_date"]
 
 # What the journey mart shows of each other feed: the mart's column, and the feed's.
 _READINGS = {
@@ -33,60 +40,128 @@ _READINGS = {
 def journey_mart(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Every located vehicle event in route order, beside what the other feeds saw at that moment.
 
-    Each other feed is reduced to one row per moment first, so it can neither add nor remove rows.
+    Of each other feed, a moment's event with the smallest id counts, so they neither add nor remove
+    rows. The usual day of a device is small and takes one shuffle. Days that are measured as too
+    busy for one task are divided further.
     """
-    identified = feeds["vehicle"].where(has(*IDENTITY))
-    located = events.located(identified)
-    route = events.distinct_events(located, *MOMENT, *POSITION, "speed").select("*", event_date())
-    daily_order = Series(["device_id", "event_date"], ["event_time", "event_id"])
-    mart = with_row_number(route, daily_order, "route_seq", start=0)
+    dated = {
+        name: rows.where(has(*IDENTITY)).select("*", event_date()) for name, rows in feeds.items()
+    }
+    sizes = stack(rows.select(*_DAY) for rows in dated.values()).groupBy(*_DAY).count()
+    too_busy = sizes.where(F.col("count") > MAX_EVENTS_PER_DAY).select("device_id").distinct()
+    busy = [row.device_id for row in too_busy.take(MAX_LISTED_DEVICES + 1)]
+
+    def only(wanted: Column) -> dict[str, DataFrame]:
+        return {name: rows.where(wanted) for name, rows in dated.items()}
+
+    if not busy:
+        mart = _journeys_by_day(dated)
+    elif len(busy) > MAX_LISTED_DEVICES:
+        mart = _journeys_in_ranges(dated)
+    else:
+        is_busy = F.col("device_id").isin(busy)
+        mart = stack([_journeys_by_day(only(~is_busy)), _journeys_in_ranges(only(is_busy))])
+    beside = [name for readings in _READINGS.values() for name in readings]
+    return mart.select(*IDENTITY, "route_seq", *POSITION, "speed", *beside)
+
+
+def _shown(feed: str) -> list[Column]:
+    return [F.col(source).alias(name) for name, source in _READINGS[feed].items()]
+
+
+def _journeys_by_day(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """All feeds are stacked and sorted once. The other feeds' rows lend their readings, and go."""
+    route = events.located(feeds["vehicle"]).select(*IDENTITY, "event_date", *POSITION, "speed")
+    others = [
+        feeds[feed].select(*MOMENT, "event_date", F.struct("event_id", *_shown(feed)).alias(feed))
+        for feed in _READINGS
+    ]
+    # Rows of the other feeds have no event_id column here, and so come first in their moment.
+    in_order = Window.partitionBy(*_DAY).orderBy("event_time", "event_id")
+    moment = Window.partitionBy(*_DAY, "event_time")
+    marks = {feed: F.min(feed).over(moment) for feed in _READINGS}
+    return (
+        stack([route, *others])
+        .withColumn("is_copy", F.lag("event_id").over(in_order).eqNullSafe(F.col("event_id")))
+        .withColumns(marks)
+        .where(has("event_id") & ~F.col("is_copy"))
+        .withColumn("route_seq", F.row_number().over(in_order).cast("long") - 1)
+        .withColumns({name: F.col(feed)[name] for feed in _READINGS for name in _READINGS[feed]})
+    )
+
+
+def _journeys_in_ranges(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    located = events.located(feeds["vehicle"])
+    route = events.distinct_events(located, *MOMENT, "event_date", *POSITION, "speed")
+    mart = with_row_number(route, Series(_DAY, ["event_time", "event_id"]), "route_seq", start=0)
     # A stuck clock piles events onto one moment. Without one, the joins share a single shuffle.
-    piles = hot_key_counts(identified, MOMENT)
-    for feed, readings in _READINGS.items():
-        shown = [F.col(source).alias(name) for name, source in readings.items()]
-        seen = events.one_per_moment(feeds[feed], *shown).drop("event_id")
+    piles = hot_key_counts(feeds["vehicle"], MOMENT)
+    for feed in _READINGS:
+        seen = events.one_per_moment(feeds[feed], *_shown(feed)).drop("event_id")
         if piles is None:
             mart = mart.join(seen, MOMENT, "left")
         else:
             mart = salted_join(mart, seen, MOMENT, "event_id", counts=piles)
-    beside = [name for readings in _READINGS.values() for name in readings]
-    return mart.select(*IDENTITY, "route_seq", *POSITION, "speed", *beside)
+    return mart
 
 
 def trip_mart(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """One row per trip, with its ends, length and speed and what was met on the way.
 
-    A trip is a device's run of fixes without a silence of more than ten minutes. All feeds are
-    reduced to one row per moment, so they meet without a further shuffle.
+    A trip is a device's run of fixes without a silence of more than ten minutes. Every weather
+    event, sighting and incident report of the device from its first fix to its last counts once.
     """
 
+    def slot(time: str) -> Column:
+        return clock.slot_number(time, events.MAX_GAP_SECONDS)
+
+    def of_feed(feed: str, wanted: Column, **values: Column) -> DataFrame:
+        named = [value.alias(name) for name, value in values.items()]
+        return events.distinct_events(feeds[feed].where(has(*MOMENT) & wanted), *MOMENT, *named)
+
+    weather = {
+        "min_temperature": finite("temperature"),
+        "max_precipitation": finite("precipitation"),
+    }
+    met = stack(
+        [
+            of_feed("weather", F.lit(True), **weather),
+            of_feed("traffic", has("camera_id"), camera_sightings=F.lit(1)),
+            of_feed("emergency", events.is_incident(), incident_reports=F.lit(1)),
+        ]
+    )
+    counts = ["camera_sightings", "incident_reports"]
+    combine = dict(zip(weather, (F.min, F.max))) | dict.fromkeys(counts, F.sum)
+    figures = [function(name).alias(name) for name, function in combine.items()]
+
+    # No two trips reach into one slot as long as the allowed silence, and it has 600 moments at
+    # most.
+    trips, trip = checkpoint(_trips(feeds["vehicle"])), ["device_id", "start_time"]
+    slots = F.explode(F.sequence(slot("start_time"), slot("end_time"))).alias("slot")
+    on_the_way = (
+        met.groupBy(*MOMENT)
+        .agg(*figures)
+        .withColumn("slot", slot("event_time"))
+        .join(trips.select(*trip, "end_time", slots), ["device_id", "slot"])
+        .where(F.col("event_time").between(F.col("start_time"), F.col("end_time")))
+        .groupBy(*trip)
+        .agg(*figures)
+    )
+    return trips.join(on_the_way, trip, "left").fillna(0, counts)
+
+
+def _trips(vehicle_events: DataFrame) -> DataFrame:
     def same_trip(before: Column, fix: Column) -> Column:
         gap = clock.seconds_between(before["event_time"], fix["event_time"])
         return gap <= events.MAX_GAP_SECONDS
 
-    def one_if_known(name: str) -> Column:
-        return has(name).cast("long")
-
-    conditions = [finite(name).alias(name) for name in ("temperature", "precipitation")]
-    weather = events.one_per_moment(feeds["weather"], *conditions).drop("event_id")
-    sightings = feeds["traffic"].where(has(*IDENTITY, "camera_id")).select(*MOMENT).distinct()
-    moments = (
-        events.fixes(feeds["vehicle"], plausible_speed().alias("speed"))
-        .drop("event_id")
-        .join(weather, MOMENT, "left")
-        .join(sightings.withColumn("on_camera", F.lit(True)), MOMENT, "left")
-        .join(events.incident_moments(feeds["emergency"]), MOMENT, "left")
-    )
-    shown = {
+    fixes = events.fixes(vehicle_events, plausible_speed().alias("speed")).drop("event_id")
+    totals = {
+        "speed_sum": (F.sum, "speed"),
+        "speeds": (F.sum, has("speed").cast("long")),
         "max_speed": (F.max, "speed"),
-        "min_temperature": (F.min, "temperature"),
-        "max_precipitation": (F.max, "precipitation"),
-        "camera_sightings": (F.sum, one_if_known("on_camera")),
-        "incident_reports": (F.sum, one_if_known("had_incident")),
     }
-    totals = {"speed_sum": (F.sum, "speed"), "speeds": (F.sum, one_if_known("speed")), **shown}
-    trips = collapse_runs(moments, events.timeline(), same_trip, totals, events.travelled_km)
-    return trips.select(
+    return collapse_runs(fixes, events.timeline(), same_trip, totals, events.travelled_km).select(
         "device_id",
         F.col("first.event_time").alias("start_time"),
         F.col("last.event_time").alias("end_time"),
@@ -95,7 +170,7 @@ def trip_mart(feeds: Mapping[str, DataFrame]) -> DataFrame:
         F.col("rows").alias("fixes"),
         F.col("steps").alias("distance_km"),
         F.try_divide("speed_sum", "speeds").alias("avg_speed"),
-        *shown,
+        "max_speed",
     )
 
 

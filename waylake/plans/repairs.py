@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waylake.feeds import DEVICE_ID, EVENT_ID, EVENT_TIME, LOCATION
-from waylake.functions import clock, geo
-from waylake.functions.columns import has
+from waylake.feeds import EVENT_ID, FEEDS
+from waylake.functions import clock, geo, json_text
+from waylake.functions.columns import has, with_computed
 from waylake.functions.measures import finite
 from waylake.operators.salting import lookup_join
 from waylake.plans.weather import MEASURES
@@ -15,17 +15,21 @@ from waylake.records.messages import message_text, with_fields
 from waylake.records.verdicts import with_verdict
 
 
-def _with_declared_name(text: Column, name: str) -> Column:
-    """Correct the case of a field's name, unless the field is there under its exact name too."""
-    renamed = F.regexp_replace(text, rf'(?i)"{name}"(?=\s*:)', f'"{name}"')
-    return F.when(text.contains(f'"{name}"'), text).otherwise(renamed)
+def _declared_names() -> Column:
+    """The names of the fields of the row's topic."""
+    return F.coalesce(
+        *[
+            F.when(F.col("topic") == feed.topic, F.lit([field.json_name for field in feed.fields]))
+            for feed in FEEDS
+        ]
+    )
 
 
 def repaired_messages(topic_messages: DataFrame) -> DataFrame:
     """The sound messages that can be made of those a strict landing refuses, with the ``fault``.
 
     Three faults are mended: events sent together as one array become one message each, numbered by
-    ``part_no``; a required field's name gets its declared case; and the key becomes the event's id.
+    ``part_no``; the event's own fields get their declared case; and the key becomes the event's id.
     Whatever still fails the same validation afterwards is left out.
     """
     refused = with_verdict(topic_messages).where(has("reason"))
@@ -33,16 +37,14 @@ def repaired_messages(topic_messages: DataFrame) -> DataFrame:
     parts = F.when(text.rlike(r"\A\s*\["), F.from_json(text, "array<string>")).otherwise(
         F.array(text)
     )
-    mended = refused.select(
+    single = refused.select(
         "message_id",
         "topic",
         F.col("reason").alias("fault"),
-        F.posexplode(parts).alias("part_no", "msg_value"),
+        F.posexplode(parts).alias("part_no", "part"),
     )
-    for field in (EVENT_ID, DEVICE_ID, EVENT_TIME, LOCATION):
-        mended = mended.withColumn(
-            "msg_value", _with_declared_name(F.col("msg_value"), field.json_name)
-        )
+    renamed = json_text.with_declared_names(F.col("part"), _declared_names())
+    mended = with_computed(single, msg_value=renamed).drop("part")
     keyed = with_fields(mended, [EVENT_ID]).select(
         *mended.columns, F.col("event_id").alias("msg_key")
     )

@@ -3,19 +3,23 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waylake.feeds import FEEDS, Feed
-from waylake.functions.columns import has
+from waylake.functions.columns import ColumnOrName, has
 from waylake.operators.ranges import stack
+from waylake.operators.salting import ROWS_PER_SALT, hot_keys
 from waylake.operators.winners import first_per_key
 from waylake.records import messages
 from waylake.records.events import IDENTITY, event_date
-from waylake.session import run_together
+from waylake.session import checkpoint, run_together
 from waylake.sources.catalog import Database
 from waylake.sources.tables import append_missing, read_folder
 
+ROWS_PER_FILE = 500_000
+
 
 def _missing(required: Sequence[str]) -> Column:
     """The reason ``no_<column>`` for the first required column that is null."""
@@ -30,51 +34,102 @@ def _by_date(rows: DataFrame) -> DataFrame:
     return rows.select("*", event_date()).hint("rebalance", "event_date")
 
 
+def census(landed: Mapping[str, DataFrame], required: Sequence[str]) -> DataFrame:
+    """Per feed and date: the rows read, the extra copies among them, and the most of one event.
+
+    Only ids and dates are read and shuffled.
+    """
+    sound_id = F.when(has(*required), F.col("event_id")).alias("event_id")
+    rows = stack(
+        table.select(F.lit(name).alias("feed"), event_date(), sound_id)
+        for name, table in landed.items()
+    )
+    extra = F.when(has("event_id"), F.col("count") - 1).otherwise(0)
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .groupBy("feed", "event_date")
+        .agg(
+            F.sum("count").alias("rows_read"),
+            F.sum(extra).alias("rows_repeated"),
+            F.max(extra).alias("most_copies"),
+        )
+    )
+
+
+def once_by_date(sound: DataFrame, days: Sequence[Mapping]) -> DataFrame:
+    """Each event once, with its ``event_date``, laid out for writing by a single wide shuffle.
+
+    ``days`` is the feed's census. A date is dealt by event id into parts of a file's size, so the
+    copies of an event meet in the part that writes it. Only events with very many copies are
+    thinned out before that.
+    """
+    if any(day["most_copies"] > ROWS_PER_SALT for day in days):
+        hot = hot_keys(sound.groupBy("event_id").count(), ["event_id"]).select("event_id")
+        hot = F.broadcast(checkpoint(hot))
+        thinned = sound.join(hot, "event_id", "left_semi").distinct()
+        sound = sound.join(hot, "event_id", "left_anti").unionByName(thinned)
+    parts = F.lit(1)
+    if large := [day for day in days if day["event_date"] and day["rows_read"] > ROWS_PER_FILE]:
+        dates = F.lit([day["event_date"] for day in large])
+        counts = F.lit([day["rows_read"] // ROWS_PER_FILE + 1 for day in large])
+        parts = F.coalesce(F.map_from_arrays(dates, counts)[F.col("event_date")], parts)
+    by_id = Window.partitionBy("event_date", "_part").orderBy("event_id")
+    return (
+        sound.select("*", event_date())
+        .withColumn("_part", F.pmod(F.xxhash64("event_id"), parts))
+        .withColumn("_is_copy", F.lag("event_id").over(by_id).eqNullSafe(F.col("event_id")))
+        .where(~F.col("_is_copy"))
+        .drop("_part", "_is_copy")
+    )
+
+
 def load(
     landed: Mapping[str, DataFrame], warehouse: Database, required: Sequence[str] = tuple(IDENTITY)
-) -> None:
-    """Load the five feeds, by feed name, in place of the earlier load.
+) -> DataFrame:
+    """Load the five feeds, by feed name, in place of the earlier load, and return their census.
 
     ``<feed>_events`` gets each event once, divided by date. Rows that lack a ``required`` column
     go to ``<feed>_events_rejected`` with a reason.
     """
+    spark = warehouse.spark
 
-    def save_clean(feed: Feed) -> None:
-        clean = _by_date(landed[feed.name].where(has(*required)).distinct())
+    def save_clean(feed: Feed, counted: pa.Table) -> None:
+        days = [day for day in counted.to_pylist() if day["feed"] == feed.name]
+        clean = once_by_date(landed[feed.name].where(has(*required)), days)
         warehouse.save(feed.table, clean, partition_by=["event_date"])
 
+    def count_and_save() -> pa.Table:
+        counted = census(landed, required).toArrow()
+        run_together(spark, *[partial(save_clean, feed, counted) for feed in FEEDS])
+        return counted
+
     def save_rejected(feed: Feed) -> None:
         rejected = landed[feed.name].where(~has(*required))
         warehouse.save(f"{feed.table}_rejected", rejected.withColumn("reason", _missing(required)))
 
-    saves = [partial(save, feed) for save in (save_clean, save_rejected) for feed in FEEDS]
-    run_together(warehouse.spark, *saves)
+    counted, *_ = run_together(spark, count_and_save, *[partial(save_rejected, f) for f in FEEDS])
+    return spark.createDataFrame(counted)
+
 
+def load_report(counted: DataFrame, warehouse: Database) -> DataFrame:
+    """Per feed and date, how many landed rows were rejected, dropped as copies and loaded.
 
-def load_report(landed: Mapping[str, DataFrame], warehouse: Database) -> DataFrame:
-    """Per feed and date, how many landed rows were rejected, dropped as copies and loaded."""
+    Each figure is counted by itself, from the census or the stored tables, so a lost row shows.
+    """
 
-    def tagged(feed: Feed, stage: str, rows: DataFrame, *columns: str) -> DataFrame:
+    def tagged(feed: Feed, stage: str, table: str, *columns: ColumnOrName) -> DataFrame:
         tags = F.lit(feed.name).alias("feed"), F.lit(stage).alias("stage")
-        return rows.select(*tags, *columns)
+        return warehouse.table(table).select(*tags, *columns)
 
-    rows = stack(
-        part
-        for feed in FEEDS
-        for part in (
-            tagged(feed, "loaded", warehouse.table(feed.table), "event_date", "device_id"),
-            tagged(feed, "rejected", warehouse.table(f"{feed.table}_rejected"), event_date()),
-            tagged(feed, "read", landed[feed.name], event_date()),
-        )
-    )
-    read, rejected, loaded = (
-        F.count_if(F.col("stage") == stage) for stage in ("read", "rejected", "loaded")
-    )
+    loaded = [tagged(feed, "loaded", feed.table, "event_date", "device_id") for feed in FEEDS]
+    rejected = [tagged(feed, "rejected", f"{feed.table}_rejected", event_date()) for feed in FEEDS]
+    rows = stack([counted, *loaded, *rejected])
     return rows.groupBy("feed", "event_date").agg(
-        read.alias("rows_read"),
-        rejected.alias("rows_rejected"),
-        (read - rejected - loaded).alias("rows_repeated"),
-        loaded.alias("rows_loaded"),
+        F.sum("rows_read").alias("rows_read"),
+        F.count_if(F.col("stage") == "rejected").alias("rows_rejected"),
+        F.sum("rows_repeated").alias("rows_repeated"),
+        F.count_if(F.col("stage") == "loaded").alias("rows_loaded"),
         F.count_distinct("device_id").alias("devices"),
     )
 

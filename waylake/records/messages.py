@@ -28,13 +28,17 @@ def message_text() -> Column:
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
-def _stored_value(field: Field, value: Column) -> Column:
+def _stored_value(field: Field, value: Column, *within: str) -> Column:
+    path = (*within, field.json_name)
+    if field.kind is Kind.OBJECT:
+        inner = [_stored_value(m, value[m.json_name], *path).alias(m.column) for m in field.members]
+        return F.when(value.isNotNull(), F.struct(*inner))
     if field.kind is Kind.WALL_CLOCK:
         return clock.parse_wall_clock(value)
     if field.kind is Kind.NUMBER:
         # Spark takes the strings "NaN" and "Infinity" for numbers; only the bare words are.
         is_doubtful = value.isNotNull() & measures.finite(value).isNull()
-        second_look = json_text.bare_number(message_text(), field.json_name)
+        second_look = json_text.bare_number(message_text(), *path)
         return F.when(is_doubtful, second_look).otherwise(value)
     return value
 
@@ -45,7 +49,7 @@ def with_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     A missing field, a bad time or a wrongly typed number is null. All fields are null when the
     value is anything but one JSON object.
     """
-    types = {field.json_name: field.kind.json_type for field in fields}
+    types = {field.json_name: field.json_type for field in fields}
     parsed = with_computed(messages, _event=json_text.parse_object(message_text(), types))
     event = F.col("_event")
     values = {field.column: _stored_value(field, event[field.json_name]) for field in fields}

@@ -10,19 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waylake.feeds import FEEDS
 from waylake.functions import clock
 from waylake.sources.tables import BYTES_PER_BATCH, SCHEMAS, append_missing, stream_parquet
 
 _IDENTITY = ["topic", "msg_key"]
-_MAX_SHARDS = 2**16
+_MAX_SHARDS = 2**14
+_MAX_TOPICS = 2**10
 
 
 class Bus(Protocol):
+    journal: str | None
+    """The folder in which publishers list what they have sent, if there is one."""
+
     def subscribe(self, *topics: str) -> DataFrame:
         """A stream of the topics' messages from the earliest on; of all, if none is named."""
 
-    def publish(self, messages: DataFrame, *topics: str) -> None:
-        """Send those rows of ``topic``, ``msg_key`` and ``msg_value`` whose key is new."""
+    def publish(self, messages: DataFrame, *topics: str, may_repeat: bool = True) -> None:
+        """Send rows of ``topic``, ``msg_key`` and ``msg_value``.
+
+        If they ``may_repeat`` earlier ones, the topics are searched and only new keys are sent.
+        """
 
 
 @dataclass(frozen=True)
@@ -33,6 +41,10 @@ class ParquetBus:
     path: str
     bytes_per_batch: int | None = BYTES_PER_BATCH
 
+    @property
+    def journal(self) -> str:
+        return f"{self.path}/_journal"
+
     def subscribe(self, *topics: str) -> DataFrame:
         # A column taken from folder names comes last. Declaring it so lets a stream start before
         # the first topic folder exists.
@@ -41,10 +53,18 @@ class ParquetBus:
         messages = stream_parquet(self.spark, self.path, schema, self.bytes_per_batch)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
-    def publish(self, messages: DataFrame, *topics: str) -> None:
-        """Further columns are stored beside the message, as headers would be."""
+    def publish(self, messages: DataFrame, *topics: str, may_repeat: bool = True) -> None:
+        """Further columns are stored beside the message, as headers would be.
+
+        A message gets a stable ``message_id``, but a folder has no shards, offsets or broker times.
+        """
         encoded = messages.withColumn("msg_value", F.col("msg_value").cast("binary"))
-        append_missing(encoded, self.path, _IDENTITY, partition_by=["topic"])
+        if "message_id" not in encoded.columns:
+            encoded = encoded.withColumn("message_id", F.xxhash64(*_IDENTITY))
+        if may_repeat:
+            append_missing(encoded, self.path, _IDENTITY, partition_by=["topic"])
+        else:
+            encoded.write.mode("append").partitionBy("topic").parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -59,6 +79,7 @@ class KafkaBus:
     bootstrap_servers: str
     options: dict[str, str] = field(default_factory=dict)
     messages_per_batch: int = 200_000_000
+    journal: str | None = None
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
@@ -71,16 +92,23 @@ class KafkaBus:
         reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_batch)
         return from_kafka(reader.load(format="kafka", **self.read_options(*topics)))
 
-    def publish(self, messages: DataFrame, *topics: str) -> None:
-        sent = from_kafka(self.spark.read.load(format="kafka", **self.read_options(*topics)))
-        unsent = messages.join(sent.select(*_IDENTITY).distinct(), _IDENTITY, "left_anti")
-        to_kafka(unsent).write.save(format="kafka", mode="append", **self._connection())
+    def publish(self, messages: DataFrame, *topics: str, may_repeat: bool = True) -> None:
+        if may_repeat:
+            sent = from_kafka(self.spark.read.load(format="kafka", **self.read_options(*topics)))
+            messages = messages.join(sent.select(*_IDENTITY).distinct(), _IDENTITY, "left_anti")
+        to_kafka(messages).write.save(format="kafka", mode="append", **self._connection())
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka's columns as messages. The id is unique in a topic and rises along each shard."""
+    """Kafka's columns as messages. The id rises along each shard.
+
+    It is unique across the five feeds' topics. Any other topic is told apart by a hash of its name.
+    """
+    own = F.array_position(F.lit([feed.topic for feed in FEEDS]), F.col("topic"))
+    other = len(FEEDS) + F.crc32("topic") % (_MAX_TOPICS - len(FEEDS))
+    place = F.col("offset") * _MAX_SHARDS + F.col("partition")
     return records.select(
-        (F.col("offset") * _MAX_SHARDS + F.col("partition")).alias("message_id"),
+        (place * _MAX_TOPICS + F.when(own > 0, own - 1).otherwise(other)).alias("message_id"),
         "topic",
         F.col("partition").alias("shard"),
         F.col("offset").alias("shard_offset"),

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from waylake.sources import files
 
@@ -38,11 +39,12 @@ class Database:
         )
         return self.table(name).select(*rows.columns)
 
-    def attach(self, name: str, path: str) -> DataFrame:
-        """Register files under a name, with the schema they have now. Nothing is copied."""
+    def attach(self, name: str, path: str, schema: str | None = None) -> DataFrame:
+        """Register files under a name, by default with the schema they have. Nothing is copied."""
         catalog, table = self.spark.catalog, f"{self.name}.{name}"
         self._forget(table)
-        catalog.createTable(table, path=files.absolute(self.spark, path), source="parquet")
+        fields = StructType.fromDDL(schema) if schema else None
+        catalog.createTable(table, files.absolute(self.spark, path), "parquet", fields)
         if any("=" in entry for entry in files.names_in(self.spark, path)[:1]):
             catalog.recoverPartitions(table)
         return self.table(name)

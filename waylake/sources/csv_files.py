@@ -1,5 +1,7 @@
 """CSV files as timeline tools write them: UTF-8, a header, and quotes doubled inside quotes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,9 @@ def folder_name() -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV files in place of an earlier run's, one per task and in the order of the rows."""
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write CSV files in place of an earlier run's, one per task and partition, in row order."""
     files.check_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path, lineSep="\n")
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    writer.options(**_DIALECT, partitionOverwriteMode="static", maxRecordsPerFile=0)
+    writer.csv(path, lineSep="\n")

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can write to."""
 
 import re
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,6 +69,22 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move_as_newest(spark: SparkSession, path: str, folder: str, after_millis: int) -> int:
+    """Move a file into a folder, dated now but later than ``after_millis``; return that date."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, f"{folder}/{location.getName()}")
+    millis = max(after_millis + 1, time.time_ns() // 1_000_000)
+    file_system.setTimes(location, millis, -1)
+    if not file_system.rename(location, target):
+        raise OSError(f"{path} could not be moved to {folder}.")
+    return millis
+
+
 class OwnFolder:
     """A new, uniquely named folder. Only what this run made in it can be removed again."""
 

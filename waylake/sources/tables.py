@@ -69,9 +69,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five landed tables, by the name of their feed."""
-    return {feed.name: read_table(spark, data_dir, feed.table) for feed in FEEDS}
+def read_feeds(
+    spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS
+) -> dict[str, DataFrame]:
+    """The landed tables, by the name of their feed."""
+    return {feed.name: read_table(spark, data_dir, feed.table) for feed in feeds}
 
 
 def stream_parquet(

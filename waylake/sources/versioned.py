@@ -30,6 +30,23 @@ class _Manifest:
     folders: dict[str, str] = field(default_factory=dict)
 
 
+def _current_manifest(spark: SparkSession, path: str) -> _Manifest:
+    names = files.names_in(spark, f"{path}/manifests")
+    if not names:
+        return _Manifest()
+    return _Manifest(**json.loads(files.read_text(spark, f"{path}/manifests/{names[-1]}")))
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders that a table's current version does not need, for a retention job to clear.
+
+    A folder without a version is no such table, and has none.
+    """
+    manifest = _current_manifest(spark, path)
+    names = files.names_in(spark, f"{path}/data") if manifest.version else []
+    return [f"{path}/data/{name}" for name in names if name not in manifest.folders.values()]
+
+
 class VersionedTable:
     """A stored table, divided by ``partition``: an expression with few values, such as a date."""
 
@@ -41,11 +58,7 @@ class VersionedTable:
         self._last_use: dict[files.OwnFolder, int] = {}
 
     def _manifest(self) -> _Manifest:
-        names = files.names_in(self.spark, f"{self.path}/manifests")
-        if not names:
-            return _Manifest()
-        text = files.read_text(self.spark, f"{self.path}/manifests/{names[-1]}")
-        return _Manifest(**json.loads(text))
+        return _current_manifest(self.spark, self.path)
 
     def exists(self) -> bool:
         return self._manifest().version > 0
@@ -103,7 +116,7 @@ class VersionedTable:
         manifest_path = f"{self.path}/manifests/{after.version:012d}.json"
         files.create_text(self.spark, manifest_path, json.dumps(asdict(after)))
         self._last_use[folder] = after.version
-        self._remove_own_leftovers(after)
+        self._remove_own_leftovers(after, KEPT_VERSIONS)
 
     def upsert(
         self,
@@ -116,16 +129,17 @@ class VersionedTable:
         self.replace(merge(self.read(touched).unionByName(rows)), touched, batch_id)
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not need, for a retention job to clear."""
-        used = set(self._manifest().folders.values())
-        names = files.names_in(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        return unused_folders(self.spark, self.path)
+
+    def purge(self) -> None:
+        """Remove at once, with no time for readers, what this run wrote and has replaced again."""
+        self._remove_own_leftovers(self._manifest(), kept_versions=0)
 
-    def _remove_own_leftovers(self, manifest: _Manifest) -> None:
+    def _remove_own_leftovers(self, manifest: _Manifest, kept_versions: int) -> None:
         used = set(manifest.folders.values())
         for folder, last_use in list(self._last_use.items()):
             if folder.name in used:
                 self._last_use[folder] = manifest.version
-            elif manifest.version - last_use > KEPT_VERSIONS:
+            elif manifest.version - last_use > kept_versions:
                 folder.remove()
                 del self._last_use[folder]

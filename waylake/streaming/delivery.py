@@ -71,8 +71,8 @@ def read_arrivals(spark: SparkSession, root: str, arrival: str) -> DataFrame:
     return read_folder(spark, f"{root}/messages/arrival={arrival}", schema)
 
 
-def minute_count_writer(topic_messages: DataFrame, root: str) -> DataStreamWriter:
-    """Append each topic's count for a minute once the watermark has passed it.
+def minute_count_writer(topic_messages: DataFrame, topic: str, root: str) -> DataStreamWriter:
+    """Append one topic's count for a minute once that topic's own watermark has passed it.
 
     Messages that come later still are dropped, which keeps only a few minutes in state. Minutes
     are true instants: by wall clock, the whole repeated autumn hour would look late.
@@ -91,9 +91,9 @@ def minute_count_writer(topic_messages: DataFrame, root: str) -> DataStreamWrite
     final = counts.select(
         "topic", minute.alias("minute_utc"), clock.to_local(minute).alias("minute_local"), "events"
     )
-    return parquet_appender(final, f"{root}/counts", f"{root}/checkpoint")
+    return parquet_appender(final, f"{root}/counts/{topic}", f"{root}/checkpoints/{topic}")
 
 
-def read_minute_counts(spark: SparkSession, root: str) -> DataFrame:
+def read_minute_counts(spark: SparkSession, topic: str, root: str) -> DataFrame:
     schema = "topic string, minute_utc timestamp_ntz, minute_local timestamp_ntz, events bigint"
-    return read_folder(spark, f"{root}/counts", schema)
+    return read_folder(spark, f"{root}/counts/{topic}", schema)

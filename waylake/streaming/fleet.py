@@ -1,51 +1,47 @@
-"""Live tables for the fleet map: last positions, speed per area, trips and speeding alerts.
+"""Live tables for the fleet map: last positions, speed per area and trips.
 
 Each ``*_writer`` keeps the table of the matching ``open_*`` current after every batch. Late and
 repeated events are handled exactly, so the tables do not depend on how the stream was batched.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waylake.functions import clock, geo, measures
 from waylake.functions.columns import has
-from waylake.operators.salting import salted_join
-from waylake.operators.series import collapse_runs
 from waylake.operators.winners import first_per_key
 from waylake.records import events
-from waylake.records.events import IDENTITY
+from waylake.records.events import IDENTITY, POSITION
 from waylake.sources.versioned import VersionedTable
 from waylake.streaming.ledger import Ledger
 from waylake.streaming.runtime import Batch, batch_writer
+from waylake.streaming.summaries import Summary
 
-POSITION_BUCKETS = 8
 TRIP_SILENCE_SECONDS = 600
-SPEED_LIMIT_KMH = 50
-ALERT_GAP_SECONDS = 300
-ALERT_READINGS = 3
 
 
-def open_last_positions(spark: SparkSession, root: str) -> VersionedTable:
+def open_last_positions(spark: SparkSession, root: str) -> Summary:
     schema = """
         device_id string, event_id string, event_time timestamp_ntz, latitude double,
         longitude double, speed double, direction string"""
-    bucket = F.pmod(F.xxhash64("device_id"), F.lit(POSITION_BUCKETS))
-    return VersionedTable(spark, f"{root}/last_positions", schema, bucket)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, ["device_id"], clock.latest_first("event_time"), "event_id")
+
+    return Summary(spark, f"{root}/last_positions", schema, newest)
 
 
 def last_position_writer(vehicle_events: DataFrame, root: str) -> DataStreamWriter:
     """Keep each device's latest located event; an older one that comes later changes nothing."""
     table = open_last_positions(vehicle_events.sparkSession, root)
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, ["device_id"], clock.latest_first("event_time"), "event_id")
+    located = events.located(vehicle_events.where(has(*IDENTITY)))
+    positions = located.select(*IDENTITY, *POSITION, "speed", "direction")
 
     def apply(batch: Batch) -> None:
-        table.upsert(batch.rows, newest)
+        table.add(batch.rows, batch.id)
 
-    located = events.located(vehicle_events.where(has(*IDENTITY))).select(*table.schema.names)
-    return batch_writer(located, f"{root}/checkpoint", apply)
+    return batch_writer(positions, f"{root}/checkpoint", apply)
 
 
 def open_area_speeds(spark: SparkSession, root: str) -> VersionedTable:
@@ -92,12 +88,11 @@ def area_speed_writer(vehicle_events: DataFrame, root: str) -> DataStreamWriter:
     return batch_writer(readings, f"{root}/checkpoint", apply)
 
 
-def open_trips(spark: SparkSession, root: str) -> VersionedTable:
-    """Trips by the date they end: an event cannot change one that ended well before it."""
+def open_trips(spark: SparkSession, root: str) -> Summary:
     schema = """
         device_id string, start_time timestamp_ntz, end_time timestamp_ntz, events bigint,
         avg_speed double, max_speed double, speed_readings bigint"""
-    return VersionedTable(spark, f"{root}/trips", schema, F.to_date("end_time"))
+    return Summary(spark, f"{root}/trips", schema, _join_trips)
 
 
 def _bursts(readings: DataFrame) -> DataFrame:
@@ -115,7 +110,7 @@ def _bursts(readings: DataFrame) -> DataFrame:
 
 
 def _join_trips(pieces: DataFrame) -> DataFrame:
-    # However busy a device is, a day has room for only 144 bursts and 144 stored trips.
+    # However busy a device is, a day has room for only 144 bursts, and as many trips per part.
     in_time = Window.partitionBy("device_id").orderBy("start_time")
     heard_until = F.max("end_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     silence = clock.seconds_between(heard_until, "start_time")
@@ -131,6 +126,7 @@ def _join_trips(pieces: DataFrame) -> DataFrame:
             F.max("max_speed").alias("max_speed"),
             F.sum("speed_readings").alias("speed_readings"),
         )
+        .drop("trip")
     )
 
 
@@ -143,77 +139,7 @@ def trip_writer(gps_events: DataFrame, root: str) -> DataStreamWriter:
     ledger = Ledger(readings, f"{root}/readings")
 
     def apply(batch: Batch) -> None:
-        if table.has_batch(batch.id):
-            return
-        dates = [date for date in table.partitions() if date >= batch.dates[0]]
-        pieces = table.read(dates).unionByName(_bursts(ledger.admit(batch)))
-        table.replace(_join_trips(pieces), dates, batch.id)
-
-    return batch_writer(readings, f"{root}/checkpoint", apply, TRIP_SILENCE_SECONDS)
-
-
-def open_speeding_alerts(spark: SparkSession, root: str) -> VersionedTable:
-    """Alerts by the date they end: a reading cannot change one that ended well before it."""
-    schema = """
-        device_id string, start_time timestamp_ntz, alert_time timestamp_ntz,
-        end_time timestamp_ntz, readings bigint, max_speed double"""
-    return VersionedTable(spark, f"{root}/speeding_alerts", schema, F.to_date("end_time"))
+        if not table.has_batch(batch.id):
+            table.add(_bursts(ledger.admit(batch)), batch.id)
 
-
-def speeding_runs(readings: DataFrame) -> DataFrame:
-    """The runs of readings above the limit that are long enough to raise an alert."""
-
-    def still_speeding(before: Column, reading: Column) -> Column:
-        gap = clock.seconds_between(before["event_time"], reading["event_time"])
-        slower = F.least(before["speed"], reading["speed"])
-        return (slower > SPEED_LIMIT_KMH) & (gap <= ALERT_GAP_SECONDS)
-
-    def earliest_few(times: str) -> Column:
-        # Applied within one slice, and then to a few times per slice.
-        return F.slice(F.sort_array(F.flatten(F.collect_list(times))), 1, ALERT_READINGS)
-
-    runs = collapse_runs(
-        events.one_per_moment(readings, "speed").drop("event_id"),
-        events.timeline(),
-        still_speeding,
-        {"max_speed": (F.max, "speed"), "opening": (earliest_few, F.array("event_time"))},
-        keep=F.col("rows") >= ALERT_READINGS,
-    )
-    return runs.select(
-        "device_id",
-        F.col("first.event_time").alias("start_time"),
-        F.get("opening", ALERT_READINGS - 1).alias("alert_time"),
-        F.col("last.event_time").alias("end_time"),
-        F.col("rows").alias("readings"),
-        "max_speed",
-    )
-
-
-def speeding_alert_writer(gps_events: DataFrame, root: str) -> DataStreamWriter:
-    """Raise an alert when a device stays above the speed limit for several readings in a row.
-
-    A late slow reading can split or withdraw an alert, so the recent alerts of the devices in a
-    batch are worked out again from their recorded readings.
-    """
-    table = open_speeding_alerts(gps_events.sparkSession, root)
-    usable = gps_events.where(has(*IDENTITY) & measures.is_plausible_speed())
-    readings = usable.select(*IDENTITY, "speed")
-    ledger = Ledger(readings, f"{root}/readings")
-
-    def apply(batch: Batch) -> None:
-        devices = ledger.admit(batch).select("device_id", F.lit(True).alias("heard")).distinct()
-        dates = [date for date in table.partitions() if date >= batch.dates[0]]
-        stored = table.read(dates).join(devices, "device_id", "left")
-        is_recent = F.col("end_time") >= clock.literal(batch.first_time)
-        in_doubt = has("heard") & is_recent
-
-        # The batch reaches back far enough to hold the start of any run that is no alert yet.
-        # Alerts that were still running then are read again from their own start.
-        oldest = stored.where(in_doubt).agg(F.min("start_time").cast("string")).first()[0]
-        recorded = ledger.since(min(oldest or batch.first_time, batch.first_time))
-        heard = salted_join(recorded, devices, ["device_id"], "event_id", "inner")
-        redone = speeding_runs(heard).where(is_recent)
-        table.replace(stored.where(~in_doubt).drop("heard").unionByName(redone), dates, batch.id)
-
-    reach_seconds = (ALERT_READINGS - 1) * ALERT_GAP_SECONDS
-    return batch_writer(readings, f"{root}/checkpoint", apply, reach_seconds)
+    return batch_writer(readings, f"{root}/checkpoint", apply)

@@ -11,9 +11,9 @@ from waylake.records import events
 from waylake.records.events import IDENTITY, POSITION
 from waylake.session import run_together
 from waylake.sources.tables import read_folder
-from waylake.sources.versioned import VersionedTable
 from waylake.streaming.ledger import Ledger
 from waylake.streaming.runtime import Batch, append_batch, batch_writer, interleave
+from waylake.streaming.summaries import Summary
 
 WARNING_METRES = 1000
 WARNING_SECONDS = 600
@@ -21,12 +21,12 @@ WARNING_SECONDS = 600
 _LATEST = ["incident_type", "status", "lat_lon", "description", "event_id"]
 
 
-def open_incident_states(spark: SparkSession, root: str) -> VersionedTable:
-    """Incidents by the date of their latest report, whose id is ``event_id``."""
+def open_incident_states(spark: SparkSession, root: str) -> Summary:
+    """One row per incident. ``event_id`` is that of its latest report."""
     schema = """
         incident_id string, first_time timestamp_ntz, last_time timestamp_ntz, reports bigint,
         incident_type string, status string, lat_lon string, description string, event_id string"""
-    return VersionedTable(spark, f"{root}/incidents", schema, F.to_date("last_time"))
+    return Summary(spark, f"{root}/incidents", schema, _combine_states)
 
 
 def _combine_states(states: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def _combine_states(states: DataFrame) -> DataFrame:
 def incident_state_writer(emergency_events: DataFrame, root: str) -> DataStreamWriter:
     """Keep one row per incident, as its latest report describes it; at equal times Resolved wins.
 
-    Only the dates on which the batch's incidents are or will be stored are rewritten.
+    A batch stores only what its own reports say, and reads no earlier state.
     """
     table = open_incident_states(emergency_events.sparkSession, root)
     reports = (
@@ -62,12 +62,10 @@ def incident_state_writer(emergency_events: DataFrame, root: str) -> DataStreamW
             "incident_id",
             F.col("event_time").alias("first_time"),
             F.col("event_time").alias("last_time"),
-            F.lit(1).alias("reports"),
+            F.lit(1).cast("long").alias("reports"),
             *_LATEST,
         )
-        known = table.read().join(news.select("incident_id").distinct(), "incident_id", "left_semi")
-        dates = {*table.partitions_of(known), *batch.dates}
-        table.replace(_combine_states(table.read(dates).unionByName(news)), dates, batch.id)
+        table.add(news, batch.id)
 
     return batch_writer(reports, f"{root}/checkpoint", apply)
 

@@ -6,17 +6,30 @@ files that are new. With ``every`` (such as ``"30 seconds"``) it keeps running i
 follows messages takes them from ``source``, such as Kafka, or else from ``topic_messages``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from waylake.feeds import EMERGENCY, FEEDS, GPS, TRAFFIC, VEHICLE, WEATHER, Feed
+from waylake.feeds import EMERGENCY, FEEDS, GPS, LOCATED_FEEDS, TRAFFIC, VEHICLE, WEATHER, Feed
 from waylake.functions import clock
 from waylake.operators.ranges import stack
 from waylake.records.events import IDENTITY
 from waylake.session import output_folder
 from waylake.sources.bus import Bus, ParquetBus
 from waylake.sources.tables import read_feeds, read_tables, stream_table, table_path
-from waylake.streaming import delivery, fleet, incidents, landing, marts, strict_landing, weather
+from waylake.streaming import (
+    delivery,
+    fleet,
+    incidents,
+    landing,
+    marts,
+    speeding,
+    strict_landing,
+    weather,
+)
+from waylake.streaming.ordering import run_in_order
 from waylake.streaming.runtime import run
 
 
@@ -25,46 +38,66 @@ def _bus(spark: SparkSession, data_dir: str, source: Bus | None = None) -> Bus:
 
 
 def _land_feed(
-    feed: Feed, spark: SparkSession, data_dir: str, output: str | None, every: str | None
+    feed: Feed, spark: SparkSession, bus: Bus, output: str | None, every: str | None
 ) -> DataFrame:
     root = output_folder(spark, "lake", output)
-    landing.land(_bus(spark, data_dir), root, [feed], every)
+    landing.land(bus, root, [feed], every)
     return landing.read_landed(spark, root, feed)
 
 
 def land_vehicle_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: Bus | None = None,
 ) -> DataFrame:
     """Land the stream of vehicle positions, speeds and car details."""
-    return _land_feed(VEHICLE, spark, data_dir, output, every)
+    return _land_feed(VEHICLE, spark, _bus(spark, data_dir, source), output, every)
 
 
 def land_gps_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: Bus | None = None,
 ) -> DataFrame:
     """Land the stream of GPS speeds and directions."""
-    return _land_feed(GPS, spark, data_dir, output, every)
+    return _land_feed(GPS, spark, _bus(spark, data_dir, source), output, every)
 
 
 def land_traffic_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: Bus | None = None,
 ) -> DataFrame:
     """Land the stream of camera sightings and snapshots."""
-    return _land_feed(TRAFFIC, spark, data_dir, output, every)
+    return _land_feed(TRAFFIC, spark, _bus(spark, data_dir, source), output, every)
 
 
 def land_weather_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: Bus | None = None,
 ) -> DataFrame:
     """Land the stream of weather and air quality readings."""
-    return _land_feed(WEATHER, spark, data_dir, output, every)
+    return _land_feed(WEATHER, spark, _bus(spark, data_dir, source), output, every)
 
 
 def land_emergency_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: Bus | None = None,
 ) -> DataFrame:
     """Land the stream of incident reports."""
-    return _land_feed(EMERGENCY, spark, data_dir, output, every)
+    return _land_feed(EMERGENCY, spark, _bus(spark, data_dir, source), output, every)
 
 
 def land_all_topics(
@@ -118,9 +151,11 @@ def stream_late_arrivals(
 ) -> DataFrame:
     """Divert messages that fall behind their shard's two-minute watermark, and list them."""
     root = output_folder(spark, "lateness", output)
-    # The files of a dump need not be in offset order, so a batch takes all that have arrived.
-    bus = source or ParquetBus(spark, table_path(data_dir, "topic_messages"), bytes_per_batch=None)
-    run(delivery.lateness_writer(bus.subscribe(), root), every=every)
+
+    def writers(bus: Bus) -> list[DataStreamWriter]:
+        return [delivery.lateness_writer(bus.subscribe(), root)]
+
+    run_in_order(_bus(spark, data_dir, source), "shard_offset", root, writers, every)
     seconds_late = clock.whole_seconds_between("event_time", "watermark_time")
     return delivery.read_arrivals(spark, root, delivery.LATE).select(
         "message_id", "topic", "event_time", "watermark_time", seconds_late.alias("seconds_late")
@@ -136,8 +171,13 @@ def stream_watermarked_counts(
 ) -> DataFrame:
     """Append final event counts per topic and minute as the two-minute watermark passes."""
     root = output_folder(spark, "minute-counts", output)
-    run(delivery.minute_count_writer(_bus(spark, data_dir, source).subscribe(), root), every=every)
-    return delivery.read_minute_counts(spark, root)
+    topics = [feed.topic for feed in FEEDS]
+
+    def writers(bus: Bus) -> list[DataStreamWriter]:
+        return [delivery.minute_count_writer(bus.subscribe(topic), topic, root) for topic in topics]
+
+    run_in_order(_bus(spark, data_dir, source), "broker_time", root, writers, every)
+    return stack(delivery.read_minute_counts(spark, topic, root) for topic in topics)
 
 
 def stream_last_position(
@@ -173,8 +213,8 @@ def stream_speeding_alerts(
 ) -> DataFrame:
     """Keep an alert for every run of three or more readings above the speed limit."""
     root = output_folder(spark, "alerts", output)
-    run(fleet.speeding_alert_writer(stream_table(spark, data_dir, "gps_events"), root), every=every)
-    return fleet.open_speeding_alerts(spark, root).read()
+    run(speeding.alert_writer(stream_table(spark, data_dir, "gps_events"), root), every=every)
+    return speeding.read_alerts(spark, root)
 
 
 def stream_vehicle_weather_join(
@@ -227,7 +267,7 @@ def stream_mart_refresh(
 ) -> DataFrame:
     """Keep the figures per device and hour current, by building only the hours that change."""
     root = output_folder(spark, "device-hours", output)
-    feeds = (VEHICLE, TRAFFIC, WEATHER, EMERGENCY)
-    streams = [stream_table(spark, data_dir, feed.table) for feed in feeds]
-    run(marts.device_hour_writer(streams, lambda: read_feeds(spark, data_dir), root), every=every)
-    return marts.open_device_hours(spark, root).read()
+    streams = [stream_table(spark, data_dir, feed.table) for feed in LOCATED_FEEDS]
+    landed = partial(read_feeds, spark, data_dir, LOCATED_FEEDS)
+    run(marts.device_hour_writer(streams, landed, root), every=every)
+    return marts.open_device_hours(spark, root).read().drop("batch_id")

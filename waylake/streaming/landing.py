@@ -11,6 +11,7 @@ from waylake.functions import clock
 from waylake.operators.ranges import stack
 from waylake.records import messages
 from waylake.sources.bus import Bus
+from waylake.sources.catalog import Database
 from waylake.sources.tables import landed_path, read_folder
 from waylake.streaming import runtime
 
@@ -40,6 +41,16 @@ def land(bus: Bus, root: str, feeds: Sequence[Feed] = FEEDS, every: str | None =
     runtime.run(*writers, every=every)
 
 
+def land_as_table(bus: Bus, lake: Database, feed: Feed, every: str | None = None) -> DataFrame:
+    """Land one topic alone, and register its folder as a table with the feed's columns.
+
+    A feed that has gained fields resumes from the same checkpoint. Earlier files stay as they are,
+    and the table shows nulls for what they lack.
+    """
+    land(bus, lake.location, [feed], every)
+    return lake.attach(feed.table, landed_path(lake.location, feed), feed.schema)
+
+
 def read_landed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """The rows of all completed batches of a feed."""
     return read_folder(spark, landed_path(root, feed), feed.schema)

@@ -2,7 +2,7 @@
 
 Copies and late events arrive hours or days behind, and must still be handled. A state store could
 only do that by never evicting anything. The ledger lies on shared storage, divided by event date,
-and a batch reads only the dates it touches, so its cost does not grow with the stream's age.
+and a batch reads only the hours it touches, so its cost does not grow with the stream's age.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waylake.functions import clock
 from waylake.records.events import event_date
 from waylake.sources import files
 from waylake.sources.tables import no_rows
@@ -57,13 +56,6 @@ class Ledger:
         earlier = stored.where((F.col("batch_id") < batch.id) & batch.reaches("event_time"))
         return earlier.select(*self._columns)
 
-    def since(self, time: str) -> DataFrame:
-        """All recorded events from a time on, such as ``"2024-10-28 09:05:11"``."""
-        first_folder = f"event_date={time.partition(' ')[0]}"
-        folders = [name for name in files.names_in(self._spark, self._path) if name >= first_folder]
-        stored = self._read(folders).where(F.col("event_time") >= clock.literal(time))
-        return stored.select(*self._columns)
-
     def _read(self, folders: list[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
         present = [path for path in paths if files.exists(self._spark, path)]

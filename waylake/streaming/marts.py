@@ -9,41 +9,52 @@ from pyspark.sql.streaming import DataStreamWriter
 from waylake.functions import clock
 from waylake.functions.columns import has
 from waylake.operators.ranges import stack
+from waylake.operators.salting import having_keys
+from waylake.operators.winners import last_per_key
 from waylake.plans.marts import device_hour_mart
-from waylake.sources.versioned import VersionedTable
+from waylake.records.events import IDENTITY, MOMENT
+from waylake.session import checkpoint
 from waylake.streaming.runtime import Batch, batch_writer
+from waylake.streaming.summaries import Summary
 
+_DEVICE_HOUR = ["device_id", "hour_start"]
 
-def open_device_hours(spark: SparkSession, root: str) -> VersionedTable:
+
+def open_device_hours(spark: SparkSession, root: str) -> Summary:
+    """The mart's rows, each with the ``batch_id`` that built it last."""
     schema = """
         device_id string, hour_start timestamp_ntz, points bigint, min_speed double,
         avg_speed double, max_speed double, avg_temperature double, avg_precipitation double,
-        avg_air_quality double, camera_events bigint, incidents bigint"""
-    return VersionedTable(spark, f"{root}/device_hours", schema, F.to_date("hour_start"))
+        avg_air_quality double, camera_events bigint, incidents bigint, batch_id bigint"""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, _DEVICE_HOUR, "batch_id")
+
+    return Summary(spark, f"{root}/device_hours", schema, latest)
 
 
 def device_hour_writer(
     streams: Iterable[DataFrame], read_feeds: Callable[[], Mapping[str, DataFrame]], root: str
 ) -> DataStreamWriter:
-    """Build the device-hour mart again for just the hours that new events fall among.
+    """Build the device-hour mart again for just the devices and hours that have new events.
 
-    The streams only tell which hours those are. The figures come from the landed tables as
-    ``read_feeds`` finds them at that time, so copies and late events need no state of their own.
+    The streams only tell which those are. The figures come from the landed tables as ``read_feeds``
+    finds them at that time, so copies and late events need no state of their own.
     """
-    arrivals = stack(stream.where(has("event_time")).select("event_time") for stream in streams)
+    arrivals = stack(stream.where(has(*IDENTITY)).select(*MOMENT) for stream in streams)
     table = open_device_hours(arrivals.sparkSession, root)
+    hour = clock.hour_start("event_time").alias("hour_start")
 
     def apply(batch: Batch) -> None:
-        start = clock.literal(batch.first_time)
-        end = clock.add_seconds(clock.literal(batch.last_time), clock.HOUR)
-        # The range lets the scan skip old files; the dates keep one stray event from costing weeks.
-        in_range = (F.col("event_time") >= start) & (F.col("event_time") < end)
-        touched = in_range & F.to_date("event_time").isin(batch.dates)
-        rebuilt = device_hour_mart(
-            {name: rows.where(touched) for name, rows in read_feeds().items()}
-        )
-        kept = table.read(batch.dates).where(~batch.reaches("hour_start"))
-        table.replace(kept.unionByName(rebuilt), batch.dates, batch.id)
-
-    hours = arrivals.select(clock.hour_start("event_time").alias("event_time"))
-    return batch_writer(hours, f"{root}/checkpoint", apply)
+        if table.has_batch(batch.id):
+            return
+        touched = checkpoint(batch.rows.select("device_id", hour).distinct())
+
+        def affected(rows: DataFrame) -> DataFrame:
+            within_reach = rows.where(batch.reaches("event_time")).select("*", hour)
+            return having_keys(within_reach, touched, "event_id")
+
+        rebuilt = device_hour_mart({name: affected(rows) for name, rows in read_feeds().items()})
+        table.add(rebuilt.withColumn("batch_id", F.lit(batch.id)), batch.id)
+
+    return batch_writer(arrivals, f"{root}/checkpoint", apply)

@@ -2,7 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import and_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +15,7 @@ from waylake.functions import clock
 from waylake.operators.ranges import stack
 
 _POLL_SECONDS = 0.1
+_MAX_GAPS = 32
 
 
 def run(*writers: DataStreamWriter, every: str | None = None) -> None:
@@ -46,16 +51,30 @@ def interleave(**sides: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch, and the stretch of event time that it can affect."""
+    """One micro-batch, and the ``spans`` of event time that it can affect, in seconds since 1970.
+
+    A span is a run of whole hours with events, so one stray event adds an hour and no more.
+    """
 
     id: int
     rows: DataFrame
-    dates: list[str]
-    first_time: str
-    last_time: str
+    spans: list[range]
+
+    @property
+    def dates(self) -> list[str]:
+        days = (range(span[0] // clock.DAY, span[-1] // clock.DAY + 1) for span in self.spans)
+        return [str(np.datetime64(day, "D")) for day in sorted(set().union(*days))]
 
     def reaches(self, time: str) -> Column:
-        return F.col(time).between(clock.literal(self.first_time), clock.literal(self.last_time))
+        """True within the spans. To stay a short filter, it may be true between them as well."""
+        gaps = sorted((range(a.stop, b.start) for a, b in pairwise(self.spans)), key=len)
+
+        def within(span: range) -> Column:
+            start, stop = (clock.slot_start(F.lit(edge), 1) for edge in (span.start, span.stop))
+            return (F.col(time) >= start) & (F.col(time) < stop)
+
+        overall = within(range(self.spans[0].start, self.spans[-1].stop))
+        return reduce(and_, (~within(gap) for gap in gaps[-_MAX_GAPS:]), overall)
 
     def side(self, name: str) -> DataFrame:
         return self.rows.where(F.col(name).isNotNull()).select(f"{name}.*")
@@ -66,24 +85,22 @@ def batch_writer(
 ) -> DataStreamWriter:
     """Call ``apply`` with every non-empty batch of a stream that has an ``event_time``.
 
-    An event affects results up to ``reach_seconds`` (a day at most) before and after its time.
-    After a failure Spark repeats the last batch under the same id, which ``apply`` must survive.
+    An event affects results up to ``reach_seconds`` before and after its time. After a failure
+    Spark repeats the last batch under the same id, which ``apply`` must survive.
     """
-    offsets = (-reach_seconds, 0, reach_seconds) if reach_seconds else (0,)
-    reached = F.array(*[clock.add_seconds("event_time", offset) for offset in offsets])
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:
-            days = (
-                rows.select(F.explode(reached).alias("time"))
-                .groupBy(F.to_date("time").alias("date"))
-                .agg(F.min("time").alias("first"), F.max("time").alias("last"))
-            )
-            as_text = [F.col(name).cast("string") for name in days.columns]
-            if found := sorted(days.select(F.unix_date("date"), *as_text).collect()):
-                dates = [day.date for day in found]
-                apply(Batch(batch_id, rows, dates, found[0].first, found[-1].last))
+            hours = rows.select(clock.slot_number("event_time", clock.HOUR)).distinct().collect()
+            spans = []
+            for (hour,) in sorted(hours):
+                start = hour * clock.HOUR - reach_seconds
+                if spans and start <= spans[-1].stop:
+                    start = spans.pop().start
+                spans.append(range(start, (hour + 1) * clock.HOUR + reach_seconds))
+            if spans:
+                apply(Batch(batch_id, rows, spans))
         finally:
             rows.unpersist()
 
