@@ -32,14 +32,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

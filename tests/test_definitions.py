@@ -14,7 +14,7 @@ DEFINED = {
     for entry in sorted(files(package).joinpath("sql").iterdir())
 }
 # A coordinate that is exactly halfway may be rounded to six decimals either way.
-TOLERANCES = {"track_build": 1.01e-6}
+TOLERANCES = dict.fromkeys(["track_build", "track_plain_export"], 1.01e-6)
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])

@@ -9,7 +9,7 @@ from tests.support import at, frame, largest_task_share, physical_plan, side_by_
 from waylake.analytics import jobs as analytics
 from waylake.cli import all_jobs
 from waylake.feeds import FEEDS, WEATHER
-from waylake.plans import events, lake, marts, track
+from waylake.plans import events, lake, marts, track, warehouse
 from waylake.quality.exports import continuity_breaks
 from waylake.records import messages
 from waylake.records.track import usable_points
@@ -25,7 +25,25 @@ WITH_EDGE_WINDOWS = {"position_jumps", "topic_delivery_audit"}
 
 
 @pytest.fixture(scope="module")
-def empty_runs(request, spark, tmp_path_factory):
+def written_plans_are_checked(spark):
+    """Hold whatever a job writes or checkpoints to the same rule as what it returns."""
+    kind = type(spark.range(0))
+
+    def checked(original):
+        def run(rows, *arguments):
+            assert not UNSCALABLE.search(physical_plan(rows))
+            return original(rows, *arguments)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(kind, "write", property(checked(kind.write.fget)))
+        patched.setattr(kind, "checkpoint", checked(kind.checkpoint))
+        yield
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, tmp_path_factory, written_plans_are_checked):
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
 
     def run(name):
@@ -56,6 +74,12 @@ def test_plans_that_are_written_out_scale_too(spark, sample_dir):
         assert not UNSCALABLE.search(plan) and not WHOLE_SERIES.search(plan)
 
 
+def test_the_wide_rows_of_the_stored_tables_are_shuffled_once(spark, sample_dir):
+    feeds = read_feeds(spark, sample_dir)
+    for rows in (warehouse.once_by_date(feeds["traffic"], []), marts.journey_mart(feeds)):
+        assert physical_plan(rows).count("Exchange") == 1
+
+
 def test_small_exports_become_a_track_in_one_shuffle(spark, sample_dir):
     plan = physical_plan(track.build_track(read_table(spark, sample_dir, "location_history")))
     assert not UNSCALABLE.search(plan) and plan.count("Exchange") == 1

@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, connect, term_rows
+from tests.examples import point
+from tests.support import assert_same_rows, connect, data_files, frame, term_rows
 from waylake.definitions import sql_definition
 from waylake.feeds import FEEDS, VEHICLE
 from waylake.plans import events, jobs
 from waylake.records import messages
 from waylake.records.track import usable_points
 from waylake.sources.bus import ParquetBus
+from waylake.sources.journal import Attempt
 from waylake.sources.tables import read_tables
 
 
@@ -63,6 +65,35 @@ def test_a_retry_publishes_only_what_is_missing(spark, published, awkward_dir, t
     assert quarantined.count() + retried.count() / len(FEEDS) == points.count()
 
 
+def test_publishing_reads_no_other_day_and_a_retry_encodes_nothing(spark, tmp_path, monkeypatch):
+    bus = ParquetBus(spark, str(tmp_path))
+    lookups = [frame(spark, table, []) for table in events.LOOKUPS]
+
+    def publish(*days):
+        rows = [point(day, day * 86_400, day * 86_400) for day in days]
+        events.publish(usable_points(frame(spark, "track_points", rows)), *lookups, bus, [VEHICLE])
+
+    publish(0)
+    # The first day's files are deliberately corrupted for a while, so that reading them would fail.
+    first_day = {path: path.read_bytes() for path in data_files(tmp_path)}
+    for path in first_day:
+        path.write_bytes(b"unreadable")
+    publish(1)
+    with monkeypatch.context() as patched:
+        patched.delattr(events, "event_messages")
+        publish(1)
+    for path, content in first_day.items():
+        path.write_bytes(content)
+
+    with monkeypatch.context() as patched, pytest.raises(AttributeError):
+        patched.delattr(Attempt, "finish")
+        publish(2)
+    publish(0, 2, 3)
+    stored = spark.read.parquet(bus.path).collect()
+    assert sorted(row.point_id for row in stored) == [0, 1, 2, 3]
+    assert len({row.message_id for row in stored}) == 4
+
+
 def test_replayed_messages_decode_to_the_landed_events_in_send_order(spark, any_dir, tmp_path):
     jobs.lake_replay(spark, any_dir, str(tmp_path))
     written = sorted((tmp_path / "replay").glob("*.parquet"))

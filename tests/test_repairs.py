@@ -3,9 +3,10 @@
 import base64
 import json
 
+from tests.examples import sent
 from tests.support import assert_same_rows, at, frame, message
 from waylake.plans import jobs, repairs
-from waylake.quality import exports
+from waylake.quality import devices, exports
 from waylake.records.verdicts import with_verdict
 from waylake.sources.tables import read_table
 
@@ -78,4 +79,17 @@ def test_a_revision_is_a_change_in_a_later_file(spark):
         version(6, 2, "corrected", activity=None, path_coordinates="1,2,0 3,4,0"),
     ]
     revised = exports.revisions(frame(spark, "location_history", rows))
-    assert_same_rows(revised, [("corrected", at(0), 1, 6, False, True, False, True)])
+    assert_same_rows(revised, [("corrected", at(0), 1, 6, False, True, False, False, True)])
+
+
+def test_all_of_a_feeds_own_names_are_mended_but_no_nested_ones(spark):
+    extra = {"nested": {"SPEED": 1, "list": [{"Speed": "}"}]}, "Make": "not a GPS field"}
+    broken = sent(1, **extra, Speed=5) | {"msg_key": None}
+    (repaired,) = repairs.repaired_messages(frame(spark, "topic_messages", [broken])).collect()
+    assert json.loads(repaired.msg_value) == json.loads(sent(1, **extra, speed=5)["msg_value"])
+
+
+def test_the_factory_id_is_found_to_be_shared_at_any_scale(spark, sample_dir, large_dir):
+    for data_dir in (sample_dir, large_dir):
+        found = devices.shared_ids(read_table(spark, data_dir, "vehicle_events")).where("is_shared")
+        assert [row.device_id for row in found.collect()] == ["Vehicle-0000000"]

@@ -143,6 +143,8 @@ def test_kafka_records_map_to_messages_and_back(spark):
         "key": "k",
         "value": b"{}",
     }
+    elsewhere = bus.from_kafka(records.replace("gps_data", "vehicle_data")).first()
+    assert elsewhere.message_id != message.message_id
     assert bus.KafkaBus(spark, "broker:9092").read_options("a", "b") == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "a,b",
