@@ -34,8 +34,10 @@ def glued_pieces(model, n_texts):
 
 def test_bpe_ids_are_the_librarys_whether_broadcast_or_joined(spark, content, model):
     texts = [*ODD_TEXTS, "a▁b", *glued_pieces(model, 600), prose(2, 200_000)]
-    found = by_id(encode(documents(spark, texts), model, n_frequent_words=500), "ids")
-    assert found == dict(enumerate(SentencePieceProcessor(model_proto=content).encode(texts)))
+    encoded = encode(documents(spark, texts), model, n_frequent_words=500, verify=True)
+    library = SentencePieceProcessor(model_proto=content)
+    expected = {n: (library.encode(text), "▁" not in text) for n, text in enumerate(texts)}
+    assert by_id(encoded, "ids", "round_trip") == expected
 
 
 def test_unigram_ids_are_the_librarys(spark, content, model):

@@ -46,10 +46,14 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_heads(*columns)), len(columns[0]))
 
 
+def size_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of items whose sizes add up to at most ``limit`` plus one item's."""
+    return pairwise(run_bounds(offsets_of(sizes)[:-1] // limit).tolist())
+
+
 def slice_bounds(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of at most ``n_bytes`` plus one text. No text is cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return pairwise(run_bounds(offsets_of(sizes)[:-1] // n_bytes).tolist())
+    return size_bounds(pc.binary_length(texts).fill_null(0).to_numpy(), n_bytes)
 
 
 def sliced(

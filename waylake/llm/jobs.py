@@ -105,14 +105,9 @@ def url_verdicts(
 def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer: str = PIECE_MODEL) -> DataFrame:
     """Encode each document as SentencePiece ids, and tell whether they decode to its text."""
     model = PieceModel.parse(read_tokenizer_file(spark, tokenizer))
-    digest = F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", digest)
-    return pieces.encode(docs, model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (F.xxhash64(pieces.decode("ids", model)) == F.col("digest")).alias("round_trip"),
-    )
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return pieces.encode(docs, model, verify=True).select("doc_id", n_tokens, "ids", "round_trip")
 
 
 def token_id_files(

@@ -1,94 +1,112 @@
-"""Segment words into pieces with relational operators alone."""
+"""Segment words into pieces with relational operators alone.
+
+Each word explodes into its substrings up to the longest piece's length. Those that join with a
+piece are the edges of its lattice, as is every single character. The edges are grouped by word, in
+order of their ends, and folded into the best path to each position.
+
+The best paths within a prefix depend on nothing after it. So words are taken in short sorted runs,
+and each has edges only beyond what it shares with the word before, whose fold it resumes.
+"""
 
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waylake.llm.frames import shuffle_partitions
-from waylake.llm.piece_model import PIECE_SCHEMA, Piece, PieceModel
+from waylake.llm.frames import settle, shuffle_partitions
+from waylake.llm.piece_model import (
+    ID_BITS,
+    PIECE_SCHEMA,
+    POSITION_SHIFT,
+    TOKEN_MARK,
+    Piece,
+    PieceModel,
+)
 
-# A character starts a few edges of some hundred bytes each, and a task sorts all of its own.
-_CHARS_PER_TASK = 150_000
+_WORDS_PER_RUN = 32
+# A character ends a few edges of some hundred bytes each, and a task sorts all of its own.
+_CHARS_PER_TASK = 500_000
 
-_PATHS = "array<struct<score double, ids array<int>, tails_until array<int>>>"
+_PATHS = "array<struct<cost double, tie int, marks array<long>>>"
+_FOLD = f"struct<best {_PATHS}, paths array<array<long>>>"
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of the best path to a stored table of distinct words, and their ``count``.
-
-    Each ``word`` explodes into its substrings up to the longest piece's length. Those that join
-    with a piece are the edges of its lattice, as is every single character. The edges are grouped
-    by word, in order of their ends, and folded into the best path to each position.
-    """
-    spark = words.sparkSession
-    n_chars = words.agg(F.sum(F.length("word"))).first()[0] or 0
-    n_tasks = max(shuffle_partitions(spark), math.ceil(n_chars / _CHARS_PER_TASK))
+    """Add the ``ids`` of the best path to a table with each distinct ``word`` and its ``count``."""
+    in_order = words.repartitionByRange("word").sortWithinPartitions("word")
+    number = F.monotonically_increasing_id()
+    runs = settle(in_order.withColumn("run", F.floor(number / _WORDS_PER_RUN)))
+    n_chars = runs.agg(F.sum(F.length("word"))).first()[0] or 0
+    n_tasks = max(shuffle_partitions(words.sparkSession), math.ceil(n_chars / _CHARS_PER_TASK))
+
+    def with_ids(entry: Column, marks: Column) -> Column:
+        tokens = F.filter(marks, lambda mark: mark >= TOKEN_MARK)
+        ids = F.transform(tokens, lambda mark: (mark % 2**ID_BITS).cast("int"))
+        return entry.dropFields("edges").withField("ids", ids)
+
+    edge = F.struct("stop", "start", "cost", "marks")
+    return (
+        _edges(runs.repartition(n_tasks, "run"), model)
+        .groupBy("run", "word", "count")
+        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+        .groupBy("run")
+        .agg(F.sort_array(F.collect_list(F.struct("word", "count", "edges"))).alias("words"))
+        .select(F.inline(F.zip_with("words", _viterbi(F.col("words"), model), with_ids)))
+    )
+
+
+def _edges(runs: DataFrame, model: PieceModel) -> DataFrame:
     table = pa.table(dict(zip(Piece._fields, map(list, zip(*model.pieces)))))
-    pieces = spark.createDataFrame(table, PIECE_SCHEMA)
+    pieces = runs.sparkSession.createDataFrame(table, PIECE_SCHEMA)
     longest = max(len(piece.piece) for piece in model.pieces)
-
-    start, stop, length = F.col("start"), F.col("stop"), F.length("word")
-    edge = F.struct(
-        "stop",
-        "start",
-        (start + F.col("joint")).alias("joint"),
-        F.coalesce("score", F.lit(model.unknown_score)).alias("score"),
-        "id",
-        "merged_at",
-        "heads_until",
-        "tails_until",
-    )
-    # The piece table has the size of the vocabulary. Broadcasting it keeps each word's edges in
-    # the task that made them, so that grouping them needs no shuffle.
+    word, start, stop = F.col("word"), F.col("start"), F.col("stop")
+    # The piece table has the size of the vocabulary. Broadcasting it keeps the edges in the task
+    # that made them, so that grouping them needs no shuffle.
     return (
-        words.repartition(n_tasks, "word")
-        .withColumn("stop", F.explode(F.sequence(F.lit(1), length)))
+        runs.withColumn("before", F.lag(word, 1, "").over(Window.partitionBy("run").orderBy(word)))
+        .withColumn("stop", F.explode(F.sequence(F.lit(1), F.length(word))))
+        .where(~F.col("before").startswith(F.left(word, stop)))
         .withColumn("start", F.explode(F.sequence(F.greatest(stop - longest, F.lit(0)), stop - 1)))
-        .withColumn("piece", F.col("word").substr(start + 1, stop - start))
+        .withColumn("piece", word.substr(start + 1, stop - start))
         .join(F.broadcast(pieces), "piece", "left")
-        .where(F.col("id").isNotNull() | (stop - start == 1))
-        .groupBy("word", "count")
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .select("word", "count", _viterbi(F.col("edges"), model).alias("ids"))
+        .where(F.col("cost").isNotNull() | (stop - start == 1))
+        .withColumn("cost", F.coalesce("cost", F.lit(model.unknown_cost)))
     )
 
 
-def _viterbi(edges: Column, model: PieceModel) -> Column:
-    def extend(best: Column, edge: Column) -> Column:
-        before, rival = best[edge.start], F.get(best, edge.stop)
-        score = before.score + edge.score
-        own_ids = F.when(edge.id.isNotNull(), F.array(edge.id)).otherwise(
-            _byte_ids(F.col("word").substr(edge.stop, F.lit(1)), model)
-        )
-        path = F.struct(
-            score.alias("score"),
-            F.concat(before.ids, own_ids).alias("ids"),
-            edge.tails_until.alias("tails_until"),
-        )
-        # A single character comes last, and so is what remains if no longer piece may end here.
-        allowed = (edge.stop - edge.start == 1) | ~_merges_across(edges, before, edge)
-        wins = F.coalesce(score > rival.score, F.lit(True)) & allowed
-        return F.when(wins, F.concat(F.slice(best, 1, edge.stop), F.array(path))).otherwise(best)
+def _viterbi(words: Column, model: PieceModel) -> Column:
+    """The marks of the best path through each of a run's words."""
+
+    def take_word(state: Column, entry: Column) -> Column:
+        def take_edge(best: Column, edge: Column) -> Column:
+            before, shift = best[edge.start], F.shiftleft(edge.start.cast("long"), POSITION_SHIFT)
+            own = F.coalesce(edge.marks, _byte_marks(entry.word.substr(edge.stop, F.lit(1)), model))
+            marks = F.concat(before.marks, F.transform(own, lambda mark: mark + shift))
+            path = F.struct(
+                (before.cost + edge.cost).alias("cost"),
+                (F.lit(0) if model.is_bpe else edge.start).alias("tie"),
+                F.sort_array(marks).alias("marks"),
+            )
+            winner = F.least(F.get(best, edge.stop), path)
+            return F.concat(F.slice(best, 1, edge.stop), F.array(winner))
 
-    origin = F.array(F.struct(F.lit(0.0), F.array(), F.array())).cast(_PATHS)
-    return F.aggregate(edges, origin, extend, lambda best: F.element_at(best, -1).ids)
+        def finish(best: Column) -> Column:
+            paths = F.concat(state.paths, F.array(F.element_at(best, -1).marks))
+            return F.struct(best.alias("best"), paths.alias("paths"))
 
+        shared = F.slice(state.best, 1, entry.edges[0].stop)
+        return F.aggregate(entry.edges, shared, take_edge, finish)
 
-def _merges_across(edges: Column, before: Column, edge: Column) -> Column:
-    """Whether BPE would merge a tail of the piece before with a head of this one, in time."""
+    origin = F.struct(F.array(F.struct(F.lit(0.0), F.lit(0), F.array())), F.array()).cast(_FOLD)
+    return F.aggregate(words, origin, take_word, lambda state: state.paths)
 
-    def comes_first(other: Column) -> Column:
-        tail_until = F.get(before.tails_until, edge.start - other.start - 1)
-        head_until = F.get(edge.heads_until, other.stop - edge.start - 1)
-        # Of merges with one rank, the leftmost is made first.
-        in_time = (other.merged_at < tail_until) & (other.merged_at <= head_until)
-        return other.joint.eqNullSafe(edge.start) & F.coalesce(in_time, F.lit(False))
 
-    return edge.joint.isNotNull() & (edge.start > 0) & F.exists(edges, comes_first)
+def _byte_marks(character: Column, model: PieceModel) -> Column:
+    """The tokens of a character that no piece has: one for each of its bytes."""
 
+    def token(digits: Column, place: Column) -> Column:
+        number = F.conv(digits, 16, 10).cast("long") + model.first_byte_id
+        return F.shiftleft(place, ID_BITS) + number + TOKEN_MARK
 
-def _byte_ids(character: Column, model: PieceModel) -> Column:
-    pairs = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.transform(pairs, lambda pair: F.conv(pair, 16, 10).cast("int") + model.first_byte_id)
+    return F.transform(F.regexp_extract_all(F.hex(character), F.lit(".."), 0), token)

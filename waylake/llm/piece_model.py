@@ -1,8 +1,9 @@
 """A SentencePiece model file as a table of pieces.
 
-A unigram model gives each piece a score. A BPE model gives an order of merges instead, and its
-result is the one segmentation in which no two neighbouring pieces would have been merged across.
-To tell that, each piece records when its own leading and trailing parts are merged away.
+A unigram model gives each piece a cost, and the cheapest path wins. A BPE model gives an order of
+merges instead, and always makes the earliest, leftmost one that it can. Of all paths, its result is
+therefore the one whose pieces' merges, sorted, come first in dictionary order. That order is kept
+when both paths gain the same piece, so the Viterbi algorithm finds it just as it does a least cost.
 """
 
 from dataclasses import dataclass
@@ -12,33 +13,27 @@ from typing import NamedTuple
 import numpy as np
 from sentencepiece import sentencepiece_model_pb2 as proto
 
-PIECE_SCHEMA = """piece string, id int, score float, merged_at int, joint int,
-    heads_until array<int>, tails_until array<int>"""
+PIECE_SCHEMA = "piece string, cost double, marks array<long>"
+
+# A mark is one number: a rank, a position in the word, and for a token its place there and its id.
+# Tokens have a rank after those of all merges.
+ID_BITS, POSITION_SHIFT, _RANK_SHIFT = 24, 26, 38
+TOKEN_MARK = 2**ID_BITS << _RANK_SHIFT
 
 # How a model file writes a space.
 SPACE_MARK = "▁"
-_FOREVER, _NEVER = 2**31 - 1, -1
-# What the library gives an unknown character, below the lowest score of any piece.
+# What the library charges for an unknown character, beyond the highest cost of any piece.
 _UNKNOWN_PENALTY = 10.0
 
 _Kind = proto.ModelProto.SentencePiece
 
 
 class Piece(NamedTuple):
-    """A row of ``PIECE_SCHEMA``.
-
-    The merge of rank ``merged_at`` makes the piece from its first ``joint`` characters and the
-    rest. Entry n of ``heads_until`` is the rank until which its first n + 1 characters are a symbol
-    of their own, and ``tails_until`` says the same of its last ones.
-    """
+    """A row of ``PIECE_SCHEMA``, with the marks of its token and of the merges that make it."""
 
     piece: str
-    id: int
-    score: float = 0.0
-    merged_at: int | None = None
-    joint: int | None = None
-    heads_until: list[int] | None = None
-    tails_until: list[int] | None = None
+    cost: float
+    marks: list[int]
 
 
 @dataclass(frozen=True)
@@ -48,7 +43,8 @@ class PieceModel:
     pieces: list[Piece]
     surfaces: list[bytes]
     first_byte_id: int
-    unknown_score: float
+    unknown_cost: float
+    is_bpe: bool
     leading_space: bool
 
     @classmethod
@@ -58,13 +54,13 @@ class PieceModel:
         _check_supported(model)
         entries = [(entry.piece.replace(SPACE_MARK, " "), entry) for entry in model.pieces]
         pieces = [
-            Piece(text, number, entry.score)
+            Piece(text, -entry.score, [TOKEN_MARK + number])
             for number, (text, entry) in enumerate(entries)
             if entry.type == _Kind.NORMAL
         ]
-        unknown_score = min(piece.score for piece in pieces) - _UNKNOWN_PENALTY
-        if model.trainer_spec.model_type == proto.TrainerSpec.BPE:
-            pieces, unknown_score = _with_merges(pieces), 0.0
+        unknown_cost = max(piece.cost for piece in pieces) + _UNKNOWN_PENALTY
+        if is_bpe := model.trainer_spec.model_type == proto.TrainerSpec.BPE:
+            pieces, unknown_cost = _with_merges(pieces), 0.0
         special = {_Kind.UNKNOWN: model.trainer_spec.unk_surface, _Kind.CONTROL: ""}
         surfaces = [
             bytes.fromhex(text[3:5])
@@ -74,7 +70,7 @@ class PieceModel:
         ]
         first_byte_id = [text for text, _ in entries].index("<0x00>")
         leading_space = model.normalizer_spec.add_dummy_prefix
-        return cls(pieces, surfaces, first_byte_id, unknown_score, leading_space)
+        return cls(pieces, surfaces, first_byte_id, unknown_cost, is_bpe, leading_space)
 
     def word_breaks(self) -> np.ndarray:
         """The pairs of bytes that lie within no piece or character, so that no token spans them."""
@@ -103,24 +99,19 @@ def _check_supported(model: proto.ModelProto) -> None:
 
 def _with_merges(pieces: list[Piece]) -> list[Piece]:
     """Build each piece up from its characters. One that the merges never make is left out."""
-    scores = sorted({piece.score for piece in pieces}, reverse=True)
-    rank_of_score = {score: rank for rank, score in enumerate(scores)}
-    ranks = {piece.piece: rank_of_score[piece.score] for piece in pieces}
+    rank_of_cost = {cost: rank for rank, cost in enumerate(sorted({p.cost for p in pieces}))}
+    ranks = {piece.piece: rank_of_cost[piece.cost] for piece in pieces}
     built = []
     for piece in pieces:
-        symbols, now, joint = list(piece.piece), _NEVER, None
-        heads = [_NEVER] * (len(symbols) - 1) + [_FOREVER]
-        tails = heads.copy()
+        symbols, made_at, merges = list(piece.piece), [0] * len(piece.piece), []
         while options := [
             (ranks[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks
         ]:
             rank, at = min(options)
-            now, joint = max(now, rank), len(symbols[at])
-            if at == 0:
-                heads[len(symbols[0]) - 1] = now
-            if at == len(symbols) - 2:
-                tails[len(symbols[-1]) - 1] = now
+            # A merge cannot come before those that make its two parts.
+            made_at[at : at + 2] = [max(rank, *made_at[at : at + 2])]
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            merges.append(made_at[at] << _RANK_SHIFT | len("".join(symbols[:at])) << POSITION_SHIFT)
         if len(symbols) == 1:
-            built.append(Piece(piece.piece, piece.id, 0.0, now, joint, heads, tails))
+            built.append(Piece(piece.piece, 0.0, merges + piece.marks))
     return built

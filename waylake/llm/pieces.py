@@ -5,6 +5,8 @@ is segmented once, in a relational lattice. Documents then take their words' ids
 words from a table of bounded size on every executor, and all others through a join.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,109 +27,151 @@ from waylake.operators.salting import salted_join
 # A word's lattice is one group, so an unbroken run is segmented in parts of this many bytes.
 MAX_WORD_BYTES = 512
 _MAX_FREQUENT_WORD_BYTES = 32
+# Every look-up first hashes all frequent words, so it takes much text at once. That text is split
+# in parts that fit the processor's cache.
+_SLICE_BYTES = 8 * 2**20
+_CACHE_BYTES = 2**17
 
 
-def encode(docs: DataFrame, model: PieceModel, n_frequent_words: int = 300_000) -> DataFrame:
-    """Replace ``text`` by its ``ids``, and keep all other columns but an earlier ``ids``.
+def encode(
+    docs: DataFrame, model: PieceModel, n_frequent_words: int = 500_000, verify: bool = False
+) -> DataFrame:
+    """Replace ``text`` by its ``ids``, and keep all other columns that the result has no name for.
 
     The ids are those of the SentencePiece library, except around the cuts in an unbroken run of
-    over ``MAX_WORD_BYTES``, which still decodes to itself. Of equally good paths, the one with the
+    over ``MAX_WORD_BYTES``, which still decodes to itself. Of equally cheap paths, the one with the
     longer last piece wins. ``n_frequent_words`` bounds the broadcast table and affects only speed.
+    With ``verify``, the column ``round_trip`` tells whether the ids decode to the very text.
 
     Texts of any length are encoded whole. A null or empty text has no ids. Every row gets its own
     result, whatever its ``doc_id`` or other columns hold, and an empty table gives no rows.
     """
-    text = F.replace(F.col("text").cast("string"), F.lit(SPACE_MARK), F.lit(" "))
-    text = F.concat(F.lit(" " * model.leading_space), text)
-    others = [docs[f"`{name}`"] for name in docs.columns if name.lower() not in ("text", "ids")]
+    added = ["ids", "round_trip"] if verify else ["ids"]
+    others = [docs[f"`{name}`"] for name in docs.columns if name.lower() not in ("text", *added)]
     rows = docs.select(
         F.xxhash64("doc_id", "text").alias("key"),
-        F.when(F.col("text") != "", text).otherwise("").alias("text"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         F.struct(*others).alias("others"),
     )
-    breaks = model.word_breaks()
-    lexicon = settle(segment_words(settle(_word_counts(rows, breaks)), model))
+    spelling = _Spelling(model)
+    lexicon = settle(segment_words(_word_counts(rows, spelling), model))
     short = lexicon.where(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
     table = most_frequent(short, n_frequent_words).select("word", "ids").toArrow()
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        [column.combine_chunks() for column in table.columns]
-    )
+    frequent = docs.sparkSession.sparkContext.broadcast([c.combine_chunks() for c in table.columns])
 
-    rare = salted_join(
-        _rare_words(rows, breaks, frequent), lexicon.drop("count"), ["word"], "key", "inner", lexicon
-    )
-    rare = rare.groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
-    # Texts go to meet their rare words compressed, which takes a third less than a plain shuffle.
-    packed = rows.withColumn("text", map_texts("text", lambda: _compress, "binary"))
-
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, round_trip boolean")
     def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, entries in batches:
-            for start, stop in arrays.slice_bounds(texts):
-                own = entries[start:stop].flatten().flatten()
-                known = [pa.concat_arrays([a, b.cast(a.type)]) for a, b in zip(frequent.value, own)]
-                yield _ids_of(_decompress(texts[start:stop]), breaks, *known)
+        for packed, rare in batches:
+            sizes = np.array([zstandard.frame_content_size(text.as_buffer()) for text in packed])
+            for start, stop in arrays.size_bounds(sizes, _SLICE_BYTES):
+                texts = _decompress(packed[start:stop])
+                ids = _ids_of(texts, rare[start:stop].flatten(), spelling, *frequent.value)
+                same = pc.equal(spelling.decode(ids) if verify else None, texts)
+                yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
-    return packed.join(rare, "key", "left").select("others.*", look_up("text", "rare").alias("ids"))
+    # Texts go to meet their rare words compressed, which takes a third less than a plain shuffle.
+    return (
+        rows.withColumn("text", map_texts("text", lambda: _compress, "binary"))
+        .join(_rare_ids(rows, lexicon, spelling, frequent), "key", "left")
+        .select("others", look_up("text", "rare").alias("found"))
+        .select("others.*", *[F.col("found")[name].alias(name) for name in added])
+    )
 
 
 def decode(ids: ColumnOrName, model: PieceModel) -> Column:
-    """The text of an array of ids, as a plain Spark expression.
+    """The text of an array of ids.
 
     Control ids, nulls and ids beyond the vocabulary add nothing, bytes that are not UTF-8 become
     U+FFFD, and a null array gives null. As in the library, U+2581 comes back as a space.
     """
-    # One literal, which the optimizer folds into the array of all surfaces.
-    surfaces = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces)), ",")
-    digits = F.array_join(F.transform(column(ids), lambda number: F.get(surfaces, number)), "")
-    text = F.make_valid_utf8(F.unhex(digits).cast("string"))
-    return F.regexp_replace(text, r"\A ", "") if model.leading_space else text
-
-
-def _split(texts: pa.Array, breaks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts end to end, and the offsets of each text's words."""
-    data, offsets = arrays.flat_bytes(texts)
-    cuts = arrays.cuts_between(data, breaks)
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    long = np.flatnonzero(np.diff(bounds) > MAX_WORD_BYTES)
-    for at, stop in zip(bounds[long], bounds[long + 1]):
-        while (at := at + MAX_WORD_BYTES) < stop:
-            while data[at] & 0xC0 == 0x80:
-                at -= 1
-            cuts[at] = True
-    bounds = np.flatnonzero(cuts) if len(long) else bounds
-    words = arrays.byte_strings(data, bounds).cast(pa.binary()).view(pa.string())
-    return words, np.searchsorted(bounds, offsets)
-
-
-def _word_counts(rows: DataFrame, breaks: np.ndarray) -> DataFrame:
+    spelling = _Spelling(model)
+
+    @F.arrow_udf("binary")
+    def spell(lists: pa.Array) -> pa.Array:
+        return spelling.decode(lists)
+
+    decoded = spell(F.array_compact(ids)).cast("string")
+    return F.when(column(ids).isNotNull(), F.make_valid_utf8(decoded))
+
+
+class _Spelling:
+    """What a task needs of a model: where to cut texts into words, and the bytes of each id."""
+
+    def __init__(self, model: PieceModel):
+        self._breaks, self._prefix = model.word_breaks(), b" " if model.leading_space else b""
+        self._surfaces = pa.array([*model.surfaces, b""], pa.binary())
+
+    def split(self, texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+        """The words of all texts end to end, and the offsets of each text's words."""
+        parts = [self._split(texts[a:b]) for a, b in arrays.slice_bounds(texts, _CACHE_BYTES)]
+        words, n_words = zip(*parts)
+        return pa.chunked_array(words), arrays.offsets_of(np.concatenate(n_words))
+
+    def spell(self, ids: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        numbers, unknown = ids.flatten().to_numpy(), len(self._surfaces) - 1
+        if len(numbers) and not 0 <= numbers.min() <= numbers.max() < unknown:
+            numbers = np.where((numbers < 0) | (numbers > unknown), unknown, numbers)
+        bounds = arrays.offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
+        return pc.binary_join(arrays.lists(self._surfaces.take(numbers), bounds), b"")
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        spelled = self.spell(ids).to_pylist()
+        return pa.array([text.removeprefix(self._prefix) for text in spelled], pa.binary())
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        mark, raw = SPACE_MARK.encode(), texts.cast(pa.binary()).to_pylist()
+        plain = [text and self._prefix + text.replace(mark, b" ") for text in raw]
+        data, offsets = arrays.flat_bytes(pa.array(plain, pa.binary()))
+        cuts = arrays.cuts_between(data, self._breaks)
+        cuts[offsets] = True
+        bounds = np.flatnonzero(cuts)
+        long = np.flatnonzero(np.diff(bounds) > MAX_WORD_BYTES)
+        for at, stop in zip(bounds[long], bounds[long + 1]):
+            while (at := at + MAX_WORD_BYTES) < stop:
+                while data[at] & 0xC0 == 0x80:
+                    at -= 1
+                cuts[at] = True
+        bounds = np.flatnonzero(cuts) if len(long) else bounds
+        words = arrays.byte_strings(data, bounds).cast(pa.binary()).view(pa.string())
+        return words, np.diff(np.searchsorted(bounds, offsets))
+
+
+def _word_counts(rows: DataFrame, spelling: _Spelling) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.sliced(batches, 4 * arrays.SLICE_BYTES):
-            counts = _split(batch["text"], breaks)[0].value_counts()
+        for batch in arrays.sliced(batches, 2 * _SLICE_BYTES):
+            counts = spelling.split(batch["text"])[0].value_counts()
             yield pa.record_batch(counts.flatten(), ["word", "count"])
 
     partial = rows.select("text").mapInArrow(count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _rare_words(rows: DataFrame, breaks: np.ndarray, frequent: Broadcast) -> DataFrame:
-    """Each row's ``key`` with each different ``word`` of it that is not frequent."""
+def _rare_ids(
+    rows: DataFrame, lexicon: DataFrame, spelling: _Spelling, frequent: Broadcast
+) -> DataFrame:
+    """Per ``key``, the ids of each different word that is not frequent, as the column ``rare``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.sliced(batches, 4 * arrays.SLICE_BYTES):
-            words, offsets = _split(batch["text"], breaks)
-            rare = np.flatnonzero(~pc.is_in(words, frequent.value[0]).to_numpy(False))
-            keys = batch["key"].take(np.searchsorted(offsets, rare, "right") - 1)
-            found = pa.table({"key": keys, "word": words.take(rare)})
+        for batch in arrays.sliced(batches, 2 * _SLICE_BYTES):
+            words, offsets = spelling.split(batch["text"])
+            is_rare = pc.invert(pc.is_in(words, frequent.value[0]))
+            owners = np.searchsorted(offsets, np.flatnonzero(is_rare.to_numpy()), "right") - 1
+            found = pa.table({"key": batch["key"].take(owners), "word": words.filter(is_rare)})
             yield from found.group_by(["key", "word"], False).aggregate([]).to_batches()
 
-    return rows.select("key", "text").mapInArrow(find, "key long, word string")
+    uses = rows.select("key", "text").mapInArrow(find, "key long, word string")
+    with_ids = salted_join(uses, lexicon.drop("count"), ["word"], "key", "inner", lexicon)
+    return settle(with_ids.groupBy("key").agg(F.collect_set("ids").alias("rare")))
 
 
-def _ids_of(texts: pa.Array, breaks: np.ndarray, known: pa.Array, known_ids: pa.Array) -> pa.Array:
-    words, offsets = _split(texts, breaks)
-    ids = known_ids.take(pc.index_in(words, known))
+def _ids_of(
+    texts: pa.Array, rare: pa.Array, spelling: _Spelling, known: pa.Array, known_ids: pa.Array
+) -> pa.Array:
+    """Look every word up among the ``known`` ones and those that the ``rare`` ids spell."""
+    words, offsets = spelling.split(texts)
+    places = pc.index_in(words, pa.concat_arrays([known, spelling.spell(rare).cast(known.type)]))
+    ids = pa.concat_arrays([known_ids, rare.cast(known_ids.type)]).take(places.combine_chunks())
     return arrays.lists(ids.values, ids.offsets.to_numpy()[offsets])
 
 
