@@ -28,7 +28,7 @@ def with_clashing_columns(rows):
 
 
 def documents(spark, texts, extra=()):
-    """Documents numbered from 0, ``extra`` pairs of id and text, and columns that get in the way."""
+    """Texts numbered from 0, ``extra`` pairs of id and text, and columns that get in the way."""
     rows = spark.sparkContext.parallelize([*enumerate(texts), *extra], 3)
     return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"))
 

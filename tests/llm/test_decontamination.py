@@ -51,7 +51,9 @@ def test_the_matcher_finds_just_what_comparing_all_pairs_finds(rate):
         )
         for n in range(120)
     ]
-    distances = {(d, i): by_table(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    distances = {
+        (d, i): by_table(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)
+    }
     expected = {pair: n for pair, n in distances.items() if n <= int(rate * len(items[pair[1]]))}
     matcher = PieceMatcher(list(enumerate(items)), rate, min_chars=1)
     found = matcher.find(pa.record_batch({"doc_id": range(120), "text": texts}))
@@ -63,9 +65,18 @@ def test_the_matcher_finds_just_what_comparing_all_pairs_finds(rate):
 @pytest.mark.parametrize("block_chars", [100, 10_000])
 def test_leaks_survive_reformatting_and_odd_rows_do_no_harm(spark, block_chars):
     first, second = "What is the capital of the largest country?", prose(1, 30)
-    items = [(1, first), (1, first), (2, second), (None, second), (3, "Yes."), (4, None), (5, "?" * 50)]
+    items = [
+        (1, first), (1, first), (2, second), (None, second), (3, "Yes."), (4, None), (5, "?" * 50)
+    ]
     texts = [
-        *(None, "", "Yes.", first[:22], first[22:], "WHAT | is | the\ncapital of the LARGEST country"),
+        *(
+            None,
+            "",
+            "Yes.",
+            first[:22],
+            first[22:],
+            "WHAT | is | the\ncapital of the LARGEST country",
+        ),
         "Wht is th capital of the lrgest contry?",
         "Wht is th capitl of the lrgest contry?",
         f"{prose(2, 300_000)} {second}",
@@ -77,7 +88,9 @@ def test_leaks_survive_reformatting_and_odd_rows_do_no_harm(spark, block_chars):
 
 def test_clean_rows_are_kept_as_they_are(spark):
     item = prose(3, 20)
-    docs = documents(spark, [None, "clean", f"a {item[:50]}{item[53:]} b"], [(1, "clean"), (None, "c")])
+    docs = documents(
+        spark, [None, "clean", f"a {item[:50]}{item[53:]} b"], [(1, "clean"), (None, "c")]
+    )
     kept = drop_contaminated(docs, benchmark(spark, [(0, item)]))
     assert sorted(kept.collect()) == sorted(docs.where("doc_id < 2").collect())
 

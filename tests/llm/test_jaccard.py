@@ -48,13 +48,26 @@ def test_divide_skip_finds_the_ids_that_counting_finds(lists, threshold):
 def test_odd_texts_and_the_very_threshold(spark):
     eight, long = "a b c d e f g h", prose(1, 60_000)
     texts = [
-        *(None, None, "", " \t\n", "one", "ONE", "one two", "one\x0btwo\r\n", "É", "é", "one\xa0two"),
+        *(
+            None,
+            None,
+            "",
+            " \t\n",
+            "one",
+            "ONE",
+            "one two",
+            "one\x0btwo\r\n",
+            "É",
+            "é",
+            "one\xa0two",
+        ),
         *(eight, eight[:-2], "k l m n o p q", "k l m n o p", "z " * 5, "z " * 50, "z\0", "z"),
         *(long, with_words_changed(long, 2, 1000), long[: len(long) // 2]),
     ]
     found = groups(spark, texts)
     assert found == brute_force(texts)
-    assert [found[n] for n in (1, 5, 9, 12, 14, 16)] == [(0, 1), (1, 4), (1, 9), (3, 11), (2, 14), (1, 15)]
+    by_hand = {1: (0, 1), 5: (1, 4), 9: (1, 9), 12: (3, 11), 14: (2, 14), 16: (1, 15)}
+    assert by_hand.items() <= found.items()
 
 
 def test_large_groups_chains_and_hot_shingles_lose_no_link(spark, monkeypatch):
@@ -70,7 +83,9 @@ def test_large_groups_chains_and_hot_shingles_lose_no_link(spark, monkeypatch):
 
 def test_dense_random_sets_match_brute_force(spark):
     draw = random.Random(7)
-    texts = [" ".join(draw.sample("abcdefghijklmnopqrstuv", draw.randint(4, 9))) for _ in range(200)]
+    texts = [
+        " ".join(draw.sample("abcdefghijklmnopqrstuv", draw.randint(4, 9))) for _ in range(200)
+    ]
     expected = brute_force(texts, width=1, percent=60)
     assert 20 < len({root for _, root in expected.values()}) < 180
     assert groups(spark, texts, width=1, percent=60, block_size=6) == expected

@@ -32,18 +32,23 @@ def test_known_words_unknown_words_and_texts_without_letters(spark, model):
 
 
 def test_a_known_word_outranks_its_ngrams_and_long_ngrams_outrank_short_ones(spark):
-    model = fitted(spark, [("a", "abcd " + "xyz " * 50), ("b", "abcde zabcd " * 20 + "x y z " * 200)])
+    model = fitted(
+        spark, [("a", "abcd " + "xyz " * 50), ("b", "abcde zabcd " * 20 + "x y z " * 200)]
+    )
     scores = model.score_words(pa.array(["abcd", "abcdabcd", "xyzq", "qzyq"]))
     assert [model.languages[n] for n in scores.argmax(axis=0)] == ["a", "b", "a", "a"]
 
 
 def test_the_model_stays_within_its_bound(spark):
     rows = [("a", " ".join(f"{letter}x " * n for n, letter in enumerate("abcdefghijklmnop")))]
-    assert 0 < sum(len(table.hashes) for table in fitted(spark, rows, max_features=30).backoff) <= 30
+    model = fitted(spark, rows, max_features=30)
+    assert 0 < sum(len(table.hashes) for table in model.backoff) <= 30
 
 
 def test_the_filter_keeps_rows_as_they_are(spark, model):
-    docs = documents(spark, ["the weather", "???", None, "日本語"], [(0, "the weather"), (None, "und")])
+    docs = documents(
+        spark, ["the weather", "???", None, "日本語"], [(0, "the weather"), (None, "und")]
+    )
     kept = keep_identified(docs, model).collect()
     assert sorted(kept, key=str) == sorted(docs.where("text rlike '[a-z]'").collect(), key=str)
 

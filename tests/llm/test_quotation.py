@@ -42,13 +42,19 @@ def test_replies_follow_the_message_they_quote(spark):
 
 def test_a_deep_and_wide_thread_is_walked_depth_first_in_bounded_parts(spark):
     draw = random.Random(1)
-    parents = [None] + [draw.choices([n - 1, 0, draw.randrange(n)], [8, 1, 1])[0] for n in range(1, 200)]
-    rows = [(1, n, "user", f"> Message {parent}.\nMessage {n}.") for n, parent in enumerate(parents)]
+    parents = [None] + [
+        draw.choices([n - 1, 0, draw.randrange(n)], [8, 1, 1])[0] for n in range(1, 200)
+    ]
+    rows = [
+        (1, n, "user", f"> Message {parent}.\nMessage {n}.") for n, parent in enumerate(parents)
+    ]
 
     def walk(node):
         return [node, *(n for child in range(200) if parents[child] == node for n in walk(child))]
 
-    parts = build_conversations(messages(spark, rows), messages_per_part=64).orderBy("part").collect()
+    parts = build_conversations(
+        messages(spark, rows), messages_per_part=64
+    ).orderBy("part").collect()
     assert [len(part.turns) for part in parts] == [64, 64, 64, 8]
     assert [turn for part in parts for turn in part.turns] == walk(0)
     assert [turn for part in parts for turn in part.reply_to] == [parents[n] for n in walk(0)]

@@ -18,9 +18,9 @@ def pages(spark, urls):
     return with_clashing_columns(rows)
 
 
-@pytest.mark.parametrize("letters", ["therapist", "nowhere", "xyznow", "a", "thethexthe"])
+@pytest.mark.parametrize("letters", ["theme", "nowhere", "xyznow", "a", "thethexthe"])
 def test_viterbi_finds_the_best_of_all_divisions(letters):
-    known = {"the": -2, "rapist": -12, "therapist": -11, "no": -4, "now": -5, "here": -5, "where": -7}
+    known = {"the": -2, "me": -12, "theme": -11, "no": -4, "now": -5, "here": -5, "where": -7}
     segmenter = Segmenter(known, -13.0)
     divisions = (
         "".join(letter + gap for letter, gap in zip(letters, gaps)).split()
@@ -33,7 +33,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
     expected = {
         None: ("", "", None, "allow"),
         "example.com/en/": ("", "", None, "allow"),
-        "http://A.EXAMPLE.com/en/X?u=b://c/#d": ("a.example.com", "/en/X", "example.com/en/", "block"),
+        "http://A.EXAMPLE.com/en/X?u=b://c/#d": (
+            "a.example.com", "/en/X", "example.com/en/", "block"
+        ),
         "x://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -41,7 +43,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://É.net:80/es/\n": ("É.net:80", "/es/\n", None, "allow"),
         "://net/fr/#x": ("net", "/fr/", "net/fr/", "block"),
         "http://a.tie/b/": ("a.tie", "/b/", "tie/b/", "block"),
-        f"http://{'a.' * 9000}net/es/{'b' * 9000}": (f"{'a.' * 9000}net", f"/es/{'b' * 9000}", "net/es/", "block"),
+        f"http://{'a.' * 9000}net/es/{'b' * 9000}": (
+            f"{'a.' * 9000}net", f"/es/{'b' * 9000}", "net/es/", "block"
+        ),
     }
     rules = [*URL_RULES, Rule("allow", "a.tie"), Rule("block", "tie", "/b/")]
     judged = judge_urls(pages(spark, [*expected, *expected]), ALLOWS_ALL, rules)
@@ -67,7 +71,9 @@ def test_given_labels_give_the_textbook_posterior(spark):
     labelled = pages(spark, ["x://a/b", "x://a/c", "x://d/c"])
     model = fit_url_model(labelled, ALLOWS_ALL.segmenter, blocked=F.col("page_id") == 0)
     block, allow = 1 / 3 * (1.1 / 2.4) ** 2, 2 / 3 * (1.1 / 4.4) * (0.1 / 4.4)
-    assert by_id(judge_urls(labelled, model), "p_block")[0] == pytest.approx(block / (block + allow))
+    assert by_id(
+        judge_urls(labelled, model), "p_block"
+    )[0] == pytest.approx(block / (block + allow))
 
 
 def test_a_model_of_no_pages_allows_everything(spark):

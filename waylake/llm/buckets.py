@@ -73,7 +73,8 @@ def frequent_in_slice(keys: np.ndarray) -> pa.StructArray:
 def collect_hot_keys(frequent: DataFrame, n_records: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys that would overload a bucket, and lower bounds of their counts.
 
-    Each holds over one part in ``MAX_HOT_KEYS`` of at most ``n_records``, which bounds their number.
+    Each holds over one part in ``MAX_HOT_KEYS`` of at most ``n_records``, which bounds their
+    number.
     """
     totals = frequent.groupBy("key").agg(F.sum("count").alias("count"))
     hot = totals.where(F.col("count") > max(HOT_COUNT, n_records // MAX_HOT_KEYS))

@@ -61,7 +61,8 @@ def find_leaks(
         shared = spark.sparkContext.broadcast([tuple(item) for item in block.collect()])
 
         def scan(batches: Iterator[pa.RecordBatch], block=shared) -> Iterator[pa.RecordBatch]:
-            return map(PieceMatcher(block.value, error_rate, min_chars).find, arrays.sliced(batches))
+            matcher = PieceMatcher(block.value, error_rate, min_chars)
+            return map(matcher.find, arrays.sliced(batches))
 
         found.append(checkpoint(docs.mapInArrow(scan, LEAK_SCHEMA)))
         shared.unpersist()
@@ -149,7 +150,7 @@ class PieceMatcher:
     def _promising(
         self, classes: np.ndarray, ends: np.ndarray, pieces: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hits whose group is there too: where they end, their item, and where it would start."""
+        """The end, the item and the item's start of each hit whose group is there too."""
         first = self._use_offsets[pieces]
         n_uses = self._use_offsets[pieces + 1] - first
         groups, stops = self._uses[arrays.ranges(first, n_uses)].T

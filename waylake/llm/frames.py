@@ -74,7 +74,7 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
 def map_texts(
     text: ColumnOrName, prepare: Callable[[], Callable[[pa.Array], pa.Array]], schema: str
 ) -> Column:
-    """Apply a function to a text column in bounded slices. Each task calls ``prepare`` to get it."""
+    """Apply the function that each task gets from ``prepare`` to bounded slices of texts."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()

@@ -100,7 +100,7 @@ def _searchable(originals: DataFrame, shared: DataFrame, percent: int) -> DataFr
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with the ``head`` of each of its short lists, and that head's ``n_members``."""
+    """Each ``doc_id`` with the ``head`` of each of its short lists, and its ``n_members``."""
     short = sets.select("doc_id", F.explode(F.slice("keys", 1, F.col("n_short"))).alias("key"))
     lists = short.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("count"))
     lists = checkpoint(lists.where(F.col("count") > 1))

@@ -106,7 +106,11 @@ def _matches(pattern: str, group: int = 0) -> Callable[[str], Iterator[tuple[int
 RECOGNIZERS = (
     Recognizer("email", _emails, bool, 0.85, "contact correo courriel email mail mailto"),
     Recognizer(
-        "ip", _matches(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ipv4, 0.6, "address host ip server"
+        "ip",
+        _matches(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
+        _is_ipv4,
+        0.6,
+        "address host ip server",
     ),
     Recognizer("card", _matches(r"[0-9](?:[ -]?[0-9])++"), _is_card, 0.8, _CARD_WORDS),
     Recognizer(
@@ -119,7 +123,9 @@ RECOGNIZERS = (
     # Card numbers that are shorter, or that other digits stand next to.
     Recognizer(
         "pan",
-        _matches(r"\b[2-6](?:[0-9]{12,18}|[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{3}(?:[ -][0-9]{4}){3})\b"),
+        _matches(
+            r"\b[2-6][0-9]{3}(?:[0-9]{9,15}|[ -][0-9]{6}[ -][0-9]{4,5}|(?:[ -][0-9]{4}){3})\b"
+        ),
         lambda match: _is_card(match, shortest=13),
         0.4,
         _CARD_WORDS,
@@ -176,8 +182,7 @@ def find_spans(text: str, min_score: float = 0.5) -> list[Span]:
         for start, end in recognizer.propose(text):
             if not recognizer.confirm(text[start:end]):
                 continue
-            around = f"{text[max(0, start - _CHARS_BEFORE) : start]} {text[end : end + _CHARS_AFTER]}"
-            score = _score(recognizer, set(_WORD.findall(around.lower())))
+            score = _score(recognizer, _words_around(text, start, end))
             if recognizer.kind in CERTAIN_KINDS or (score >= min_score and 0 in covered[start:end]):
                 spans.append(Span(recognizer.kind, start, end, score))
                 covered[start:end] = b"\1" * (end - start)
@@ -219,6 +224,11 @@ def redact(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     return docs.withColumn("text", map_texts("text", lambda: mask, "string"))
 
 
+def _words_around(text: str, start: int, end: int) -> set[str]:
+    before, after = text[max(0, start - _CHARS_BEFORE) : start], text[end : end + _CHARS_AFTER]
+    return set(_WORD.findall(f"{before} {after}".lower()))
+
+
 def _score(recognizer: Recognizer, nearby: set[str]) -> float:
     score = recognizer.score
     if not nearby.isdisjoint(recognizer.context_words.split()):

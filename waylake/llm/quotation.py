@@ -29,13 +29,13 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     Passages are sentences and lines, compared by their letters and digits in lower case, so a quote
     may be partial or wrapped anew. A passage's original is the first message of the conversation
-    that has it as its own text. A reply goes to an earlier original of its shallowest level that has
-    one: the one it quotes most of, and of those the latest.
+    that has it as its own text. A reply goes to an earlier original of its shallowest level that
+    has one: the one it quotes most of, and of those the latest.
 
-    A null text is empty, and texts of any length are read whole. Rows without a ``conv_id`` are left
-    out, a null turn comes first, and a null role stays. Equal rows count once, and different ones
-    with the same turn go by a hash of their content. Other columns are ignored, and an empty table
-    gives no rows.
+    A null text is empty, and texts of any length are read whole. Rows without a ``conv_id`` are
+    left out, a null turn comes first, and a null role stays. Equal rows count once, and different
+    ones with the same turn go by a hash of their content. Other columns are ignored, and an empty
+    table gives no rows.
     """
     text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), "\r\n?", "\n")
     content = F.xxhash64(F.col("role").isNull(), "role", "text").alias("content")
@@ -48,7 +48,13 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     ordered = depth_first_order(nodes.withColumn("conv_id", F.col("id.conv_id")), "conv_id")
     unquoted = named.dropDuplicates(["id"]).withColumn("text", without_quotes(F.col("text")))
     return unquoted.join(ordered, "id").select(
-        "conv_id", "id.turn", "role", "text", F.col("parent.turn").alias("reply_to"), "depth", "position"
+        "conv_id",
+        "id.turn",
+        "role",
+        "text",
+        F.col("parent.turn").alias("reply_to"),
+        "depth",
+        "position",
     )
 
 
@@ -108,7 +114,7 @@ def _levels(named: DataFrame) -> DataFrame:
 
 
 def _passages(texts: DataFrame) -> DataFrame:
-    """In place of ``text``, the hash and length of each sentence and line, within a conversation."""
+    """In place of ``text``, the hash and length of each of its different sentences and lines."""
     parts = F.concat(F.split("text", _END_OF_SENTENCE), F.split("text", "\n"))
     plain = F.transform(parts, lambda part: F.regexp_replace(F.lower(part), r"[^\p{L}\p{N}]+", ""))
     passages = texts.withColumn("plain", F.explode(F.array_distinct(plain)))

@@ -113,7 +113,7 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
 
 class _Stretches(NamedTuple):
-    """Runs of one text's windows with one anchor. Only one whose anchor recurs can repeat itself."""
+    """Runs of a text's windows with one anchor. One can repeat itself only if that recurs."""
 
     anchors: np.ndarray
     starts: np.ndarray
@@ -249,11 +249,12 @@ def _cut_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
     span_offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
     kept_offsets = offsets - arrays.offsets_of(ends - starts)[span_offsets]
     sides = [starts - offsets[rows], ends - offsets[rows]]
+    spans = pa.StructArray.from_arrays(sides, ["start", "end"])
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "n_bytes": np.diff(offsets),
-            "spans": arrays.lists(pa.StructArray.from_arrays(sides, ["start", "end"]), span_offsets),
+            "spans": arrays.lists(spans, span_offsets),
             "kept": arrays.byte_strings(kept, kept_offsets).cast(pa.binary()),
         }
     )

@@ -56,10 +56,9 @@ class Segmenter:
         """The most probable division into words. A tie goes to the longer last word."""
         best = [(0.0, 0)]
         for stop in range(1, len(letters) + 1):
-            lengths = range(1, min(stop, _LONGEST_WORD) + 1)
-            best.append(
-                max((best[stop - n][0] + self.log_prob(letters[stop - n : stop]), n) for n in lengths)
-            )
+            starts = range(max(0, stop - _LONGEST_WORD), stop)
+            paths = ((best[at][0] + self.log_prob(letters[at:stop]), stop - at) for at in starts)
+            best.append(max(paths))
         words, stop = [], len(letters)
         while stop:
             words.append(letters[stop - best[stop][1] : stop])

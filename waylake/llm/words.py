@@ -53,14 +53,15 @@ def split_words(texts: pa.Array, table: np.ndarray) -> pa.ListArray:
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """The ``count`` of each ``word`` (a run of letters, in lower case) per ``label`` of a ``text``."""
+    """The ``count`` of each ``word`` of letters, in lower case, per ``label`` of a ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = folding_table(LETTERS)
         for batch in batches:
             for label in batch["label"].unique().drop_null():
                 for part in arrays.sliced([batch.filter(pc.equal(batch["label"], label))], 2**21):
-                    words, counts = split_words(part["text"], table).flatten().value_counts().flatten()
+                    found = split_words(part["text"], table).flatten()
+                    words, counts = found.value_counts().flatten()
                     labels = pa.repeat(label, len(words))
                     yield pa.record_batch({"label": labels, "word": words, "count": counts})
 
