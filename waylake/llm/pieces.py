@@ -64,10 +64,10 @@ def encode(
         for packed, rare in batches:
             sizes = np.array([zstandard.frame_content_size(text.as_buffer()) for text in packed])
             for start, stop in arrays.size_bounds(sizes, _SLICE_BYTES):
-                texts = _decompress(packed[start:stop])
-                ids = _ids_of(texts, rare[start:stop].flatten(), spelling, *frequent.value)
-                same = pc.equal(spelling.decode(ids) if verify else None, texts)
-                yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+                texts, own = _decompress(packed[start:stop]), rare[start:stop].flatten()
+                for some, ids in _with_ids(texts, own, spelling, *frequent.value):
+                    same = pc.equal(spelling.decode(ids) if verify else None, some)
+                    yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
     # Texts go to meet their rare words compressed, which takes a third less than a plain shuffle.
     return (
@@ -165,14 +165,18 @@ def _rare_ids(
     return settle(with_ids.groupBy("key").agg(F.collect_set("ids").alias("rare")))
 
 
-def _ids_of(
+def _with_ids(
     texts: pa.Array, rare: pa.Array, spelling: _Spelling, known: pa.Array, known_ids: pa.Array
-) -> pa.Array:
-    """Look every word up among the ``known`` ones and those that the ``rare`` ids spell."""
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """A few texts at a time, with their ids. Each word is ``known``, or spelled by ``rare`` ids."""
     words, offsets = spelling.split(texts)
-    places = pc.index_in(words, pa.concat_arrays([known, spelling.spell(rare).cast(known.type)]))
-    ids = pa.concat_arrays([known_ids, rare.cast(known_ids.type)]).take(places.combine_chunks())
-    return arrays.lists(ids.values, ids.offsets.to_numpy()[offsets])
+    places = pc.index_in(words, pa.chunked_array([known, spelling.spell(rare).cast(known.type)]))
+    table = pa.concat_arrays([known_ids, rare.cast(known_ids.type)])
+    for start, stop in arrays.slice_bounds(texts, 4 * _CACHE_BYTES):
+        bounds = offsets[start : stop + 1]
+        ids = table.take(places[bounds[0] : bounds[-1]].combine_chunks())
+        id_offsets = ids.offsets.to_numpy()[bounds - bounds[0]]
+        yield texts[start:stop], arrays.lists(ids.values, id_offsets)
 
 
 def _compress(texts: pa.Array) -> pa.Array:
