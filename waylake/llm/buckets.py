@@ -125,7 +125,8 @@ def _split_further(blocks: DataFrame, bits: int) -> DataFrame:
             for start in range(0, len(batch), step):
                 yield _pack(_unpack(batch[start : start + step]), bits)
 
-    # There may be more tasks than coarse buckets, so several share one.
-    share = F.pmod(F.xxhash64("numbers"), F.lit(64))
-    runs = blocks.repartition("bucket", share).sortWithinPartitions("bucket")
+    # There may be more tasks than coarse buckets, so several share one. Dividing it by the sending
+    # task keeps a record's way the same when that task is run again.
+    shared = blocks.withColumn("share", F.spark_partition_id() % 64)
+    runs = shared.repartition("bucket", "share").sortWithinPartitions("bucket")
     return runs.mapInArrow(repack, BLOCK_SCHEMA)

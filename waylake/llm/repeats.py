@@ -103,10 +103,11 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sliced(batches, 2 * arrays.SLICE_BYTES):
-            yield from map(buckets.pack, _deal(batch.sort_by("doc_id"), length, hot.value))
+            yield from map(buckets.pack, _deal(batch, length, hot.value))
 
+    # In a fixed order, a task that is run again settles and sends the very same stretches.
     return buckets.apply(
-        docs.mapInArrow(deal, BLOCK_SCHEMA),
+        docs.sortWithinPartitions("doc_id").mapInArrow(deal, BLOCK_SCHEMA),
         lambda stretches: _sort_bucket(stretches, length),
         "doc_id long, start long, end long",
     )
@@ -167,7 +168,7 @@ def _route(hashes: np.ndarray) -> np.ndarray:
 
 
 def _deal(batch: pa.RecordBatch, length: int, hot_anchors: np.ndarray) -> Iterator[Records]:
-    """A record for each stretch, with its document, its place there and its bytes.
+    """A record for each stretch of some documents in order, with its place and its bytes.
 
     A stretch that is repeated within the batch is settled here, and travels without bytes. One
     with a hot anchor is broken up, and each of its windows goes by a hash of all its bytes.
