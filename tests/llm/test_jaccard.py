@@ -9,10 +9,10 @@ from hypothesis import strategies as st
 from tests.llm.support import by_id, documents, prose, smallest_reachable, with_words_changed
 from waylake.llm import buckets
 from waylake.llm.divide_skip import divide_skip
-from waylake.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from waylake.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 
 
-def brute_force(texts, width=5, percent=75):
+def sets_and_links(texts, width, percent):
     sets = []
     for text in texts:
         words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
@@ -23,6 +23,11 @@ def brute_force(texts, width=5, percent=75):
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if a and 100 * len(a & b) >= percent * len(a | b)
     ]
+    return sets, links
+
+
+def brute_force(texts, width=5, percent=75):
+    sets, links = sets_and_links(texts, width, percent)
     roots = smallest_reachable(range(len(texts)), links)
     return {number: (len(sets[number]), root) for number, root in roots.items()}
 
@@ -91,6 +96,17 @@ def test_dense_random_sets_match_brute_force(spark):
     assert groups(spark, texts, width=1, percent=60, block_size=6) == expected
 
 
+def test_the_pairs_are_all_links_between_originals(spark):
+    draw = random.Random(9)
+    texts = [" ".join(draw.sample("abcdefgh", draw.randint(0, 7))) for _ in range(150)]
+    sets, links = sets_and_links(texts, 1, 75)
+    originals = {n: sets.index(own) if own else n for n, own in enumerate(sets)}
+    membership, pairs = similar_pairs(documents(spark, texts), width=1, block_size=9)
+    assert by_id(membership, "original_id") == originals
+    expected = [(a, b) for a, b in links if originals[a] == a and originals[b] == b]
+    assert sorted(map(tuple, pairs.collect())) == expected
+
+
 def test_dropping_keeps_whole_rows_and_one_row_per_id(spark):
     text = prose(8, 50)
     extra = [(None, text), (0, text), (7, "aa"), (7, "bb"), (-3, None)]

@@ -79,36 +79,53 @@ def required_overlap(size: int, other_size: int, percent: int) -> int:
     return -(-percent * (size + other_size) // (100 + percent))
 
 
-def block_roots(sets: Sequence[ShingleSet], percent: int) -> list[int]:
-    """For each set, the first one of the block that it reaches by links.
-
-    A set leaves the index as soon as a search finds it, and is then searched for in its turn. So
-    no link to a new set is missed, and a group of near copies costs no more than its size.
-    """
-    index = defaultdict(list)
-    for number, entry in enumerate(sets):
-        for key in entry.keys:
-            index[key].append(number)
-    smallest = min(entry.size for entry in sets)
-    roots = [None] * len(sets)
-
-    def claim(number: int, root: int) -> int:
-        roots[number] = root
-        for key in sets[number].keys:
-            del index[key][bisect_left(index[key], number)]
-        return number
-
-    def search(query: ShingleSet) -> list[int]:
-        partner = max(smallest, -(-percent * query.size // 100))
+class BlockIndex:
+    """The inverted lists of some sets, which are numbered in their order."""
+
+    def __init__(self, sets: Sequence[ShingleSet], percent: int):
+        self._sets, self._percent = sets, percent
+        self._smallest = min(entry.size for entry in sets)
+        self._lists = defaultdict(list)
+        for number, entry in enumerate(sets):
+            for key in entry.keys:
+                self._lists[key].append(number)
+
+    def all_links(self) -> Iterator[tuple[int, int]]:
+        """Every pair of similar sets, the earlier one first. This empties the index."""
+        for number in range(len(self._sets)):
+            self._remove(number)
+            yield from ((number, other) for other in self._search(number))
+
+    def spanning_links(self) -> Iterator[tuple[int, int]]:
+        """The first set of each group with each of the others. This empties the index.
+
+        A set leaves the index as soon as a search finds it, and is then searched for in its turn.
+        So no link to a new set is missed, and a group of near copies costs no more than its size.
+        """
+        found = set()
+        for root in range(len(self._sets)):
+            if root in found:
+                continue
+            self._remove(root)
+            waiting = [root]
+            while waiting:
+                for number in self._search(waiting.pop()):
+                    self._remove(number)
+                    found.add(number)
+                    waiting.append(number)
+                    yield root, number
+
+    def _remove(self, number: int) -> None:
+        for key in self._sets[number].keys:
+            ids = self._lists[key]
+            del ids[bisect_left(ids, number)]
+
+    def _search(self, number: int) -> list[int]:
+        query, percent = self._sets[number], self._percent
+        smallest_partner = max(self._smallest, -(-percent * query.size // 100))
         found = divide_skip(
-            [(index[key], weight) for key, weight in zip(query.keys, query.weights)],
-            required_overlap(query.size, partner, percent),
-            lambda number: required_overlap(query.size, sets[number].size, percent),
+            [(self._lists[key], weight) for key, weight in zip(query.keys, query.weights)],
+            required_overlap(query.size, smallest_partner, percent),
+            lambda other: required_overlap(query.size, self._sets[other].size, percent),
         )
         return list(found)
-
-    for root in range(len(sets)):
-        waiting = [claim(root, root)] if roots[root] is None else []
-        while waiting:
-            waiting += [claim(number, root) for number in search(sets[waiting.pop()])]
-    return roots

@@ -8,11 +8,14 @@
    group are searched against all of its blocks. Any other link would connect nothing new.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waylake.llm.divide_skip import ShingleSet, block_roots
+from waylake.llm.divide_skip import BlockIndex, ShingleSet
 from waylake.llm.frames import distinct_texts, one_row_per_id, settle, without_ids
 from waylake.llm.shingles import index_shingles
 from waylake.operators.components import connected_components, with_root
@@ -33,18 +36,8 @@ def near_duplicate_groups(
     nothing. Rows without an id are left out, rows with one id count once (by their greatest text),
     other columns are ignored, and an empty table gives no rows.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("A shingle needs a word, and the similarity is from 1 to 100 percent.")
-    sets, shared = index_shingles(distinct_texts(docs), width)
-    filled = sets.where(F.col("n_shingles") > 0)
-    classes = checkpoint(
-        filled.groupBy("fingerprint", "n_shingles").agg(
-            F.min("doc_id").alias("component_id"), F.count("*").alias("count")
-        )
-    )
-    originals = classes.select(F.col("component_id").alias("doc_id"), "n_shingles")
-    roots = _link(settle(_searchable(originals, shared, percent)), percent, block_size)
-
+    sets, classes, searchable = _prepared(docs, width, percent)
+    roots = _link(searchable, percent, block_size)
     groups = with_root(classes.select("fingerprint", "component_id"), roots, "component_id")
     component = F.coalesce("component_id", "doc_id")
     return salted_join(sets, groups, ["fingerprint"], "doc_id").select(
@@ -64,6 +57,42 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     return without_ids(docs, near_duplicate_groups(docs, width, percent).where(~F.col("kept")))
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, percent: int = 75, block_size: int = 400
+) -> tuple[DataFrame, DataFrame]:
+    """The links of :func:`near_duplicate_groups` themselves, under the same rules. Two tables.
+
+    The first has each ``doc_id`` with its ``original_id``, the smallest id with the very same set.
+    The second has every link between originals, from ``doc_id`` to a greater ``other_id``. It grows
+    with the square of a group of near copies, so prefer the groups where they suffice.
+    """
+    sets, classes, searchable = _prepared(docs, width, percent)
+    membership = salted_join(
+        sets, classes["fingerprint", "component_id"], ["fingerprint"], "doc_id"
+    )
+    original = F.coalesce("component_id", "doc_id").alias("original_id")
+
+    sides = _block_among("n_blocks"), F.col("other")
+    blocks = (
+        _neighbourhoods(searchable, block_size)
+        .withColumn("other", _each_of("n_blocks"))
+        .select("doc_id", "head", F.least(*sides).alias("deal"), F.greatest(*sides).alias("block"))
+    )
+    links = _search(blocks, searchable, percent, BlockIndex.all_links).distinct()
+    return membership.select("doc_id", original), links
+
+
+def _prepared(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All sets, the classes of equal ones, and those first of a class that may have a partner."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("A shingle needs a word, and the similarity is from 1 to 100 percent.")
+    sets, shared = index_shingles(distinct_texts(docs), width)
+    equal = sets.where(F.col("n_shingles") > 0).groupBy("fingerprint", "n_shingles")
+    classes = checkpoint(equal.agg(F.min("doc_id").alias("component_id")))
+    originals = classes.select(F.col("component_id").alias("doc_id"), "n_shingles")
+    return sets, classes, settle(_searchable(originals, shared, percent))
+
+
 def _searchable(originals: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """The sets that share enough to have a partner, with their lists, shortest first."""
     lists = (
@@ -99,21 +128,21 @@ def _searchable(originals: DataFrame, shared: DataFrame, percent: int) -> DataFr
     )
 
 
-def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with the ``head`` of each of its short lists, and its ``n_members``."""
+def _neighbourhoods(sets: DataFrame, block_size: int) -> DataFrame:
+    """Each ``doc_id`` with the ``head`` of each of its short lists, and its ``n_blocks``."""
     short = sets.select("doc_id", F.explode(F.slice("keys", 1, F.col("n_short"))).alias("key"))
     lists = short.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("count"))
     lists = checkpoint(lists.where(F.col("count") > 1))
     headed = salted_join(short, lists.drop("count"), ["key"], "doc_id", "inner", lists)
     members = checkpoint(headed.select("head", "doc_id").distinct())
     sizes = checkpoint(members.groupBy("head").count())
-    named = sizes.withColumnRenamed("count", "n_members")
+    named = sizes.select("head", F.ceil(F.col("count") / block_size).alias("n_blocks"))
     return checkpoint(salted_join(members, named, ["head"], "doc_id", "inner", sizes))
 
 
 def _link(sets: DataFrame, percent: int, block_size: int) -> DataFrame:
     """The ``root`` of each ``node`` that is linked with a smaller one."""
-    members = _neighbourhoods(sets).withColumn("n_blocks", F.ceil(F.col("n_members") / block_size))
+    members = _neighbourhoods(sets, block_size)
     # Dealing a large neighbourhood out in two ways joins up a group that lies in all its blocks.
     n_deals = F.least("n_blocks", F.lit(2))
     deals = members.withColumn("deal", F.explode(F.sequence(F.lit(1), n_deals)))
@@ -133,6 +162,10 @@ def _block_among(n_blocks: str, *seeds: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "head", *seeds), F.col(n_blocks))
 
 
+def _each_of(n_blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
+
+
 def _blocks_of_strays(members: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
     """Blocks in which each document outside its neighbourhood's largest group meets all others."""
     members = checkpoint(with_root(members.withColumn("group", F.col("doc_id")), roots, "group"))
@@ -148,29 +181,30 @@ def _blocks_of_strays(members: DataFrame, roots: DataFrame, block_size: int) ->
         .where(F.col("n_deals") > 0)
     )
     members = members.join(divided, "head")
-
-    def each_of(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-
-    everyone = members.select("doc_id", "head", each_of("n_deals"), _block_among("n_blocks"))
+    everyone = members.select("doc_id", "head", _each_of("n_deals"), _block_among("n_blocks"))
     strays = members.where(F.col("group") != F.col("largest")).select(
-        "doc_id", "head", _block_among("n_deals"), each_of("n_blocks")
+        "doc_id", "head", _block_among("n_deals"), _each_of("n_blocks")
     )
     return everyone.union(strays).toDF("doc_id", "head", "deal", "block")
 
 
-def _search(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links from each document to the first one that it reaches within a block."""
+def _search(
+    blocks: DataFrame,
+    sets: DataFrame,
+    percent: int,
+    links_of: Callable[[BlockIndex], Iterator[tuple[int, int]]] = BlockIndex.spanning_links,
+) -> DataFrame:
+    """The links that are found within each block."""
 
     def search_block(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("doc_id")
         fields = (rows[name].to_numpy() for name in ("n_shingles", "keys", "weights"))
         entries = [ShingleSet(int(n), k.tolist(), w.tolist()) for n, k, w in zip(*fields)]
-        doc_ids = rows["doc_id"]
-        return pa.table({"node": doc_ids, "root": doc_ids.take(block_roots(entries, percent))})
+        links = np.fromiter(links_of(BlockIndex(entries, percent)), (np.int64, 2))
+        return pa.table([rows["doc_id"].take(side) for side in links.T], ["doc_id", "other_id"])
 
     return (
         blocks.join(sets.drop("n_short"), "doc_id")
         .groupBy("head", "deal", "block")
-        .applyInArrow(search_block, "node long, root long")
+        .applyInArrow(search_block, "doc_id long, other_id long")
     )
