@@ -17,17 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.llm.arrays import byte_strings, flat_bytes, offsets_of, run_bounds
-from waylake.llm.frames import shuffle_partitions
+from waylake.llm.frames import most_frequent, shuffle_partitions
+from waylake.session import checkpoint
 
 BLOCK_SCHEMA = "bucket long, n_records long, numbers binary, strings binary"
 BUCKET_BYTES = 16 * 2**20
 # One shuffle splits records 2**12 ways at most. Beyond that, blocks get too small to pay.
 BITS_PER_PASS = 12
 
-# A key is watched if it occurs this often in one slice of text, and hot at this many in all.
-_OFTEN_IN_A_SLICE = 4
 HOT_COUNT = 5_000
 MAX_HOT_KEYS = 1_000_000
+_OFTEN_IN_A_SLICE = 4
+_COUNT_STEP = 500
 
 
 class Records(NamedTuple):
@@ -64,21 +65,22 @@ class Buckets:
 
 
 def frequent_in_slice(keys: np.ndarray) -> pa.StructArray:
-    """The ``key`` and ``count`` of the keys that one slice of text has often."""
-    values, counts = np.unique(keys, return_counts=True)
-    often = counts >= _OFTEN_IN_A_SLICE
-    return pa.StructArray.from_arrays([values[often], counts[often]], ["key", "count"])
+    """One slice's part in the ``count`` of each ``key``, in few rows.
 
+    Small counts are rounded to 0 or to one large step by a hash, which is right on average. So a
+    key shows up even if it is spread thinly over a vast corpus. These counts affect only speed.
+    """
+    values, counts = np.unique(keys, return_counts=True)
+    rounded = (mix(values + keys.sum()) % _COUNT_STEP < counts) * _COUNT_STEP
+    counts = np.where(counts >= _OFTEN_IN_A_SLICE, counts, rounded)
+    return pa.StructArray.from_arrays([values[counts > 0], counts[counts > 0]], ["key", "count"])
 
-def collect_hot_keys(frequent: DataFrame, n_records: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys that would overload a bucket, and lower bounds of their counts.
 
-    Each holds over one part in ``MAX_HOT_KEYS`` of at most ``n_records``, which bounds their
-    number.
-    """
+def collect_hot_keys(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys, ``MAX_HOT_KEYS`` at most, that would weigh on a bucket, and their counts."""
     totals = frequent.groupBy("key").agg(F.sum("count").alias("count"))
-    hot = totals.where(F.col("count") > max(HOT_COUNT, n_records // MAX_HOT_KEYS))
-    table = hot.toArrow().sort_by("key")
+    hot = checkpoint(totals.where(F.col("count") > HOT_COUNT))
+    table = most_frequent(hot, MAX_HOT_KEYS).toArrow().sort_by("key")
     return table["key"].to_numpy(), table["count"].to_numpy()
 
 

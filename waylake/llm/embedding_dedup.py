@@ -23,7 +23,7 @@ from waylake.operators.components import connected_components, with_root
 from waylake.operators.salting import salted_join
 from waylake.session import checkpoint
 
-# The axes are fitted to this many coordinates, which bounds the matrix that reaches the driver.
+# The axes are fitted to this many coordinates, which bounds the matrix that is collected.
 _MAX_FITTED = 512
 # An interval of the sequence divides into 2**5 shorter ones in each of Spark's steps.
 _BITS_PER_LEVEL = 5

@@ -61,7 +61,7 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows with the highest ``count``. Equal counts stay or go together.
 
-    The driver sees one row per different count, which is under the root of twice their total.
+    One row per different count is collected, and so fewer than the root of twice their total.
     """
     taken = 0
     for count, n_rows in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):

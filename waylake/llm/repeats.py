@@ -98,7 +98,7 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     spark = docs.sparkSession
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     frequent = docs.select("text").mapInArrow(watch, "key long, count long")
-    hot = spark.sparkContext.broadcast(collect_hot_keys(frequent, n_bytes)[0])
+    hot = spark.sparkContext.broadcast(collect_hot_keys(frequent)[0])
     buckets = Buckets.for_volume(spark, n_bytes * _STRETCH_BYTES_PER_BYTE)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,9 +77,7 @@ def index_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     n_postings = sets.agg(F.sum("n_shingles")).first()[0] or 0
     spark = docs.sparkSession
     buckets = Buckets.for_volume(spark, n_postings * _POSTING_BYTES)
-    hot = spark.sparkContext.broadcast(
-        collect_hot_keys(described.select(F.inline("frequent")), n_postings)
-    )
+    hot = spark.sparkContext.broadcast(collect_hot_keys(described.select(F.inline("frequent"))))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sliced(batches, _SLICE_BYTES):
