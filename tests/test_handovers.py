@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.examples import AUTUMN, HOUR, entry, stop
-from tests.support import assert_same_rows, term_rows, write_tables
+from tests.examples import AUTUMN, HOUR, entry, event, stop
+from tests.support import add_file, assert_same_rows, term_rows, write_tables
 from waylake.definitions import sql_definition
+from waylake.feeds import LOCATED_FEEDS
 from waylake.plans import history_import, jobs, star
 
 
@@ -51,3 +52,9 @@ def test_every_fact_of_the_star_has_its_members(spark, any_dir, tmp_path):
     database.save("dim_hour", spark.range(1).select(F.col("id").alias("hour_key")))
     with pytest.raises(RuntimeError, match="hour_key .* finds 0 members"):
         star.check_keys(database)
+
+
+def test_the_hourly_mart_needs_no_gps_table(spark, tmp_path):
+    for feed in LOCATED_FEEDS:
+        add_file(tmp_path, feed.table, [event(0)])
+    assert jobs.device_hour_mart(spark, str(tmp_path)).count() == 1

@@ -99,7 +99,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
     def n_parts(name: str) -> Column:
         parts = F.ceil(F.count_if(F.col("_side") == name) / ROWS_PER_SQUARE_SIDE)
-        return F.least(parts, F.lit(MAX_SALTS)).alias(name)
+        return F.least(F.greatest(parts, F.lit(1)), F.lit(MAX_SALTS)).alias(name)
 
     squares = F.col("_left") * F.col("_right")
     counted = tagged[0].union(tagged[1]).groupBy(*keys).agg(*map(n_parts, sides))
