@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waylake.llm.arrays import byte_strings, flat_bytes, offsets_of, run_bounds
+from waylake.llm.arrays import byte_strings, flat_bytes, mix, offsets_of, run_bounds
 from waylake.llm.frames import most_frequent, shuffle_partitions
 from waylake.session import checkpoint
 

@@ -168,11 +168,11 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     shared = share(pages.sparkSession, (model, by_host))
 
     @F.arrow_udf("rule string, verdict string, p_block double, host_words array<string>")
-    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def decide(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         model, by_host = shared()
         tokens_of = _Tokeniser(model.segmenter)
 
-        def judge_one(host: str, path: str) -> tuple:
+        def decide_one(host: str, path: str) -> tuple:
             odds = model.prior + sum(model.weights.get(t, 0.0) for t in tokens_of(host, path))
             rule = _longest_rule(by_host, host.split(".")[-most_labels:], path)
             verdict = rule.verdict if rule else BLOCK if odds > 0 else ALLOW
@@ -182,11 +182,11 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
         fields = {"rule": pa.string(), "verdict": pa.string(), "p_block": pa.float64()}
         result = pa.struct(fields | {"host_words": pa.list_(pa.string())})
         for hosts, paths in batches:
-            yield pa.array(map(judge_one, hosts.to_pylist(), paths.to_pylist()), result)
+            yield pa.array(map(decide_one, hosts.to_pylist(), paths.to_pylist()), result)
 
     parsed = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
-    judged = parsed.withColumn("rule", judge.asNondeterministic()("host", "path"))
-    return judged.withColumns({name: F.col("rule")[name] for name in judge.returnType.names})
+    judged = parsed.withColumn("rule", decide.asNondeterministic()("host", "path"))
+    return judged.withColumns({name: F.col("rule")[name] for name in decide.returnType.names})
 
 
 def _longest_rule(by_host: Mapping[str, list[Rule]], labels: list[str], path: str) -> Rule | None:
