@@ -119,5 +119,5 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 def cuts_between(data: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """For each position and the end, the entry of ``pairs`` for the bytes before and at it."""
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = pairs.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    cuts[1:-1] = pairs.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     return cuts

@@ -21,9 +21,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def share(spark: SparkSession, value: T) -> Callable[[], T]:
-    """Broadcast an object of this package's classes, with their code. Tasks call the result."""
-    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: cloudpickle.loads(pickled.value)
+    """Broadcast an object of this package's classes, with their code.
+
+    Tasks call the result to get their Python worker's copy, which lasts from one task to the next.
+    """
+    broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def get() -> T:
+        held = broadcast.value
+        if "object" not in held:
+            held["object"] = cloudpickle.loads(held["pickled"])
+        return held["object"]
+
+    return get
 
 
 def settle(rows: DataFrame) -> DataFrame:

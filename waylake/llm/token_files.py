@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.llm import arrays
-from waylake.llm.frames import distinct_texts, settle
+from waylake.llm.frames import distinct_texts, settle, share
 from waylake.llm.huffman import CanonicalCode, code_lengths
 from waylake.llm.token_ids import WordCachingTokenizer
 
@@ -108,10 +108,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _tokenized(docs: DataFrame, tokenizer: bytes, end_id: int) -> DataFrame:
     """Blocks in order, with their ids lightly packed until the code is known."""
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(docs.sparkSession, WordCachingTokenizer(tokenizer))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = WordCachingTokenizer(definition.value), 0
+        encoder, before = shared(), 0
         for batch in arrays.sliced(batches):
             ids, offsets = encoder.encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id)

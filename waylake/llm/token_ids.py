@@ -1,26 +1,32 @@
 """Token ids from the tokenizers library, which is asked about each different word only once."""
 
+import codecs
 import os
 import re
 import string
+from array import array
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 from tokenizers.pre_tokenizers import ByteLevel
 
 from waylake.llm import arrays
 
-_MAX_CACHED_WORDS = 600_000
+_MAX_CACHED_WORDS = 1_000_000
 _MAX_CACHED_IDS = 8_000_000
 
 # Perhaps a space, and then letters from A to U+017F, in UTF-8.
 _LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7]|[\xc4\xc5].)++")
 # A byte-level vocabulary writes the bytes that are invisible in Latin-1 as U+0100 and onward.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SYMBOLS = [0x100 + _INVISIBLE.index(n) if n in _INVISIBLE else n for n in range(0x100)]
+_BYTE_SYMBOLS = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(0x100)
+)
 
 
 def read_tokenizer_file(spark: SparkSession, name: str) -> bytes:
@@ -43,15 +49,12 @@ class WordCachingTokenizer:
     """
 
     def __init__(self, definition: bytes):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = "|".join(rf"\Q{token.content}\E" for token in added)
         self._may_cut = _splits_by_usual_pattern(self._tokenizer)
-        self._model = self._tokenizer.model
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,33 +68,33 @@ class WordCachingTokenizer:
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         words = arrays.byte_strings(data, bounds).dictionary_encode()
-        numbers = self._numbers(words.dictionary.to_numpy(False).tolist())[words.indices.to_numpy()]
-        starts = self._offsets[numbers]
-        lengths = self._offsets[numbers + 1] - starts
-        ids = self._ids[arrays.ranges(starts, lengths)]
-        return ids, arrays.offsets_of(lengths)[np.searchsorted(bounds, offsets)]
+        numbers = self._numbers(words.dictionary.to_numpy(False).tolist())
+        cached = arrays.lists(np.asarray(self._ids), np.asarray(self._offsets))
+        found = cached.take(numbers).take(words.indices)
+        id_offsets = found.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
+        return found.values.to_numpy(), id_offsets.astype(np.int64)
 
     def _forget(self) -> None:
         self._known: dict[bytes, int] = {}
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._ids, self._offsets = array("I"), array("i", [0])
 
     def _numbers(self, words: list[bytes]) -> np.ndarray:
         """The place of each of some distinct words in the cache, after adding the new ones."""
         if len(self._known) > _MAX_CACHED_WORDS or len(self._ids) > _MAX_CACHED_IDS:
             self._forget()
-        known, n_known = self._known, len(self._known)
-        numbers = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        new = [self._ids_of(words[n]) for n in np.flatnonzero(numbers >= n_known).tolist()]
-        ids = pa.array(new, pa.list_(pa.uint32()))
-        self._offsets = np.append(self._offsets, len(self._ids) + ids.offsets.to_numpy()[1:])
-        self._ids = np.append(self._ids, ids.values.to_numpy())
+        numbers = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        model = self._tokenizer.model
+        for new in np.flatnonzero(numbers < 0).tolist():
+            self._ids.extend(self._ids_of(words[new], model))
+            self._offsets.append(len(self._ids))
+            numbers[new] = self._known[words[new]] = len(self._known)
         return numbers
 
-    def _ids_of(self, word: bytes) -> list[int]:
+    def _ids_of(self, word: bytes, model: Model) -> list[int]:
         if self._may_cut and _LATIN_WORD.fullmatch(word):
             # The pattern would leave it whole, and asking the model directly takes half the time.
-            spelled = word.decode("latin-1").translate(_BYTE_SYMBOLS)
-            return [token.id for token in self._model.tokenize(spelled)]
+            spelled, _ = codecs.charmap_decode(word, "strict", _BYTE_SYMBOLS)
+            return [token.id for token in model.tokenize(spelled)]
         return self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
 
 
