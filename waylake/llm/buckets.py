@@ -20,10 +20,12 @@ from waylake.llm.arrays import byte_strings, flat_bytes, mix, offsets_of, run_bo
 from waylake.llm.frames import most_frequent, shuffle_partitions
 from waylake.session import checkpoint
 
-BLOCK_SCHEMA = "bucket long, n_records long, numbers binary, strings binary"
+BLOCK_SCHEMA = "bucket int, n_records long, numbers binary, strings binary"
 BUCKET_BYTES = 16 * 2**20
 # One shuffle splits records 2**12 ways at most. Beyond that, blocks get too small to pay.
 BITS_PER_PASS = 12
+_BUCKETS_PER_TASK = 4
+_MAX_UNASKED_TASKS = 2**15
 
 HOT_COUNT = 5_000
 MAX_HOT_KEYS = 1_000_000
@@ -61,7 +63,11 @@ class Buckets:
         """Call ``function`` with all records of each bucket, in no particular order."""
         for bits in self.passes[1:]:
             blocks = _split_further(blocks, bits)
-        return blocks.groupBy("bucket").applyInArrow(lambda rows: function(_unpack(rows)), schema)
+        # Buckets are equal in size, so they are dealt out in turn. Hashing would be less even.
+        n_tasks = min(2 ** self.passes[-1] // _BUCKETS_PER_TASK, _MAX_UNASKED_TASKS)
+        n_tasks = max(n_tasks, shuffle_partitions(blocks.sparkSession))
+        dealt = blocks.repartitionById(n_tasks, "bucket")
+        return dealt.groupBy("bucket").applyInArrow(lambda rows: function(_unpack(rows)), schema)
 
 
 def frequent_in_slice(keys: np.ndarray) -> pa.StructArray:
@@ -99,7 +105,7 @@ def _pack(records: Records, bits: int) -> pa.RecordBatch:
     planes = [compress(numbers[a:b].view(np.uint8).T.tobytes()) for a, b in pairwise(bounds)]
     return pa.record_batch(
         {
-            "bucket": buckets[bounds[:-1]],
+            "bucket": pa.array(buckets[bounds[:-1]], pa.int32()),
             "n_records": np.diff(bounds),
             "numbers": pa.array(planes, pa.binary()),
             "strings": pa.array(strings, pa.binary()),

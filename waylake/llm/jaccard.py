@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waylake.llm.divide_skip import BlockIndex, ShingleSet
-from waylake.llm.frames import distinct_texts, one_row_per_id, settle, without_ids
+from waylake.llm.frames import (
+    distinct_texts,
+    one_row_per_id,
+    settle,
+    shuffle_partitions,
+    without_ids,
+)
 from waylake.llm.shingles import index_shingles
 from waylake.operators.components import connected_components, with_root
 from waylake.operators.salting import salted_join
@@ -203,8 +209,10 @@ def _search(
         links = np.fromiter(links_of(BlockIndex(entries, percent)), (np.int64, 2))
         return pa.table([rows["doc_id"].take(side) for side in links.T], ["doc_id", "other_id"])
 
+    # Searching is much work for few bytes, so the tasks are not left to be merged by their size.
     return (
         blocks.join(sets.drop("n_short"), "doc_id")
+        .repartition(shuffle_partitions(sets.sparkSession), "head", "deal", "block")
         .groupBy("head", "deal", "block")
         .applyInArrow(search_block, "doc_id long, other_id long")
     )
