@@ -1,12 +1,16 @@
 """NumPy and Arrow helpers for working on many texts at once inside a task."""
 
+import gc
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+T = TypeVar("T")
+
 # Working arrays take some tens of bytes per byte of text, so a task takes this much at a time.
 SLICE_BYTES = 2**20
 
@@ -56,11 +60,29 @@ def slice_bounds(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[tuple[
     return size_bounds(pc.binary_length(texts).fill_null(0).to_numpy(), n_bytes)
 
 
+def tidily(batches: Iterable[T]) -> Iterator[T]:
+    """The same batches, with freed memory given back to the system before and after each.
+
+    A Python worker outlives its tasks, and Arrow and NumPy each keep what they have freed. Their
+    peaks would otherwise add up, along with the models that earlier tasks left in reference cycles.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    gc.collect()
+    release()
+    for batch in batches:
+        yield batch
+        release()
+
+
 def sliced(
     batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with a bounded amount of ``text``."""
-    for batch in batches:
+    for batch in tidily(batches):
         for start, stop in slice_bounds(batch["text"], n_bytes):
             yield batch[start:stop]
 

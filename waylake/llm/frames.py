@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waylake.functions.columns import ColumnOrName, column
-from waylake.llm.arrays import slice_bounds
+from waylake.llm.arrays import slice_bounds, tidily
 from waylake.operators.salting import fits_broadcast
 from waylake.session import checkpoint
 
@@ -88,7 +88,7 @@ def map_texts(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
-        for texts in batches:
+        for texts in tidily(batches):
             for start, stop in slice_bounds(texts):
                 yield function(texts[start:stop])
 

@@ -61,7 +61,7 @@ def encode(
 
     @F.arrow_udf("ids array<int>, round_trip boolean")
     def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for packed, rare in batches:
+        for packed, rare in arrays.tidily(batches):
             sizes = np.array([zstandard.frame_content_size(text.as_buffer()) for text in packed])
             for start, stop in arrays.size_bounds(sizes, _SLICE_BYTES):
                 texts, own = _decompress(packed[start:stop]), rare[start:stop].flatten()

@@ -57,13 +57,14 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = folding_table(LETTERS)
-        for batch in batches:
+        for batch in arrays.sliced(batches, 8 * arrays.SLICE_BYTES):
             for label in batch["label"].unique().drop_null():
-                for part in arrays.sliced([batch.filter(pc.equal(batch["label"], label))], 2**21):
-                    found = split_words(part["text"], table).flatten()
-                    words, counts = found.value_counts().flatten()
-                    labels = pa.repeat(label, len(words))
-                    yield pa.record_batch({"label": labels, "word": words, "count": counts})
+                own = batch["text"].filter(pc.equal(batch["label"], label))
+                parts = (own[start:stop] for start, stop in arrays.slice_bounds(own, 2**18))
+                found = pa.chunked_array([split_words(part, table).flatten() for part in parts])
+                words, counts = found.value_counts().flatten()
+                labels = pa.repeat(label, len(words))
+                yield pa.record_batch({"label": labels, "word": words, "count": counts})
 
     strings = texts.select(F.col("label").cast("string"), F.col("text").cast("string"))
     partial = strings.mapInArrow(count, "label string, word string, count long")
