@@ -10,6 +10,18 @@ from waylake.llm.token_ids import read_tokenizer_file
 from waylake.session import output_folder
 from waylake.sources.tables import write_folder
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 * 2**20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has chosen a size itself.
+
+    Executors build the batches outside their heap, and keep much of that memory afterwards.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those in which none stands out.
@@ -17,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and letterless texts go, and all go if no document has a ``lang`` to learn from. The
     other rows stay as they are, repeated ones and those with nulls too.
     """
+    _use_small_batches(spark)
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
@@ -25,21 +38,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without an id go, and of rows with one id one stays. Blank texts are nobody's copies.
     """
+    _use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows without an id, and all rows of an id that holds an item of ``benchmark``."""
+    _use_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data in every row, and count ``n_chars`` anew. A null text stays null."""
+    _use_small_batches(spark)
     return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``ids`` and ``n_tokens`` in place of every row's text. A null text has no ids."""
+    _use_small_batches(spark)
     model = PieceModel.parse(read_tokenizer_file(spark, PIECE_MODEL))
     return pieces.encode(docs, model).withColumn("n_tokens", F.size("ids").cast("long"))
 
