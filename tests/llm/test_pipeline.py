@@ -25,6 +25,16 @@ def run(spark, tmp_path):
     return run_on
 
 
+def test_a_stage_makes_batches_small_unless_the_session_has_chosen(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = session.sql("SELECT 'text' AS text")
+    corpus_pipeline.mask_personal_data(session, docs, "")
+    assert session.conf.get(setting) == str(3 * 2**20)
+    session.conf.set(setting, "1000")
+    corpus_pipeline.mask_personal_data(session, docs, "")
+    assert session.conf.get(setting) == "1000"
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, run):
     clean, long = prose(1, 200), prose(2, 250_000)
     texts = [clean, None, "", "12 %%", with_words_changed(clean, 3, 2), f"{prose(4, 50)} {ITEM}"]
