@@ -1,6 +1,7 @@
 """Files and tables that are handed to others: plain tracks, imported exports and the star model."""
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.examples import AUTUMN, HOUR, entry, event, stop
@@ -8,6 +9,7 @@ from tests.support import add_file, assert_same_rows, term_rows, write_tables
 from waylake.definitions import sql_definition
 from waylake.feeds import LOCATED_FEEDS
 from waylake.plans import history_import, jobs, star
+from waylake.sources import keyed_csv
 
 
 def test_a_plain_track_is_one_file_per_export_and_a_rerun_replaces_all(spark, tmp_path):
@@ -28,6 +30,55 @@ def test_a_plain_track_is_one_file_per_export_and_a_rerun_replaces_all(spark, tm
     }
 
 
+def test_more_exports_take_no_more_tasks_and_leave_no_side_files(spark, tmp_path):
+    def tasks(exports):
+        rows = [stop(number, 0, 1, file_id=number) for number in range(exports)]
+        data_dir = write_tables(tmp_path / str(exports), location_history=rows)
+        records = jobs.track_plain_export(spark, data_dir, f"{tmp_path}/out")
+        assert_same_rows(records.select("file_id", "record_no"), [(n, 0) for n in range(exports)])
+        assert not records.inputFiles()
+        return records.rdd.getNumPartitions()
+
+    assert tasks(3) == tasks(600)
+    assert len(list(tmp_path.glob("out/plain_tracks/*/*"))) == 600
+    assert (tmp_path / "out" / "plain_tracks" / "_SUCCESS").exists()
+
+
+def test_keyed_files_are_alike_on_a_mounted_disk_and_on_other_file_systems(spark, tmp_path):
+    (tmp_path / "store").mkdir()
+    link = "fs.viewfs.mounttable.keyed.link./store"
+    spark._jsc.hadoopConfiguration().set(link, (tmp_path / "store").as_uri())
+    # Made-up texts and numbers that are awkward to quote or to parse.
+    texts = [None, "", " ", '"', '""', "a,b", "\r", "a\r\nb\n", "#a", "\\", '\\"', "\0", "\ufeffé"]
+    texts += ["\u2028😀\x85\t", "x" * 200_000]
+    numbers = [None, -0.0, 1e-7, 1e300, float("nan"), float("inf"), -float("inf")]
+    rows = [(-1, n, text, numbers[n % len(numbers)]) for n, text in enumerate(texts)]
+    rows += [(2**62 + 1, n, str(n), 0.5) for n in range(5 * keyed_csv.ROWS_PER_BATCH)]
+    rows += [(0, 0, None, None)]
+    table = spark.createDataFrame(rows[::-1], "k long, seq long, text string, number double")
+
+    for path in (f"{tmp_path}/a disk%20", "viewfs://keyed/store/out"):
+        keyed_csv.write_keyed_csv(table, path, "k", "seq")
+        records = keyed_csv.read_keyed_csv(spark, path, "text string, number double", "k")
+        assert_same_rows(records, [(k, n, text or None, number) for k, n, text, number in rows])
+    on_disk, in_store = (
+        sorted((path.parent.name, path.read_bytes()) for path in (tmp_path / name).rglob("*.csv"))
+        for name in ("a disk%20", "store")
+    )
+    assert len(on_disk) == 3 and on_disk == in_store
+
+
+@pytest.mark.parametrize("text", ["b,a\n1,2\n", "a,b\n1\n", 'a,b\n1,"2'])
+def test_a_damaged_keyed_file_fails_the_job_and_a_draft_is_not_read(spark, tmp_path, text):
+    # The file's text is deliberately corrupted for this test.
+    (tmp_path / "k=1").mkdir()
+    (tmp_path / "k=1" / ".draft").write_text(text)
+    assert not keyed_csv.read_keyed_csv(spark, str(tmp_path), "a int, b int", "k").collect()
+    (tmp_path / "k=1" / "part-00000.csv").write_text(text)
+    with pytest.raises(PythonException, match="header a,b|has 1 fields|end of data"):
+        keyed_csv.read_keyed_csv(spark, str(tmp_path), "a int, b int", "k").collect()
+
+
 def test_imported_rows_are_numbered_per_file_however_files_share_tasks(spark, tmp_path):
     (tmp_path / "device").mkdir()
     for name in range(40):

@@ -1,11 +1,10 @@
 """The plain track file: five columns of CSV, one file per export, as event publishers take it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from waylake.functions import clock
-from waylake.sources.csv_files import folder_name, read_csv, write_csv
+from waylake.sources.keyed_csv import read_keyed_csv, write_keyed_csv
 
 PLAIN_TRACK = """
     Activity string, `TimeSpan/begin` string, `TimeSpan/end` string, longitude double,
@@ -16,20 +15,12 @@ PLAIN_COLUMNS = ["activity", "span_begin", "span_end", "longitude", "latitude"]
 def write_plain_tracks(track: DataFrame, path: str) -> None:
     """Write each export's points in order, as the one CSV file in ``<path>/file_id=<id>``."""
     times = [clock.format_with_offset(f"{edge}_local", f"{edge}_utc") for edge in ("begin", "end")]
-    in_order = track.repartition("file_id").sortWithinPartitions("file_id", "seq")
-    rows = in_order.select("activity", *times, "longitude", "latitude", "file_id")
-    write_csv(rows.toDF(*StructType.fromDDL(PLAIN_TRACK).names, "file_id"), path, ["file_id"])
+    rows = track.select("activity", *times, "longitude", "latitude", "file_id", "seq")
+    named = rows.toDF(*StructType.fromDDL(PLAIN_TRACK).names, "file_id", "seq")
+    write_keyed_csv(named, path, "file_id", order_by="seq")
 
 
 def read_plain_tracks(spark: SparkSession, path: str) -> DataFrame:
     """The records of those files, each with its ``file_id`` and its ``record_no`` from 0."""
-    records = read_csv(spark, path, PLAIN_TRACK).select(
-        folder_name(), F.monotonically_increasing_id(), "*"
-    )
-    # One task reads a whole file from its top, so the ids rise in file order.
-    record_no = F.row_number().over(Window.partitionBy("folder").orderBy("read_no")) - 1
-    return records.toDF("folder", "read_no", *PLAIN_COLUMNS).select(
-        F.substring_index("folder", "=", -1).cast("long").alias("file_id"),
-        record_no.cast("long").alias("record_no"),
-        *PLAIN_COLUMNS,
-    )
+    records = read_keyed_csv(spark, path, PLAIN_TRACK, "file_id")
+    return records.toDF("file_id", "record_no", *PLAIN_COLUMNS)

@@ -45,6 +45,11 @@ def folder_name() -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def csv_line(names: Sequence[str]) -> Column:
+    """The line that ``write_csv`` makes of these columns, with its line end."""
+    return F.concat(F.to_csv(F.struct(*names), {**_DIALECT, "lineSep": "\n"}), F.lit("\n"))
+
+
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV files in place of an earlier run's, one per task and partition, in row order."""
     files.check_replaceable(rows.sparkSession, path)
