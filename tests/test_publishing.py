@@ -53,6 +53,15 @@ def test_a_nan_reading_survives_the_trip_through_a_topic(published):
     assert not landed.where(F.isnan("speed")).isEmpty()
 
 
+def test_a_task_encodes_a_bounded_number_of_points_even_of_one_moment(spark, monkeypatch):
+    monkeypatch.setattr(events, "MAX_POINTS_PER_TASK", 20)
+    points = usable_points(frame(spark, "track_points", [point(n, 0, 1) for n in range(600)]))
+    lookups = [frame(spark, table, []) for table in events.LOOKUPS]
+    sent = events.event_messages(points, *lookups)
+    sizes = [row["count"] for row in sent.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600 * len(FEEDS) and max(sizes) <= 30 * len(FEEDS)
+
+
 def test_a_retry_publishes_only_what_is_missing(spark, published, awkward_dir, tmp_path):
     points, *lookups = read_tables(spark, awkward_dir, "track_points", *events.LOOKUPS)
     first_half = usable_points(points.where("point_id < 200"))

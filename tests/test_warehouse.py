@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,11 +16,13 @@ from tests.support import (
     data_files,
     frame,
     message,
+    physical_plan,
     settings,
 )
 from waylake.definitions import sql_definition
 from waylake.feeds import FEEDS, VEHICLE
 from waylake.plans import jobs, lake, warehouse, weather, weather_responses
+from waylake.records.events import IDENTITY
 from waylake.sources.catalog import Database
 from waylake.sources.tables import read_table, with_columns_of
 from waylake.streaming import landing
@@ -41,6 +44,32 @@ def test_loading_again_replaces_the_tables_and_keeps_the_rejects(
         assert all(row[row.reason.removeprefix("no_")] is None for row in rejected.collect())
 
 
+def test_only_feeds_with_copies_or_many_dates_are_shuffled(spark, monkeypatch):
+    def shuffles(rows):
+        landed = frame(spark, "gps_events", rows)
+        days = warehouse.census({"gps": landed}, IDENTITY).collect()
+        clean = warehouse.once_by_date(landed, days)
+        plan = physical_plan(clean)
+        assert_same_rows(clean.drop("event_date"), landed.distinct())
+        return plan.count("Exchange")
+
+    rows = [{"event_id": str(n), "device_id": "d", "event_time": at(n * 86_400)} for n in range(3)]
+    assert (shuffles(rows), shuffles(rows + rows[:1])) == (0, 1)
+    monkeypatch.setattr(warehouse, "MAX_UNSHUFFLED_DATES", 2)
+    assert shuffles(rows) == 1
+
+
+@pytest.mark.parametrize("listed", [0, 1000])
+def test_the_census_is_exact_even_if_hashes_collide(spark, monkeypatch, listed):
+    monkeypatch.setattr(warehouse, "MAX_LISTED_SUSPECTS", listed)
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.length("event_id"))
+    ids = ["a", "a", "a", "b", "b", "c", "alone", None, None]
+    rows = [{"event_id": name, "device_id": "d", "event_time": at(0)} for name in ids]
+    landed = frame(spark, "gps_events", [*rows, {"event_id": "a"}])
+    expected = [("gps", date(2024, 10, 28), 9, 3, 2), ("gps", None, 1, 0, 0)]
+    assert_same_rows(warehouse.census({"gps": landed}, IDENTITY), expected)
+
+
 def test_a_merge_keeps_old_rows_and_leaves_other_dates_untouched(spark, tmp_path):
     table = warehouse.EventTable(spark, VEHICLE, str(tmp_path))
     old = {"event_id": "old", "device_id": "d", "event_time": at(0), "speed": 1.0}
@@ -194,3 +223,6 @@ def test_all_stages_can_be_started_again_after_a_stop(spark, awkward_dir, tmp_pa
     points = overview.agg(F.sum("points")).first()[0]
     landed = [landing.read_landed(spark, f"{tmp_path}/lake", feed).count() for feed in FEEDS]
     assert landed == [points] * 5
+    footers = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    codecs = {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+    assert codecs == {"ZSTD"}

@@ -5,6 +5,7 @@ The functions take *points*: usable track points with their spans, as ``records.
 
 from collections.abc import Sequence
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,10 @@ from waylake.sources.tables import write_folder
 # The tables that events are enriched from, in the order in which the functions take them.
 LOOKUPS = ("vehicles", "weather_hourly", "weather_codes")
 
+# A task sorts its messages by topic to write them. Those of this many points take about 200 MB.
+MAX_POINTS_PER_TASK = 100_000
+_MIN_POINTS_PER_TASK = 5_000
+
 # Event columns that a track point has under another name.
 _POINT_COLUMNS = {
     VEHICLE.name: {"speed": "vehicle_speed"},
@@ -124,6 +129,14 @@ def weather_events(
     )
 
 
+def _in_bounded_tasks(points: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` points evenly to tasks, in an order that keeps similar ones side by side."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(count / MAX_POINTS_PER_TASK), min(cores, count // _MIN_POINTS_PER_TASK), 1)
+    order = ["device_id", "end_utc", "point_id"]
+    return points.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def event_messages(
     points: DataFrame,
     vehicles: DataFrame,
@@ -133,7 +146,8 @@ def event_messages(
 ) -> DataFrame:
     """One message per point and feed, keyed by the event's id.
 
-    The points are enriched once and fan out last, so no JSON passes through those joins.
+    The points are enriched once and fan out last, so no JSON passes through those joins. Messages
+    are many times larger than their points, so the tasks are sized for them before the fan-out.
     """
     with_weather = with_point_weather(points, weather_hourly, weather_codes)
     per_device = points.groupBy("device_id").count()
@@ -147,7 +161,7 @@ def event_messages(
             messages.encode(feed, values).alias("msg_value"),
         )
 
-    encoded = _with_uuid(enriched).select(
+    encoded = _with_uuid(_in_bounded_tasks(enriched, points.count())).select(
         "point_id",
         "device_id",
         clock.format_wall_clock("end_local").alias("event_time"),

@@ -16,10 +16,17 @@ from waylake.records import messages
 from waylake.records.events import IDENTITY, event_date
 from waylake.session import checkpoint, run_together
 from waylake.sources.catalog import Database
-from waylake.sources.tables import append_missing, read_folder
+from waylake.sources.tables import append_missing, no_rows, read_folder
 
 ROWS_PER_FILE = 500_000
 
+# Up to this many hashes of possibly repeated events are broadcast; beyond it, all ids are compared.
+MAX_LISTED_SUSPECTS = 1_000_000
+
+# Without a shuffle, every task writes a file for each date. These keep such files from being tiny.
+ROWS_PER_UNSHUFFLED_TASK = 1_000_000
+MAX_UNSHUFFLED_DATES = 50
+
 
 def _missing(required: Sequence[str]) -> Column:
     """The reason ``no_<column>`` for the first required column that is null."""
@@ -34,36 +41,53 @@ def _by_date(rows: DataFrame) -> DataFrame:
     return rows.select("*", event_date()).hint("rebalance", "event_date")
 
 
+def _possible_copies(rows: DataFrame) -> DataFrame:
+    """Every row that occurs more than once, and maybe others. Only hashes are shuffled for it."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    suspects = checkpoint(hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count"))
+    count = suspects.count()
+    if not count:
+        return no_rows(rows.sparkSession, rows.schema)
+    if count > MAX_LISTED_SUSPECTS:
+        return rows
+    return hashed.join(F.broadcast(suspects), "_hash", "left_semi").drop("_hash")
+
+
 def census(landed: Mapping[str, DataFrame], required: Sequence[str]) -> DataFrame:
     """Per feed and date: the rows read, the extra copies among them, and the most of one event.
 
-    Only ids and dates are read and shuffled.
+    Only ids and dates are read. Hashes narrow the search for copies, and the ids decide it.
     """
     sound_id = F.when(has(*required), F.col("event_id")).alias("event_id")
     rows = stack(
         table.select(F.lit(name).alias("feed"), event_date(), sound_id)
         for name, table in landed.items()
     )
-    extra = F.when(has("event_id"), F.col("count") - 1).otherwise(0)
+    copies = _possible_copies(rows.where(has("event_id"))).groupBy(*rows.columns).count()
+    read = rows.select("feed", "event_date", F.lit(1).alias("read"), F.lit(0).alias("extra"))
+    extra = copies.select("feed", "event_date", (F.col("count") - 1).alias("extra"))
     return (
-        rows.groupBy(*rows.columns)
-        .count()
+        stack([read, extra])
         .groupBy("feed", "event_date")
         .agg(
-            F.sum("count").alias("rows_read"),
-            F.sum(extra).alias("rows_repeated"),
-            F.max(extra).alias("most_copies"),
+            F.sum("read").alias("rows_read"),
+            F.sum("extra").alias("rows_repeated"),
+            F.max("extra").alias("most_copies"),
         )
     )
 
 
 def once_by_date(sound: DataFrame, days: Sequence[Mapping]) -> DataFrame:
-    """Each event once, with its ``event_date``, laid out for writing by a single wide shuffle.
+    """Each event once, with its ``event_date``, laid out for writing by one shuffle at most.
 
     ``days`` is the feed's census. A date is dealt by event id into parts of a file's size, so the
     copies of an event meet in the part that writes it. Only events with very many copies are
-    thinned out before that.
+    thinned out before that. A feed without copies and with few dates needs no shuffle.
     """
+    if 0 < len(days) <= MAX_UNSHUFFLED_DATES and not any(day["rows_repeated"] for day in days):
+        tasks = sum(day["rows_read"] for day in days) // ROWS_PER_UNSHUFFLED_TASK + 1
+        dated = sound.select("*", event_date()).coalesce(tasks)
+        return dated.sortWithinPartitions("event_date", "event_id")
     if any(day["most_copies"] > ROWS_PER_SALT for day in days):
         hot = hot_keys(sound.groupBy("event_id").count(), ["event_id"]).select("event_id")
         hot = F.broadcast(checkpoint(hot))

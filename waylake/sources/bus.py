@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 
 from waylake.feeds import FEEDS
 from waylake.functions import clock
-from waylake.sources.tables import BYTES_PER_BATCH, SCHEMAS, append_missing, stream_parquet
+from waylake.sources.tables import (
+    BYTES_PER_BATCH,
+    COMPRESSION,
+    SCHEMAS,
+    append_missing,
+    stream_parquet,
+)
 
 _IDENTITY = ["topic", "msg_key"]
 _MAX_SHARDS = 2**14
@@ -64,7 +70,8 @@ class ParquetBus:
         if may_repeat:
             append_missing(encoded, self.path, _IDENTITY, partition_by=["topic"])
         else:
-            encoded.write.mode("append").partitionBy("topic").parquet(self.path)
+            writer = encoded.write.mode("append").options(**COMPRESSION)
+            writer.partitionBy("topic").parquet(self.path)
 
 
 @dataclass(frozen=True)

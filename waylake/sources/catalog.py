@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from waylake.sources import files
+from waylake.sources.tables import COMPRESSION
 
 
 class Database:
@@ -36,6 +37,7 @@ class Database:
             partitionBy=list(partition_by) or None,
             path=path,
             partitionOverwriteMode="static",
+            **COMPRESSION,
         )
         return self.table(name).select(*rows.columns)
 

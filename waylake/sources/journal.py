@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from waylake.session import checkpoint
 from waylake.sources import files
+from waylake.sources.tables import COMPRESSION
 
 _SCHEMA = "id string, topics array<string>, date date, attempt string"
 
@@ -40,7 +41,7 @@ class Attempt:
 
     def begin(self) -> None:
         entries = self.pending.select(*self._entry, F.lit(self._name).alias("attempt"))
-        writer = entries.hint("rebalance", "date").write.mode("append")
+        writer = entries.hint("rebalance", "date").write.mode("append").options(**COMPRESSION)
         writer.partitionBy("date", "attempt").parquet(f"{self._path}/ids")
 
     def finish(self) -> None:

@@ -41,6 +41,10 @@ SCHEMAS = {
 # A stream works a backlog off in batches of this size, so that a failure repeats only that much.
 BYTES_PER_BATCH = 64 * 2**30
 
+# Events are mostly ids in hex digits. Snappy cannot shrink those, and Zstandard halves them,
+# even at its fast first level.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -133,4 +137,4 @@ def append_missing(
     """
     stored = read_folder(rows.sparkSession, path, rows.schema).select(*keys)
     missing = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
-    missing.write.mode("append").partitionBy(*partition_by).parquet(path)
+    missing.write.mode("append").options(**COMPRESSION).partitionBy(*partition_by).parquet(path)

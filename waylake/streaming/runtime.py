@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from waylake.functions import clock
 from waylake.operators.ranges import stack
+from waylake.sources.tables import COMPRESSION
 
 _POLL_SECONDS = 0.1
 _MAX_GAPS = 32
@@ -39,7 +40,7 @@ def run(*writers: DataStreamWriter, every: str | None = None) -> None:
 def parquet_appender(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Append a stream to a folder. Readers see the files of a batch only once it is complete."""
     writer = rows.writeStream.format("parquet").outputMode("append")
-    return writer.options(path=path, checkpointLocation=checkpoint)
+    return writer.options(path=path, checkpointLocation=checkpoint, **COMPRESSION)
 
 
 def interleave(**sides: DataFrame) -> DataFrame:
