@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.examples import point
-from tests.support import assert_same_rows, connect, data_files, frame, term_rows
+from tests.support import assert_same_rows, connect, counting_reads, data_files, frame, term_rows
 from waylake.definitions import sql_definition
 from waylake.feeds import FEEDS, VEHICLE
 from waylake.plans import events, jobs
@@ -62,6 +62,15 @@ def test_a_task_encodes_a_bounded_number_of_points_even_of_one_moment(spark, mon
     assert sum(sizes) == 600 * len(FEEDS) and max(sizes) <= 30 * len(FEEDS)
 
 
+def test_points_are_read_once_to_plan_their_messages(spark):
+    rows = [point(1, 0, 1), point(2, 0, 1), point(3, 9000, 1, device_id=None)]
+    reads = spark.sparkContext.accumulator(0)
+    points = counting_reads(usable_points(frame(spark, "track_points", rows)), reads)
+    sent = events.event_messages(points, *[frame(spark, table, []) for table in events.LOOKUPS])
+    assert reads.value == len(rows)
+    assert sent.count() == len(rows) * len(FEEDS)
+
+
 def test_a_retry_publishes_only_what_is_missing(spark, published, awkward_dir, tmp_path):
     points, *lookups = read_tables(spark, awkward_dir, "track_points", *events.LOOKUPS)
     first_half = usable_points(points.where("point_id < 200"))

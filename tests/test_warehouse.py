@@ -13,6 +13,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    counting_reads,
     data_files,
     frame,
     message,
@@ -44,6 +45,35 @@ def test_loading_again_replaces_the_tables_and_keeps_the_rejects(
         assert all(row[row.reason.removeprefix("no_")] is None for row in rejected.collect())
 
 
+def test_a_feed_without_copies_or_rejects_is_read_twice(spark, tmp_path):
+    rows = [{"event_id": str(n), "device_id": "d", "event_time": at(n)} for n in range(10)]
+    reads = spark.sparkContext.accumulator(0)
+    landed = {feed.name: counting_reads(frame(spark, feed.table, rows), reads) for feed in FEEDS}
+    counted = warehouse.load(landed, Database(spark, "read_twice", str(tmp_path)))
+    assert_same_rows(counted, [(feed.name, date(2024, 10, 28), 10, 0, 0) for feed in FEEDS])
+    assert reads.value == 2 * len(FEEDS) * len(rows)
+
+
+def test_a_load_accounts_for_nulls_copies_and_empty_feeds(spark, tmp_path):
+    database = Database(spark, "odd_feeds", str(tmp_path))
+    sound = {"event_id": "", "device_id": "d", "event_time": at(0)}
+    odd = [sound, sound, sound | {"event_id": None}, sound | {"device_id": None}, {}, {}]
+
+    def load(rows):
+        landed = {f.name: frame(spark, f.table, rows if f is VEHICLE else []) for f in FEEDS}
+        return warehouse.load(landed, database)
+
+    def reasons():
+        return sorted(row.reason for row in database.table("vehicle_events_rejected").collect())
+
+    days = [("vehicle", date(2024, 10, 28), 4, 1, 1), ("vehicle", None, 2, 0, 0)]
+    assert_same_rows(load(odd), days)
+    assert reasons() == ["no_device_id", *["no_event_id"] * 3]
+    assert database.table("vehicle_events").count() == 1
+    assert load([]).isEmpty() and reasons() == []
+    assert database.table("vehicle_events_rejected").columns == [*VEHICLE.columns, "reason"]
+
+
 def test_only_feeds_with_copies_or_many_dates_are_shuffled(spark, monkeypatch):
     def shuffles(rows):
         landed = frame(spark, "gps_events", rows)

@@ -23,7 +23,7 @@ from waylake.feeds import (
 from waylake.functions import clock
 from waylake.functions.ids import name_based_uuid, sibling_uuid
 from waylake.operators.salting import lookup_join
-from waylake.plans.weather import with_point_weather
+from waylake.plans.weather import points_per_span, with_point_weather
 from waylake.records import messages
 from waylake.records.track import unusable_points, usable_points
 from waylake.session import run_together
@@ -149,7 +149,9 @@ def event_messages(
     The points are enriched once and fan out last, so no JSON passes through those joins. Messages
     are many times larger than their points, so the tasks are sized for them before the fan-out.
     """
-    with_weather = with_point_weather(points, weather_hourly, weather_codes)
+    spans = points_per_span(points)
+    count = spans.agg(F.sum("count")).first()[0] or 0
+    with_weather = with_point_weather(points, weather_hourly, weather_codes, spans)
     per_device = points.groupBy("device_id").count()
     enriched = with_vehicle(with_weather, vehicles, "point_id", counts=per_device)
 
@@ -161,7 +163,7 @@ def event_messages(
             messages.encode(feed, values).alias("msg_value"),
         )
 
-    encoded = _with_uuid(_in_bounded_tasks(enriched, points.count())).select(
+    encoded = _with_uuid(_in_bounded_tasks(enriched, count)).select(
         "point_id",
         "device_id",
         clock.format_wall_clock("end_local").alias("event_time"),

@@ -41,30 +41,58 @@ def _by_date(rows: DataFrame) -> DataFrame:
     return rows.select("*", event_date()).hint("rebalance", "event_date")
 
 
-def _possible_copies(rows: DataFrame) -> DataFrame:
-    """Every row that occurs more than once, and maybe others. Only hashes are shuffled for it."""
-    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
-    suspects = checkpoint(hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count"))
+def _ids(landed: Mapping[str, DataFrame], required: Sequence[str]) -> list[DataFrame]:
+    """Each feed's dates, with the id and its ``_hash`` where a row has all ``required`` columns."""
+    sound_id = F.when(has(*required), F.col("event_id")).alias("event_id")
+    hashed = F.when(has("event_id"), F.xxhash64("feed", "event_date", "event_id"))
+    return [
+        table.select(F.lit(name).alias("feed"), event_date(), sound_id).withColumn("_hash", hashed)
+        for name, table in landed.items()
+    ]
+
+
+def _tally(landed: Mapping[str, DataFrame], required: Sequence[str]) -> DataFrame:
+    """The rows ``read`` per feed and date, ``sound`` or not, in one pass that shuffles no ids.
+
+    A ``_hash`` that occurs more than once is counted by itself; all others together, as null.
+    Each feed is a job of its own, which spreads its hashes over all tasks and keeps them small.
+    """
+    day = ["feed", "event_date"]
+    repeated = F.when(F.col("count") > 1, F.col("_hash")).alias("_hash")
+
+    def count(ids: DataFrame) -> DataFrame:
+        per_hash = ids.groupBy(*day, "_hash").count()
+        kinds = per_hash.groupBy(*day, has("_hash").alias("sound"), repeated)
+        return checkpoint(kinds.agg(F.sum("count").alias("read")))
+
+    feeds = _ids(landed, required)
+    return stack(run_together(feeds[0].sparkSession, *[partial(count, ids) for ids in feeds]))
+
+
+def _possible_copies(ids: DataFrame, tally: DataFrame) -> DataFrame:
+    """Every row of ``ids`` that occurs more than once, and maybe others."""
+    suspects = tally.where(has("_hash")).select("_hash")
     count = suspects.count()
     if not count:
-        return no_rows(rows.sparkSession, rows.schema)
+        return no_rows(ids.sparkSession, ids.schema)
     if count > MAX_LISTED_SUSPECTS:
-        return rows
-    return hashed.join(F.broadcast(suspects), "_hash", "left_semi").drop("_hash")
+        return ids
+    return ids.join(F.broadcast(suspects), "_hash", "left_semi")
 
 
-def census(landed: Mapping[str, DataFrame], required: Sequence[str]) -> DataFrame:
+def census(
+    landed: Mapping[str, DataFrame], required: Sequence[str], tally: DataFrame | None = None
+) -> DataFrame:
     """Per feed and date: the rows read, the extra copies among them, and the most of one event.
 
-    Only ids and dates are read. Hashes narrow the search for copies, and the ids decide it.
+    Only ids and dates are read. The hashes of the ``tally`` narrow the search for copies; only if
+    some repeat are the ids read again to decide it.
     """
-    sound_id = F.when(has(*required), F.col("event_id")).alias("event_id")
-    rows = stack(
-        table.select(F.lit(name).alias("feed"), event_date(), sound_id)
-        for name, table in landed.items()
-    )
-    copies = _possible_copies(rows.where(has("event_id"))).groupBy(*rows.columns).count()
-    read = rows.select("feed", "event_date", F.lit(1).alias("read"), F.lit(0).alias("extra"))
+    if tally is None:
+        tally = _tally(landed, required)
+    sound = stack(_ids(landed, required)).where(has("event_id"))
+    copies = _possible_copies(sound, tally).groupBy("feed", "event_date", "event_id").count()
+    read = tally.select("feed", "event_date", "read", F.lit(0).alias("extra"))
     extra = copies.select("feed", "event_date", (F.col("count") - 1).alias("extra"))
     return (
         stack([read, extra])
@@ -117,22 +145,23 @@ def load(
     go to ``<feed>_events_rejected`` with a reason.
     """
     spark = warehouse.spark
+    tally = _tally(landed, required)
+    counted = census(landed, required, tally).toArrow()
+    with_rejects = {row.feed for row in tally.where(~F.col("sound")).select("feed").collect()}
 
-    def save_clean(feed: Feed, counted: pa.Table) -> None:
+    def save_clean(feed: Feed) -> None:
         days = [day for day in counted.to_pylist() if day["feed"] == feed.name]
         clean = once_by_date(landed[feed.name].where(has(*required)), days)
         warehouse.save(feed.table, clean, partition_by=["event_date"])
 
-    def count_and_save() -> pa.Table:
-        counted = census(landed, required).toArrow()
-        run_together(spark, *[partial(save_clean, feed, counted) for feed in FEEDS])
-        return counted
-
     def save_rejected(feed: Feed) -> None:
         rejected = landed[feed.name].where(~has(*required))
+        if feed.name not in with_rejects:
+            rejected = no_rows(spark, rejected.schema)
         warehouse.save(f"{feed.table}_rejected", rejected.withColumn("reason", _missing(required)))
 
-    counted, *_ = run_together(spark, count_and_save, *[partial(save_rejected, f) for f in FEEDS])
+    saves = [partial(save, feed) for save in (save_clean, save_rejected) for feed in FEEDS]
+    run_together(spark, *saves)
     return spark.createDataFrame(counted)
 
 

@@ -72,16 +72,26 @@ def _span_weather(spans: DataFrame, weather_hourly: DataFrame) -> DataFrame:
     )
 
 
+def points_per_span(points: DataFrame) -> DataFrame:
+    """The stored ``count`` of points for each distinct cell and range of hours."""
+    return checkpoint(points.select(*weather_span()).groupBy(*_SPAN).count())
+
+
 def with_point_weather(
-    points: DataFrame, weather_hourly: DataFrame, weather_codes: DataFrame
+    points: DataFrame,
+    weather_hourly: DataFrame,
+    weather_codes: DataFrame,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """Add the mean measures and the commonest condition over each point's cell and hours.
 
     Most points share their cell and hours with many others. The weather is worked out once per
-    distinct span, by an equi-join on cell and hour, and then handed to the points.
+    distinct span, by an equi-join on cell and hour, and then handed to the points. ``spans`` are
+    the ``points_per_span``, for callers that have them already.
     """
     spanned = points.select("*", *weather_span())
-    spans = checkpoint(spanned.groupBy(*_SPAN).count())
+    if spans is None:
+        spans = points_per_span(points)
     weather = _span_weather(spans, weather_hourly)
     joined = salted_join(spanned, weather, _SPAN, "point_id", counts=spans)
     described = with_weather_type(joined, weather_codes, "point_id")
