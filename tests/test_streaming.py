@@ -15,15 +15,18 @@ from tests.support import (
     data_files,
     frame,
     message,
+    physical_plan,
     side_by_side,
     write_tables,
 )
 from waylake.definitions import sql_definition
 from waylake.feeds import FEEDS, GPS, VEHICLE
+from waylake.operators.salting import ROWS_PER_SALT
 from waylake.records import messages
 from waylake.sources.bus import ParquetBus
 from waylake.sources.tables import read_table, stream_table
 from waylake.streaming import delivery, fleet, jobs, landing, runtime, strict_landing
+from waylake.streaming.ledger import Ledger
 
 STREAMED = ["topic_messages", *[feed.table for feed in FEEDS]]
 
@@ -130,6 +133,65 @@ def test_late_weather_corrects_a_pair_without_rewriting_it(spark, tmp_path):
         assert before.items() <= data_files(tmp_path / "out" / "pairs").items()
 
 
+@pytest.mark.parametrize("size", [1, ROWS_PER_SALT + 1])
+def test_pairing_reads_no_fresh_weather_back_and_counts_no_pile_twice(
+    spark, tmp_path, monkeypatch, size
+):
+    plans, record = [], Ledger.record
+
+    def spy(ledger, batch, unseen):
+        plans.append(physical_plan(unseen))
+        record(ledger, batch, unseen)
+
+    monkeypatch.setattr(Ledger, "record", spy)
+    moment = {"device_id": "d", "event_time": at(0)}
+    data_dir = write_tables(
+        tmp_path,
+        vehicle_events=[moment | {"event_id": str(n)} for n in range(size)],
+        weather_events=[moment | {"event_id": "w"}],
+    )
+    pairs = jobs.stream_vehicle_weather_join(spark, data_dir, f"{tmp_path}/out")
+    assert_same_rows(pairs.groupBy("weather_event_id").count(), [("w", size)])
+    assert "FileScan" not in plans[-1] and "count(1)" not in plans[-1]
+    assert ("LocalTableScan" in plans[-1]) == (size > ROWS_PER_SALT)
+
+
+def test_pairing_skips_nulls_and_takes_a_repeated_id_as_it_first_came(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+
+    def event(event_id, seconds, **values):
+        return {"event_id": event_id, "device_id": "d", "event_time": at(seconds), **values}
+
+    def send(vehicles, weather):
+        add_file(tmp_path, "vehicle_events", vehicles)
+        add_file(tmp_path, "weather_events", weather)
+        pairs = jobs.stream_vehicle_weather_join(spark, data_dir, f"{tmp_path}/out")
+        return pairs.select("event_id", "weather_event_id", "temperature")
+
+    broken = [event(None, 0), event("a", 0, device_id=None), event("b", 0, event_time=None), {}]
+    assert send(broken, []).isEmpty()
+    readings = [event("w", 0, temperature=5.0), event("x", 0, temperature=1.0)]
+    first = send([*broken, event("v1", 0), event("v1", 0)], [*broken, *readings, *readings])
+    assert_same_rows(first, [("v1", "w", 5.0)])
+    later = send(
+        [event("v1", 0), event("v2", 0), event("v3", 1), event("v4", 86_400)],
+        [event("w", 0, temperature=0.0), event("x", 1), event("y", 86_400)],
+    )
+    expected = [("v1", "w", 5.0), ("v2", "w", 5.0), ("v3", None, None), ("v4", "y", None)]
+    assert_same_rows(later, expected)
+
+
+def test_odd_measures_read_alike_from_the_batch_and_from_the_ledger(spark, tmp_path):
+    moment = {"device_id": "", "event_time": at(0)}
+    reading = moment | {"event_id": "w", "temperature": -0.0, "precipitation": float("nan")}
+    data_dir = write_tables(tmp_path, weather_events=[reading])
+    for event_id in ("prompt", "late"):
+        add_file(tmp_path, "vehicle_events", [moment | {"event_id": event_id}])
+        pairs = jobs.stream_vehicle_weather_join(spark, data_dir, f"{tmp_path}/out")
+    shown = [f"{row.temperature} {row.precipitation} {row.weather_type}" for row in pairs.collect()]
+    assert shown == ["0.0 nan None"] * 2
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
     for number in range(3):
         add_file(tmp_path, "topic_messages", [message(number, GPS.topic)])

@@ -50,6 +50,11 @@ class Ledger:
         """Store a batch's unseen events, in place of what an earlier try of that batch stored."""
         append_batch(unseen.select(*self._columns, event_date()), self._path, batch, ["event_date"])
 
+    def has_dates_of(self, batch: Batch) -> bool:
+        """Whether anything is recorded yet on a date that the batch reaches. No row is read."""
+        folders = (f"{self._path}/event_date={date}" for date in batch.dates)
+        return any(files.exists(self._spark, folder) for folder in folders)
+
     def before(self, batch: Batch) -> DataFrame:
         """The events of earlier batches that lie within this one's reach."""
         stored = self._read([f"event_date={date}" for date in batch.dates])

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from waylake.feeds import DEVICE_ID, EVENT_TIME, LOCATION_NUMBERS
 from waylake.functions import clock, geo
 from waylake.functions.columns import has
-from waylake.operators.salting import lookup_join, salted_join
+from waylake.operators.salting import MAX_HOT_KEYS, ROWS_PER_SALT, lookup_join, salted_join
 from waylake.plans.events import with_vehicle
 from waylake.plans.weather import with_weather_type
 from waylake.records.events import IDENTITY, MOMENT, one_per_moment
@@ -17,7 +17,8 @@ from waylake.sources.tables import no_rows, read_folder
 from waylake.streaming.ledger import Ledger
 from waylake.streaming.runtime import Batch, append_batch, batch_writer, interleave
 
-_CONDITIONS = ["temperature", "precipitation", "weather_type"]
+_MEASURES = ["temperature", "precipitation"]
+_CONDITIONS = [*_MEASURES, "weather_type"]
 _VEHICLE = [*IDENTITY, "lat_lon", "speed"]
 _READING_SCHEMA = """
     weather_event_id string, temperature double, precipitation double, weather_type string"""
@@ -34,6 +35,16 @@ def with_reading(
     return salted_join(vehicles, first, MOMENT, "event_id", how, counts)
 
 
+def _piles(vehicles: DataFrame) -> DataFrame:
+    """The ``count`` of each moment that needs salting, as a list of bounded length.
+
+    Spark does not reuse a plan over a cached batch, so both sides of the join would count anew.
+    """
+    hot = vehicles.groupBy(*MOMENT).count().where(F.col("count") > ROWS_PER_SALT)
+    largest = hot.orderBy(F.desc("count"), *MOMENT).limit(MAX_HOT_KEYS)
+    return vehicles.sparkSession.createDataFrame(largest.toArrow(), largest.schema)
+
+
 def pairing_writer(
     vehicle_events: DataFrame, weather_events: DataFrame, root: str
 ) -> DataStreamWriter:
@@ -49,11 +60,16 @@ def pairing_writer(
     pairs = Ledger(no_rows(vehicles.sparkSession, _PAIR_SCHEMA), f"{root}/pairs")
 
     def apply(batch: Batch) -> None:
-        new_readings = readings.admit(batch, batch.side("weather"))
-        known = readings.before(batch).unionByName(new_readings)
-        arrived = batch.side("vehicles")
-        per_moment = arrived.groupBy(*MOMENT).count()
-        new_pairs = with_reading(pairs.unseen(batch, arrived), known, "left", per_moment)
+        arrived, reported = batch.side("vehicles"), batch.side("weather")
+        seen_dates = readings.has_dates_of(batch)
+        new_readings = readings.admit(batch, reported)
+        if seen_dates:
+            known = readings.before(batch).unionByName(new_readings)
+        else:
+            # The batch holds all known weather, and its copies change no moment's first event.
+            # Adding zero turns -0.0 into 0.0, as the ledger stores it.
+            known = reported.withColumns({name: F.col(name) + 0.0 for name in _MEASURES})
+        new_pairs = with_reading(pairs.unseen(batch, arrived), known, "left", _piles(arrived))
         earlier = pairs.before(batch).select(*IDENTITY)
         corrections = with_reading(earlier, new_readings, "inner").drop(*MOMENT)
         run_together(
