@@ -14,7 +14,7 @@ from tests.support import (
     metres_between,
     physical_plan,
 )
-from waylake.operators import salting
+from waylake.operators import proximity, salting
 from waylake.operators.percentiles import exact_percentiles
 from waylake.operators.proximity import near_pairs, nearest_pairs
 from waylake.operators.ranges import explode_range
@@ -96,7 +96,21 @@ def test_percentiles_are_exact(spark):
 
 
 @pytest.mark.parametrize("metres, seconds", [(100, (-30, 30)), (1000, (0, 60)), (300_000, None)])
-def test_near_pairs_miss_nothing_anywhere_on_the_globe(spark, metres, seconds):
+@pytest.mark.parametrize(
+    "merge_sparse, limits",
+    [
+        (False, {}),
+        (True, {}),
+        (True, {"ROWS_PER_SQUARE_SIDE": 60}),
+        (True, {"ROWS_PER_SQUARE_SIDE": 60, "MAX_HOT_KEYS": 1}),
+    ],
+    ids=["buckets", "blocks", "some blocks crowded", "too many to list"],
+)
+def test_near_pairs_miss_nothing_anywhere_on_the_globe(
+    spark, monkeypatch, metres, seconds, merge_sparse, limits
+):
+    for name, limit in limits.items():
+        monkeypatch.setattr(proximity, name, limit)
     dice, spread = random.Random(4), metres / 50_000
 
     def scatter(latitude, longitude):
@@ -128,7 +142,7 @@ def test_near_pairs_miss_nothing_anywhere_on_the_globe(spark, metres, seconds):
         if (distance := apart(one, other)) <= metres and in_time(one, other)
     ]
     table = frame(spark, "n int, latitude double, longitude double, event_time timestamp_ntz", rows)
-    pairs = near_pairs(table, table, metres, seconds)
+    pairs = near_pairs(table, table, metres, seconds, merge_sparse)
     assert len(expected) > 2 * len(rows)
     assert_same_rows(pairs.select("probe.n", "target.n", "metres"), expected, tolerance=1e-6)
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.examples import event, point
 from tests.support import assert_same_rows, at, frame, largest_task_share, settings
-from waylake.analytics import journeys
+from waylake.analytics import journeys, traffic
 from waylake.learning.training import in_fixed_order
+from waylake.operators import proximity
 from waylake.operators.proximity import near_pairs
 from waylake.operators.ranges import explode_range_spread
 from waylake.operators.salting import pair_join
@@ -36,6 +37,45 @@ def test_a_pile_of_incidents_beside_few_vehicles(spark):
     assert largest_task_share(pairs) < 0.3 and pairs.count() == 120_000
 
 
+def test_a_pile_is_shared_when_sparse_buckets_are_merged(spark):
+    pairs = near_pairs(pile(spark, 40_000), pile(spark, 3), 1000, (0, 60), merge_sparse=True)
+    assert largest_task_share(pairs.select("metres")) < 0.3 and pairs.count() == 120_000
+
+
+@pytest.mark.parametrize("size", [10, 600])
+def test_merging_buckets_leaves_the_pairs_to_no_fewer_tasks(spark, size):
+    with settings(spark, {"shuffle.partitions": "23", "autoBroadcastJoinThreshold": "-1"}):
+        pairs = near_pairs(pile(spark, size), pile(spark, 3), 100, (0, 30), merge_sparse=True)
+        assert pairs.rdd.getNumPartitions() == 23
+
+
+def test_fixes_outside_crowds_are_seldom_sent_to_several_buckets(spark, monkeypatch):
+    sizes = []
+
+    def spy(targets, probes, keys, **options):
+        sizes.extend([targets.count(), probes.count()])
+        return pair_join(targets, probes, keys, **options)
+
+    monkeypatch.setattr(proximity, "pair_join", spy)
+    convoy = [event(47 * n, device, 610 * n) for n in range(200) for device in "ab"]
+    met = traffic.encounters(frame(spark, "vehicle_events", convoy))
+    assert_same_rows(met, [("a", "b", 200, at(0), at(47 * 199), 0.0)])
+    assert sizes[0] == len(convoy) and sizes[1] < 1.5 * len(convoy)
+
+
+def test_encounters_skip_nulls_copies_and_unreadable_places(spark):
+    sound = [event(0, "", 0), event(30, "b", 50), event(30, "b", 0)]
+    broken = [
+        event(0, None, 0),
+        event(0, "c", 0, event_id=None),
+        event(0, "c", 0, event_time=None),
+        *[event(0, "c", lat_lon=text) for text in (None, "", "[0]", "[91,1]")],
+    ]
+    met = traffic.encounters(frame(spark, "vehicle_events", (sound + broken) * 2))
+    assert_same_rows(met, [("", "b", 1, at(0), at(0), 50.0)])
+    assert traffic.encounters(frame(spark, "vehicle_events", broken)).isEmpty()
+
+
 def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark):
     left = spark.range(1205).selectExpr("greatest(id - 1200, 0) AS k", "id AS a")
     right = spark.range(703).selectExpr("greatest(id - 700, 0) AS k", "id AS b")

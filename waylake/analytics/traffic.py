vehicle_encounters: send a fix to one wide bucket outside crowds

Symptom: The query wrote seven times its input to shuffles and read over eleven times as much back.
Evidence: At ten times sf0.1, each fix was copied to 4.2 small buckets, both for the hot-key count (36 MB) and for the join (84 MB), and the shuffle that picks the fixes (39 MB) was fetched four times.
Fix: The fixes are stored once and counted per block of buckets. A block with few rows is joined as one bucket; crowded blocks keep their small buckets and salting. Only a list of at most 10,000 crowded blocks is broadcast for this.
Effect: at 1 GB of input CPU 507 -> 459 s, shuffle 2.02 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 570 -> 103 MB; at 6 GB of input CPU 1569 -> 1572 s, shuffle 11.81 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 201 MB; with hot keys, at 1 GB of input CPU 471 -> 431 s, shuffle 1.90 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 570 -> 103 MB.

@@ -10,6 +10,7 @@ from waylake.operators.percentiles import exact_percentiles
 from waylake.operators.proximity import near_pairs
 from waylake.records import events
 from waylake.records.events import event_date
+from waylake.session import checkpoint
 
 MAX_PASSAGE_SECONDS = 1800
 FREE_FLOW_FRACTION = 0.85
@@ -82,9 +83,9 @@ def camera_travel_times(traffic_events: DataFrame) -> DataFrame:
 
 def encounters(vehicle_events: DataFrame) -> DataFrame:
     """The pairs of devices that were at the same spot at the same time, such as convoys."""
-    fixes = events.fixes(vehicle_events).drop("event_id")
+    fixes = checkpoint(events.fixes(vehicle_events).drop("event_id"))
     # Each fix looks only ahead in time, so two fixes meet twice only when they are simultaneous.
-    near = near_pairs(fixes, fixes, CONTACT_METRES, seconds=(0, CONTACT_SECONDS))
+    near = near_pairs(fixes, fixes, CONTACT_METRES, seconds=(0, CONTACT_SECONDS), merge_sparse=True)
     earlier, later = F.col("probe"), F.col("target")
     in_id_order = earlier["device_id"] < later["device_id"]
     once = in_id_order | (earlier["event_time"] < later["event_time"])

@@ -1,14 +1,16 @@
 """Join rows that are close in space, and optionally in time, as an equi-join on grid buckets."""
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waylake.functions import clock, geo
-from waylake.functions.columns import with_computed
+from waylake.functions.columns import has, with_computed
 from waylake.operators.ranges import stack
-from waylake.operators.salting import pair_join
+from waylake.operators.salting import MAX_HOT_KEYS, ROWS_PER_SQUARE_SIDE, pair_join
 from waylake.operators.winners import top_per_key
 from waylake.session import checkpoint
 
@@ -17,17 +19,58 @@ from waylake.session import checkpoint
 _BUCKET_RADII = 3
 _ROUNDING_MARGIN = 1.000001
 
+# A block is this many buckets along each axis, so that most probes reach into just one.
+_BLOCK_BUCKETS = 8
+
 # A search for the nearest targets starts at a radius within which no more than about this many lie,
 # though not below a metre, and widens by this factor.
 MAX_CROWD = 500
 _WIDENING = 8
 
 
+def _join_in_blocks(placed: DataFrame, sent: DataFrame, bucket: list[str]) -> DataFrame:
+    """Join on buckets, taking each block that has few rows as one bucket, named by its corner.
+
+    Comparing all rows of such a block costs less than sending a probe to several of its buckets.
+    Crowded blocks keep their buckets. When there are too many of those to list, all blocks do.
+    """
+
+    def join(targets: DataFrame, probes: DataFrame, **options) -> DataFrame:
+        sides = targets.select(*bucket, "target"), probes.select(*bucket, "probe")
+        return pair_join(*sides, bucket, **options)
+
+    def corner(axis: str) -> Column:
+        return F.col(axis) - F.pmod(axis, F.lit(_BLOCK_BUCKETS))
+
+    def enters_block(axis: str) -> Column:
+        # Around a pole, a probe can come back into the block that it started in.
+        first = f"_first{axis}"
+        entry = F.when(corner(first) == corner(axis), F.col(first)).otherwise(corner(axis))
+        return F.col(axis) == entry
+
+    block = {f"_block{axis}": corner(axis) for axis in bucket}
+    counts = stack([placed, sent]).withColumns(block).groupBy(*block).count()
+    crowds = counts.where(F.col("count") > ROWS_PER_SQUARE_SIDE).limit(MAX_HOT_KEYS + 1).toArrow()
+    if len(crowds) > MAX_HOT_KEYS:
+        return join(placed, sent)
+    listed = F.broadcast(placed.sparkSession.createDataFrame(crowds))
+    crowded = has("count")
+    merged = {axis: F.when(crowded, F.col(axis)).otherwise(corner(axis)) for axis in bucket}
+    placed = placed.withColumns(block).join(listed, list(block), "left")
+    sent = sent.withColumns(block).join(listed, list(block), "left")
+    sent = sent.where(crowded | reduce(and_, map(enters_block, bucket)))
+    placed, sent = placed.withColumns(merged), sent.withColumns(merged)
+    # Fewer bytes make just as many pairs, so they must not go to fewer tasks.
+    n_tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return join(placed, sent, may_be_hot=len(crowds) > 0, n_tasks=n_tasks)
+
+
 def near_pairs(
     probes: DataFrame,
     targets: DataFrame,
     metres: float,
     seconds: tuple[int, int] | None = None,
+    merge_sparse: bool = False,
 ) -> DataFrame:
     """Every ``probe`` and ``target`` (whole rows, as structs) within range, with their ``metres``.
 
@@ -38,11 +81,17 @@ def near_pairs(
     keep their size up to the poles and wrap at the date line. A target lies in one bucket and a
     probe is sent to all it can reach, so each pair is met once. Pass the smaller side as the
     probes. A bucket that is crowded on either side is shared among many tasks.
+
+    Where the probes are as many as the targets, their copies are most of the shuffle.
+    ``merge_sparse`` saves most of those, by counting both sides at once and merging the buckets
+    that have few rows. Pass stored tables with it, since that count is a job of its own.
     """
     radius = metres / geo.METRES_PER_DEGREE * _ROUNDING_MARGIN
     height = radius * _BUCKET_RADII
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    band_width = F.cos(F.radians((F.col("_band") + 0.5) * height)) * 360
+    # Bands that may be merged must be cut into the same columns.
+    alike = _BLOCK_BUCKETS if merge_sparse else 1
+    band_width = F.cos(F.radians((F.floor(F.col("_band") / alike) + 0.5) * height * alike)) * 360
     columns = F.greatest(F.floor(band_width / height), F.lit(1))
 
     def band_at(degrees: Column) -> Column:
@@ -56,10 +105,12 @@ def near_pairs(
         F.degrees(F.asin(math.sin(math.radians(radius)) / F.cos(F.radians(latitude))))
     )
     west, east = column_at(longitude - sideways), column_at(longitude + sideways)
-    bands = F.sequence(band_at(latitude - radius), band_at(latitude + radius))
+    south, north = band_at(latitude - radius), band_at(latitude + radius)
     sent = (
         with_computed(probes, probe=F.struct(*probes.columns))
-        .withColumn("_band", F.explode(bands))
+        .withColumn("_first_band", south)
+        .withColumn("_band", F.explode(F.sequence(south, north)))
+        .withColumn("_first_column", F.pmod(west, columns))
         .withColumn("_column", F.explode(F.sequence(west, F.least(east, west + columns - 1))))
         .withColumn("_column", F.pmod("_column", columns))
     )
@@ -70,6 +121,7 @@ def near_pairs(
         slot_seconds = max(2 * (seconds[1] - seconds[0]), 1)
         earliest, latest = (clock.add_seconds("event_time", offset) for offset in seconds)
         slots = [clock.slot_number(time, slot_seconds) for time in (earliest, latest)]
+        sent = sent.withColumn("_first_slot", slots[0])
         sent = sent.withColumn("_slot", F.explode(F.sequence(*slots)))
         place["_slot"] = clock.slot_number("event_time", slot_seconds)
         close &= clock.seconds_between("probe.event_time", "target.event_time").between(*seconds)
@@ -77,7 +129,10 @@ def near_pairs(
     banded = with_computed(targets, target=F.struct(*targets.columns), _band=band_at(latitude))
     bucket = ["_band", *place]
     placed = with_computed(banded, **place).select(*bucket, "target")
-    met = pair_join(placed, sent.select(*bucket, "probe"), bucket)
+    if merge_sparse:
+        met = _join_in_blocks(placed, sent, bucket)
+    else:
+        met = pair_join(placed, sent.select(*bucket, "probe"), bucket)
     distance = geo.distance_km("probe", "target") * 1000
     in_range = met.where(close & (distance <= metres))
     return in_range.select("probe", "target", distance.alias("metres"))

@@ -88,12 +88,28 @@ def having_keys(facts: DataFrame, wanted: DataFrame, spread_by: ColumnOrName) ->
     return lookup_join(facts, marked, wanted.columns, spread_by).where("_wanted").drop("_wanted")
 
 
-def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pair_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    may_be_hot: bool = True,
+    n_tasks: int | None = None,
+) -> DataFrame:
     """An inner join of two sides that may both have many rows of one key.
 
     The work of a key is the product of its two sides. So both are cut into parts, and each part is
-    repeated for those of the other side: a task gets a bounded square of the key's pairs.
+    repeated for those of the other side: a task gets a bounded square of the key's pairs. A caller
+    who has counted the keys, and found that none ``may_be_hot``, saves a pass over both sides.
+    Without ``n_tasks``, Spark sizes the tasks by their bytes, however many pairs those make.
     """
+
+    def join(one: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+        if n_tasks:
+            one, other = one.repartition(n_tasks, *on), other.repartition(n_tasks, *on)
+        return one.join(other, on)
+
+    if not may_be_hot:
+        return join(left, right, list(keys))
     keys, sides = list(keys), {"_left": left, "_right": right}
     tagged = [rows.select(*keys, F.lit(name).alias("_side")) for name, rows in sides.items()]
 
@@ -110,4 +126,4 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
         rows = rows.withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-    return spread("_left", "_right").join(spread("_right", "_left"), [*keys, *sides]).drop(*sides)
+    return join(spread("_left", "_right"), spread("_right", "_left"), [*keys, *sides]).drop(*sides)
